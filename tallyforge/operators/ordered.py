@@ -8,6 +8,7 @@ about equal size instead, wherever groups begin and end:
 3. one shuffle sends each range to a task, whose window starts from the totals at its cut.
 
 The cuts are constants in the plan, so a retried task sees exactly the rows it saw before.
+``repartitionByRange`` samples anew on every run and would need the sorted rows stored first.
 """
 
 import json
@@ -15,7 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from tallyforge.functions.aggregates import total
 from tallyforge.functions.lookup import constant
@@ -23,14 +24,17 @@ from tallyforge.operators.sizing import partition_count
 from tallyforge.sources.scratch import materialise
 
 ROWS_PER_RANGE = 2_000_000
+
+# Beyond this many ranges they grow instead, and their tasks sort on disk.
 _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 200
 _MAX_SAMPLES = 2_000_000
-_RANGE = "_range"
-_COPY = "_copy"
+
+_KEY, _RANGE, _COPY = "_sort_key", "_range", "_copy"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
 }
 
 
@@ -53,27 +57,31 @@ def running_totals(
     """
     rows = table.count()
     ranges = min(partition_count(table.sparkSession, rows, 1, rows_per_range), _MAX_RANGES)
-    key = _sort_key(group_by, order_by)
-    cuts = _sample_cuts(table, key, rows, ranges)
+    keyed = _with_sort_key(table, group_by, order_by)
+    cuts = _sample_cuts(keyed, rows, ranges)
     if any(cut == following for cut, following in zip(cuts, cuts[1:])):
         # Copies of one key fill a whole range. Stored serial numbers let cuts fall among them.
-        table = materialise(table.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
+        numbered = materialise(table.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
         order_by = [*order_by, _COPY]
-        key = _sort_key(group_by, order_by)
-        cuts = _sample_cuts(table, key, rows, ranges)
+        keyed = _with_sort_key(numbered, group_by, order_by)
+        cuts = _sample_cuts(keyed, rows, ranges)
 
-    key_type = table.select(key).schema[0].dataType
-    ranged = _assign_ranges(table, key, key_type, cuts)
-    cut_groups = [cut["group"] for cut in cuts]
-    group_at_cut = constant(cut_groups, ArrayType(key_type["group"].dataType))
+    cuts_type = ArrayType(keyed.schema[_KEY].dataType)
+    ranged = _assign_ranges(keyed, cuts, cuts_type)
+    groups = [{name: cut[name] for name in group_by} for cut in cuts]
+    groups_at_cuts = constant(groups, cuts_type)
 
-    def in_group_of(cut: Column) -> Column:
-        return key["group"] == F.get(group_at_cut, cut)
+    def in_group_at(cut: Column, value: Column) -> Column:
+        """``value`` on the rows of the group that a cut falls into, else null."""
+        for name in group_by:
+            value = F.when(F.col(name).eqNullSafe(F.get(groups_at_cuts, cut)[name]), value)
+        return value
 
     counted = {position: F.lit(1), **terms} if position else terms
-    crossing = ranged.where(in_group_of(F.col(_RANGE))) if group_by else ranged
-    totals_at_cut = _totals_at_cuts(crossing, counted, cut_groups)
-    opening = F.when(in_group_of(F.col(_RANGE) - 1), F.get(totals_at_cut, F.col(_RANGE) - 1))
+    closing, opening = F.col(_RANGE), F.col(_RANGE) - 1
+    # Masked, not filtered: a filter would be pushed through the search and double at every step.
+    crossing = {name: in_group_at(closing, term) for name, term in counted.items()}
+    carried = in_group_at(opening, F.get(_totals_at_cuts(ranged, crossing, groups), opening))
     so_far = (
         Window.partitionBy(*group_by, _RANGE)
         .orderBy(*map(F.asc_nulls_last, order_by))
@@ -81,7 +89,7 @@ def running_totals(
     )
     results = {
         name: F.when(
-            term.isNotNull(), F.coalesce(opening[name], F.lit(0)) + F.sum(term).over(so_far)
+            term.isNotNull(), F.coalesce(carried[name], F.lit(0)) + F.sum(term).over(so_far)
         )
         for name, term in counted.items()
     }
@@ -95,46 +103,43 @@ def number_rows(
     return running_totals(table, order_by, {}, group_by, position)
 
 
-def _sort_key(group_by: Sequence[str], order_by: Sequence[str]) -> Column:
-    """One struct that compares like the wanted order; a flag before each value puts nulls last."""
-
-    def packed(values: list[Column]) -> Column:
-        return F.struct(*(value.alias(f"v{i}") for i, value in enumerate(values)))
-
-    group = [F.col(name) for name in group_by] or [F.lit(0)]
-    order = [value for name in order_by for value in (F.isnull(name), F.col(name))]
-    return F.struct(packed(group).alias("group"), packed(order).alias("order"))
+def _with_sort_key(table: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add one struct that compares like the wanted order; a flag before a value puts nulls last."""
+    order = [
+        part for name in order_by for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))
+    ]
+    return table.withColumn(_KEY, F.struct(*group_by, *order))
 
 
-def _sample_cuts(table: DataFrame, key: Column, rows: int, ranges: int) -> list[dict]:
+def _sample_cuts(keyed: DataFrame, rows: int, ranges: int) -> list[dict]:
     """The keys at which the second and later ranges begin."""
     if ranges == 1:
         return []
     fraction = min(1.0, min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / rows)
-    sample = table.select(key.alias("key")).sample(fraction, seed=0)
-    keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    sample = keyed.select(_KEY).sample(fraction, seed=0)
+    keys = sample.agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
     evenly_spaced = F.transform(
         F.sequence(F.lit(1), F.lit(ranges - 1)),
-        lambda cut: F.get("keys", (cut / ranges * F.size("keys")).cast("int")),
+        lambda cut: F.get("keys", (cut.cast("bigint") * F.size("keys") / ranges).cast("int")),
     )
     return json.loads(keys.select(F.to_json(evenly_spaced, _EXACT_JSON)).first()[0])
 
 
-def _assign_ranges(table: DataFrame, key: Column, key_type: DataType, cuts: list) -> DataFrame:
+def _assign_ranges(keyed: DataFrame, cuts: list[dict], cuts_type: ArrayType) -> DataFrame:
     """Count the cuts at or before each row by binary search, one projection for each bit."""
     found = F.col(_RANGE)
-    table = table.withColumn(_RANGE, F.lit(0))
+    keyed = keyed.withColumn(_RANGE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         stride = 1 << bit
-        pivots = constant(cuts[stride - 1 :: 2 * stride], ArrayType(key_type))
-        passed = (key >= F.get(pivots, found)).eqNullSafe(True)
-        table = table.withColumn(_RANGE, found * 2 + passed.cast("int"))
-    return table
+        pivots = constant(cuts[stride - 1 :: 2 * stride], cuts_type)
+        passed = (F.col(_KEY) >= F.get(pivots, found)).eqNullSafe(True)
+        keyed = keyed.withColumn(_RANGE, found * 2 + passed.cast("int"))
+    return keyed.drop(_KEY)
 
 
-def _totals_at_cuts(crossing: DataFrame, terms: Mapping[str, Column], groups: list) -> Column:
+def _totals_at_cuts(ranged: DataFrame, terms: Mapping[str, Column], groups: list[dict]) -> Column:
     """For each cut, the totals of the rows before it in the group that it falls into."""
-    per_range = crossing.groupBy(_RANGE).agg(
+    per_range = ranged.groupBy(_RANGE).agg(
         F.struct(*(total(term).alias(name) for name, term in terms.items())).alias("totals")
     )
     range_totals = dict(per_range.collect())
