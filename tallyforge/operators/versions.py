@@ -1,14 +1,16 @@
-"""Keeping the latest version of each key, in one pass or delivery by delivery."""
+"""Keeping one copy or the latest version of each key, in one pass or delivery by delivery."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.dates import period
 from tallyforge.sources.deliveries import Delivery
 from tallyforge.sources.stored import StoredTable
 
 CHANGE = "change"
+MONTH = "stored_month"
 
 
 def latest(table: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -21,19 +23,43 @@ def latest(table: DataFrame, key: Sequence[str], version: Sequence[str]) -> Data
     return winners.select(*key, "_row.*").select(table.columns)
 
 
+def append_unseen(table: StoredTable, delivery: Delivery, key: str, time_column: str) -> None:
+    """Add one copy of each row that the table lacks. Repeating a delivery does nothing.
+
+    Rows with one ``key`` must be exact copies, so they share their time. The table is kept by the
+    month of that time, and only the keys of the months that occur in the delivery are read.
+    """
+    if table.has(delivery.name):
+        return
+    month = period(F.col(time_column).cast("date")).alias(MONTH)
+    rows = delivery.rows.dropDuplicates([key])
+    if table.exists:
+        months = [row[MONTH] for row in delivery.rows.select(month).distinct().collect()]
+        rows = rows.join(table.read(months).select(key), key, "anti")
+    table.append(delivery.name, rows.select(*delivery.rows.columns, month), partition_by=MONTH)
+
+
 class UpsertTable:
     """A stored table with one current row per key, into which deliveries are merged.
 
-    A merge stores only what it changes: rows that become current (``change`` 1) and the rows
-    they replace (``change`` -1). Its writes therefore grow with the delivery, not with the
-    table, and totals kept elsewhere can follow by adding up the signed rows. Key and version
+    A merge stores only what it changes: rows that become current (``change`` 1), and the key and
+    version of the rows they replace (``change`` -1). It therefore reads only those columns of the
+    table, and its writes grow with the delivery. Replaced rows also repeat their ``taken_back``
+    columns, so that totals kept elsewhere can follow by adding up the signed rows. Key and version
     columns must not be null.
     """
 
-    def __init__(self, stored: StoredTable, key: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self,
+        stored: StoredTable,
+        key: Sequence[str],
+        version: Sequence[str],
+        taken_back: Sequence[str] = (),
+    ):
         self.stored = stored
         self.key = list(key)
         self.version = list(version)
+        self.taken_back = list(taken_back)
 
     def merge(self, delivery: Delivery) -> None:
         """Insert new keys and update those with a higher version. Repeating it does nothing."""
@@ -60,8 +86,10 @@ class UpsertTable:
     def _changes(self, arrived: DataFrame) -> DataFrame:
         rivals = arrived.withColumn("_stored", F.lit(False))
         if self.stored.exists:
-            held = self._signed(1).join(arrived.select(self.key).distinct(), self.key, "semi")
-            rivals = rivals.unionByName(held.withColumn("_stored", F.lit(True)))
+            held = self._signed(1).select(*self.key, *self.version, *self.taken_back)
+            held = held.join(arrived.select(self.key).distinct(), self.key, "semi")
+            held = held.withColumn("_stored", F.lit(True))
+            rivals = rivals.unionByName(held, allowMissingColumns=True)
 
         # A stored row outranks a new copy of itself, so copies change nothing.
         rank = F.struct(*self.version, "_stored")

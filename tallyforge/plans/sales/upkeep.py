@@ -3,7 +3,7 @@
 Each job skips the deliveries that its table already holds, so after a stop it is simply run again.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,10 @@ INVOICE_COLUMNS = (
 _BALANCES = ("row_no", *RUNNING_TOTALS)
 
 
-def invoice_table(spark: SparkSession, folder: str) -> UpsertTable:
+def invoice_table(spark: SparkSession, folder: str, taken_back: Sequence[str] = ()) -> UpsertTable:
     """A table of each invoice's current entry: the one received last, then the highest."""
-    return UpsertTable(StoredTable(spark, folder), ["invoice_id"], ["received_at", "entry_id"])
+    version = ["received_at", "entry_id"]
+    return UpsertTable(StoredTable(spark, folder), ["invoice_id"], version, taken_back)
 
 
 def merge_invoices(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyforge.functions.dates import calendar_columns, period
 from tallyforge.operators.columns import round_numeric
-from tallyforge.operators.versions import CHANGE
+from tallyforge.operators.versions import CHANGE, MONTH, append_unseen
 from tallyforge.plans.feeds.loading import FeedTable
 from tallyforge.plans.sales.lines import (
     AMOUNTS,
@@ -21,28 +21,36 @@ from tallyforge.plans.sales.upkeep import invoice_table
 from tallyforge.sources.deliveries import Delivery
 from tallyforge.sources.feeds import RECEIPTS
 from tallyforge.sources.scratch import scratch_folder
+from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tables import load_table
 from tallyforge.streaming.backfill import Backfill, run_backfill
-from tallyforge.streaming.sinks import (
-    added_to,
-    append_rows,
-    for_each_delivery,
-    read_appended,
-    totals_table,
-)
+from tallyforge.streaming.sinks import added_to, for_each_delivery, totals_table
 
 # Amounts that may be taken back are kept as decimals, which cancel exactly; doubles would not.
 _EXACT = "decimal(38,12)"
 
 
 def append_measures(entries: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Store each entry once, with its rounded measures and calendar columns."""
-    needed = ("entry_id", "city", "date_text", "unit_price", "quantity", "gross_margin_pct")
-    first_copies = entries.select(*needed).dropDuplicates(["entry_id"])
+    """Store each entry once in ``measures``, with its rounded measures and calendar columns.
+
+    A copy is dropped however late it comes. The table itself remembers the entries, so the stream
+    holds no state that would grow with them.
+    """
+    spark = entries.sparkSession
+
+    def append(delivery: Delivery) -> None:
+        table = StoredTable(spark, f"{output_dir}/measures")
+        append_unseen(table, delivery, "entry_id", "received_at")
+
     derived = calendar_columns(F.col("sale_date")) | measures()
-    lines = with_sale_date(correct_cities(first_copies)).withColumns(derived)
-    rounded = round_numeric(lines.select("entry_id", "city", "sale_date", *derived))
-    return append_rows(rounded, output_dir)
+    lines = with_sale_date(correct_cities(entries)).withColumns(derived)
+    rounded = round_numeric(lines.select("entry_id", "city", "sale_date", *derived, "received_at"))
+    return for_each_delivery(rounded, output_dir, append)
+
+
+def read_measures(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The entries that ``append_measures`` has stored."""
+    return StoredTable(spark, f"{output_dir}/measures").read().drop("received_at", MONTH)
 
 
 def keep_daily_totals(entries: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -54,7 +62,7 @@ def keep_daily_totals(entries: DataFrame, output_dir: str) -> DataStreamWriter:
     spark = entries.sparkSession
 
     def apply(delivery: Delivery) -> None:
-        invoices = invoice_table(spark, f"{output_dir}/invoices")
+        invoices = invoice_table(spark, f"{output_dir}/invoices", ["sale_date", *AMOUNTS])
         invoices.merge(delivery)
         sign = F.col(CHANGE)
         terms = invoices.changes_of(delivery.name).select(
@@ -106,7 +114,7 @@ def stream_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every till entry's measures, written once from the stream."""
     entries, folder = _till_backfill(spark, data_dir), scratch_folder(spark, "sales-measures")
     run_backfill(spark, append_measures(entries.stream, folder), entries)
-    return read_appended(spark, folder)
+    return read_measures(spark, folder)
 
 
 def stream_sales_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

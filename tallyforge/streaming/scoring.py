@@ -10,6 +10,7 @@ from tallyforge.operators.categories import CategoryEncoder
 from tallyforge.operators.columns import drop_nulls, fill_nulls
 from tallyforge.operators.lemmas import TextCleaner
 from tallyforge.operators.metrics import with_loss
+from tallyforge.operators.versions import append_unseen
 from tallyforge.plans.digits import classifiers as digit_classifiers
 from tallyforge.plans.feeds.loading import FeedTable
 from tallyforge.plans.risk.classifiers import RISK_TENSORS, with_stroke_scores
@@ -27,7 +28,9 @@ from tallyforge.sources.tensors import Weights, load_tensors
 from tallyforge.sources.vocabulary import Vocabulary
 from tallyforge.streaming.backfill import Backfill, run_backfill
 from tallyforge.streaming.sinks import (
+    added_to,
     append_rows,
+    first_copies,
     for_each_delivery,
     keep_totals,
     read_appended,
@@ -105,7 +108,7 @@ def keep_keyword_alerts(
             (F.col("prediction") == 1).cast("int").alias("alerts"),
             F.get("probability", 1).alias("probability"),
         )
-        .dropDuplicates(["tweet_id"])
+        .transform(first_copies, "tweet_id")
     )
     matched = fill_nulls(tweets).select("tweet_id", keyword).join(verdicts, "tweet_id")
     terms = matched.select("keyword", F.lit(1).alias("tweets"), "alerts", "probability")
@@ -119,18 +122,30 @@ def read_keyword_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def keep_model_metrics(predictions: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep each model's daily sums of hits and losses. A late prediction updates its own day."""
-    judged = with_loss(drop_nulls(predictions, ["label", "prediction"])).select(
-        "prediction_id",
-        "model_name",
-        F.col("scored_at").cast("date").alias("scored_on"),
-        F.lit(1).alias("examples"),
-        (F.col("prediction") == F.col("label")).cast("int").alias("hits"),
-        F.isnotnull("loss").cast("int").alias("losses"),
-        "loss",
-    )
-    terms = judged.dropDuplicates(["prediction_id"]).drop("prediction_id")
-    return keep_totals(terms, ["model_name", "scored_on"], output_dir)
+    """Keep each model's daily sums of hits and losses. A late prediction updates its own day.
+
+    Each prediction is stored once in ``judged``, and only what a batch adds there is summed.
+    """
+    spark = predictions.sparkSession
+
+    def apply(delivery: Delivery) -> None:
+        judged = StoredTable(spark, f"{output_dir}/judged")
+        append_unseen(judged, delivery, "prediction_id", "scored_at")
+        terms = judged.read(delivery=delivery.name).select(
+            "model_name",
+            F.col("scored_at").cast("date").alias("scored_on"),
+            F.lit(1).alias("examples"),
+            F.col("correct").cast("int").alias("hits"),
+            F.isnotnull("loss").cast("int").alias("losses"),
+            "loss",
+        )
+        table = totals_table(spark, output_dir)
+        table.replace(delivery.name, added_to(table, terms, ["model_name", "scored_on"]))
+
+    correct = (F.col("prediction") == F.col("label")).alias("correct")
+    losses = with_loss(drop_nulls(predictions, ["label", "prediction"]))
+    narrow = losses.select("prediction_id", "model_name", "scored_at", correct, "loss")
+    return for_each_delivery(narrow, output_dir, apply)
 
 
 def read_model_metrics(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Reading deliveries as a stream, and storing results exactly once across stops and retries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -30,6 +32,20 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, **options: object) -
     return reader.parquet(inbox)
 
 
+def first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` from a stream in which rows with one key are exact copies.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to the same task. Thinning them out batch
+    by batch beforehand keeps a flood of copies from landing there.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def append_rows(rows: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append a stream to the Parquet table ``rows`` in ``output_dir``."""
     return rows.writeStream.format("parquet").options(
