@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyforge.functions.lookup import once
 from tallyforge.functions.matrices import in_blocks, to_arrays, to_matrix
 
 SHAPE = (28, 28)
@@ -75,8 +76,7 @@ def reshape_image(pixels: Column, shape: tuple[int, int] = SHAPE) -> Column:
         complaint = F.raise_error(f"an image must have {height * width} pixels")
         return F.when(F.size(flat) == height * width, rows).when(flat.isNotNull(), complaint)
 
-    # Passing through a lambda variable evaluates ``pixels`` once instead of once for each row.
-    return F.transform(F.array(pixels), nested)[0]
+    return once(pixels, nested)
 
 
 def resample(images: np.ndarray, warps: np.ndarray, shape: tuple[int, int] = SHAPE) -> np.ndarray:

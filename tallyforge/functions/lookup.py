@@ -15,6 +15,14 @@ def constant(values: list, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even if ``use`` reads it inside a lambda.
+
+    Catalyst inlines a column that is named only once, and a lambda then repeats it per element.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def dictionary(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
     """Look text up in constant time; unknown and null keys give null.
 

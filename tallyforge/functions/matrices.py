@@ -29,9 +29,9 @@ def in_blocks(compute: Callable[..., np.ndarray], rows: int, *matrices: np.ndarr
 
 
 def softmax_rows(scores: np.ndarray) -> np.ndarray:
-    """Each row of class scores as probabilities."""
-    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+    """Scores as probabilities along the last axis."""
+    powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return powers / powers.sum(axis=-1, keepdims=True)
 
 
 def classify(

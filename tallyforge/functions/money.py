@@ -57,11 +57,9 @@ def round_scaled(value: Column, places: int = 2) -> Column:
 
 
 def two_place_text(amount: Column) -> Column:
-    """An amount as text with two decimals and never an exponent.
+    """A rounded amount as text with two decimals and never an exponent.
 
-    Whole cents print many times faster than a format string, which only huge amounts need.
+    A decimal prints several times faster than a format string, which only huge amounts need.
     """
-    cents = F.rint(amount * 100).cast("bigint").cast("decimal(18,0)")
-    exact = (cents * F.lit("0.01").cast("decimal(2,2)")).cast("string")
     huge = F.when(amount.isNotNull(), F.format_string("%.2f", amount))
-    return F.when(F.abs(amount) < 1e13, exact).otherwise(huge)
+    return F.coalesce(amount.try_cast("decimal(38,2)").cast("string"), huge)

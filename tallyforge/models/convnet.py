@@ -38,9 +38,6 @@ _LAYER_TENSORS = ("kernel", "bias", "gamma", "beta", "mean", "variance")
 _DENSE_KERNEL, _DENSE_BIAS = "convnet/dense/kernel", "convnet/dense/bias"
 _EPSILON = 0.001
 
-# How much of a channel's stored mean and variance each training batch replaces.
-_STATISTICS_RATE = 0.2
-
 
 def tensor_shapes() -> dict[str, tuple[int, ...]]:
     """The tensors of the network. Kernels are [row, column, input channel, output channel]."""
@@ -70,6 +67,15 @@ def _convolve(
     return patches, np.maximum(active, 0, out=active), (*windows.shape[:3], layer.channels)
 
 
+def _normalise(active: np.ndarray, *statistics: np.ndarray) -> np.ndarray:
+    """Map each channel by its gamma, beta, mean and variance, in place."""
+    gamma, beta, mean, variance = statistics
+    scale = gamma / np.sqrt(variance + _EPSILON)
+    active *= scale
+    active += beta - mean * scale
+    return active
+
+
 def _input_errors(errors: np.ndarray, layer: Layer, kernel: np.ndarray, side: int) -> np.ndarray:
     """Hand the errors of a convolution's outputs back to the input pixels that they came from."""
     count, reach = len(errors), errors.shape[1] * layer.stride
@@ -86,7 +92,9 @@ def _input_errors(errors: np.ndarray, layer: Layer, kernel: np.ndarray, side: in
 class Convnet(ImageNetwork):
     """The ``LAYERS`` and a dense layer from their last 128 values to the ten digits."""
 
+    learning_rate: float = 0.01
     least_shard_rows: int = 96
+    settling_rows: int = 128
 
     def initial_weights(self, seed):
         """Random kernels scaled to their number of inputs; all else leaves values as they are."""
@@ -101,27 +109,30 @@ class Convnet(ImageNetwork):
     def scores(self, weights, seen):
         images = seen.reshape(-1, *SHAPE, 1)
         for layer in LAYERS:
-            kernel, bias, gamma, beta, mean, variance = _tensors(weights, layer)
+            kernel, bias, *statistics = _tensors(weights, layer)
             _, active, shape = _convolve(images, layer, kernel, bias)
-            scale = gamma / np.sqrt(variance + _EPSILON)
-            active *= scale
-            active += beta - mean * scale
-            images = active.reshape(shape)
+            images = _normalise(active, *statistics).reshape(shape)
         return images[:, 0, 0] @ weights[_DENSE_KERNEL] + weights[_DENSE_BIAS]
 
+    def settled(self, weights, seen):
+        images, weights = seen.reshape(-1, *SHAPE, 1), dict(weights)
+        for layer in LAYERS:
+            kernel, bias, gamma, beta, *_ = _tensors(weights, layer)
+            _, active, shape = _convolve(images, layer, kernel, bias)
+            mean, variance = active.mean(axis=0), active.var(axis=0)
+            weights |= {f"{layer.name}/mean": mean, f"{layer.name}/variance": variance}
+            images = _normalise(active, gamma, beta, mean, variance).reshape(shape)
+        return weights
+
     def gradients(self, weights, seen, labels, random):
-        """Gradients under dropout and batch statistics, which also move the stored statistics."""
+        """Gradients under dropout, with each channel normalised by the batch's own statistics."""
         images, trail = seen.reshape(-1, *SHAPE, 1), []
         for layer in LAYERS:
-            kernel, bias, gamma, beta, mean, variance = _tensors(weights, layer)
+            kernel, bias, gamma, beta, *_ = _tensors(weights, layer)
             patches, active, shape = _convolve(images, layer, kernel, bias)
-            batch_mean = active.mean(axis=0)
-            normal = active - batch_mean
-            batch_variance = np.einsum("pc,pc->c", normal, normal) / len(normal)
-            spread = np.sqrt(batch_variance + _EPSILON)
+            normal = active - active.mean(axis=0)
+            spread = np.sqrt(np.einsum("pc,pc->c", normal, normal) / len(normal) + _EPSILON)
             normal /= spread
-            mean += _STATISTICS_RATE * (batch_mean - mean)
-            variance += _STATISTICS_RATE * (batch_variance - variance)
             output, kept = normal * gamma + beta, None
             if layer.dropout:
                 kept = (random.random(output.shape) >= layer.dropout).astype(output.dtype)

@@ -1,0 +1,168 @@
+"""A transformer text encoder with a dense layer on its first token (Devlin et al., 2019).
+
+This is the arithmetic for one mini-batch; ``epochs.train`` spreads it over the cluster. The layout
+is the published one, so pretrained weights of any depth and width load from a tensor table. Every
+text is a single segment, so the first segment's vector is expected added to ``encoder/places``.
+"""
+
+import dataclasses
+import functools
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+from tallyforge.functions.matrices import softmax_rows
+from tallyforge.models.epochs import score_errors
+from tallyforge.models.networks import TextNetwork
+from tallyforge.sources.tensors import Weights
+
+PREFIX = "encoder/"
+_PIECES, _PLACES, _HEAD = "encoder/pieces", "encoder/places", "encoder/head"
+_EPSILON = 1e-12
+_HEAD_DROPOUT = 0.1
+
+
+def _backwards(steps: list[Callable], errors: np.ndarray) -> np.ndarray:
+    return functools.reduce(lambda passed, step: step(passed), reversed(steps), errors)
+
+
+class _Pass:
+    """Layers applied to a matrix of token vectors. Each notes how errors flow back through it."""
+
+    def __init__(self, weights: Weights):
+        self.weights, self.gradients, self.steps = weights, {}, []
+
+    def dense(self, name: str, tokens: np.ndarray) -> np.ndarray:
+        stored, gradients = self.weights[f"{name}/kernel"], self.gradients
+        kernel = stored.reshape(len(stored), -1)
+
+        def back(errors):
+            gradients[f"{name}/kernel"] = (tokens.T @ errors).reshape(stored.shape)
+            gradients[f"{name}/bias"] = errors.sum(axis=0)
+            return errors @ kernel.T
+
+        self.steps.append(back)
+        return tokens @ kernel + self.weights[f"{name}/bias"]
+
+    def normalise(self, name: str, tokens: np.ndarray) -> np.ndarray:
+        gamma, gradients = self.weights[f"{name}/gamma"], self.gradients
+        mean_of = np.full((len(gamma), 1), 1 / len(gamma), tokens.dtype)
+        normal = tokens - tokens @ mean_of
+        spread = np.sqrt((normal * normal) @ mean_of + _EPSILON)
+        normal /= spread
+
+        def back(errors):
+            gradients[f"{name}/gamma"] = (errors * normal).sum(axis=0)
+            gradients[f"{name}/beta"] = errors.sum(axis=0)
+            errors = errors * gamma
+            return (errors - errors @ mean_of - normal * ((errors * normal) @ mean_of)) / spread
+
+        self.steps.append(back)
+        return normal * gamma + self.weights[f"{name}/beta"]
+
+    def gelu(self, x: np.ndarray) -> np.ndarray:
+        """The tanh form of the activation (Hendrycks and Gimpel, 2016)."""
+        scale, bend = math.sqrt(2 / math.pi), 0.044715 * x * x
+        gate = (1 + np.tanh(scale * x * (1 + bend))) / 2
+        self.steps.append(lambda e: e * gate * (1 + 2 * scale * x * (1 - gate) * (1 + 3 * bend)))
+        return x * gate
+
+    def attend(self, projected: np.ndarray, padding: np.ndarray, heads: int) -> np.ndarray:
+        by_head = (*padding.shape, 3, heads, -1)
+        queries, keys, values = projected.reshape(by_head).transpose(2, 0, 3, 1, 4)
+        scale = queries.shape[-1] ** -0.5
+        looks = softmax_rows(np.where(padding[:, None, None], -1e9, queries @ keys.mT * scale))
+
+        def back(errors):
+            errors = errors.reshape(*padding.shape, heads, -1).swapaxes(1, 2)
+            pulls = looks * (errors @ values.mT)
+            pulls = (pulls - looks * pulls.sum(axis=-1, keepdims=True)) * scale
+            parts = np.stack([pulls @ keys, pulls.mT @ queries, looks.mT @ errors])
+            return parts.transpose(1, 3, 0, 2, 4).reshape(projected.shape)
+
+        self.steps.append(back)
+        return (looks @ values).swapaxes(1, 2).reshape(len(projected), -1)
+
+    def block(self, first: str, middle: Callable, last: str, tokens: np.ndarray) -> np.ndarray:
+        """Two dense layers around ``middle``, added to their input and normalised."""
+        outer, self.steps = self.steps, []
+        change, inner = self.dense(last, middle(self.dense(first, tokens))), self.steps
+        self.steps = [*outer, lambda errors: errors + _backwards(inner, errors)]
+        return self.normalise(last, tokens + change)
+
+
+@dataclasses.dataclass(frozen=True, kw_only=True)
+class Encoder(TextNetwork):
+    """Twelve layers by default, narrow enough to be learned from the labelled texts alone."""
+
+    layers: int = 12
+    heads: int = 2
+    hidden: int = 32
+    inner: int = 64
+    places: int = 32
+    learning_rate: float = 0.001
+    max_drift: float = 0.015
+    least_shard_rows: int = 256
+
+    @staticmethod
+    def sizes_of(shapes: dict[str, tuple[int, ...]]) -> dict[str, int]:
+        """The constructor arguments of the encoder whose tensors have these shapes."""
+        return {
+            "layers": sum(name.endswith("/attention/kernel") for name in shapes),
+            "heads": shapes["encoder/1/attention/kernel"][2],
+            "hidden": shapes[_PLACES][1],
+            "inner": shapes["encoder/1/widen/kernel"][1],
+            "places": shapes[_PLACES][0],
+            "classes": shapes[f"{_HEAD}/kernel"][1],
+        }
+
+    def tensor_shapes(self) -> dict[str, tuple[int, ...]]:
+        """Kernels are [input, output]; attention's output is [query/key/value, head, value]."""
+        hidden, kernels, normalised = self.hidden, {}, ["encoder"]
+        for layer in range(1, self.layers + 1):
+            kernels |= {
+                f"encoder/{layer}/attention": (hidden, 3, self.heads, hidden // self.heads),
+                f"encoder/{layer}/mix": (hidden, hidden),
+                f"encoder/{layer}/widen": (hidden, self.inner),
+                f"encoder/{layer}/narrow": (self.inner, hidden),
+            }
+            normalised += [f"encoder/{layer}/mix", f"encoder/{layer}/narrow"]
+        shapes = {_PIECES: (len(self.token_ids), hidden), _PLACES: (self.places, hidden)}
+        for name, shape in (kernels | {_HEAD: (hidden, self.classes)}).items():
+            shapes |= {f"{name}/kernel": shape, f"{name}/bias": (math.prod(shape[1:]),)}
+        return shapes | {f"{name}/{p}": (hidden,) for name in normalised for p in ("gamma", "beta")}
+
+    def initial_weights(self, seed):
+        """Small random matrices; all else leaves values as they are."""
+        random, weights = np.random.default_rng(seed % 2**64), {}
+        for name, shape in self.tensor_shapes().items():
+            plain = np.full(shape, float(name.endswith("gamma")))
+            weights[name] = random.normal(0, 0.02, shape) if len(shape) > 1 else plain
+        return weights
+
+    def _first_tokens(self, run: _Pass, seen: np.ndarray) -> np.ndarray:
+        tokens = run.weights[_PIECES][seen] + run.weights[_PLACES][: self.width]
+        tokens = run.normalise("encoder", tokens.reshape(seen.size, self.hidden))
+        attend = functools.partial(run.attend, padding=seen < 0, heads=self.heads)
+        for name in (f"encoder/{layer}" for layer in range(1, self.layers + 1)):
+            tokens = run.block(f"{name}/attention", attend, f"{name}/mix", tokens)
+            tokens = run.block(f"{name}/widen", run.gelu, f"{name}/narrow", tokens)
+        return tokens[:: self.width]
+
+    def scores(self, weights, seen):
+        run = _Pass(weights)
+        return run.dense(_HEAD, self._first_tokens(run, seen))
+
+    def gradients(self, weights, seen, labels, random):
+        run = _Pass(weights)
+        first = self._first_tokens(run, seen)
+        kept = (random.random(first.shape) >= _HEAD_DROPOUT) / first.dtype.type(1 - _HEAD_DROPOUT)
+        at_scores = score_errors(run.dense(_HEAD, first * kept), labels)
+        errors = np.zeros((seen.size, self.hidden), first.dtype)
+        errors[:: self.width] = run.steps.pop()(at_scores) * kept
+        errors = _backwards(run.steps, errors).reshape(*seen.shape, self.hidden)
+        pieces, places = np.zeros_like(weights[_PIECES]), np.zeros_like(weights[_PLACES])
+        np.add.at(pieces, seen, errors)
+        places[: self.width] = errors.sum(axis=0)
+        return run.gradients | {_PIECES: pieces, _PLACES: places}

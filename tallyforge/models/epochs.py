@@ -2,8 +2,8 @@
 
 Spark deals the examples into shards of bounded size, once. An epoch is then one pass without a
 data shuffle: every task trains a copy of the weights on its shard in mini-batches, and the copies
-are averaged by shard size (iterative parameter mixing: McDonald, Hall and Mann, 2010). The same
-pass measures the weights that the epoch before left.
+are averaged by shard size (iterative parameter mixing: McDonald, Hall and Mann, 2010). Where
+possible, the same pass measures the weights that the epoch before left.
 
 Shards and random draws follow from keys and seed, and tasks keep nothing between epochs. So a lost
 executor's work is redone exactly, and a resumed run ends as an unbroken one would.
@@ -13,7 +13,7 @@ import dataclasses
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.matrices import softmax_rows, to_matrix
 from tallyforge.functions.scoring import CLIP
+from tallyforge.models.vectors import SLICE_SCHEMA, slice_vector, sum_vectors
 from tallyforge.operators.sampling import TRAIN
 from tallyforge.operators.sizing import partition_count
 from tallyforge.sources.files import list_names, publish_bytes, read_bytes
+from tallyforge.sources.scratch import small_table
 from tallyforge.sources.tensors import Weights, tensors_from_arrow, tensors_to_arrow
 
 HISTORY_SCHEMA = """
@@ -35,18 +37,33 @@ HISTORY_SCHEMA = """
     loss double, accuracy double, val_loss double, val_accuracy double"""
 
 _MOST_SHARD_ROWS = 100_000
-_FAN_IN = 32
-_VECTOR_SCHEMA = "shard long, vector binary"
+_MEASURES = 4
 
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
 class Network(ABC):
-    """The arithmetic of one model on one mini-batch, and the sizes at which it trains well."""
+    """The arithmetic of one model on one mini-batch, and the sizes at which it trains well.
+
+    Copies of a deep network average well only while they stay close, so ``max_drift`` limits the
+    learning rate times the root of a shard's steps. Stored statistics do not fit averaged weights;
+    a network that has any names the ``settling_rows`` per shard from which they are taken anew.
+    """
 
     width: int
     batch_size: int
     learning_rate: float
     least_shard_rows: int
+    max_drift: float = math.inf
+    settling_rows: int = 0
+
+    def rate_for(self, shard_rows: int) -> float:
+        """The learning rate on a shard with this many training rows."""
+        steps = max(shard_rows / self.batch_size, 1)
+        return min(self.learning_rate, self.max_drift / math.sqrt(steps))
+
+    def settled(self, weights: Weights, seen: np.ndarray) -> Weights:
+        """The weights with the statistics of this batch in place of the stored ones."""
+        return weights
 
     @abstractmethod
     def initial_weights(self, seed: int) -> Weights:
@@ -67,6 +84,18 @@ class Network(ABC):
         """The gradient of the batch's mean cross-entropy for each tensor that is learned."""
 
 
+class Epoch(NamedTuple):
+    """One row of a history. The validation figures are ``None`` without validation rows."""
+
+    epoch: int
+    train_rows: int
+    val_rows: int
+    loss: float
+    accuracy: float
+    val_loss: float | None
+    val_accuracy: float | None
+
+
 class Trained(NamedTuple):
     """The final weights, and one history row per epoch."""
 
@@ -88,135 +117,162 @@ def train(
     seed: int,
     folder: str,
     start: Weights | None = None,
+    target_accuracy: float | None = None,
 ) -> Trained:
     """Train on the ``train`` rows of ``examples`` and validate on the others.
 
     ``examples`` has a unique integer ``key``, a ``label``, a ``split`` and an array ``inputs``.
-    Each epoch's weights are stored in ``folder`` as a tensor table, with the history so far in its
-    metadata. If the folder holds epochs of this run already, training goes on after the last.
+    Training ends after ``epochs``, or once the accuracy on the training rows reaches
+    ``target_accuracy``. Each epoch's weights are stored in ``folder`` as a tensor table, with the
+    history so far in its metadata. If the folder holds epochs of this run already, training goes
+    on after the last.
     """
     spark = examples.sparkSession
-    train_rows, rows = examples.agg(F.count_if(F.col("split") == TRAIN), F.count("*")).first()
+    training = (F.col("split") == TRAIN).alias("training")
+    examples = examples.select("key", "label", training, "inputs")
+    checksum = F.bit_xor(F.xxhash64("key", "label", "training"))
+    train_rows, rows, members = examples.agg(F.count_if("training"), F.count("*"), checksum).first()
     if not train_rows:
         raise ValueError("there are no labelled rows to learn from")
-    run = {"network": repr(network), "seed": seed, "rows": rows, "train_rows": train_rows}
+    run = {"network": repr(network), "seed": seed, "rows": rows, "members": members}
     resumed = _last_epoch(spark, folder, run, epochs)
     weights, history = resumed or (start or network.initial_weights(seed), [])
     weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
+    def good_enough() -> bool:
+        return bool(history and target_accuracy) and history[-1].accuracy >= target_accuracy
+
     parts = partition_count(spark, rows, network.least_shard_rows, _MOST_SHARD_ROWS)
-    columns = ("key", "label", (F.col("split") == TRAIN).alias("training"), "inputs")
-    shards = examples.select(*columns).repartition(parts, "key").persist()
+    shards = examples.repartition(parts, "key").persist()
+    passes, ahead = _Passes(shards, parts, train_rows, network, seed), None
     try:
-        for epoch in range(len(history), epochs + 1):
-            measuring, training = epoch > len(history), epoch < epochs
-            visit = _Visit(network, seed, epoch, measuring, training)
-            sums, weighted = np.split(_run_visit(shards, parts, visit, weights), [4])
-            if measuring:
-                history.append(_history_row(epoch, train_rows, rows - train_rows, sums))
-                _store_epoch(spark, folder, run, weights, history)
-            if training:
-                weights = _unflatten(weighted / train_rows, weights)
+        while len(history) < epochs and not good_enough():
+            epoch = len(history) + 1
+            weights = passes.settle(ahead or passes.descend(weights, epoch), epoch)
+            if epoch < epochs and not target_accuracy:
+                sums, ahead = passes.measure_and_descend(weights, epoch)
+            else:
+                sums, ahead = passes.measure(weights, epoch), None
+            history.append(_history_row(epoch, train_rows, rows - train_rows, sums))
+            _store_epoch(spark, folder, run, weights, history)
     finally:
         shards.unpersist()
-    return Trained(weights, spark.createDataFrame(history, HISTORY_SCHEMA))
-
-
-@dataclasses.dataclass(frozen=True)
-class _Visit:
-    """What a task does with its shard: measure the weights of ``epoch``, then train the next."""
-
-    network: Network
-    seed: int
-    epoch: int
-    measuring: bool
-    training: bool
-
-    def run(self, shard: pa.RecordBatch, shard_no: int, weights: Weights) -> np.ndarray:
-        """Summed losses and hits on both sets, then the new weights times the training rows."""
-        keys, labels = shard["key"].to_numpy(), shard["label"].to_numpy()
-        inputs = to_matrix(shard["inputs"], self.network.width)
-        by_key = np.argsort(keys)
-        learning = shard["training"].to_numpy(zero_copy_only=False)[by_key]
-        training_rows, validation_rows = by_key[learning], by_key[~learning]
-
-        def batches(rows: np.ndarray, epoch: int | None) -> Iterator[tuple]:
-            count = math.ceil(len(rows) / self.network.batch_size)
-            for batch in np.array_split(rows, count) if count else ():
-                yield self.network.view(inputs[batch], keys[batch], epoch, self.seed), labels[batch]
-
-        sums = np.zeros(4)
-        if self.measuring:
-            sums[:2] = self._measure(weights, batches(training_rows, self.epoch))
-            sums[2:] = self._measure(weights, batches(validation_rows, None))
-        if not self.training:
-            return sums
-        random = np.random.default_rng([self.seed % 2**64, self.epoch, shard_no])
-        feed = batches(random.permutation(training_rows), self.epoch + 1)
-        flat = [values.ravel() for values in self._descend(weights, feed, random).values()]
-        return np.concatenate([sums, np.concatenate(flat, dtype=np.float64) * len(training_rows)])
-
-    def _measure(self, weights: Weights, batches: Iterator[tuple]) -> tuple[float, int]:
-        loss, hits = 0.0, 0
-        for seen, labels in batches:
-            chances = softmax_rows(self.network.scores(weights, seen).astype(np.float64))
-            loss -= np.log(chances[np.arange(len(labels)), labels].clip(CLIP, 1 - CLIP)).sum()
-            hits += np.count_nonzero(chances.argmax(axis=1) == labels)
-        return loss, hits
-
-    def _descend(self, start: Weights, batches: Iterator, random: np.random.Generator) -> Weights:
-        """Adam (Kingma and Ba, 2015) with its usual decay rates, begun afresh in each epoch."""
+    return Trained(weights, small_table(spark, history, HISTORY_SCHEMA))
+
+
+class _Shard:
+    """One task's examples. Each method gives a vector that is to be summed over all shards."""
+
+    def __init__(self, rows: pa.RecordBatch, number: int, network: Network, seed: int):
+        self.number, self.network, self.seed = number, network, seed
+        self.keys, self.labels = rows["key"].to_numpy(), rows["label"].to_numpy()
+        self.inputs = to_matrix(rows["inputs"], network.width)
+        by_key = np.argsort(self.keys)
+        learning = rows["training"].to_numpy(zero_copy_only=False)[by_key]
+        self.training, self.validation = by_key[learning], by_key[~learning]
+
+    def measure(self, weights: Weights, epoch: int) -> np.ndarray:
+        """Summed losses and hits on the epoch's training variants, then on the validation rows."""
+        sums = np.zeros((2, 2))
+        for into, rows, variant in zip(sums, (self.training, self.validation), (epoch, None)):
+            for seen, labels in self._batches(rows, variant):
+                chances = softmax_rows(self.network.scores(weights, seen).astype(np.float64))
+                given = chances[np.arange(len(labels)), labels].clip(CLIP, 1 - CLIP)
+                into += -np.log(given).sum(), np.count_nonzero(chances.argmax(axis=1) == labels)
+        return sums.ravel()
+
+    def descend(self, start: Weights, epoch: int) -> np.ndarray:
+        """The weights after one epoch of Adam (Kingma and Ba, 2015), begun afresh each time."""
+        random = np.random.default_rng([self.seed % 2**64, epoch, self.number])
         weights = {name: values.copy() for name, values in start.items()}
         means = {name: np.zeros_like(values) for name, values in start.items()}
         squares = {name: np.zeros_like(values) for name, values in start.items()}
+        base_rate = self.network.rate_for(len(self.training))
+        batches = self._batches(random.permutation(self.training), epoch)
         for step, (seen, labels) in enumerate(batches, 1):
-            rate = self.network.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            rate = base_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for name, gradient in self.network.gradients(weights, seen, labels, random).items():
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.001 * (gradient * gradient - squares[name])
                 weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-7)
-        return weights
+        return _flatten(weights) * len(self.training)
 
+    def settle(self, weights: Weights, epoch: int) -> np.ndarray:
+        """The weights with their statistics estimated anew from a few training batches."""
+        random = np.random.default_rng([self.seed % 2**64, epoch, self.number])
+        rows = random.permutation(self.training)[: self.network.settling_rows]
+        settled = np.zeros(_length(weights))
+        for seen, _ in self._batches(rows, epoch):
+            settled += _flatten(self.network.settled(weights, seen)) * (len(seen) / len(rows))
+        return settled * len(self.training)
 
-def _run_visit(shards: DataFrame, parts: int, visit: _Visit, weights: Weights) -> np.ndarray:
-    shared = shards.sparkSession.sparkContext.broadcast(weights)
+    def _batches(self, rows: np.ndarray, epoch: int | None) -> Iterator[tuple]:
+        count = math.ceil(len(rows) / self.network.batch_size)
+        for batch in np.array_split(rows, count) if count else ():
+            seen = self.network.view(self.inputs[batch], self.keys[batch], epoch, self.seed)
+            yield seen, self.labels[batch]
 
-    def visit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            shard_no = TaskContext.get().partitionId()
-            vector = visit.run(pa.concat_batches(held), shard_no, shared.value)
-            yield pa.record_batch({"shard": [shard_no], "vector": [vector.tobytes()]})
 
-    try:
-        return sum_vectors(shards.mapInArrow(visit_shard, _VECTOR_SCHEMA), parts)
-    finally:
-        shared.destroy()
+@dataclasses.dataclass(frozen=True)
+class _Passes:
+    """The ``_Shard`` methods as Spark jobs over all shards, with new weights averaged."""
+
+    shards: DataFrame
+    parts: int
+    train_rows: int
+    network: Network
+    seed: int
+
+    def measure(self, weights: Weights, epoch: int) -> np.ndarray:
+        return self._sum(weights, _MEASURES, [(_Shard.measure, epoch)])
+
+    def descend(self, weights: Weights, epoch: int) -> Weights:
+        return self._mean(self._sum(weights, _length(weights), [(_Shard.descend, epoch)]), weights)
+
+    def measure_and_descend(self, weights: Weights, epoch: int) -> tuple[np.ndarray, Weights]:
+        """Measure an epoch and train the next in one pass."""
+        steps = [(_Shard.measure, epoch), (_Shard.descend, epoch + 1)]
+        both = self._sum(weights, _MEASURES + _length(weights), steps)
+        return both[:_MEASURES], self._mean(both[_MEASURES:], weights)
+
+    def settle(self, weights: Weights, epoch: int) -> Weights:
+        if not self.network.settling_rows:
+            return weights
+        return self._mean(self._sum(weights, _length(weights), [(_Shard.settle, epoch)]), weights)
+
+    def _sum(self, weights: Weights, length: int, steps: list[tuple[Callable, int]]) -> np.ndarray:
+        network, seed = self.network, self.seed
+        shared = self.shards.sparkSession.sparkContext.broadcast(weights)
 
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                number = TaskContext.get().partitionId()
+                shard = _Shard(pa.concat_batches(held), number, network, seed)
+                results = [method(shard, shared.value, epoch) for method, epoch in steps]
+                yield from slice_vector(number, np.concatenate(results))
 
-def sum_vectors(vectors: DataFrame, shards: int, fan_in: int = _FAN_IN) -> np.ndarray:
-    """Add one vector per shard in a tree, so that no process holds more than ``fan_in`` of them."""
+        try:
+            return sum_vectors(self.shards.mapInArrow(visit, SLICE_SCHEMA), self.parts, length)
+        finally:
+            shared.destroy()
 
-    def add_up(group: pa.Table) -> np.ndarray:
-        return sum(np.frombuffer(vector.as_buffer()) for vector in group.sort_by("shard")["vector"])
+    def _mean(self, summed: np.ndarray, like: Weights) -> Weights:
+        ends = np.cumsum([values.size for values in like.values()])
+        pieces = np.split((summed / self.train_rows).astype(np.float32), ends[:-1])
+        return {name: piece.reshape(like[name].shape) for name, piece in zip(like, pieces)}
 
-    def merge(parent: tuple, group: pa.Table) -> pa.Table:
-        return pa.table({"shard": [parent[0].as_py()], "vector": [add_up(group).tobytes()]})
 
-    while shards > fan_in:
-        parent = F.floor(F.col("shard") / fan_in).alias("parent")
-        vectors = vectors.groupBy(parent).applyInArrow(merge, _VECTOR_SCHEMA)
-        shards = math.ceil(shards / fan_in)
-    return add_up(vectors.toArrow())
+def _flatten(weights: Weights) -> np.ndarray:
+    return np.concatenate([values.ravel() for values in weights.values()], dtype=np.float64)
 
 
-def _unflatten(flat: np.ndarray, like: Weights) -> Weights:
-    pieces = np.split(flat.astype(np.float32), np.cumsum([v.size for v in like.values()])[:-1])
-    return {name: piece.reshape(like[name].shape) for name, piece in zip(like, pieces)}
+def _length(weights: Weights) -> int:
+    return sum(values.size for values in weights.values())
 
 
-def _history_row(epoch: int, train_rows: int, val_rows: int, sums: np.ndarray) -> list:
+def _history_row(epoch: int, train_rows: int, val_rows: int, sums: np.ndarray) -> Epoch:
     validation = (sums[2:] / val_rows).tolist() if val_rows else [None, None]
-    return [epoch, train_rows, val_rows, *(sums[:2] / train_rows).tolist(), *validation]
+    return Epoch(epoch, train_rows, val_rows, *(sums[:2] / train_rows).tolist(), *validation)
 
 
 def epoch_file(epoch: int) -> str:
@@ -225,7 +281,7 @@ def epoch_file(epoch: int) -> str:
 
 
 def _store_epoch(
-    spark: SparkSession, folder: str, run: dict, weights: Weights, history: list
+    spark: SparkSession, folder: str, run: dict, weights: Weights, history: list[Epoch]
 ) -> None:
     notes = {"run": json.dumps(run), "history": json.dumps(history)}
     table, content = tensors_to_arrow(weights), pa.BufferOutputStream()
@@ -235,11 +291,12 @@ def _store_epoch(
 
 def _last_epoch(
     spark: SparkSession, folder: str, run: dict, epochs: int
-) -> tuple[Weights, list] | None:
+) -> tuple[Weights, list[Epoch]] | None:
     stored = set(list_names(spark, folder)) & set(map(epoch_file, range(1, epochs + 1)))
     if not stored:
         return None
     table = pq.read_table(pa.BufferReader(read_bytes(spark, f"{folder}/{max(stored)}")))
     if json.loads(table.schema.metadata[b"run"]) != run:
-        raise ValueError(f"{folder} holds a run with another network, seed or number of rows")
-    return tensors_from_arrow(table), json.loads(table.schema.metadata[b"history"])
+        raise ValueError(f"{folder} holds a run with another network, seed or set of examples")
+    history = [Epoch(*row) for row in json.loads(table.schema.metadata[b"history"])]
+    return tensors_from_arrow(table), history

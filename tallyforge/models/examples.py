@@ -16,6 +16,7 @@ from tallyforge.operators.sizing import partition_count
 # Declaring the classes saves MLlib a pass, and keeps both even if a sample lacks one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _CONCURRENT_FITS = 8
+_LEAST_ROWS, _MOST_ROWS = 25_000, 1_000_000
 
 
 def _with_vectors(table: DataFrame) -> DataFrame:
@@ -25,15 +26,17 @@ def _with_vectors(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached_examples(examples: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Hold examples ready for the many passes of a fit.
+def cached_examples(examples: DataFrame, key: str, fits: int = 1) -> Iterator[DataFrame]:
+    """Hold examples ready for the many passes of one fit, or of several side by side.
 
-    MLlib repeats a fit only if the rows lie the same way, so they are laid out by their key.
+    MLlib repeats a fit only if the rows lie the same way, so they are laid out by their key. Every
+    partition adds to the statistics that a pass must merge, so fits that share the cores get fewer.
     """
     rows = examples.count()
     if not rows:
         raise ValueError("there are no labelled rows to learn from")
-    parts = partition_count(examples.sparkSession, rows, 10_000, 1_000_000)
+    least_rows = _LEAST_ROWS * min(fits, _CONCURRENT_FITS)
+    parts = partition_count(examples.sparkSession, rows, least_rows, _MOST_ROWS)
     laid_out = examples.select(key, "label", "features").repartition(parts, key)
     ready = _with_vectors(laid_out.sortWithinPartitions(key)).withMetadata("label", _TWO_CLASSES)
     try:
@@ -43,7 +46,7 @@ def cached_examples(examples: DataFrame, key: str) -> Iterator[DataFrame]:
 
 
 def score_table(table: DataFrame, model: Model) -> DataFrame:
-    """Replace ``features`` by the model's ``raw_prediction``, ``probability`` and ``prediction``."""
+    """Replace ``features`` by a model's ``raw_prediction``, ``probability`` and ``prediction``."""
     return model.transform(_with_vectors(table)).select(
         *(name for name in table.columns if name != "features"),
         vector_to_array("rawPrediction").alias("raw_prediction"),

@@ -84,7 +84,7 @@ class Nodes(NamedTuple):
 
 
 def read_nodes(spark: SparkSession, model: RandomForestClassificationModel) -> Nodes:
-    """A fitted forest's nodes. Only the saved form of a model has the class counts of inner ones."""
+    """A fitted forest's nodes. Only a saved model shows the class counts of inner nodes."""
     folder = scratch_folder(spark, "forest")
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")

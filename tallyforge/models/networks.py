@@ -1,6 +1,7 @@
 """The two plain networks that ``epochs.train`` learns: one for encoded text, one for images."""
 
 import dataclasses
+from typing import Self
 
 import numpy as np
 
@@ -8,30 +9,47 @@ from tallyforge.functions.images import FULL_INK, PIXELS, draw_warps, resample
 from tallyforge.functions.subwords import MAX_LENGTH
 from tallyforge.models.epochs import Network, score_errors
 from tallyforge.sources.tensors import Weights
+from tallyforge.sources.vocabulary import PAD, Vocabulary
 
 DIGITS = 10
 
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
-class PieceBag(Network):
-    """Softmax over the summed class scores of a text's pieces. Padding has no say."""
+class TextNetwork(Network):
+    """A network that reads fixed-length piece ids, with weights for each of the ``token_ids``."""
 
     token_ids: np.ndarray = dataclasses.field(repr=False)
     pad_id: int
     classes: int = 2
     width: int = MAX_LENGTH
     batch_size: int = 16
-    learning_rate: float = 0.01
     least_shard_rows: int = 512
 
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, **settings) -> Self:
+        """The network for texts encoded with this vocabulary."""
+        ids = vocabulary.ids
+        return cls(token_ids=np.sort(list(ids.values())), pad_id=ids[PAD], **settings)
+
+    def piece_rows(self, inputs: np.ndarray) -> np.ndarray:
+        """Each piece's rank among the token ids, which need not be consecutive; -1 for padding."""
+        return np.where(inputs == self.pad_id, -1, np.searchsorted(self.token_ids, inputs))
+
+    def view(self, inputs, keys, epoch, seed):
+        return self.piece_rows(inputs)
+
+
+@dataclasses.dataclass(frozen=True, kw_only=True)
+class PieceBag(TextNetwork):
+    """Softmax over the summed class scores of a text's pieces. Padding has no say."""
+
+    learning_rate: float = 0.01
+
     def initial_weights(self, seed):
-        """Zeros, with one kernel row for each of the sorted ``token_ids``."""
+        """Zeros, with one kernel row for each token."""
         kernel = np.zeros((len(self.token_ids), self.classes))
         return {"piece_bag/kernel": kernel, "piece_bag/bias": np.zeros(self.classes)}
 
-    def view(self, inputs, keys, epoch, seed):
-        return np.where(inputs == self.pad_id, -1, np.searchsorted(self.token_ids, inputs))
-
     def scores(self, weights, seen):
         votes = weights["piece_bag/kernel"][seen] * (seen >= 0)[..., None]
         return votes.sum(axis=1) + weights["piece_bag/bias"]
@@ -50,7 +68,8 @@ class ImageNetwork(Network):
 
     width: int = PIXELS
     batch_size: int = 32
-    learning_rate: float = 0.001
+    learning_rate: float = 0.003
+    max_drift: float = 0.015
     least_shard_rows: int = 256
 
     def view(self, inputs, keys, epoch, seed):

@@ -79,7 +79,7 @@ def tune(
     """
     settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
     validating = is_drawn(key, VALIDATION_SHARE, seed, _INNER_SPLIT)
-    with cached_examples(examples, key) as rows:
+    with cached_examples(examples, key, fits=len(settings)) as rows:
         outcomes = judge_all(fit, rows.where(~validating), rows.where(validating), settings)
         best = max(range(len(settings)), key=lambda i: outcomes[i].weighted_f1)
         model = fit(rows, **settings[best])

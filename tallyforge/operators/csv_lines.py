@@ -14,7 +14,7 @@ from tallyforge.functions.csv_records import (
     has_bad_integer,
     split_record,
 )
-from tallyforge.functions.lookup import constant
+from tallyforge.functions.lookup import constant, once
 from tallyforge.operators.sizing import join_lookup
 from tallyforge.sources.feeds import FEEDS, Feed
 
@@ -113,10 +113,7 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     needed = constant(feed.needed_headers, "array<string>")
     header_facts = {
         "complete": F.size(F.array_except(needed, "names")) == 0,
-        "places": F.transform(
-            constant(feed.headers, "array<string>"),
-            lambda name: (F.array_position("names", name) - 1).cast("int"),
-        ),
+        "places": once(F.col("names"), lambda names: _places(feed.headers, names)),
     }
     records = _classify(lines.where(F.col("feed") == feed.name), header_facts)
     records = records.where(F.col("line_no") > 1).withColumns(_pick_fields(feed))
@@ -151,6 +148,14 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _places(wanted: list[str], names: Column) -> Column:
+    """Where each wanted name first stands among a header's names, from 0; -1 if it is absent."""
+    return F.transform(
+        constant(wanted, "array<string>"),
+        lambda name: (F.array_position(names, name) - 1).cast("int"),
+    )
+
+
 def _pick_fields(feed: Feed) -> dict[str, Column]:
     """The field, or fields, of each column, as ``_<column>``, by their ``places`` in the file."""
     picked, first = {}, 0

@@ -11,7 +11,7 @@ table does not grow with the corpus, so cleaning a text takes one lookup per wor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.lookup import dictionary
+from tallyforge.functions.lookup import constant, dictionary
 from tallyforge.functions.text import plain_words
 from tallyforge.operators.sizing import collect_if_small, join_lookup
 
@@ -32,15 +32,14 @@ _DROPPED = ""
 
 
 def _regular_forms(verb: Column) -> Column:
-    return F.array(
-        *(
-            F.when(
-                verb.endswith(stem_end),
-                F.concat(F.left(verb, F.length(verb) - len(stem_end)), F.lit(ending)),
-            )
-            for ending, stem_end in VERB_ENDINGS
-        )
-    )
+    """The word that each ending rule would turn into ``verb``; null where the rule cannot."""
+
+    def form(rule: Column) -> Column:
+        ending, stem_end = rule[0], rule[1]
+        stem = F.left(verb, F.length(verb) - F.length(stem_end))
+        return F.when(verb.endswith(stem_end), F.concat(stem, ending))
+
+    return F.transform(constant(list(VERB_ENDINGS), "array<array<string>>"), form)
 
 
 def lemma_table(lexicon: DataFrame) -> DataFrame:

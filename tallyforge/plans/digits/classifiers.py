@@ -26,9 +26,9 @@ from tallyforge.sources.scratch import scratch_folder, write_table
 from tallyforge.sources.tables import load_table
 from tallyforge.sources.tensors import Weights, load_tensors, tensors_to_arrow
 
-# Epochs of the jobs that want a good model rather than the full training curve.
-SCORING_EPOCHS = 30
-CONVNET_EPOCHS = 12
+# Jobs that want a model rather than the full training curve stop at this accuracy on the warped
+# training images, which are harder than plain ones. More images take fewer epochs to reach it.
+GOOD_ACCURACY = 0.85
 
 _HEAD_TENSORS = {"digit_head/kernel": (PIXELS, DIGITS), "digit_head/bias": (DIGITS,)}
 
@@ -88,6 +88,7 @@ def train_image_model(
     epochs: int = EPOCHS,
     network: ImageNetwork | None = None,
     start: Weights | None = None,
+    target_accuracy: float | None = None,
 ) -> Trained:
     """Train a network, by default a perceptron, on a fresh variant of each image per epoch.
 
@@ -95,25 +96,31 @@ def train_image_model(
     folder, the job goes on from the last finished epoch.
     """
     examples = _examples(with_split(images, seed, f"{output_dir}/quarantine"))
-    return train(examples, network or Perceptron(), epochs, seed, f"{output_dir}/epochs", start)
+    folder = f"{output_dir}/epochs"
+    return train(examples, network or Perceptron(), epochs, seed, folder, start, target_accuracy)
 
 
 def classify_digits(
-    images: DataFrame, output_dir: str, seed: int = SEED, epochs: int = SCORING_EPOCHS
+    images: DataFrame,
+    output_dir: str,
+    seed: int = SEED,
+    epochs: int = EPOCHS,
+    target_accuracy: float | None = GOOD_ACCURACY,
 ) -> DataFrame:
     """Train a perceptron on variants of the training images, and score all images unwarped.
 
     The scores are written by split, so those of new images are in ``scores/split=unlabelled``.
     """
     usable, network = with_split(images, seed, f"{output_dir}/quarantine"), Perceptron()
-    trained = train(_examples(usable), network, epochs, seed, f"{output_dir}/epochs")
+    folder = f"{output_dir}/epochs"
+    trained = train(_examples(usable), network, epochs, seed, folder, None, target_accuracy)
     answer = network_answer(F.col("pixels"), network, trained.weights)
     scores = score_images(usable, answer, "image_id", "label", "split")
     return write_table(scores, f"{output_dir}/scores", partition_by="split")
 
 
 def judge_under_warps(images: DataFrame, head: Weights) -> DataFrame:
-    """A dense layer's accuracy and loss on sound, labelled images, unwarped and per kind of warp."""
+    """A dense layer's accuracy and loss on sound, labelled images, plain and per kind of warp."""
     pixels = F.col("pixels")
     extremes = [
         {"warp": kind, "settings": warp} for kind, warps in EXTREME_WARPS.items() for warp in warps
@@ -157,9 +164,9 @@ def digit_convnet_training(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = train_image_model(
         load_images(spark, data_dir, spread=False),
         scratch_folder(spark, "convnet"),
-        epochs=CONVNET_EPOCHS,
         network=Convnet(),
         start=load_convnet(load_table(spark, data_dir, "layer_weights")),
+        target_accuracy=GOOD_ACCURACY,
     )
     return spark.createDataFrame(tensors_to_arrow(trained.weights))
 
@@ -174,7 +181,8 @@ def digit_convnet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_head_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound image, classified by the supplied dense layer."""
     answer = head_answer(F.col("pixels"), load_head(load_table(spark, data_dir, "layer_weights")))
-    return score_images(load_sound_images(spark, data_dir), answer, "image_id", "label")
+    images = load_sound_images(spark, data_dir, spread=False)
+    return score_images(images, answer, "image_id", "label")
 
 
 def digit_warp_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

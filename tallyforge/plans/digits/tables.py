@@ -31,13 +31,13 @@ _USABLE = ("ok", UNLABELLED)
 
 
 def load_images(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The ``digit_images`` table."""
-    return load_table(spark, data_dir, "digit_images", spread)
+    """The ``digit_images`` table, by default spread over all cores even if it is small."""
+    return load_table(spark, data_dir, "digit_images", ["image_id"] if spread else [])
 
 
-def load_sound_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sound_images(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The images with 784 pixels from 0 to 255, whatever their label."""
-    return load_images(spark, data_dir).where(is_sound(F.col("pixels")))
+    return load_images(spark, data_dir, spread).where(is_sound(F.col("pixels")))
 
 
 def is_labelled() -> Column:

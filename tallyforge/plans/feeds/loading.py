@@ -65,7 +65,7 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each delivered file from all of its records."""
-    return infer_types(load_table(spark, data_dir, "csv_lines", spread=True))
+    return infer_types(load_table(spark, data_dir, "csv_lines", spread_by=["file_id", "line_no"]))
 
 
 def receipt_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

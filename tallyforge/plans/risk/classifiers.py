@@ -22,9 +22,8 @@ from tallyforge.plans.risk.features import (
     load_patients,
     publish_features,
 )
-from tallyforge.sources.scratch import scratch_folder, write_table
-from tallyforge.sources.tables import SCHEMAS
-from tallyforge.sources.tensors import Weights, load_tensors, tensors_to_arrow
+from tallyforge.sources.scratch import scratch_folder, small_table, write_table
+from tallyforge.sources.tensors import Weights, load_tensors, store_tensors
 
 RISK_TENSORS = {"risk/kernel": (len(FEATURES),), "risk/bias": (1,)}
 
@@ -114,9 +113,7 @@ def store_stroke_model(patients: DataFrame, model_dir: str) -> None:
     """
     model, _ = _fit_all_labelled(prepare_examples(patients, model_dir))
     tensors = [model.coefficients.toArray(), model.interceptVector.toArray()] if model else []
-    table = tensors_to_arrow(dict(zip(RISK_TENSORS, tensors)))
-    weights = patients.sparkSession.createDataFrame(table, SCHEMAS["layer_weights"])
-    write_table(weights, f"{model_dir}/weights")
+    store_tensors(patients.sparkSession, dict(zip(RISK_TENSORS, tensors)), f"{model_dir}/weights")
 
 
 def with_stroke_scores(encoded: DataFrame, weights: Weights | None) -> DataFrame:
@@ -182,7 +179,7 @@ def risk_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         objective = model.summary.objectiveHistory[-1]
         rows = [(term, float(coefficient), objective, patients) for term, coefficient in terms]
     schema = "term string, coefficient double, objective double, patients bigint"
-    return spark.createDataFrame(rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def risk_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

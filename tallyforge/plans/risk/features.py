@@ -105,8 +105,9 @@ def encode_new_patients(records: DataFrame, indexes_dir: str, output_dir: str) -
 
 
 def publish_split(patients: DataFrame, output_dir: str, seed: int = SEED) -> DataFrame:
-    """Write each patient to ``split=train`` or ``split=test``, about 80 to 20; return both."""
-    return write_table(random_split(patients, "patient_id", TEST_SHARE, seed), output_dir, "split")
+    """Write each patient to ``sets/split=train`` or ``sets/split=test``; return both sets."""
+    sets = random_split(patients, "patient_id", TEST_SHARE, seed)
+    return write_table(sets, f"{output_dir}/sets", partition_by="split")
 
 
 def risk_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Classifiers that tell disaster tweets from others by their text."""
 
-import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyforge.models.epochs import Trained, train
 from tallyforge.models.examples import cached_examples, score_table
 from tallyforge.models.logistic import fit_logistic
-from tallyforge.models.networks import PieceBag
+from tallyforge.models.networks import PieceBag, TextNetwork
 from tallyforge.operators.columns import assemble_features
 from tallyforge.operators.history import training_report
 from tallyforge.operators.lemmas import TextCleaner
@@ -24,7 +23,8 @@ from tallyforge.plans.tweets.inputs import (
     with_split,
 )
 from tallyforge.sources.scratch import materialise, scratch_folder, write_table
-from tallyforge.sources.vocabulary import PAD, Vocabulary
+from tallyforge.sources.tensors import Weights
+from tallyforge.sources.vocabulary import Vocabulary
 
 
 def train_text_model(
@@ -34,8 +34,10 @@ def train_text_model(
     output_dir: str,
     seed: int = SEED,
     epochs: int = EPOCHS,
+    network: TextNetwork | None = None,
+    start: Weights | None = None,
 ) -> Trained:
-    """Clean, split and encode the labelled tweets, then train on them epoch by epoch.
+    """Clean, split and encode the labelled tweets, then train a network, by default a piece bag.
 
     ``output_dir`` receives the examples, the vocabulary and each epoch's weights. Run again with
     the same folder, the job goes on from the last finished epoch.
@@ -43,8 +45,8 @@ def train_text_model(
     examples = publish_training_table(tweets, cleaner, vocabulary, output_dir, seed).selectExpr(
         "tweet_id AS key", "target AS label", "split", "input_ids AS inputs"
     )
-    network = PieceBag(token_ids=np.sort(list(vocabulary.ids.values())), pad_id=vocabulary.ids[PAD])
-    return train(examples, network, epochs, seed, f"{output_dir}/epochs")
+    network = network or PieceBag.of(vocabulary)
+    return train(examples, network, epochs, seed, f"{output_dir}/epochs", start)
 
 
 def classify_tweets(
@@ -103,7 +105,7 @@ def tweet_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_statistics_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled tweets, scored from their eight statistics alone to show what those are worth."""
+    """The labelled tweets, scored from their eight statistics alone to show their worth."""
     labelled = with_split(load_tweets(spark, data_dir).where(is_labelled()))
     described = with_features(labelled, load_cleaner(spark, data_dir)).fillna({"word_length": 0})
     vectors = assemble_features(described, STATISTICS)

@@ -1,0 +1,88 @@
+"""Fine-tune a transformer encoder on the labelled tweets, and classify tweets with it."""
+
+import dataclasses
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyforge.functions.matrices import classify, in_blocks
+from tallyforge.models.encoder import PREFIX, Encoder
+from tallyforge.models.epochs import Trained
+from tallyforge.operators.lemmas import TextCleaner
+from tallyforge.plans.tweets.classifiers import train_text_model
+from tallyforge.plans.tweets.encoding import encode
+from tallyforge.plans.tweets.inputs import SEED, load_cleaner, load_tweets, load_vocabulary
+from tallyforge.sources.scratch import scratch_folder, write_table
+from tallyforge.sources.tensors import Weights, list_shapes, load_tensors, store_tensors
+from tallyforge.sources.vocabulary import Vocabulary
+
+FINE_TUNING_EPOCHS = 3
+
+# Pretrained weights are moved far more gently than random ones.
+_FINE_TUNING_RATE = 1e-5
+_TEXTS_PER_BLOCK = 32
+
+
+def load_encoder(tensors: DataFrame, vocabulary: Vocabulary) -> tuple[Encoder, Weights]:
+    """The encoder that a tensor table holds; stop unless it fits together and to the vocabulary."""
+    try:
+        network = Encoder.of(vocabulary, **Encoder.sizes_of(list_shapes(tensors, PREFIX)))
+    except KeyError as missing:
+        raise ValueError(f"tensor {missing.args[0]} is missing") from None
+    return network, load_tensors(tensors, network.tensor_shapes())
+
+
+def fine_tune(
+    tweets: DataFrame,
+    cleaner: TextCleaner,
+    vocabulary: Vocabulary,
+    output_dir: str,
+    pretrained: DataFrame | None = None,
+    seed: int = SEED,
+    epochs: int = FINE_TUNING_EPOCHS,
+) -> Trained:
+    """Train every layer on the training tweets, resumably, and store the result as ``weights``.
+
+    Without a ``pretrained`` tensor table, a narrow twelve-layer encoder starts from random weights.
+    """
+    network, start = Encoder.of(vocabulary), None
+    if pretrained is not None:
+        network, start = load_encoder(pretrained, vocabulary)
+        network = dataclasses.replace(network, learning_rate=_FINE_TUNING_RATE)
+    trained = train_text_model(
+        tweets, cleaner, vocabulary, output_dir, seed, epochs, network=network, start=start
+    )
+    store_tensors(tweets.sparkSession, trained.weights, f"{output_dir}/weights")
+    return trained
+
+
+def score_tweets(
+    tweets: DataFrame, cleaner: TextCleaner, vocabulary: Vocabulary, tensors: DataFrame
+) -> DataFrame:
+    """Each tweet's ``probability`` and ``prediction`` by the encoder in a tensor table."""
+    network, weights = load_encoder(tensors, vocabulary)
+
+    def scores(texts):
+        seen = network.piece_rows(texts)
+        return in_blocks(lambda block: network.scores(weights, block), _TEXTS_PER_BLOCK, seen)
+
+    encoded = encode(cleaner.clean(tweets, "tweet_id"), "clean_text", vocabulary)
+    answers = encoded.withColumn("answer", classify(F.col("input_ids"), network.width, scores))
+    return answers.select("tweet_id", "target", "answer.*")
+
+
+def tweet_encoder_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tensors of a twelve-layer encoder, trained on the labelled tweets from random weights."""
+    cleaner, vocabulary = load_cleaner(spark, data_dir), load_vocabulary(spark, data_dir)
+    folder = scratch_folder(spark, "text-encoder")
+    fine_tune(load_tweets(spark, data_dir), cleaner, vocabulary, folder)
+    return spark.read.parquet(f"{folder}/weights")
+
+
+def tweet_encoder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tweet, labelled or not, classified by the encoder of ``tweet_encoder_finetune``."""
+    cleaner, vocabulary = load_cleaner(spark, data_dir), load_vocabulary(spark, data_dir)
+    tweets, folder = load_tweets(spark, data_dir), scratch_folder(spark, "text-encoder")
+    fine_tune(tweets, cleaner, vocabulary, folder)
+    scores = score_tweets(tweets, cleaner, vocabulary, spark.read.parquet(f"{folder}/weights"))
+    return write_table(scores, f"{folder}/scores")

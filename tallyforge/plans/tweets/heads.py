@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tallyforge.functions.scoring import best_class, linear_score, softmax
 from tallyforge.plans.tweets.classifiers import fit_training_tweets
 from tallyforge.plans.tweets.inputs import SEED, is_labelled, load_tweets, with_split
-from tallyforge.sources.scratch import materialise, scratch_folder, write_table
+from tallyforge.sources.scratch import materialise, scratch_folder
 from tallyforge.sources.tables import load_table
-from tallyforge.sources.tensors import Weights, load_tensors, tensors_to_arrow
+from tallyforge.sources.tensors import Weights, load_tensors, store_tensors
 
 STATE_WIDTH = 16
 KERNEL, BIAS = "tweet_head/kernel", "tweet_head/bias"
@@ -54,8 +54,7 @@ def fit_head(states: DataFrame, tweets: DataFrame, output_dir: str, seed: int =
     model = fit_training_tweets(examples, reg_param=0.001)
     halves = np.array([-0.5, 0.5])
     head = {KERNEL: np.outer(model.coefficients.toArray(), halves), BIAS: model.intercept * halves}
-    weights = states.sparkSession.createDataFrame(tensors_to_arrow(head))
-    write_table(weights, f"{output_dir}/weights")
+    store_tensors(states.sparkSession, head, f"{output_dir}/weights")
     return apply_head(examples, head)
 
 

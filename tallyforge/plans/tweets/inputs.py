@@ -13,8 +13,8 @@ VALIDATION_SHARE = 0.2
 
 
 def load_tweets(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The ``tweets`` table."""
-    return load_table(spark, data_dir, "tweets", spread)
+    """The ``tweets`` table, by default spread over all cores even if it is small."""
+    return load_table(spark, data_dir, "tweets", ["tweet_id"] if spread else [])
 
 
 def load_cleaner(spark: SparkSession, data_dir: str) -> TextCleaner:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 16 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -46,7 +48,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_CHUNK_BYTES)), b""))
     finally:
         stream.close()
 
@@ -57,7 +59,8 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
     finally:
         stream.close()
     move_into_place(spark, draft, path)

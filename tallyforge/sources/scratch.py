@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +35,13 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return written.select(rows.columns) if partition_by else written
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few result rows as a DataFrame. Through Arrow, reading them starts no Python task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, for a caller that reads them several times."""
     return write_table(rows, scratch_folder(rows.sparkSession, label))

@@ -1,5 +1,7 @@
 """The input tables and their schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.sources.files import size_in_bytes
@@ -34,15 +36,17 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def load_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
-    Jobs that do much work per row ask for ``spread``: a table too small to give every core a
-    split is then dealt out evenly. Larger tables are never shuffled for this.
+    Jobs that do much work per row name a key as ``spread_by``: a table too small to give every
+    core a split is then dealt out evenly. Larger tables are never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores)
+    if spread_by and size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
+        return table.repartition(cores, *spread_by)
     return table

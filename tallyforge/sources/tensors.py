@@ -5,18 +5,25 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.operators.sizing import collect_if_small
+from tallyforge.sources.scratch import write_table
+
 Weights = dict[str, np.ndarray]
 
+# Every task holds a whole model, so a model may have this many tensors and values at most.
+MAX_TENSORS = 10_000
+MAX_VALUES = 250_000_000
+
 
 def tensors_to_arrow(weights: Weights) -> pa.Table:
     """Named arrays as a tensor table."""
     values = [array.astype(np.float64).ravel() for array in weights.values()]
     return pa.table(
         {
-            "tensor": list(weights),
+            "tensor": pa.array(list(weights), pa.string()),
             "shape": pa.array([array.shape for array in weights.values()], pa.list_(pa.int32())),
             "weights": pa.array(values, pa.list_(pa.float64())),
         }
@@ -32,10 +39,25 @@ def tensors_from_arrow(table: pa.Table) -> Weights:
     }
 
 
+def store_tensors(spark: SparkSession, weights: Weights, path: str) -> DataFrame:
+    """Write named arrays as a tensor table in place of any earlier one, and return it."""
+    return write_table(spark.createDataFrame(tensors_to_arrow(weights)), path)
+
+
+def list_shapes(table: DataFrame, prefix: str) -> dict[str, tuple[int, ...]]:
+    """The shape of each tensor whose name starts with ``prefix``; no weights are read."""
+    named = table.where(F.col("tensor").startswith(prefix)).select("tensor", "shape")
+    if (found := collect_if_small(named, MAX_TENSORS)) is None:
+        raise ValueError(f"a model has at most {MAX_TENSORS} tensors")
+    return {row["tensor"]: tuple(row["shape"]) for row in found.to_pylist()}
+
+
 def load_tensors(table: DataFrame, shapes: Mapping[str, tuple[int, ...]]) -> Weights:
     """Fetch a model's tensors; stop unless each is there once, finite and of the wanted shape."""
-    largest = max(map(math.prod, shapes.values()))
-    wanted = table.where(F.col("tensor").isin(*shapes) & (F.size("weights") <= largest))
+    sizes = [math.prod(shape) for shape in shapes.values()]
+    if sum(sizes) > MAX_VALUES:
+        raise ValueError(f"a model has at most {MAX_VALUES} values")
+    wanted = table.where(F.col("tensor").isin(*shapes) & (F.size("weights") <= max(sizes)))
     found = wanted.limit(len(shapes) + 1).toArrow()
     weights = tensors_from_arrow(found)
     if len(weights) < found.num_rows:
