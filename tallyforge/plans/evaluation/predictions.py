@@ -1,31 +1,59 @@
-"""How well each model did, judged by its logged predictions. Copies count once."""
+"""How well each model did, judged by its logged predictions.
+
+Rows of one prediction are exact copies. Each job first reduces a row to the few values it needs,
+and ``distinct`` on those then leaves one of each.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators import metrics
+from tallyforge.operators.columns import select_columns
+from tallyforge.sources.scratch import write_table
 from tallyforge.sources.tables import load_table
 
 _MODEL = ["model_name"]
+_PREDICTION = ["prediction_id", *_MODEL, "label"]
+
+
+def logged_outcomes(log: DataFrame) -> DataFrame:
+    """The predictions counted per model, label and predicted class."""
+    predictions = select_columns(log, [*_PREDICTION, "prediction"])
+    return metrics.count_outcomes(predictions.distinct(), _MODEL)
 
 
-def _logged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return load_table(spark, data_dir, "prediction_log").select("prediction_id", *_MODEL, *columns)
+def logged_losses(log: DataFrame) -> DataFrame:
+    """Each prediction's loss."""
+    losses = metrics.with_loss(select_columns(log, [*_PREDICTION, "probability"]))
+    return losses.drop("label", "probability").distinct()
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Rows of one prediction are exact copies, so ``distinct`` leaves one of each.
-    predictions = _logged(spark, data_dir, "label", "prediction").distinct()
-    return metrics.count_outcomes(predictions, _MODEL)
+def logged_scores(log: DataFrame) -> DataFrame:
+    """The score of every usable two-class prediction, and whether it is a positive."""
+    return metrics.score_label_pairs(select_columns(log, [*_PREDICTION, "probability"])).distinct()
+
+
+def publish_evaluation(log: DataFrame, output_dir: str) -> None:
+    """Write ``confusion_matrix``, ``metrics``, ``cross_entropy``, ``roc_curve`` and ``roc_auc``."""
+    matrix = metrics.confusion_matrix(logged_outcomes(log), _MODEL)
+    matrix = write_table(matrix, f"{output_dir}/confusion_matrix")
+    write_table(metrics.weighted_metrics(matrix, _MODEL), f"{output_dir}/metrics")
+    write_table(metrics.cross_entropy(logged_losses(log), _MODEL), f"{output_dir}/cross_entropy")
+    write_table(metrics.roc_curve(logged_scores(log), _MODEL), f"{output_dir}/roc_curve")
+    write_table(metrics.roc_auc(logged_scores(log), _MODEL), f"{output_dir}/roc_auc")
+
+
+def _load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "prediction_log")
 
 
 def eval_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions counted per model, true class and predicted class."""
-    return metrics.confusion_matrix(_outcomes(spark, data_dir), _MODEL)
+    return metrics.confusion_matrix(logged_outcomes(_load_log(spark, data_dir)), _MODEL)
 
 
 def eval_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, weighted precision and weighted F1 of each model."""
-    return metrics.weighted_metrics(_outcomes(spark, data_dir), _MODEL)
+    return metrics.weighted_metrics(logged_outcomes(_load_log(spark, data_dir)), _MODEL)
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +73,12 @@ def model_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-entropy of each model's class probabilities."""
-    losses = metrics.with_loss(_logged(spark, data_dir, "label", "probability"))
-    return metrics.cross_entropy(losses.drop("label", "probability").distinct(), _MODEL)
+    return metrics.cross_entropy(logged_losses(_load_log(spark, data_dir)), _MODEL)
 
 
 def roc_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score of every usable two-class prediction, and whether it is a positive."""
-    return metrics.score_label_pairs(_logged(spark, data_dir, "label", "probability")).distinct()
+    """The scores and labels from which the ROC curves are drawn."""
+    return logged_scores(_load_log(spark, data_dir))
 
 
 def eval_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
