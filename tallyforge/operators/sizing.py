@@ -33,11 +33,12 @@ def collect_if_small(table: DataFrame, max_rows: int, max_row_bytes: int = 512)
 
     No more than the allowed amount is fetched to find that out.
     """
-    fitting = F.when(_row_bytes(table) <= max_row_bytes, F.struct(*table.columns))
-    rows = table.select(fitting.alias("row")).limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows or rows["row"].null_count:
+    fits = _row_bytes(table) <= max_row_bytes
+    fitting = (F.when(fits, F.col(name)).alias(name) for name in table.columns)
+    rows = table.select(*fitting, F.when(fits, True).alias("_fits")).limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows or rows["_fits"].null_count:
         return None
-    return rows.flatten().rename_columns(table.columns)
+    return rows.drop_columns("_fits")
 
 
 def join_lookup(

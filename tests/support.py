@@ -1,30 +1,37 @@
 """Building small tables and comparing results."""
 
+import datetime
 import glob
 import math
 import os
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyforge.sources.scratch import small_table
 from tallyforge.sources.tables import SCHEMAS
 
 
+def _arrow_table(name, rows):
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+
+
 def write_tables(folder, **tables):
     """Store lists of row dicts as input tables; a column left out is null."""
     os.makedirs(folder, exist_ok=True)
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+        pq.write_table(_arrow_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def table_of(spark, name, rows):
     """A DataFrame with an input table's schema, from row dicts."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
+    return spark.createDataFrame(_arrow_table(name, rows))
 
 
 def rows_of(frame, *order):
@@ -94,3 +101,42 @@ def assert_same_rows(actual, expected, tolerances=None):
 def assert_matches_sql(frame, data_dir, sql, tolerances=None):
     """Compare a DataFrame with DuckDB's answer over the same tables."""
     assert_same_rows(frame.toArrow(), run_sql(data_dir, sql), tolerances)
+
+
+def sql_cases(cases):
+    """Parametrise a test over a mapping from queries to the SQL that states their result."""
+    names = [query.__name__ for query in cases]
+    return pytest.mark.parametrize(("query", "sql"), cases.items(), ids=names)
+
+
+def evaluate(spark, kind, inputs, function):
+    """The values of a one-column function for these inputs, in order."""
+    frame = small_table(spark, [[value] for value in inputs], f"value {kind}")
+    return values_of(frame, function(frame["value"]))
+
+
+def receipt(entry_id, date_text="1/5/2020", price=10.0, quantity=1, margin=20.0, **others):
+    """A made-up till entry."""
+    return {
+        "entry_id": entry_id,
+        "invoice_id": f"invoice-{entry_id}",
+        "received_at": datetime.datetime(2020, 1, 1),
+        "date_text": date_text,
+        "unit_price": price,
+        "quantity": quantity,
+        "gross_margin_pct": margin,
+    } | others
+
+
+def csv_file(file_id, feed, *records):
+    """The ``csv_lines`` rows of a made-up file."""
+    return [
+        {"file_id": file_id, "line_no": line_no, "feed": feed, "line_text": text}
+        for line_no, text in enumerate(records, 1)
+    ]
+
+
+def pairwise_auc(scores, positive):
+    """The ROC area by its definition, from every pair of a positive and a negative."""
+    scores, positive = np.array(scores), np.array(positive, bool)
+    return (np.sign(scores[positive][:, None] - scores[~positive]).mean() + 1) / 2
