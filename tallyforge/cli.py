@@ -213,7 +213,7 @@ def _text_report(spark: SparkSession, args: Arguments) -> None:
     """Train the tweet classifier, resumably, and show its best accuracy and loss."""
     settings = _given(args, "seed", "epochs")
     trained = tweet_models.train_text_model(*_text_inputs(spark, args), args.output, **settings)
-    training_report(write_table(trained.history, f"{args.output}/history")).show()
+    training_report(trained.history).show()
 
 
 @_command("text-classify", *_TEXT_INPUTS, "--seed")
@@ -222,13 +222,13 @@ def _text_classify(spark: SparkSession, args: Arguments) -> None:
     tweet_models.classify_tweets(*_text_inputs(spark, args), args.output, **_given(args, "seed"))
 
 
-@_command("encoder-train", *_TEXT_INPUTS, "--pretrained", "--seed", "--epochs")
+@_command("encoder-train", *_TEXT_INPUTS, "--pretrained", "--seed", "--epochs", "--target-accuracy")
 def _encoder_train(spark: SparkSession, args: Arguments) -> None:
     """Fine-tune a transformer encoder on the labelled tweets, resumably."""
     start = spark.read.parquet(args.pretrained) if args.pretrained else None
-    settings = _given(args, "seed", "epochs")
+    settings = _given(args, "seed", "epochs", "target_accuracy")
     trained = encoder.fine_tune(*_text_inputs(spark, args), args.output, start, **settings)
-    training_report(write_table(trained.history, f"{args.output}/history")).show()
+    training_report(trained.history).show()
 
 
 @_command("encoder-score", *_TEXT_INPUTS, "--model")
@@ -254,7 +254,7 @@ def _image_report(spark: SparkSession, args: Arguments) -> None:
     settings["network"] = Convnet() if args.convnet or args.pretrained else Perceptron()
     trained = digit_models.train_image_model(_rows(spark, args, DIGITS), args.output, **settings)
     store_tensors(spark, trained.weights, f"{args.output}/weights")
-    training_report(write_table(trained.history, f"{args.output}/history")).show()
+    training_report(trained.history).show()
 
 
 @_command("image-classify", "--seed", "--epochs", "--target-accuracy")

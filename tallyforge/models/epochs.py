@@ -29,7 +29,7 @@ from tallyforge.models.vectors import SLICE_SCHEMA, slice_vector, sum_vectors
 from tallyforge.operators.sampling import TRAIN
 from tallyforge.operators.sizing import partition_count
 from tallyforge.sources.files import list_names, publish_bytes, read_bytes
-from tallyforge.sources.scratch import small_table
+from tallyforge.sources.scratch import small_table, write_table
 from tallyforge.sources.tensors import Weights, tensors_from_arrow, tensors_to_arrow
 
 HISTORY_SCHEMA = """
@@ -115,7 +115,7 @@ def train(
     network: Network,
     epochs: int,
     seed: int,
-    folder: str,
+    output_dir: str,
     start: Weights | None = None,
     target_accuracy: float | None = None,
 ) -> Trained:
@@ -123,11 +123,11 @@ def train(
 
     ``examples`` has a unique integer ``key``, a ``label``, a ``split`` and an array ``inputs``.
     Training ends after ``epochs``, or once the accuracy on the training rows reaches
-    ``target_accuracy``. Each epoch's weights are stored in ``folder`` as a tensor table, with the
-    history so far in its metadata. If the folder holds epochs of this run already, training goes
-    on after the last.
+    ``target_accuracy``. Each epoch's weights are stored under ``epochs`` in ``output_dir`` as one
+    tensor file, with the history so far in its metadata, and at the end the table ``history`` is
+    written. If there are epochs of this run already, training goes on after the last.
     """
-    spark = examples.sparkSession
+    spark, folder = examples.sparkSession, f"{output_dir}/epochs"
     training = (F.col("split") == TRAIN).alias("training")
     examples = examples.select("key", "label", training, "inputs")
     checksum = F.bit_xor(F.xxhash64("key", "label", "training"))
@@ -157,7 +157,8 @@ def train(
             _store_epoch(spark, folder, run, weights, history)
     finally:
         shards.unpersist()
-    return Trained(weights, small_table(spark, history, HISTORY_SCHEMA))
+    table = small_table(spark, history, HISTORY_SCHEMA).coalesce(1)
+    return Trained(weights, write_table(table, f"{output_dir}/history"))
 
 
 class _Shard:

@@ -27,20 +27,30 @@ _TYPES_BY_WIDTH = ["bigint", "double", "string"]
 def file_headers(lines: DataFrame) -> DataFrame:
     """``header_text`` and ``names`` of each file that has a line 1."""
     headers = lines.where(F.col("line_no") == 1).withColumnRenamed("line_text", "header_text")
-    return headers.select("file_id", "header_text", _header_names("header_text").alias("names"))
+    return headers.select("file_id", "header_text", _header_names().alias("names"))
 
 
-def _header_names(header_text: str) -> Column:
-    """The names in a header; an absent, empty or invalid header has none."""
-    text = F.col(header_text)
+def _header_names() -> Column:
+    """The names in ``header_text``; an absent, empty or invalid header has none."""
+    text = F.col("header_text")
     names = F.when(text != "", F.transform(split_record(text), field_text))
     return F.coalesce(names, F.array())
 
 
 def _classify(lines: DataFrame, header_facts: dict[str, Column] | None = None) -> DataFrame:
-    """Add each line's ``fields`` and ``kind`` (null for line 1), and facts about its header."""
-    facts = {"header_fields": F.size("names"), **(header_facts or {})}
-    headers = file_headers(lines).withColumns(facts).drop("names")
+    """Add each line's ``fields`` and ``kind`` (null for line 1), and facts about its header.
+
+    Files are many, but their distinct headers few. A file therefore points to its header by a
+    digest, which keeps both lookups small enough to broadcast, and each header is read once.
+    """
+    headers = file_headers(lines).withColumn("layout", F.sha1("header_text"))
+    layouts = (
+        headers.select("layout", "header_text")
+        .distinct()
+        .withColumn("names", _header_names())
+        .withColumns({"header_fields": F.size("names"), **(header_facts or {})})
+        .drop("names")
+    )
     text = F.col("line_text")
     kind = (
         F.when(F.col("line_no") <= 1, None)
@@ -50,7 +60,8 @@ def _classify(lines: DataFrame, header_facts: dict[str, Column] | None = None) -
         .otherwise("malformed")
     )
     return (
-        join_lookup(lines, headers, ["file_id"], spread_by=["line_no"])
+        lines.transform(join_lookup, headers.select("file_id", "layout"), ["file_id"], ["line_no"])
+        .transform(join_lookup, layouts, ["layout"], spread_by=["file_id", "line_no"])
         .withColumn("fields", split_record(text))
         .withColumn("kind", kind)
     )

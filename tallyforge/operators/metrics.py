@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyforge.functions.aggregates import total, totals
 from tallyforge.functions.lookup import constant
-from tallyforge.functions.scoring import log_loss
+from tallyforge.functions.scoring import best_class, log_loss
 from tallyforge.operators.ordered import running_totals
 from tallyforge.operators.sizing import join_lookup
 from tallyforge.sources.scratch import materialise
@@ -66,8 +67,14 @@ def weighted_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_loss(predictions: DataFrame) -> DataFrame:
-    """Add ``loss``, which is null where ``probability`` has no usable entry for ``label``."""
-    return predictions.withColumn("loss", log_loss(F.col("probability"), F.col("label")))
+    """Add ``loss``, which is null where ``probability`` has no usable entry for ``label``.
+
+    The label is a class number or a one-hot array.
+    """
+    label = F.col("label")
+    if isinstance(predictions.schema["label"].dataType, ArrayType):
+        label = best_class(label)
+    return predictions.withColumn("loss", log_loss(F.col("probability"), label))
 
 
 def cross_entropy(losses: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -57,15 +57,16 @@ def running_totals(
     """
     rows = table.count()
     ranges = min(partition_count(table.sparkSession, rows, 1, rows_per_range), _MAX_RANGES)
-    keyed = _with_sort_key(table, group_by, order_by)
-    cuts = _sample_cuts(keyed, rows, ranges)
+    key = _sort_key(group_by, order_by)
+    cuts = _sample_cuts(table, key, rows, ranges)
     if any(cut == following for cut, following in zip(cuts, cuts[1:])):
         # Copies of one key fill a whole range. Stored serial numbers let cuts fall among them.
-        numbered = materialise(table.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
+        table = materialise(table.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
         order_by = [*order_by, _COPY]
-        keyed = _with_sort_key(numbered, group_by, order_by)
-        cuts = _sample_cuts(keyed, rows, ranges)
+        key = _sort_key(group_by, order_by)
+        cuts = _sample_cuts(table, key, rows, ranges)
 
+    keyed = table.withColumn(_KEY, key)
     cuts_type = ArrayType(keyed.schema[_KEY].dataType)
     ranged = _assign_ranges(keyed, cuts, cuts_type)
     groups = [{name: cut[name] for name in group_by} for cut in cuts]
@@ -103,21 +104,20 @@ def number_rows(
     return running_totals(table, order_by, {}, group_by, position)
 
 
-def _with_sort_key(table: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _sort_key(group_by: Sequence[str], order_by: Sequence[str]) -> Column:
     """Add one struct that compares like the wanted order; a flag before a value puts nulls last."""
     order = [
         part for name in order_by for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))
     ]
-    return table.withColumn(_KEY, F.struct(*group_by, *order))
+    return F.struct(*group_by, *order)
 
 
-def _sample_cuts(keyed: DataFrame, rows: int, ranges: int) -> list[dict]:
+def _sample_cuts(table: DataFrame, key: Column, rows: int, ranges: int) -> list[dict]:
     """The keys at which the second and later ranges begin."""
     if ranges == 1:
         return []
     fraction = min(1.0, min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / rows)
-    sample = keyed.select(_KEY).sample(fraction, seed=0)
-    keys = sample.agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
+    keys = table.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
     evenly_spaced = F.transform(
         F.sequence(F.lit(1), F.lit(ranges - 1)),
         lambda cut: F.get("keys", (cut.cast("bigint") * F.size("keys") / ranges).cast("int")),

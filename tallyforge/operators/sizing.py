@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.sources.scratch import materialise
+
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
-_SALTS = 64
+_SALTS_PER_TASK = 4
+_SPLITS_PER_LANE = 1000
 
 
 def partition_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
@@ -41,22 +44,47 @@ def collect_if_small(table: DataFrame, max_rows: int, max_row_bytes: int = 512)
     return rows.drop_columns("_fits")
 
 
+def merge_lane() -> Column:
+    """An extra grouping key that lets many tasks share the merging of one group's sketches.
+
+    Without it, one task would merge a sketch from every input split.
+    """
+    return (F.spark_partition_id() / _SPLITS_PER_LANE).cast("int").alias("lane")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a large table, in which one key may be very common, to one row per key.
 
-    ``lookup`` is measured, and broadcast if it is small. Otherwise its rows are repeated under
-    several salts, and the large table's rows pick a salt by hashing ``spread_by``, so a common
-    key lands in many tasks. ``how`` is ``inner``, ``left`` or ``anti``.
+    ``lookup`` is measured, and broadcast if it is small. Otherwise each common key gets as many
+    salts as it fills tasks: its lookup row is repeated under each, and its rows in the large table
+    pick one by hashing ``spread_by``. ``how`` is ``inner``, ``left`` or ``anti``.
     """
-    if (lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0) <= broadcast_bytes:
+    if (lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*on)
+    common = F.broadcast(_common_keys(rows.select(key.alias("_key"))))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        counted = table.withColumn("_key", key).join(common, "_key", "left")
+        return counted.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(rows, F.pmod(F.hash(*spread_by), salts))
+    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _common_keys(keys: DataFrame) -> DataFrame:
+    """The keys that need several ``_salts``. There are at most a few for each shuffle partition."""
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialise(keys.groupBy("_key").count(), "key-counts")
+    rows = counts.agg(F.sum("count")).first()[0] or 1
+    rows_per_salt = math.ceil(rows / (tasks * _SALTS_PER_TASK))
+    salts = F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts")
+    return counts.where(F.col("count") > rows_per_salt).select("_key", salts)

@@ -96,8 +96,8 @@ def train_image_model(
     folder, the job goes on from the last finished epoch.
     """
     examples = _examples(with_split(images, seed, f"{output_dir}/quarantine"))
-    folder = f"{output_dir}/epochs"
-    return train(examples, network or Perceptron(), epochs, seed, folder, start, target_accuracy)
+    network = network or Perceptron()
+    return train(examples, network, epochs, seed, output_dir, start, target_accuracy)
 
 
 def classify_digits(
@@ -112,8 +112,7 @@ def classify_digits(
     The scores are written by split, so those of new images are in ``scores/split=unlabelled``.
     """
     usable, network = with_split(images, seed, f"{output_dir}/quarantine"), Perceptron()
-    folder = f"{output_dir}/epochs"
-    trained = train(_examples(usable), network, epochs, seed, folder, None, target_accuracy)
+    trained = train(_examples(usable), network, epochs, seed, output_dir, None, target_accuracy)
     answer = network_answer(F.col("pixels"), network, trained.weights)
     scores = score_images(usable, answer, "image_id", "label", "split")
     return write_table(scores, f"{output_dir}/scores", partition_by="split")

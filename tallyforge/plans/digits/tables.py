@@ -84,7 +84,9 @@ def publish_training_table(images: DataFrame, output_dir: str, seed: int = SEED)
 
     Unsound images and stray labels go to ``quarantine``. A rerun replaces both.
     """
-    examples = with_split(images, seed, f"{output_dir}/quarantine").select(
+    usable = with_split(images, seed, f"{output_dir}/quarantine")
+    # Writing by split needs this order. Sorting now is cheaper: nesting widens rows eightfold.
+    examples = usable.sortWithinPartitions("split").select(
         "image_id",
         "label",
         "split",

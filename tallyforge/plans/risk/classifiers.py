@@ -2,7 +2,7 @@
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.scoring import linear_score, sigmoid
@@ -28,12 +28,16 @@ from tallyforge.sources.tensors import Weights, load_tensors, store_tensors
 RISK_TENSORS = {"risk/kernel": (len(FEATURES),), "risk/bias": (1,)}
 
 
+def _is_labelled() -> Column:
+    return F.col("stroke").isin(0, 1)
+
+
 def prepare_examples(patients: DataFrame, output_dir: str, seed: int = SEED) -> DataFrame:
     """``patient_id``, ``label``, ``features`` and ``split`` of the patients fit to learn from.
 
     Incomplete patients and those whose label is not 0 or 1 stay behind in ``output_dir``.
     """
-    labelled = publish_features(patients, output_dir).where(F.col("stroke").isin(0, 1))
+    labelled = publish_features(patients, output_dir).where(_is_labelled())
     examples = labelled.select("patient_id", F.col("stroke").alias("label"), "features")
     return random_split(examples, "patient_id", TEST_SHARE, seed)
 
@@ -55,9 +59,11 @@ def model_report(
 ) -> DataFrame:
     """Tune both models without the held-out fifth, then judge the refitted winners on it.
 
-    ``output_dir`` receives the features, each model with its candidates, and the held-out scores.
+    ``output_dir`` receives the features, the patients set aside as ``incomplete`` or for
+    ``unusable_labels``, each model with its candidates, and the held-out scores.
     """
     examples = prepare_examples(patients, output_dir, seed)
+    write_table(patients.where(~_is_labelled().eqNullSafe(True)), f"{output_dir}/unusable_labels")
     tuners = {
         "logistic_regression": (tune_logistic, logistic_grid),
         "random_forest": (tune_forest, forest_grid),

@@ -20,6 +20,9 @@ STORED_TOTALS = ("tax_5pct", "total", "cogs", "gross_income")
 RUNNING_TOTALS = {"cum_quantity": "quantity", "cum_sales": "market_total", "cum_profit": "profit"}
 AMOUNTS = tuple(RUNNING_TOTALS.values())
 
+# All that an incremental job needs to place an entry and work out its amounts.
+ENTRY_INPUTS = "entry_id received_at date_text unit_price quantity gross_margin_pct".split()
+
 
 def load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``till_receipts`` table."""

@@ -74,9 +74,12 @@ class PublishedReport(NamedTuple):
 
 
 def build_report(
-    receipts: DataFrame, key: Sequence[str] = ("entry_id",), tax_pct: int = TAX_PCT
+    receipts: DataFrame,
+    key: Sequence[str] = ("entry_id",),
+    tax_pct: int = TAX_PCT,
+    sort_by: str = "sale_date",
 ) -> DataFrame:
-    """``row_no``, ``key`` and the report columns of every receipt, by sale date and then key.
+    """``row_no``, ``key`` and the report columns of every receipt, by ``sort_by`` and then key.
 
     Receipts without a readable date come last. The receipts are shuffled once, before the
     measures widen them, and rounding comes last, so running totals add unrounded amounts.
@@ -88,7 +91,7 @@ def build_report(
     return (
         receipts.transform(drop_columns, STORED_TOTALS)
         .transform(with_sale_date)
-        .transform(running_totals, ["sale_date", *key], terms, position="row_no")
+        .transform(running_totals, [sort_by, *key], terms, position="row_no")
         .transform(constant_column, "tax_pct", tax_pct)
         .withColumns(line_measures | calendar_columns(F.col("sale_date")))
         .transform(correct_cities)

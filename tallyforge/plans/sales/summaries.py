@@ -7,6 +7,7 @@ from tallyforge.functions.aggregates import totals
 from tallyforge.functions.dates import calendar_columns, period, year_month
 from tallyforge.functions.money import price_incl_tax
 from tallyforge.operators.ordered import running_totals
+from tallyforge.operators.sizing import merge_lane
 from tallyforge.plans.sales.lines import (
     AMOUNTS,
     RUNNING_TOTALS,
@@ -20,8 +21,8 @@ from tallyforge.plans.sales.lines import (
 
 PERCENTILES = [25, 50, 75, 95, 99]
 
-# A reported percentile is off by at most one in this many of its group's rows.
-_RANK_ACCURACY = 10_000
+# Percentiles are exact up to this many amounts, and off by about one rank in 5,000 beyond.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 # Distinct counts are exact up to 2**14 and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -110,15 +111,18 @@ def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of what customers pay per line, for each product line, from a merged sketch."""
-    paid = measures()["customer_total"]
-    shares = [percentile / 100 for percentile in PERCENTILES]
+    paid = measures()["customer_total"].alias("paid")
+    shares = F.lit([percentile / 100 for percentile in PERCENTILES])
+    sketch = F.kll_sketch_agg_double("paid", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
     return (
         load_receipts(spark, data_dir)
+        .select("product_line", merge_lane(), paid)
+        .where(F.isnotnull("paid"))
+        .groupBy("product_line", "lane")
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
         .groupBy("product_line")
-        .agg(
-            F.count(paid).alias("lines"),
-            F.percentile_approx(paid, shares, _RANK_ACCURACY).alias("amounts"),
-        )
+        .agg(*totals("lines"), F.kll_sketch_get_quantile_double(merged, shares).alias("amounts"))
         .select("*", F.posexplode("amounts").alias("place", "customer_total"))
         .withColumn("percentile", F.get(F.lit(PERCENTILES), "place"))
         .select("product_line", "percentile", "lines", "customer_total")
@@ -134,7 +138,8 @@ def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     invoiced = load_receipts(spark, data_dir).where(F.col("invoice_id").isNotNull())
     months = (
         with_sale_date(correct_cities(invoiced))
-        .groupBy("city", period(F.col("sale_date")).alias("period"))
+        .select("city", period(F.col("sale_date")).alias("period"), merge_lane(), "invoice_id")
+        .groupBy("city", "period", "lane")
         .agg(
             F.count("*").alias("lines"),
             # Hashed first because the sketch ignores empty text.

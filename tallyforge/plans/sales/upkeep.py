@@ -13,6 +13,7 @@ from tallyforge.operators.ordered import running_totals
 from tallyforge.operators.versions import UpsertTable
 from tallyforge.plans.sales.lines import (
     AMOUNTS,
+    ENTRY_INPUTS,
     RUNNING_TOTALS,
     correct_cities,
     load_receipts,
@@ -92,8 +93,6 @@ def sales_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's running totals, after taking in the uploads as three deliveries."""
-    receipts = load_receipts(spark, data_dir).select(
-        "entry_id", "received_at", "date_text", "unit_price", "quantity", "gross_margin_pct"
-    )
+    receipts = load_receipts(spark, data_dir).select(ENTRY_INPUTS)
     deliveries = cut_deliveries(receipts, time_span(receipts, "received_at", spans=3))
     return refresh_totals(spark, deliveries, scratch_folder(spark, "running-totals"))

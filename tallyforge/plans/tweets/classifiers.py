@@ -36,6 +36,7 @@ def train_text_model(
     epochs: int = EPOCHS,
     network: TextNetwork | None = None,
     start: Weights | None = None,
+    target_accuracy: float | None = None,
 ) -> Trained:
     """Clean, split and encode the labelled tweets, then train a network, by default a piece bag.
 
@@ -46,7 +47,7 @@ def train_text_model(
         "tweet_id AS key", "target AS label", "split", "input_ids AS inputs"
     )
     network = network or PieceBag.of(vocabulary)
-    return train(examples, network, epochs, seed, f"{output_dir}/epochs", start)
+    return train(examples, network, epochs, seed, output_dir, start, target_accuracy)
 
 
 def classify_tweets(

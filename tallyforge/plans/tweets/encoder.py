@@ -10,13 +10,14 @@ from tallyforge.models.encoder import PREFIX, Encoder
 from tallyforge.models.epochs import Trained
 from tallyforge.operators.lemmas import TextCleaner
 from tallyforge.plans.tweets.classifiers import train_text_model
-from tallyforge.plans.tweets.encoding import encode
+from tallyforge.plans.tweets.encoding import EPOCHS, encode
 from tallyforge.plans.tweets.inputs import SEED, load_cleaner, load_tweets, load_vocabulary
 from tallyforge.sources.scratch import scratch_folder, write_table
 from tallyforge.sources.tensors import Weights, list_shapes, load_tensors, store_tensors
 from tallyforge.sources.vocabulary import Vocabulary
 
-FINE_TUNING_EPOCHS = 3
+# Every pass through an encoder is costly, so by default training stops at this accuracy.
+GOOD_ACCURACY = 0.85
 
 # Pretrained weights are moved far more gently than random ones.
 _FINE_TUNING_RATE = 1e-5
@@ -39,7 +40,8 @@ def fine_tune(
     output_dir: str,
     pretrained: DataFrame | None = None,
     seed: int = SEED,
-    epochs: int = FINE_TUNING_EPOCHS,
+    epochs: int = EPOCHS,
+    target_accuracy: float | None = GOOD_ACCURACY,
 ) -> Trained:
     """Train every layer on the training tweets, resumably, and store the result as ``weights``.
 
@@ -50,7 +52,7 @@ def fine_tune(
         network, start = load_encoder(pretrained, vocabulary)
         network = dataclasses.replace(network, learning_rate=_FINE_TUNING_RATE)
     trained = train_text_model(
-        tweets, cleaner, vocabulary, output_dir, seed, epochs, network=network, start=start
+        tweets, cleaner, vocabulary, output_dir, seed, epochs, network, start, target_accuracy
     )
     store_tensors(tweets.sparkSession, trained.weights, f"{output_dir}/weights")
     return trained

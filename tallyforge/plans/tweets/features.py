@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions import text
 from tallyforge.operators.columns import apply_scalar, drop_nulls, fill_nulls, require_columns
 from tallyforge.operators.lemmas import TextCleaner
+from tallyforge.operators.sizing import merge_lane
 from tallyforge.plans.tweets.inputs import is_labelled, load_cleaner, load_tweets
 from tallyforge.sources.csv_files import read_written_csv, write_csv
 from tallyforge.sources.feeds import TWEETS
@@ -40,7 +41,7 @@ def with_features(tweets: DataFrame, cleaner: TextCleaner, count_on: str = "raw"
 
 
 def publish_features(
-    tweets: DataFrame, stop_words: DataFrame, lexicon: DataFrame, output_dir: str
+    tweets: DataFrame, stop_words: DataFrame, lexicon: DataFrame | None, output_dir: str
 ) -> DataFrame:
     """Write and return ``features`` for labelled and unlabelled tweets; a rerun replaces it."""
     features = with_features(tweets, TextCleaner(stop_words, lexicon))
@@ -106,9 +107,14 @@ def frequent_words(words: DataFrame, by: str, share: float = 1 / 500) -> DataFra
     of it therefore misses no such word and includes none below half of it.
     """
     tracked, reported = int(20 / share), int(2 / share)
-    groups = words.groupBy(by).agg(
-        F.count("*").alias("total_words"),
-        F.expr(f"approx_top_k(lemma, {reported}, {tracked})").alias("top"),
+    sketch = F.expr(f"approx_top_k_accumulate(lemma, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    groups = (
+        words.select(by, merge_lane(), "lemma")
+        .groupBy(by, "lane")
+        .agg(F.count("*").alias("words"), sketch.alias("sketch"))
+        .groupBy(by)
+        .agg(F.sum("words").alias("total_words"), top.alias("top"))
     )
     estimates = groups.select(by, F.inline("top").alias("lemma", "occurrences"), "total_words")
     return estimates.where(F.col("occurrences") >= F.col("total_words") * share * 0.75)

@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # HotSpot never compiles longer methods, so Spark must not generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Tasks talk to their Python workers through socket files, without the delays of TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

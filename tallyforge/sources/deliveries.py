@@ -37,10 +37,9 @@ def cut_deliveries(archive: DataFrame, name: Column) -> list[Delivery]:
 
 
 def time_span(archive: DataFrame, time_column: str, spans: int) -> Column:
-    """Name each row by the start of its span, when the archive's days form equal spans."""
-    day = F.unix_date(F.col(time_column).cast("date"))
-    first, last = archive.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return F.lit("none")
-    days = (last - first) // spans + 1
-    return F.date_from_unix_date(day - (day - first) % days).cast("string")
+    """Name each row by its span, when time is cut into spans with about equally many rows."""
+    time = F.unix_micros(F.col(time_column).cast("timestamp"))
+    shares = [span / spans for span in range(1, spans + 1)]
+    ends = archive.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
+    span = sum(((time > end).cast("int") for end in ends), F.lit(1))
+    return F.lpad(span.cast("string"), len(str(spans)), "0")

@@ -24,7 +24,7 @@ class Backfill:
 
     @classmethod
     def by_time(cls, archive: DataFrame, table: str, time_column: str) -> "Backfill":
-        """Deliveries of equal spans of time, oldest first."""
+        """Deliveries of consecutive spans of time, oldest first."""
         return cls(archive, table, time_span(archive, time_column, DELIVERIES))
 
     @classmethod

@@ -10,6 +10,7 @@ from tallyforge.operators.versions import CHANGE, MONTH, append_unseen
 from tallyforge.plans.feeds.loading import FeedTable
 from tallyforge.plans.sales.lines import (
     AMOUNTS,
+    ENTRY_INPUTS,
     correct_cities,
     load_receipts,
     measures,
@@ -106,20 +107,24 @@ def keep_city_totals(lines: DataFrame, output_dir: str) -> DataStreamWriter:
     return for_each_delivery(lines.where(F.col("feed") == RECEIPTS.name), output_dir, apply)
 
 
-def _till_backfill(spark: SparkSession, data_dir: str) -> Backfill:
-    return Backfill.by_time(load_receipts(spark, data_dir), "till_receipts", "received_at")
+def _till_backfill(spark: SparkSession, data_dir: str, *columns: str) -> Backfill:
+    """The archived entries with the inputs of their amounts, and these further columns."""
+    entries = load_receipts(spark, data_dir).select(*ENTRY_INPUTS, *columns)
+    return Backfill.by_time(entries, "till_receipts", "received_at")
 
 
 def stream_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every till entry's measures, written once from the stream."""
-    entries, folder = _till_backfill(spark, data_dir), scratch_folder(spark, "sales-measures")
+    entries = _till_backfill(spark, data_dir, "city")
+    folder = scratch_folder(spark, "sales-measures")
     run_backfill(spark, append_measures(entries.stream, folder), entries)
     return read_measures(spark, folder)
 
 
 def stream_sales_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and running totals from the till stream, with corrected invoices restated."""
-    entries, folder = _till_backfill(spark, data_dir), scratch_folder(spark, "daily-totals")
+    entries = _till_backfill(spark, data_dir, "invoice_id")
+    folder = scratch_folder(spark, "daily-totals")
     run_backfill(spark, keep_daily_totals(entries.stream, folder), entries)
     return read_daily_totals(spark, folder)
 

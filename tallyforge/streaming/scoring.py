@@ -29,11 +29,10 @@ from tallyforge.sources.vocabulary import Vocabulary
 from tallyforge.streaming.backfill import Backfill, run_backfill
 from tallyforge.streaming.sinks import (
     added_to,
-    append_rows,
+    append_each,
     first_copies,
     for_each_delivery,
     keep_totals,
-    read_appended,
     totals_table,
 )
 
@@ -44,11 +43,14 @@ _NOISE = 1e-9
 def append_risk_scores(
     patients: DataFrame, encoder: CategoryEncoder, weights: Weights, output_dir: str
 ) -> DataStreamWriter:
-    """Store each patient's flag and stroke score, which is null for an incomplete record."""
-    scored = with_stroke_scores(encode_patients(patients, encoder), weights)
-    prediction = (F.col("score") > _NOISE).cast("int").alias("prediction")
-    rows = scored.select("patient_id", "high_risk", "probability", prediction)
-    return append_rows(rows, output_dir)
+    """Add each patient's flag and stroke score, null for an incomplete record, to ``scores``."""
+
+    def score(batch: DataFrame) -> DataFrame:
+        scored = with_stroke_scores(encode_patients(batch, encoder), weights)
+        prediction = (F.col("score") > _NOISE).cast("int").alias("prediction")
+        return scored.select("patient_id", "high_risk", "probability", prediction)
+
+    return append_each(patients, output_dir, "scores", score)
 
 
 def append_tweet_features(
@@ -59,12 +61,11 @@ def append_tweet_features(
     Every batch goes through the batch jobs' own code, whatever the size of the lexicon.
     """
 
-    def append(delivery: Delivery) -> None:
-        encoded = encode(with_features(delivery.rows, cleaner), "clean_text", vocabulary)
-        rows = encoded.select(*FEATURE_COLUMNS, "input_ids", "attention_mask")
-        StoredTable(tweets.sparkSession, f"{output_dir}/features").append(delivery.name, rows)
+    def describe(batch: DataFrame) -> DataFrame:
+        encoded = encode(with_features(batch, cleaner), "clean_text", vocabulary)
+        return encoded.select(*FEATURE_COLUMNS, "input_ids", "attention_mask")
 
-    return for_each_delivery(tweets, output_dir, append)
+    return append_each(tweets, output_dir, "features", describe)
 
 
 def append_digit_scores(lines: DataFrame, head: Weights, output_dir: str) -> DataStreamWriter:
@@ -167,7 +168,7 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = load_tensors(load_table(spark, data_dir, "layer_weights"), RISK_TENSORS)
     patients = Backfill.by_key(archive, "patients", "patient_id")
     run_backfill(spark, append_risk_scores(patients.stream, encoder, weights, folder), patients)
-    return read_appended(spark, folder)
+    return StoredTable(spark, f"{folder}/scores").read()
 
 
 def stream_tweet_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for each partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -46,18 +48,6 @@ def first_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
 
-def append_rows(rows: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Append a stream to the Parquet table ``rows`` in ``output_dir``."""
-    return rows.writeStream.format("parquet").options(
-        path=f"{output_dir}/rows", checkpointLocation=f"{output_dir}/checkpoint"
-    )
-
-
-def read_appended(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The rows that ``append_rows`` has committed."""
-    return spark.read.parquet(f"{output_dir}/rows")
-
-
 def for_each_delivery(
     rows: DataFrame, output_dir: str, handle: Callable[[Delivery], None]
 ) -> DataStreamWriter:
@@ -67,6 +57,18 @@ def for_each_delivery(
     )
 
 
+def append_each(
+    rows: DataFrame, output_dir: str, table: str, derive: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Run batch code over each batch, and add its result to a stored table exactly once."""
+
+    def append(delivery: Delivery) -> None:
+        stored = StoredTable(rows.sparkSession, f"{output_dir}/{table}")
+        stored.append(delivery.name, derive(delivery.rows))
+
+    return for_each_delivery(rows, output_dir, append)
+
+
 def totals_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored table in which a job keeps its totals."""
     return StoredTable(spark, f"{output_dir}/totals")

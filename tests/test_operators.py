@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from tallyforge.operators import columns
+from tallyforge.operators import columns, sizing
 from tallyforge.operators.categories import CategoryEncoder, fit_indexes
 from tallyforge.operators.lemmas import TextCleaner
 from tallyforge.operators.sizing import collect_if_small, join_lookup
@@ -46,10 +46,11 @@ def test_long_or_wide_tables_are_not_collected(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
-def test_a_large_lookup_is_salted_and_loses_nothing(spark, how):
-    rows = spark.range(300).withColumn("key", F.nullif(F.greatest("id", F.lit(200)), F.lit(299)))
-    lookup = spark.range(190, 250).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    salted = join_lookup(rows, lookup, ["key"], ["id"], how, broadcast_bytes=0)
+def test_a_large_lookup_is_salted_and_loses_nothing(spark, monkeypatch, how):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    rows = spark.range(400).selectExpr("id", "if(id < 300, greatest(id, 200), NULL) AS key")
+    lookup = spark.range(190, 250).selectExpr("id AS key", "-id AS value")
+    salted = join_lookup(rows, lookup, ["key"], ["id"], how)
     assert "_salt" in plan_of(salted)
     assert_same_rows(salted.toArrow(), rows.join(lookup, "key", how).toArrow())
 

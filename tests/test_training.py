@@ -88,7 +88,7 @@ def test_each_history_row_measures_that_epochs_stored_weights(spark, examples, t
     history = rows_of(train(examples, NETWORK, 3, 1, str(tmp_path)).history)
     assert history[-1]["loss"] < history[0]["loss"]
     for entry in history:
-        stored = spark.read.parquet(f"{tmp_path}/{epoch_file(entry['epoch'])}")
+        stored = spark.read.parquet(f"{tmp_path}/epochs/{epoch_file(entry['epoch'])}")
         weights = tensors_from_arrow(stored.toArrow())
         for split, prefix in (("train", ""), ("validation", "val_")):
             texts, labels = zip(*((r["inputs"], r["label"]) for r in rows if r["split"] == split))
