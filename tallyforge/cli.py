@@ -26,7 +26,7 @@ from tallyforge.plans.tweets import classifiers as tweet_models
 from tallyforge.plans.tweets import encoder, encoding
 from tallyforge.plans.tweets import features as tweet_features
 from tallyforge.session import build_session
-from tallyforge.sources.csv_files import read_csv, read_feed
+from tallyforge.sources.csv_files import read_csv, read_feed, read_records
 from tallyforge.sources.deliveries import Delivery
 from tallyforge.sources.feeds import DIGITS, FEEDS, PATIENTS, RECEIPTS, TWEETS, Feed
 from tallyforge.sources.scratch import small_table, write_table
@@ -92,6 +92,13 @@ def _rows(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
     return spark.read.parquet(args.input)
 
 
+def _records(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
+    if _is_csv(args.input):
+        return read_records(spark, args.input, feed)
+    lines = spark.read.parquet(args.input)
+    return lines.where(lines["feed"] == feed.name)
+
+
 def _given(args: Arguments, *names: str) -> dict:
     """The named options that were given; the others keep the job's own defaults."""
     return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
@@ -121,8 +128,8 @@ def _sales_report(spark: SparkSession, args: Arguments) -> None:
 
 @_command("sales-report-from-records", "--run-date")
 def _sales_report_from_records(spark: SparkSession, args: Arguments) -> None:
-    """Write the report of a table of delivered CSV records, with a quarantine."""
-    lines = spark.read.parquet(args.input)
+    """Write the report of delivered CSV records, and quarantine the lines that cannot be read."""
+    lines = _records(spark, args, RECEIPTS)
     print(report.publish_report_from_lines(lines, args.output, args.run_date).name)
 
 
@@ -140,10 +147,12 @@ def _sales_check(spark: SparkSession, args: Arguments) -> None:
     problems.groupBy("problem").count().orderBy("problem").show()
 
 
-@_command("audit-records")
+@_command("audit-records", "--feed")
 def _audit_records(spark: SparkSession, args: Arguments) -> None:
     """Check delivered CSV records file by file, and infer each file's column types."""
-    lines = spark.read.parquet(args.input)
+    lines = _records(spark, args, FEEDS[args.feed])
+    if "file_path" in lines.columns:
+        write_table(lines.select("file_id", "file_path").distinct(), f"{args.output}/paths")
     write_table(audit_files(lines), f"{args.output}/files")
     write_table(infer_types(lines), f"{args.output}/columns")
 
@@ -151,7 +160,8 @@ def _audit_records(spark: SparkSession, args: Arguments) -> None:
 @_command("load-records", "--feed")
 def _load_records(spark: SparkSession, args: Arguments) -> None:
     """Load a feed's delivered CSV records into its typed table, each file once."""
-    FeedTable(spark, FEEDS[args.feed], args.output).load(spark.read.parquet(args.input))
+    feed = FEEDS[args.feed]
+    FeedTable(spark, feed, args.output).load(_records(spark, args, feed))
 
 
 @_command("merge", "--table")

@@ -1,5 +1,7 @@
 """Keeping one copy or the latest version of each key, in one pass or delivery by delivery."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -45,8 +47,8 @@ class UpsertTable:
     A merge stores only what it changes: rows that become current (``change`` 1), and the key and
     version of the rows they replace (``change`` -1). It therefore reads only those columns of the
     table, and its writes grow with the delivery. Replaced rows also repeat their ``taken_back``
-    columns, so that totals kept elsewhere can follow by adding up the signed rows. Key and version
-    columns must not be null.
+    columns, so that totals kept elsewhere can follow by adding up the signed rows. Rows without a
+    key are set aside in the same write (``change`` 0). Version columns must not be null.
     """
 
     def __init__(
@@ -63,8 +65,12 @@ class UpsertTable:
 
     def merge(self, delivery: Delivery) -> None:
         """Insert new keys and update those with a higher version. Repeating it does nothing."""
-        if not self.stored.has(delivery.name):
-            self.stored.append(delivery.name, self._changes(delivery.rows))
+        if self.stored.has(delivery.name):
+            return
+        keyed = functools.reduce(operator.and_, map(F.isnotnull, self.key))
+        changes = self._changes(delivery.rows.where(keyed))
+        keyless = delivery.rows.where(~keyed).withColumn(CHANGE, F.lit(0))
+        self.stored.append(delivery.name, changes.union(keyless))
 
     def changes_of(self, delivery: str) -> DataFrame:
         """The signed rows that one merge stored."""
@@ -76,9 +82,14 @@ class UpsertTable:
         entered = self._signed(1)
         return entered.join(replaced, replaced.columns, "anti").select(entered.columns)
 
+    def set_aside(self) -> DataFrame:
+        """The delivered rows that had no key."""
+        return self._signed(0)
+
     def compact(self, name: str) -> None:
         """Rewrite the table without its replaced rows. Earlier merges stay on record as done."""
-        self.stored.replace(name, self.read().withColumn(CHANGE, F.lit(1)))
+        current = self.read().withColumn(CHANGE, F.lit(1))
+        self.stored.replace(name, current.union(self.set_aside().withColumn(CHANGE, F.lit(0))))
 
     def _signed(self, change: int) -> DataFrame:
         return self.stored.read().where(F.col(CHANGE) == change).drop(CHANGE)

@@ -61,11 +61,15 @@ def head_answer(pixels: Column, head: Weights, full_ink: float = FULL_INK) -> Co
 
 
 def network_answer(pixels: Column, network: ImageNetwork, weights: Weights) -> Column:
-    """A network's ``probability`` and ``prediction`` for a sound image, in double precision."""
+    """A network's ``probability`` and ``prediction`` for a sound image, in double precision.
+
+    Images pass one at a time. A matrix product rounds a row differently by its place in the batch,
+    and equal images must get equal scores.
+    """
     exact = {name: values.astype(np.float64) for name, values in weights.items()}
 
     def scores(images: np.ndarray) -> np.ndarray:
-        return in_blocks(lambda block: network.scores(exact, block / FULL_INK), 8, images)
+        return in_blocks(lambda block: network.scores(exact, block / FULL_INK), 1, images)
 
     return classify(pixels, PIXELS, scores)
 

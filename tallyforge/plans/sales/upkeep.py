@@ -38,13 +38,10 @@ def invoice_table(spark: SparkSession, folder: str, taken_back: Sequence[str] =
 
 
 def merge_invoices(spark: SparkSession, deliveries: Iterable[Delivery], folder: str) -> DataFrame:
-    """Merge uploads into ``invoices`` and return it. Rows without one go to ``no_invoice``."""
-    invoices = invoice_table(spark, f"{folder}/invoices")
-    set_aside = StoredTable(spark, f"{folder}/no_invoice")
+    """Merge uploads into the ``invoice_table`` and return it. Uninvoiced rows are set aside."""
+    invoices = invoice_table(spark, folder)
     for name, rows in deliveries:
-        set_aside.append(name, rows.where(F.isnull("invoice_id")))
-        invoiced = correct_cities(rows.where(F.isnotnull("invoice_id")))
-        invoices.merge(Delivery(name, invoiced.select(INVOICE_COLUMNS)))
+        invoices.merge(Delivery(name, correct_cities(rows).select(INVOICE_COLUMNS)))
     return invoices.read()
 
 

@@ -12,8 +12,7 @@ from tallyforge.sources.deliveries import Delivery
 from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tables import SCHEMAS
 
-# No row is ever too late for these jobs, so their state has no watermark and must not be held on
-# the heap.
+# No row is ever too late for these jobs, so state has no watermark and must stay off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,9 +95,14 @@ def keep_totals(terms: DataFrame, key: Sequence[str], output_dir: str) -> DataSt
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a job, with state on disk and one state partition per core unless set otherwise."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+    """Start a job, with its state on disk unless the session says otherwise.
+
+    The first start fixes the number of state partitions, so set ``spark.sql.shuffle.partitions``
+    for the expected size. A local session that leaves it unset gets one per core.
+    """
+    context, defaults = spark.sparkContext, dict(_STATE_SETTINGS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A query copies the session's settings as it starts, so they can be taken back at once.
     try:

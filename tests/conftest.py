@@ -3,6 +3,8 @@ import os
 import pytest
 
 from tallyforge.session import build_session
+from tests import made_up
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, so that tests can make first attempts fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -28,3 +31,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("made-up"), **made_up.all_tables())

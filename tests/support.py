@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -140,3 +141,15 @@ def pairwise_auc(scores, positive):
     """The ROC area by its definition, from every pair of a positive and a negative."""
     scores, positive = np.array(scores), np.array(positive, bool)
     return (np.sign(scores[positive][:, None] - scores[~positive]).mean() + 1) / 2
+
+
+def flaky(frame):
+    """The same rows, from tasks whose first attempt dies after handing some of them on."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+
+    return frame.mapInArrow(pass_on, frame.schema)

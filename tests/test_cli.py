@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyforge.cli import main
+from tallyforge.plans.feeds.loading import FeedTable
 from tallyforge.plans.sales.upkeep import invoice_table
 from tallyforge.sources.feeds import DIGITS, PATIENTS, RECEIPTS, TWEETS
 from tallyforge.streaming.sales import read_measures
@@ -67,6 +68,16 @@ def test_images(small_dir, tmp_path):
     assert (count(tmp_path / "history"), count(tmp_path / "weights")) == (2, 44)
 
 
+def test_dirty_files(spark, tmp_path):
+    # A deliberately broken file, made up for the test.
+    (tmp_path / "in.csv").write_text('id,keyword,location,text\n1,,,"open\n2,,,fine\n')
+    for command in ("audit-records", "load-records", "load-records"):
+        main([command, f"{tmp_path}/in.csv", f"{tmp_path}/{command}", "--feed", "tweets"])
+    assert count(tmp_path / "audit-records/columns") == 4
+    outcomes = FeedTable(spark, TWEETS, f"{tmp_path}/load-records").outcomes()
+    assert sorted(outcomes.select("line_no", "status").collect()) == [(2, "malformed"), (3, "ok")]
+
+
 def test_evaluation(small_dir, tmp_path):
     main(["evaluate", f"{small_dir}/prediction_log.parquet", str(tmp_path)])
     assert 0 < count(tmp_path / "roc_auc") <= count(tmp_path / "metrics")
@@ -76,5 +87,5 @@ def test_deliveries(spark, tmp_path):
     delivery = write_tables(tmp_path / "inbox/2020-01", till_receipts=[receipt(1)] * 2)
     main(["merge", delivery, f"{tmp_path}/merged", "--table", "invoices"])
     main(["catch-up", f"{tmp_path}/inbox", f"{tmp_path}/streamed", "--job", "sales-measures"])
-    assert invoice_table(spark, f"{tmp_path}/merged/invoices").read().count() == 1
+    assert invoice_table(spark, f"{tmp_path}/merged").read().count() == 1
     assert read_measures(spark, f"{tmp_path}/streamed").count() == 1

@@ -44,6 +44,12 @@ def test_weighted_metrics_agree_with_mllib(spark):
         assert found[ours] == pytest.approx(evaluator.evaluate(table))
 
 
+@pytest.mark.parametrize(("kind", "label"), [("int", 1), ("array<double>", [0.0, 1.0])])
+def test_loss_takes_class_numbers_or_one_hot_labels(spark, kind, label):
+    table = small_table(spark, [(label, [0.75, 0.25])], f"label {kind}, probability array<double>")
+    assert metrics.with_loss(table).first().loss == pytest.approx(np.log(4))
+
+
 def test_the_roc_area_is_the_same_from_either_class(spark):
     scores = [0.9, 0.6, 0.4, 0.8, 0.7, 0.4, 0.2, 0.1]
     rows = [("m", int(n < 3), [1 - score, score], score) for n, score in enumerate(scores)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.ordered import number_rows, running_totals
 from tallyforge.sources.scratch import materialise, small_table
-from tests.support import assert_same_rows, plan_of, rows_of, values_of
+from tests.support import assert_same_rows, flaky, plan_of, rows_of, values_of
 
 SCHEMA = "id long, shop string, at timestamp_ntz, amount long"
 
@@ -44,6 +44,14 @@ def test_totals_equal_those_of_one_window(sales, group_by):
     assert_same_rows(found.toArrow(), expected.toArrow())
 
 
+def test_retried_tasks_change_nothing(sales):
+    steady, retried = (
+        running_totals(table, ["id"], {"total": F.col("amount")}, ["shop"], "n").toArrow()
+        for table in (sales, flaky(sales))
+    )
+    assert_same_rows(retried, steady)
+
+
 def test_a_hot_group_is_spread_over_tasks(sales):
     numbered = running_totals(sales, ["id"], {}, ["shop"], "n", rows_per_range=300)
     assert max(partition_sizes(numbered)) < 450

@@ -1,24 +1,8 @@
-"""Patient features against SQL, and the stroke models against their definitions."""
+"""Patient profiles and features against SQL."""
 
-import itertools
-
-import numpy as np
-import pytest
-from pyspark.sql import functions as F
-
-from tallyforge.models.examples import cached_examples, score_table
-from tallyforge.models.forest import FOREST_GRID, fit_forest, read_nodes, tune_forest
-from tallyforge.models.logistic import LOGISTIC_GRID
-from tallyforge.models.tuning import Outcomes
-from tallyforge.plans.risk import classifiers, features, profile
+from tallyforge.plans.risk import features, profile
 from tallyforge.plans.risk import sql as expected
-from tests.support import assert_matches_sql, pairwise_auc, rows_of, sql_cases, write_tables
-
-
-@pytest.fixture(scope="module")
-def examples(spark, data_dir, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("features"))
-    return classifiers.prepare_examples(features.load_patients(spark, data_dir), folder)
+from tests.support import assert_matches_sql, sql_cases
 
 
 @sql_cases(
@@ -36,118 +20,3 @@ def examples(spark, data_dir, tmp_path_factory):
 )
 def test_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
-
-
-def test_the_written_sets_are_disjoint_and_complete(spark, data_dir):
-    sets = rows_of(features.risk_random_split(spark, data_dir), "patient_id")
-    patients = rows_of(features.load_patients(spark, data_dir), "patient_id")
-    assert [row["patient_id"] for row in sets] == [row["patient_id"] for row in patients]
-    held_out = sum(row["split"] == "test" for row in sets)
-    assert abs(held_out - len(sets) / 5) <= 2 * len(sets) ** 0.5
-
-
-def test_the_logistic_fit_is_the_minimum_and_scores_the_unlabelled(spark, data_dir):
-    table = rows_of(features.risk_feature_table(spark, data_dir))
-    labelled = [row for row in table if row["stroke"] in (0, 1)]
-    x, y = (np.array([row[name] for row in labelled]) for name in ("features", "stroke"))
-    spread = x.std(axis=0, ddof=1)
-    standard = (x - x.mean(axis=0)) / spread
-
-    def objective(z, b):
-        return np.mean(np.logaddexp(0, z) - y * z) + 0.01 * np.sum(0.25 * abs(b) + 0.375 * b * b)
-
-    intercept, b = 0.0, np.zeros(x.shape[1])
-    for _ in range(3000):
-        errors = 1 / (1 + np.exp(-intercept - standard @ b)) - y
-        stepped = b - standard.T @ errors / len(y) - 0.0075 * b
-        intercept, b = intercept - errors.mean(), stepped - stepped.clip(-0.0025, 0.0025)
-
-    terms = rows_of(classifiers.risk_logistic_fit(spark, data_dir))
-    first, *rest = (row["coefficient"] for row in terms)
-    assert [row["term"] for row in terms] == ["intercept", *features.FEATURES]
-    assert terms[0]["objective"] == pytest.approx(objective(first + x @ rest, rest * spread))
-    assert terms[0]["objective"] == pytest.approx(objective(intercept + standard @ b, b))
-
-    known = {row["patient_id"]: row["features"] for row in table}
-    for row in rows_of(classifiers.risk_score_unlabelled(spark, data_dir)):
-        assert row["complete"] == (row["patient_id"] in known) == (row["probability"] is not None)
-        if row["complete"]:
-            z = first + np.dot(known[row["patient_id"]], rest)
-            assert row["probability"] == pytest.approx(1 / (1 + np.exp(-z)))
-
-
-def test_one_class_gives_no_model(spark, tmp_path):
-    # Made-up patients.
-    record = dict.fromkeys(features.NUMBERS, 1) | dict.fromkeys(features.CATEGORIES, "a")
-    patients = [record | {"patient_id": n, "stroke": s} for n, s in enumerate([0, 0, 7, None])]
-    folder = write_tables(tmp_path, patients=patients)
-    assert classifiers.risk_logistic_fit(spark, folder).isEmpty()
-    assert classifiers.risk_score_unlabelled(spark, folder).collect() == [(3, True, None, None)]
-
-
-def test_the_forest_ranks_held_out_patients(spark, data_dir):
-    rows = rows_of(classifiers.risk_forest_scores(spark, data_dir))
-    raw, shares = (np.array([row[n] for row in rows]) for n in ("raw_prediction", "probability"))
-    assert np.allclose(raw / 20, shares) and np.allclose(shares.sum(axis=1), 1)
-    assert [row["prediction"] for row in rows] == shares.argmax(axis=1).tolist()
-    held_out = [(row["probability"][1], row["stroke"]) for row in rows if row["split"] == "test"]
-    assert pairwise_auc(*zip(*held_out)) >= 0.75
-
-
-def test_flat_nodes_predict_like_the_fitted_forest(spark, examples):
-    with cached_examples(examples, "patient_id") as rows:
-        model = fit_forest(rows, seed=1, max_depth=8, num_trees=5)
-    x = np.array([row["features"] for row in rows_of(examples, "patient_id")])
-    found = read_nodes(spark, model).probabilities(x, [(5, 8), (1, 8), (1, 2)])
-    for column, fitted in enumerate([model, model.trees[0]]):
-        scored = rows_of(score_table(examples, fitted), "patient_id")
-        assert np.allclose(found[:, column], [row["probability"][1] for row in scored])
-    assert 1 < len(set(found[:, 2])) <= 4
-
-
-def test_a_forest_too_large_to_share_is_judged_fit_by_fit(examples):
-    grid = {"max_depth": (3, 7), "num_trees": (4,)}
-    shared, separate = (
-        rows_of(tune_forest(examples, "patient_id", 1, grid, limit).candidates.drop("chosen"))
-        for limit in (10**6, 0)
-    )
-    assert shared[1] == separate[1]
-    assert shared[0]["weighted_f1"] == pytest.approx(separate[0]["weighted_f1"], abs=0.03)
-
-
-def test_weighted_f1_of_a_worked_example():
-    assert float(Outcomes(tp=2, fp=2, tn=3, fn=1).weighted_f1) == pytest.approx(0.630952, abs=1e-6)
-    assert Outcomes(0, 0, 0, 0).weighted_f1 == 0
-
-
-@pytest.mark.parametrize(
-    ("query", "grid"),
-    [
-        (classifiers.risk_logistic_tuning, LOGISTIC_GRID),
-        (classifiers.risk_forest_tuning, FOREST_GRID),
-    ],
-)
-def test_every_setting_is_judged_on_the_same_rows(spark, small_dir, query, grid):
-    rows = {tuple(row[name] for name in grid): row for row in rows_of(query(spark, small_dir))}
-    in_order = [rows.pop(setting) for setting in itertools.product(*grid.values())]
-    assert not rows
-    assert len({(row["tp"] + row["fn"], row["fp"] + row["tn"]) for row in in_order}) == 1
-    best = max(in_order, key=lambda row: row["weighted_f1"])
-    assert [row for row in in_order if row["chosen"]] == [best]
-
-
-def test_the_report_follows_from_the_held_out_scores(spark, data_dir, tmp_path):
-    patients = features.load_patients(spark, data_dir)
-    grids = {"reg_param": (0.01, 0.1), "max_iter": (10,)}, {"max_depth": (3, 5)}
-    report = rows_of(classifiers.model_report(patients, str(tmp_path), 42, *grids), "model")
-    assert [row["model"] for row in report] == ["logistic_regression", "random_forest"]
-    scores = spark.read.parquet(f"{tmp_path}/held_out_scores")
-    for row in report:
-        held_out = rows_of(scores.where(F.col("model") == row["model"]))
-        area = pairwise_auc(*zip(*((one["probability"][1], one["label"]) for one in held_out)))
-        assert row["train_rows"] + len(held_out) == row["patients"]
-        assert sum(row[name] for name in Outcomes._fields) == len(held_out)
-        assert row["accuracy"] == round((row["tp"] + row["tn"]) / len(held_out), 4)
-        assert row["roc_auc"] == pytest.approx(area, abs=1e-4) and area >= 0.75
-    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("features", "incomplete")]
-    assert sum(table.count() for table in stored) == patients.count()

@@ -150,11 +150,15 @@ def test_a_late_sale_restates_only_its_month_and_later_ones(spark, tmp_path):
 def test_entries_without_an_invoice_are_set_aside(spark, tmp_path):
     rows = table_of(spark, "till_receipts", [receipt(1), receipt(2, invoice_id=None)])
     invoices = upkeep.merge_invoices(spark, [Delivery("one", rows)] * 2, str(tmp_path))
-    set_aside = StoredTable(spark, f"{tmp_path}/no_invoice").read()
+    set_aside = upkeep.invoice_table(spark, str(tmp_path)).set_aside()
     assert [[row["entry_id"] for row in rows_of(t)] for t in (invoices, set_aside)] == [[1], [2]]
 
 
-def test_quantiles_are_within_their_rank_error(spark, data_dir):
+def test_quantiles_are_within_their_rank_error(spark, tmp_path):
+    sales = [receipt(n, price=n * 7919 % 100_003 / 100, product_line="hot") for n in range(150_000)]
+    sales += [receipt(n, quantity=n % 3 - 1) for n in range(50)]
+    sales += [receipt(0, product_line=""), receipt(0, price=None, product_line="unpriced")]
+    data_dir = write_tables(tmp_path, till_receipts=sales)
     amounts = f"""
         SELECT product_line, list(customer_total ORDER BY customer_total) AS amounts
         FROM {expected.SALES} WHERE customer_total IS NOT NULL GROUP BY 1"""

@@ -9,7 +9,13 @@ from py4j.protocol import Py4JJavaError
 
 from tallyforge.operators.versions import UpsertTable, append_unseen
 from tallyforge.sources import stored
-from tallyforge.sources.csv_files import read_csv, read_feed, read_written_csv, write_csv
+from tallyforge.sources.csv_files import (
+    read_csv,
+    read_feed,
+    read_records,
+    read_written_csv,
+    write_csv,
+)
 from tallyforge.sources.deliveries import Delivery
 from tallyforge.sources.feeds import TWEETS
 from tallyforge.sources.scratch import shared_folder, small_table
@@ -50,6 +56,15 @@ def test_a_feed_is_read_by_header_name(spark, tmp_path):
         read_feed(spark, str(tmp_path / "short.csv"), TWEETS)
 
 
+def test_records_keep_their_line_numbers_when_a_file_is_split(spark, tmp_path):
+    files = {"large.csv": [f'{n},"{"x" * 9000}' for n in range(1000)], "small.csv": ["a", "", "a"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\r\n".join(lines))
+    rows = rows_of(read_records(spark, str(tmp_path), TWEETS), "file_path", "line_no")
+    expected = [numbered for lines in files.values() for numbered in enumerate(lines, 1)]
+    assert [(row["line_no"], row["line_text"]) for row in rows] == expected
+
+
 def test_tensors_are_checked_when_loaded(spark, tmp_path):
     kernel = np.arange(6.0).reshape(2, 3)
     table = store_tensors(spark, {"k": kernel, "bad": np.array([np.inf])}, str(tmp_path / "t"))

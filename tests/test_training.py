@@ -12,7 +12,7 @@ from tallyforge.models.epochs import epoch_file, score_errors, train
 from tallyforge.models.networks import Perceptron, PieceBag
 from tallyforge.models.vectors import slice_vector, sum_vectors
 from tallyforge.sources.tensors import tensors_from_arrow
-from tests.support import rows_of
+from tests.support import flaky, rows_of
 
 TEXT = {"token_ids": np.arange(12), "pad_id": 0, "width": 4}
 NETWORK = PieceBag(**TEXT, least_shard_rows=50)
@@ -73,10 +73,10 @@ def test_vectors_are_summed_in_slices_through_a_tree(spark):
     assert np.allclose(sum_vectors(table, 11, 10, fan_in=3), vectors.sum(axis=0))
 
 
-def test_a_resumed_run_ends_like_an_unbroken_one(examples, tmp_path):
+def test_a_resumed_run_with_failing_tasks_ends_like_an_unbroken_one(examples, tmp_path):
     unbroken = train(examples, NETWORK, 4, 1, f"{tmp_path}/unbroken")
     train(examples, NETWORK, 2, 1, f"{tmp_path}/broken")
-    resumed = train(examples.repartition(5), NETWORK, 4, 1, f"{tmp_path}/broken")
+    resumed = train(flaky(examples.repartition(5)), NETWORK, 4, 1, f"{tmp_path}/broken")
     assert rows_of(resumed.history) == rows_of(unbroken.history)
     assert same_weights(resumed.weights, unbroken.weights)
     with pytest.raises(ValueError, match="another network, seed or set of examples"):

@@ -1,38 +1,10 @@
-"""Tweet preparation against SQL, and the tweet classifiers on held-out tweets."""
+"""Tweet preparation against SQL."""
 
-import collections
-import math
-
-import numpy as np
 import pytest
 
-from tallyforge.models.encoder import Encoder
-from tallyforge.plans.tweets import classifiers, encoder, encoding, features, heads, inputs, steps
+from tallyforge.plans.tweets import encoding, features, heads, inputs, steps
 from tallyforge.plans.tweets import sql as expected
-from tallyforge.sources.tensors import store_tensors
-from tests.support import assert_matches_sql, pairwise_auc, rows_of, run_sql, sql_cases, table_of
-
-
-@pytest.fixture(scope="module")
-def splits(spark, data_dir):
-    rows = rows_of(encoding.tweet_exact_split(spark, data_dir))
-    assert {(row["val_rows"], row["train_rows"] + row["val_rows"]) for row in rows} == {
-        (sum(row["split"] == "validation" for row in rows), len(rows))
-    }
-    assert rows[0]["val_rows"] == math.ceil(len(rows) / 5)
-    return {row["tweet_id"]: row["split"] for row in rows}
-
-
-@pytest.fixture(scope="module")
-def word_tools(spark, data_dir):
-    return inputs.load_cleaner(spark, data_dir), inputs.load_vocabulary(spark, data_dir)
-
-
-def validation_accuracy(rows):
-    shares = np.array([row["probability"] for row in rows])
-    assert np.allclose(shares.sum(axis=1), 1)
-    assert [row["prediction"] for row in rows] == shares.argmax(axis=1).tolist()
-    return np.mean([r["prediction"] == r["target"] for r in rows if r["split"] == "validation"])
+from tests.support import assert_matches_sql, sql_cases, table_of
 
 
 @sql_cases(
@@ -77,85 +49,8 @@ def test_matches_sql(spark, data_dir, query, sql):
 
 
 @pytest.mark.parametrize(("count_on", "signs"), [("raw", (1, 1, 2)), ("clean", (0, 0, 0))])
-def test_signs_are_counted_before_or_after_cleaning(spark, word_tools, count_on, signs):
+def test_signs_are_counted_before_or_after_cleaning(spark, sample_dir, count_on, signs):
     # A made-up tweet.
     tweet = table_of(spark, "tweets", [{"tweet_id": 1, "text": "#qqq @zzz xx?? http://x.example"}])
-    described = features.with_features(tweet, word_tools[0], count_on)
+    described = features.with_features(tweet, inputs.load_cleaner(spark, sample_dir), count_on)
     assert described.select(features.STATISTICS).first() == (23, 4, 4, 5.75, *signs, 1)
-
-
-def test_frequent_lemmas_are_within_their_error(spark, data_dir):
-    exact = collections.defaultdict(collections.Counter)
-    for row in run_sql(data_dir, expected.LEMMA_COUNTS).to_pylist():
-        exact[row["target"]][row["lemma"]] = row["occurrences"]
-    reported = rows_of(features.approx_frequent_lemmas(spark, data_dir))
-    for target, counts in exact.items():
-        words, found = counts.total(), {r["lemma"]: r for r in reported if r["target"] == target}
-        assert {lemma for lemma, count in counts.items() if count >= words / 500} <= set(found)
-        for lemma, row in found.items():
-            assert row["total_words"] == words
-            assert abs(row["occurrences"] - counts[lemma]) <= words / 1000 <= counts[lemma]
-
-
-def test_the_training_table_has_the_shared_split_and_encoding(spark, data_dir, splits):
-    arrays = {r["tweet_id"]: r for r in run_sql(data_dir, expected.FIXED_LENGTH_INPUTS).to_pylist()}
-    rows = rows_of(encoding.text_training_table(spark, data_dir).drop("target"))
-    assert {row["tweet_id"]: row.pop("split") for row in rows} == splits
-    assert all(row == arrays[row["tweet_id"]] for row in rows)
-
-
-def test_batches_draw_on_the_right_tweets(spark, data_dir, splits):
-    training = {tweet for tweet, split in splits.items() if split == "train"}
-    feed = rows_of(encoding.tweet_training_batches(spark, data_dir), "epoch", "batch_id", "slot")
-    assert [(row["epoch"], row["batch_id"], row["slot"], row["pass_no"]) for row in feed] == [
-        (p // 3200 + 1, p % 3200 // 16, p % 16, p // len(training) + 1) for p in range(32_000)
-    ]
-    assert len({(row["pass_no"], row["tweet_id"]) for row in feed}) == 32_000
-    assert {row["tweet_id"] for row in feed} == training
-    assert encoding.tweet_epoch_orders(spark, data_dir).count() == 10 * len(training)
-    validation = rows_of(encoding.tweet_validation_batches(spark, data_dir), "batch_id", "slot")
-    assert [row["tweet_id"] for row in validation] == sorted(splits.keys() - training)
-
-
-def test_the_text_model_generalises(spark, data_dir, splits):
-    (report,) = rows_of(classifiers.text_model_report(spark, data_dir))
-    assert (report["train_rows"] + report["val_rows"], report["epochs"]) == (len(splits), 10)
-    assert report["val_accuracy"] >= 0.72 and report["val_loss"] < 0.65
-
-
-def test_every_tweet_is_classified(spark, data_dir, splits):
-    rows = rows_of(classifiers.tweet_classifier_scores(spark, data_dir))
-    assert len(rows) == inputs.load_tweets(spark, data_dir).count()
-    assert all(row["split"] == splits.get(row["tweet_id"], "unlabelled") for row in rows)
-    assert validation_accuracy(rows) >= 0.72
-
-
-def test_the_statistics_alone_carry_some_signal(spark, data_dir):
-    scores = classifiers.tweet_statistics_model(spark, data_dir).where("split = 'validation'")
-    assert pairwise_auc(*zip(*scores.select("probability", "target").collect())) >= 0.65
-
-
-def test_a_head_is_learned_from_encoder_states(spark, data_dir):
-    rows = rows_of(heads.tweet_head_fit(spark, data_dir))
-    assert len({row["tweet_id"] for row in rows}) == len(rows)
-    assert sum(row["split"] == "validation" for row in rows) == math.ceil(len(rows) / 5)
-    assert validation_accuracy(rows) >= 0.68
-
-
-def test_the_encoder_generalises(spark, data_dir, splits):
-    rows = rows_of(encoder.tweet_encoder_scores(spark, data_dir))
-    assert len(rows) == inputs.load_tweets(spark, data_dir).count()
-    assert validation_accuracy([r | {"split": splits.get(r["tweet_id"])} for r in rows]) >= 0.72
-
-
-def test_fine_tuning_moves_supplied_weights_gently(spark, small_dir, word_tools, tmp_path):
-    sizes = {"layers": 2, "heads": 3, "hidden": 6, "inner": 5, "places": 40, "classes": 3}
-    start = Encoder.of(word_tools[1], **sizes).initial_weights(0)
-    supplied = store_tensors(spark, start, f"{tmp_path}/supplied")
-    tweets = inputs.load_tweets(spark, small_dir)
-    encoder.fine_tune(tweets, *word_tools, str(tmp_path), supplied, epochs=1)
-    _, tuned = encoder.load_encoder(spark.read.parquet(f"{tmp_path}/weights"), word_tools[1])
-    moved = [abs(tuned[name] - start[name]).max() for name in start if name.endswith("kernel")]
-    assert 1e-7 < min(moved) and max(moved) < 1e-3
-    with pytest.raises(ValueError, match="encoder/2/mix/bias"):
-        encoder.load_encoder(supplied.where("tensor <> 'encoder/2/mix/bias'"), word_tools[1])
