@@ -3,12 +3,14 @@
 import argparse
 import datetime
 import json
+import logging
 import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.functions.images import is_sound
 from tallyforge.models.convnet import Convnet
 from tallyforge.models.networks import Perceptron
 from tallyforge.operators.csv_lines import audit_files, infer_types
@@ -274,6 +276,16 @@ def _image_classify(spark: SparkSession, args: Arguments) -> None:
     digit_models.classify_digits(_rows(spark, args, DIGITS), args.output, **settings)
 
 
+@_command("image-score", "--model")
+def _image_score(spark: SparkSession, args: Arguments) -> None:
+    """Score the sound images with a stored digit network."""
+    network, weights = digit_models.load_network(spark.read.parquet(f"{args.model}/weights"))
+    images = _rows(spark, args, DIGITS)
+    answer = digit_models.network_answer(images["pixels"], network, weights)
+    scores = digit_models.score_images(images.where(is_sound(images["pixels"])), answer, "image_id")
+    write_table(scores, f"{args.output}/scores")
+
+
 @_command("evaluate")
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Write each model's confusion matrix, metrics and ROC from a prediction log."""
@@ -298,4 +310,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyforge").setLevel(logging.INFO)
     args.run(build_session(args.master), args)

@@ -39,16 +39,6 @@ _DENSE_KERNEL, _DENSE_BIAS = "convnet/dense/kernel", "convnet/dense/bias"
 _EPSILON = 0.001
 
 
-def tensor_shapes() -> dict[str, tuple[int, ...]]:
-    """The tensors of the network. Kernels are [row, column, input channel, output channel]."""
-    shapes, inputs = {}, 1
-    for layer in LAYERS:
-        shapes |= {f"{layer.name}/{part}": (layer.channels,) for part in _LAYER_TENSORS}
-        shapes[f"{layer.name}/kernel"] = (layer.size, layer.size, inputs, layer.channels)
-        inputs = layer.channels
-    return shapes | {_DENSE_KERNEL: (inputs, DIGITS), _DENSE_BIAS: (DIGITS,)}
-
-
 def _tensors(weights: Weights, layer: Layer) -> list[np.ndarray]:
     return [weights[f"{layer.name}/{part}"] for part in _LAYER_TENSORS]
 
@@ -96,10 +86,20 @@ class Convnet(ImageNetwork):
     least_shard_rows: int = 96
     settling_rows: int = 128
 
+    @staticmethod
+    def tensor_shapes() -> dict[str, tuple[int, ...]]:
+        """Kernels are [row, column, input channel, output channel]."""
+        shapes, inputs = {}, 1
+        for layer in LAYERS:
+            shapes |= {f"{layer.name}/{part}": (layer.channels,) for part in _LAYER_TENSORS}
+            shapes[f"{layer.name}/kernel"] = (layer.size, layer.size, inputs, layer.channels)
+            inputs = layer.channels
+        return shapes | {_DENSE_KERNEL: (inputs, DIGITS), _DENSE_BIAS: (DIGITS,)}
+
     def initial_weights(self, seed):
         """Random kernels scaled to their number of inputs; all else leaves values as they are."""
         random, weights = np.random.default_rng(seed % 2**64), {}
-        for name, shape in tensor_shapes().items():
+        for name, shape in self.tensor_shapes().items():
             if name.endswith("kernel"):
                 weights[name] = random.normal(0, np.prod(shape[:-1]) ** -0.5, shape)
             else:

@@ -11,6 +11,7 @@ executor's work is redone exactly, and a resumed run ends as an unbroken one wou
 
 import dataclasses
 import json
+import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -38,6 +39,7 @@ HISTORY_SCHEMA = """
 
 _MOST_SHARD_ROWS = 100_000
 _MEASURES = 4
+_log = logging.getLogger(__name__)
 
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
@@ -135,14 +137,14 @@ def train(
     if not train_rows:
         raise ValueError("there are no labelled rows to learn from")
     run = {"network": repr(network), "seed": seed, "rows": rows, "members": members}
+    parts = partition_count(spark, rows, network.least_shard_rows, _MOST_SHARD_ROWS)
     resumed = _last_epoch(spark, folder, run, epochs)
-    weights, history = resumed or (start or network.initial_weights(seed), [])
+    weights, history, parts = resumed or (start or network.initial_weights(seed), [], parts)
     weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     def good_enough() -> bool:
         return bool(history and target_accuracy) and history[-1].accuracy >= target_accuracy
 
-    parts = partition_count(spark, rows, network.least_shard_rows, _MOST_SHARD_ROWS)
     shards = examples.repartition(parts, "key").persist()
     passes, ahead = _Passes(shards, parts, train_rows, network, seed), None
     try:
@@ -154,7 +156,8 @@ def train(
             else:
                 sums, ahead = passes.measure(weights, epoch), None
             history.append(_history_row(epoch, train_rows, rows - train_rows, sums))
-            _store_epoch(spark, folder, run, weights, history)
+            _store_epoch(spark, folder, run, _Progress(weights, history, parts))
+            _log.info("finished %s", history[-1])
     finally:
         shards.unpersist()
     table = small_table(spark, history, HISTORY_SCHEMA).coalesce(1)
@@ -281,23 +284,31 @@ def epoch_file(epoch: int) -> str:
     return f"epoch-{epoch:05d}.parquet"
 
 
-def _store_epoch(
-    spark: SparkSession, folder: str, run: dict, weights: Weights, history: list[Epoch]
-) -> None:
-    notes = {"run": json.dumps(run), "history": json.dumps(history)}
-    table, content = tensors_to_arrow(weights), pa.BufferOutputStream()
-    pq.write_table(table.replace_schema_metadata(notes), content, use_dictionary=False)
-    publish_bytes(spark, f"{folder}/{epoch_file(len(history))}", content.getvalue().to_pybytes())
+class _Progress(NamedTuple):
+    """What a run needs to go on. It keeps its number of shards, even on another cluster."""
+
+    weights: Weights
+    history: list[Epoch]
+    parts: int
+
+
+def _store_epoch(spark: SparkSession, folder: str, run: dict, progress: _Progress) -> None:
+    notes = {"run": run, "history": progress.history, "parts": progress.parts}
+    metadata = {name: json.dumps(note) for name, note in notes.items()}
+    table = tensors_to_arrow(progress.weights).replace_schema_metadata(metadata)
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content, use_dictionary=False)
+    path = f"{folder}/{epoch_file(len(progress.history))}"
+    publish_bytes(spark, path, content.getvalue().to_pybytes())
 
 
-def _last_epoch(
-    spark: SparkSession, folder: str, run: dict, epochs: int
-) -> tuple[Weights, list[Epoch]] | None:
+def _last_epoch(spark: SparkSession, folder: str, run: dict, epochs: int) -> _Progress | None:
     stored = set(list_names(spark, folder)) & set(map(epoch_file, range(1, epochs + 1)))
     if not stored:
         return None
     table = pq.read_table(pa.BufferReader(read_bytes(spark, f"{folder}/{max(stored)}")))
-    if json.loads(table.schema.metadata[b"run"]) != run:
+    notes = {name.decode(): json.loads(note) for name, note in table.schema.metadata.items()}
+    if notes["run"] != run:
         raise ValueError(f"{folder} holds a run with another network, seed or set of examples")
-    history = [Epoch(*row) for row in json.loads(table.schema.metadata[b"history"])]
-    return tensors_from_arrow(table), history
+    history = [Epoch(*row) for row in notes["history"]]
+    return _Progress(tensors_from_arrow(table), history, notes["parts"])

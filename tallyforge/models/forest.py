@@ -152,7 +152,8 @@ def _judge_shared(
             results = [judge(model if s == largest else grow(*s), validation) for s in sizes]
         return dict(zip(families[others], results))
 
-    judged = side_by_side(fitting.sparkSession, judge_family, families)
+    slowest_first = sorted(families, key=lambda others: dict(others).get("min_leaf_rows", 1))
+    judged = side_by_side(fitting.sparkSession, judge_family, slowest_first)
     by_place = {place: result for family in judged for place, result in family.items()}
     return [by_place[place] for place in range(len(settings))]
 

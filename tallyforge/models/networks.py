@@ -84,14 +84,21 @@ class Perceptron(ImageNetwork):
 
     hidden: int = 64
 
+    def tensor_shapes(self) -> dict[str, tuple[int, ...]]:
+        """Kernels are [input, output]."""
+        return {
+            "hidden/kernel": (self.width, self.hidden),
+            "hidden/bias": (self.hidden,),
+            "output/kernel": (self.hidden, DIGITS),
+            "output/bias": (DIGITS,),
+        }
+
     def initial_weights(self, seed):
         """Random kernels scaled to their number of inputs, and zero biases."""
         random = np.random.default_rng(seed % 2**64)
         return {
-            "hidden/kernel": random.normal(0, (2 / self.width) ** 0.5, (self.width, self.hidden)),
-            "hidden/bias": np.zeros(self.hidden),
-            "output/kernel": random.normal(0, self.hidden**-0.5, (self.hidden, DIGITS)),
-            "output/bias": np.zeros(DIGITS),
+            name: random.normal(0, (2 / shape[0]) ** 0.5 if len(shape) > 1 else 0, shape)
+            for name, shape in self.tensor_shapes().items()
         }
 
     @staticmethod

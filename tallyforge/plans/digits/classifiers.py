@@ -9,7 +9,7 @@ from tallyforge.functions.images import FULL_INK, PIXELS, warp_pixels
 from tallyforge.functions.lookup import constant
 from tallyforge.functions.matrices import classify, in_blocks
 from tallyforge.functions.scoring import log_loss
-from tallyforge.models.convnet import Convnet, tensor_shapes
+from tallyforge.models.convnet import Convnet
 from tallyforge.models.epochs import Trained, train
 from tallyforge.models.networks import DIGITS, ImageNetwork, Perceptron
 from tallyforge.operators.history import training_report
@@ -24,7 +24,7 @@ from tallyforge.plans.digits.tables import (
 from tallyforge.plans.digits.warps import EXTREME_WARPS
 from tallyforge.sources.scratch import scratch_folder, write_table
 from tallyforge.sources.tables import load_table
-from tallyforge.sources.tensors import Weights, load_tensors, tensors_to_arrow
+from tallyforge.sources.tensors import Weights, list_shapes, load_tensors, tensors_to_arrow
 
 # Jobs that want a model rather than the full training curve stop at this accuracy on the warped
 # training images, which are harder than plain ones. More images take fewer epochs to reach it.
@@ -43,13 +43,21 @@ def load_head(tensors: DataFrame) -> Weights:
 
 def load_convnet(tensors: DataFrame) -> Weights:
     """The convolutional network's tensors; stop unless they fit it."""
-    weights = load_tensors(tensors, tensor_shapes())
+    weights = load_tensors(tensors, Convnet.tensor_shapes())
     for name, values in weights.items():
         if name.endswith("/variance") and (values < 0).any():
             raise ValueError(f"tensor {name} has negative values")
     return weights
 
 
+def load_network(tensors: DataFrame) -> tuple[ImageNetwork, Weights]:
+    """The perceptron in a tensor table or, if there is none, the convolutional network."""
+    if hidden := list_shapes(tensors, "hidden/").get("hidden/bias"):
+        network = Perceptron(hidden=hidden[0])
+        return network, load_tensors(tensors, network.tensor_shapes())
+    return Convnet(), load_convnet(tensors)
+
+
 def head_answer(pixels: Column, head: Weights, full_ink: float = FULL_INK) -> Column:
     """The dense layer's ``probability`` and ``prediction`` for a sound image, as a struct."""
     kernel, bias = (head[name] for name in _HEAD_TENSORS)
@@ -60,16 +68,18 @@ def head_answer(pixels: Column, head: Weights, full_ink: float = FULL_INK) -> Co
     return classify(pixels, PIXELS, scores, _TIE)
 
 
-def network_answer(pixels: Column, network: ImageNetwork, weights: Weights) -> Column:
+def network_answer(
+    pixels: Column, network: ImageNetwork, weights: Weights, block_rows: int = 8
+) -> Column:
     """A network's ``probability`` and ``prediction`` for a sound image, in double precision.
 
-    Images pass one at a time. A matrix product rounds a row differently by its place in the batch,
-    and equal images must get equal scores.
+    The last bits of a matrix product depend on a row's place in the block. With ``block_rows`` 1,
+    which is slower, equal images get exactly equal scores.
     """
     exact = {name: values.astype(np.float64) for name, values in weights.items()}
 
     def scores(images: np.ndarray) -> np.ndarray:
-        return in_blocks(lambda block: network.scores(exact, block / FULL_INK), 1, images)
+        return in_blocks(lambda block: network.scores(exact, block / FULL_INK), block_rows, images)
 
     return classify(pixels, PIXELS, scores)
 
@@ -117,7 +127,7 @@ def classify_digits(
     """
     usable, network = with_split(images, seed, f"{output_dir}/quarantine"), Perceptron()
     trained = train(_examples(usable), network, epochs, seed, output_dir, None, target_accuracy)
-    answer = network_answer(F.col("pixels"), network, trained.weights)
+    answer = network_answer(F.col("pixels"), network, trained.weights, block_rows=1)
     scores = score_images(usable, answer, "image_id", "label", "split")
     return write_table(scores, f"{output_dir}/scores", partition_by="split")
 

@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tallyforge.sources.files import list_names, publish_bytes, read_bytes
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """The latest state of the table in ``folder``; the folder need not exist yet."""
@@ -98,3 +101,4 @@ class StoredTable:
         path = f"{self.folder}/manifests/{len(deliveries):012d}.json"
         publish_bytes(self.spark, path, json.dumps(manifest).encode())
         self._manifest = manifest
+        _log.info("applied %s to %s", delivery, self.folder)

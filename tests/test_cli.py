@@ -62,10 +62,13 @@ def test_text(small_dir, tmp_path):
     assert count(tmp_path / "history") == 2
 
 
-def test_images(small_dir, tmp_path):
-    path, _ = as_csv(f"{small_dir}/digit_images.parquet", DIGITS, tmp_path)
-    main(["image-report", path, str(tmp_path), "--convnet", "--epochs", "2"])
-    assert (count(tmp_path / "history"), count(tmp_path / "weights")) == (2, 44)
+@pytest.mark.parametrize(("options", "tensors"), [([], 4), (["--convnet"], 44)])
+def test_images(small_dir, tmp_path, options, tensors):
+    path, records = as_csv(f"{small_dir}/digit_images.parquet", DIGITS, tmp_path)
+    main(["image-report", path, str(tmp_path), "--epochs", "2", *options])
+    assert (count(tmp_path / "history"), count(tmp_path / "weights")) == (2, tensors)
+    main(["image-score", path, str(tmp_path), "--model", str(tmp_path)])
+    assert records - count(tmp_path / "quarantine") <= count(tmp_path / "scores") <= records
 
 
 def test_dirty_files(spark, tmp_path):

@@ -5,11 +5,15 @@ import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyforge.plans.digits.classifiers import load_head
+from tallyforge.plans.feeds.loading import FeedTable
+from tallyforge.sources.feeds import DIGITS
 from tallyforge.sources.stored import StoredTable
+from tallyforge.sources.tables import load_table
 from tallyforge.streaming import sales, scoring
 from tallyforge.streaming import sql as expected
 from tallyforge.streaming.sinks import catch_up, first_copies, keep_totals, read_inbox, totals_table
-from tests.support import assert_matches_sql, receipt, sql_cases, write_tables
+from tests.support import assert_matches_sql, csv_file, receipt, sql_cases, values_of, write_tables
 
 LONG_SUMS = dict.fromkeys(["cum_sales", "cum_profit"], 1e-6)
 
@@ -30,6 +34,19 @@ def test_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql, LONG_SUMS)
 
 
+def test_a_file_delivered_twice_is_scored_once_and_its_faults_are_kept(spark, small_dir, tmp_path):
+    # A made-up file with a sound image, an unsound one and a broken line.
+    records = ",".join(DIGITS.needed_headers), "0" + ",0" * 783, "256" + ",0" * 783, "0,0"
+    head = load_head(load_table(spark, small_dir, "layer_weights"))
+    for delivery in ("first", "again"):
+        write_tables(tmp_path / "inbox" / delivery, csv_lines=csv_file(1, "digits", *records))
+        lines = read_inbox(spark, f"{tmp_path}/inbox", "csv_lines")
+        catch_up(spark, scoring.append_digit_scores(lines, head, str(tmp_path)))
+    tables = [StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("scores", "unsound")]
+    tables.append(FeedTable(spark, DIGITS, f"{tmp_path}/images").quarantine())
+    assert [values_of(table, "line_no") for table in tables] == [[2], [3], [4]]
+
+
 def crash_once(monkeypatch, spark, writer, after_storing):
     """Run a job that dies just before, or just after, it stores its totals."""
     replace = StoredTable.replace

@@ -73,9 +73,11 @@ def test_vectors_are_summed_in_slices_through_a_tree(spark):
     assert np.allclose(sum_vectors(table, 11, 10, fan_in=3), vectors.sum(axis=0))
 
 
-def test_a_resumed_run_with_failing_tasks_ends_like_an_unbroken_one(examples, tmp_path):
+def test_a_resumed_run_ends_like_an_unbroken_one(examples, tmp_path, monkeypatch):
     unbroken = train(examples, NETWORK, 4, 1, f"{tmp_path}/unbroken")
     train(examples, NETWORK, 2, 1, f"{tmp_path}/broken")
+    # It goes on with another layout, on a smaller cluster whose tasks fail once each.
+    monkeypatch.setattr("tallyforge.models.epochs.partition_count", lambda *_: 2)
     resumed = train(flaky(examples.repartition(5)), NETWORK, 4, 1, f"{tmp_path}/broken")
     assert rows_of(resumed.history) == rows_of(unbroken.history)
     assert same_weights(resumed.weights, unbroken.weights)
