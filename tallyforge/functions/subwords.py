@@ -9,10 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyforge.sources.vocabulary import CLS, PAD, SEP, SPECIAL_TOKENS, UNK, Vocabulary
+from tallyforge.sources.vocabulary import (
+    CLS,
+    CONTINUES,
+    LONGEST_WORD,
+    PAD,
+    SEP,
+    SPECIAL_TOKENS,
+    UNK,
+    Vocabulary,
+)
 
 MAX_LENGTH = 25
-LONGEST_WORD = 100
 
 # The CJK ideograph blocks. Each ideograph is a word of its own, as is each punctuation mark.
 _IDEOGRAPHS = (
@@ -40,7 +48,7 @@ def cut_word(word: str, ids: Mapping[str, int]) -> list[int]:
         return [ids[UNK]]
     pieces = []
     while rest:
-        marker = "##" if pieces else ""
+        marker = CONTINUES if pieces else ""
         length = next((n for n in range(len(rest), 0, -1) if marker + rest[:n] in ids), 0)
         if not length:
             return [ids[UNK]]

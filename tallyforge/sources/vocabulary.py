@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyforge.operators.sizing import collect_if_small
 from tallyforge.sources.files import read_bytes, size_in_bytes
@@ -9,6 +10,10 @@ from tallyforge.sources.scratch import write_table
 
 PAD, UNK, CLS, SEP, MASK = SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
 
+# The mark of a piece that continues a word, and the length beyond which a word is unknown.
+CONTINUES = "##"
+LONGEST_WORD = 100
+
 # A vocabulary is part of a model, and every task holds all of it. Published ones have 30,000 to
 # 500,000 tokens.
 MAX_TOKENS = 2_000_000
@@ -20,9 +25,10 @@ class Vocabulary:
 
     def __init__(self, table: DataFrame):
         self.table = table.select("token", "token_id")
-        entries = collect_if_small(self.table, MAX_TOKENS)
+        can_match = F.length("token") <= len(CONTINUES) + LONGEST_WORD
+        entries = collect_if_small(self.table.where(can_match), MAX_TOKENS)
         if entries is None:
-            raise ValueError(f"a vocabulary holds at most {MAX_TOKENS} short tokens")
+            raise ValueError(f"a vocabulary holds at most {MAX_TOKENS} tokens")
         self.ids = dict(zip(entries["token"].to_pylist(), entries["token_id"].to_pylist()))
         if missing := [token for token in SPECIAL_TOKENS if token not in self.ids]:
             raise ValueError(f"the vocabulary lacks {', '.join(missing)}")

@@ -1,6 +1,6 @@
 """Sales measures and totals, kept current as till entries and CSV files arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from tallyforge.plans.feeds.loading import FeedTable
 from tallyforge.plans.sales.lines import (
     AMOUNTS,
     ENTRY_INPUTS,
+    RUNNING_TOTALS,
     correct_cities,
     load_receipts,
     measures,
@@ -28,7 +29,10 @@ from tallyforge.streaming.backfill import Backfill, run_backfill
 from tallyforge.streaming.sinks import added_to, for_each_delivery, totals_table
 
 # Amounts that may be taken back are kept as decimals, which cancel exactly; doubles would not.
+# Absurdly large ones are summed apart as doubles, so that one cannot overflow and block the stream.
 _EXACT = "decimal(38,12)"
+_OUTSIZED = 1e13
+_MONEY = ("market_total", "profit")
 
 
 def append_measures(entries: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -70,22 +74,30 @@ def keep_daily_totals(entries: DataFrame, output_dir: str) -> DataStreamWriter:
             "sale_date",
             sign.alias("invoices"),
             (sign * F.col("quantity")).alias("quantity"),
-            *((sign * F.col(name)).cast(_EXACT).alias(name) for name in ("market_total", "profit")),
+            *(part for name in _MONEY for part in _two_parts(sign * F.col(name), name)),
         )
         table = totals_table(spark, output_dir)
         days = added_to(table, terms, ["sale_date"]).where(F.col("invoices") > 0)
-        table.replace(delivery.name, with_closing_totals(days))
+        whole = {name: F.col(f"exact_{name}") + F.col(f"outsized_{name}") for name in _MONEY}
+        table.replace(delivery.name, with_closing_totals(days.withColumns(whole)))
 
     sales = with_amounts(entries.where(F.isnotnull("invoice_id")))
     narrow = sales.select("invoice_id", "received_at", "entry_id", "sale_date", *AMOUNTS)
     return for_each_delivery(narrow, output_dir, apply)
 
 
+def _two_parts(amount: Column, name: str) -> list[Column]:
+    outsized = F.abs(amount) >= _OUTSIZED
+    return [
+        F.when(~outsized, amount).cast(_EXACT).alias(f"exact_{name}"),
+        F.when(outsized, amount).alias(f"outsized_{name}"),
+    ]
+
+
 def read_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table that ``keep_daily_totals`` keeps, with money as doubles."""
+    """The daily and running totals that ``keep_daily_totals`` keeps."""
     days = totals_table(spark, output_dir).read()
-    money = [name for name, kind in days.dtypes if kind == _EXACT]
-    return days.withColumns({name: F.col(name).cast("double") for name in money})
+    return days.select("sale_date", "invoices", *AMOUNTS, *RUNNING_TOTALS)
 
 
 def keep_city_totals(lines: DataFrame, output_dir: str) -> DataStreamWriter:

@@ -83,6 +83,15 @@ def test_a_correction_moves_an_invoice_despite_a_crash(
     ]
 
 
+def test_an_absurd_price_is_taken_back_without_a_trace(spark, tmp_path):
+    slip, correction = receipt(2, price=1e30), receipt(3, price=0.2, invoice_id="invoice-2")
+    for name, rows, total in (("1", [receipt(1, price=0.1), slip], 1e30), ("2", [correction], 0.3)):
+        write_tables(tmp_path / "inbox" / name, till_receipts=rows)
+        entries = read_inbox(spark, f"{tmp_path}/inbox", "till_receipts")
+        catch_up(spark, sales.keep_daily_totals(entries, str(tmp_path)))
+        assert values_of(sales.read_daily_totals(spark, str(tmp_path)), "cum_sales") == [total]
+
+
 def test_a_replayed_batch_keeps_its_state_and_counts_once(spark, tmp_path, monkeypatch):
     write_tables(tmp_path / "inbox/1", till_receipts=[receipt(1)] * 30_000 + [receipt(2)])
     entries = read_inbox(spark, f"{tmp_path}/inbox", "till_receipts")

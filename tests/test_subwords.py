@@ -11,7 +11,7 @@ from tallyforge.sources.tables import SCHEMAS
 from tallyforge.sources.vocabulary import Vocabulary
 from tests.support import evaluate, rows_of
 
-TOKENS = "[PAD] [UNK] [CLS] [SEP] [MASK] fire forest ##s burn ##ing s".split()
+TOKENS = "[PAD] [UNK] [CLS] [SEP] [MASK] fire forest ##s burn ##ing s".split() + ["s" * 900]
 
 
 @pytest.fixture(scope="module")
