@@ -17,6 +17,7 @@ from tallyforge.functions.csv_records import (
 from tallyforge.functions.lookup import constant, once
 from tallyforge.operators.sizing import join_lookup
 from tallyforge.sources.feeds import FEEDS, Feed
+from tallyforge.sources.scratch import materialise
 
 OK = "ok"
 WELL_FORMED = "well_formed"
@@ -25,9 +26,15 @@ _TYPES_BY_WIDTH = ["bigint", "double", "string"]
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``header_text`` and ``names`` of each file that has a line 1."""
-    headers = lines.where(F.col("line_no") == 1).withColumnRenamed("line_text", "header_text")
-    return headers.select("file_id", "header_text", _header_names().alias("names"))
+    """The ``header_text`` of each file that has a line 1, and its digest as ``layout``.
+
+    They are stored, so that the records are searched for them only once.
+    """
+    text = F.col("line_text")
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_id", text.alias("header_text"), F.sha1(text).alias("layout")
+    )
+    return materialise(headers, "headers")
 
 
 def _header_names() -> Column:
@@ -37,18 +44,17 @@ def _header_names() -> Column:
     return F.coalesce(names, F.array())
 
 
-def _classify(lines: DataFrame, header_facts: dict[str, Column] | None = None) -> DataFrame:
+def _classify(lines: DataFrame, headers: DataFrame, **header_facts: Column) -> DataFrame:
     """Add each line's ``fields`` and ``kind`` (null for line 1), and facts about its header.
 
     Files are many, but their distinct headers few. A file therefore points to its header by a
     digest, which keeps both lookups small enough to broadcast, and each header is read once.
     """
-    headers = file_headers(lines).withColumn("layout", F.sha1("header_text"))
     layouts = (
         headers.select("layout", "header_text")
         .distinct()
         .withColumn("names", _header_names())
-        .withColumns({"header_fields": F.size("names"), **(header_facts or {})})
+        .withColumns({"header_fields": F.size("names"), **header_facts})
         .drop("names")
     )
     text = F.col("line_text")
@@ -70,13 +76,14 @@ def _classify(lines: DataFrame, header_facts: dict[str, Column] | None = None) -
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: the width of its header, the needed columns it lacks, and its lines by kind."""
     counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in LINE_KINDS]
-    per_file = _classify(lines).groupBy("file_id", "feed").agg(*counts)
+    headers = file_headers(lines)
+    per_file = _classify(lines, headers).groupBy("file_id", "feed").agg(*counts)
     needed = F.array()
     for feed in FEEDS.values():
         names = constant(feed.needed_headers, "array<string>")
         needed = F.when(F.col("feed") == feed.name, names).otherwise(needed)
-    names = F.coalesce("names", F.array())
-    return per_file.join(file_headers(lines), "file_id", "left").select(
+    names = _header_names()
+    return per_file.join(headers, "file_id", "left").select(
         "file_id",
         "feed",
         F.size(names).alias("header_fields"),
@@ -88,7 +95,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and column: the narrowest type that holds every value of its well-formed lines."""
     well_formed = F.when(F.col("kind") == WELL_FORMED, F.col("fields"))
-    values = _classify(lines).select("file_id", F.posexplode(well_formed).alias("place", "field"))
+    headers, fields = file_headers(lines), F.posexplode(well_formed).alias("place", "field")
+    values = _classify(lines, headers).select("file_id", fields)
     field = F.col("field")
     width = (
         F.when(field == "", None)
@@ -101,9 +109,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         F.count_if(field != "").alias("filled"),
         F.count_if(field == "").alias("empty"),
     )
-    columns = file_headers(lines).select(
-        "file_id", F.posexplode("names").alias("place", "column_name")
-    )
+    columns = headers.select("file_id", F.posexplode(_header_names()).alias("place", "column_name"))
     return columns.join(seen, ["file_id", "place"], "left").select(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
@@ -126,8 +132,9 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
         "complete": F.size(F.array_except(needed, "names")) == 0,
         "places": once(F.col("names"), lambda names: _places(feed.headers, names)),
     }
-    records = _classify(lines.where(F.col("feed") == feed.name), header_facts)
-    records = records.where(F.col("line_no") > 1).withColumns(_pick_fields(feed))
+    lines = lines.where(F.col("feed") == feed.name)
+    records = _classify(lines, file_headers(lines), **header_facts)
+    records = _pick_fields(records.where(F.col("line_no") > 1), feed)
 
     values, bad_number = {}, F.lit(False)
     for field in feed.fields:
@@ -167,14 +174,15 @@ def _places(wanted: list[str], names: Column) -> Column:
     )
 
 
-def _pick_fields(feed: Feed) -> dict[str, Column]:
-    """The field, or fields, of each column, as ``_<column>``, by their ``places`` in the file."""
+def _pick_fields(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add the field, or fields, of each column as ``_<column>``, by their ``places`` in the file.
+
+    Ordering all fields in one step keeps the code generated after it short enough to be compiled.
+    """
+    ordered = F.transform("places", lambda place: F.get("fields", place))
     picked, first = {}, 0
     for field in feed.fields:
-        if field.is_array:
-            places = F.slice("places", first + 1, len(field.headers))
-            picked[f"_{field.name}"] = F.transform(places, lambda place: F.get("fields", place))
-        else:
-            picked[f"_{field.name}"] = F.get("fields", F.get("places", first))
+        several = F.slice("ordered", first + 1, len(field.headers))
+        picked[f"_{field.name}"] = several if field.is_array else F.get("ordered", first)
         first += len(field.headers)
-    return picked
+    return records.withColumn("ordered", ordered).withColumns(picked)

@@ -24,6 +24,7 @@ from tallyforge.operators.sizing import partition_count
 from tallyforge.sources.scratch import materialise
 
 ROWS_PER_RANGE = 2_000_000
+_LEAST_ROWS = 50
 
 # Beyond this many ranges they grow instead, and their tasks sort on disk.
 _MAX_RANGES = 1 << 16
@@ -56,7 +57,8 @@ def running_totals(
     if it is costly or random.
     """
     rows = table.count()
-    ranges = min(partition_count(table.sparkSession, rows, 1, rows_per_range), _MAX_RANGES)
+    wanted = partition_count(table.sparkSession, rows, _LEAST_ROWS, rows_per_range)
+    ranges = min(wanted, _MAX_RANGES)
     key = _sort_key(group_by, order_by)
     cuts = _sample_cuts(table, key, rows, ranges)
     if any(cut == following for cut, following in zip(cuts, cuts[1:])):
@@ -142,7 +144,7 @@ def _totals_at_cuts(ranged: DataFrame, terms: Mapping[str, Column], groups: list
     per_range = ranged.groupBy(_RANGE).agg(
         F.struct(*(total(term).alias(name) for name, term in terms.items())).alias("totals")
     )
-    range_totals = dict(per_range.collect())
+    range_totals = dict(per_range.collect()) if groups else {}
     zero = dict.fromkeys(terms, 0)
     at_cuts = []
     for cut, group in enumerate(groups):

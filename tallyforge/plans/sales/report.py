@@ -100,7 +100,8 @@ def build_report(
     )
 
 
-def _display_columns() -> list[Column]:
+def display_columns() -> list[Column]:
+    """The report columns as CSV files show them: under display names, with money as text."""
     return [
         (two_place_text(F.col(name)) if kind == "double" else F.col(name)).alias(display)
         for name, kind, display in REPORT_LAYOUT
@@ -127,7 +128,7 @@ def publish_report(
     The output is a folder of CSV files whose names follow report order. A rerun replaces it.
     """
     report = build_report(receipts, key)
-    name = write_monthly_csv(report.select(_display_columns()), output_dir, run_date)
+    name = write_monthly_csv(report.select(display_columns()), output_dir, run_date)
     return PublishedReport(name, report)
 
 
@@ -147,7 +148,7 @@ def publish_months(report: DataFrame, folder: str, periods: Sequence[str] | None
     ``periods`` chooses months (``yyyy-MM`` or ``undated``); by default all are written.
     """
     sale_month = period(parse_date(F.col("date_text"))).alias("period")
-    rows = report.select("row_no", *_display_columns(), sale_month)
+    rows = report.select("row_no", *display_columns(), sale_month)
     if periods is not None:
         rows = rows.where(F.col("period").isin(list(periods)))
     write_csv(rows.sortWithinPartitions("period", "row_no"), folder, partition_by="period")

@@ -1,6 +1,7 @@
 """The four workloads from CSV files to results, and the stored tables, by command line."""
 
 import csv
+import itertools
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,11 +36,14 @@ def test_sales(small_dir, tmp_path, capsys):
     path, records = as_csv(f"{small_dir}/till_receipts.parquet", RECEIPTS, tmp_path)
     main(["sales-report", path, str(tmp_path), "--run-date", "2021-03-01", "--multi-line"])
     assert capsys.readouterr().out == "output_March.csv\n"
-    written = 0
-    for part in tmp_path.glob("output_March.csv/part-*.csv"):
+    parts, written = sorted(tmp_path.glob("output_March.csv/part-*.csv")), []
+    for part in parts:
         with part.open(newline="") as lines:
-            written += len(list(csv.DictReader(lines)))
-    assert written == records
+            written += csv.DictReader(lines)
+    assert len(parts) > 1 and len(written) == records
+    counted = [row for row in written if row["Quantity"]]
+    running = itertools.accumulate(int(row["Quantity"]) for row in counted)
+    assert [int(row["Cum. Quantity"]) for row in counted] == list(running)
 
 
 def test_risk(small_dir, tmp_path, capsys):

@@ -42,6 +42,13 @@ def test_the_audit_counts_each_line_once(spark):
     ]
 
 
+def test_headers_too_many_to_broadcast_give_the_same_result(spark, monkeypatch):
+    lines = table_of(spark, "csv_lines", BROKEN_FILES)
+    broadcast = rows_of(parse_feed(lines, TWEETS), "file_id", "line_no")
+    monkeypatch.setattr("tallyforge.operators.sizing.BROADCAST_BYTES", 0)
+    assert rows_of(parse_feed(lines, TWEETS), "file_id", "line_no") == broadcast
+
+
 def test_files_are_loaded_once_and_rejected_lines_keep_their_text(spark, tmp_path):
     newcomer = csv_file(6, "tweets", HEADER, "b,8,,,")
     for lines in (BROKEN_FILES, BROKEN_FILES + newcomer):

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from tallyforge.operators.csv_lines import parse_feed
 from tallyforge.plans.evaluation.predictions import eval_roc_auc, eval_roc_curve
 from tallyforge.plans.sales.lines import load_receipts
-from tallyforge.plans.sales.report import build_report
+from tallyforge.plans.sales.report import build_report, display_columns
 from tallyforge.plans.sales.summaries import sales_branch_running_totals, sales_daily_totals
 from tallyforge.plans.tweets.features import tweet_drop_unlocated, with_features
 from tallyforge.plans.tweets.inputs import load_cleaner, load_tweets
+from tallyforge.sources.feeds import RECEIPTS
+from tallyforge.sources.tables import load_table
 from tests.support import plan_of
 
 
@@ -36,3 +39,11 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
     read = re.search(r"ReadSchema: struct<(.*)>", plan_of(sales_daily_totals(spark, small_dir)))
     needed = {"unit_price", "quantity", "date_text", "gross_margin_pct"}
     assert set(re.findall(r"(\w+):", read[1])) == needed
+
+
+def test_wide_projections_stay_short_enough_for_the_jit(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    build_report(load_receipts(session, small_dir)).select(display_columns()).explain("codegen")
+    parse_feed(load_table(session, small_dir, "csv_lines"), RECEIPTS).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
