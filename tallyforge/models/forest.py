@@ -7,7 +7,6 @@ instead of 162 for the default grid.
 """
 
 import functools
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import totals
 from tallyforge.functions.matrices import in_blocks, to_matrix
-from tallyforge.models.examples import side_by_side
-from tallyforge.models.tuning import Grid, Outcomes, Search, judge, tune
+from tallyforge.models.tuning import Grid, Outcomes, Search, Sharing, judge, tune
 from tallyforge.sources.scratch import scratch_folder
 
 # The 162 settings that a search tries by default.
@@ -126,36 +124,24 @@ def judge_sizes(
     return [Outcomes(*results.get(size, (0, 0, 0, 0))) for size in range(len(sizes))]
 
 
-def _judge_shared(
+def _judge_family(
     fit: Callable[..., RandomForestClassificationModel],
-    fitting: DataFrame,
     validation: DataFrame,
     settings: list[dict],
     shared_nodes: int,
 ) -> list[Outcomes]:
-    families = defaultdict(dict)
-    for place, setting in enumerate(settings):
-        others = dict(setting)
-        size = others.pop("num_trees", _DEFAULT_TREES), others.pop("max_depth", _DEFAULT_DEPTH)
-        families[tuple(others.items())][place] = size
-
-    def judge_family(others: tuple) -> dict[int, Outcomes]:
-        def grow(trees: int, depth: int) -> RandomForestClassificationModel:
-            return fit(fitting, num_trees=trees, max_depth=depth, **dict(others))
-
-        sizes = list(families[others].values())
-        largest = tuple(map(max, zip(*sizes)))
-        model = grow(*largest)
-        if model.totalNumNodes <= shared_nodes:
-            results = judge_sizes(model, validation, sizes)
-        else:
-            results = [judge(model if s == largest else grow(*s), validation) for s in sizes]
-        return dict(zip(families[others], results))
-
-    slowest_first = sorted(families, key=lambda others: dict(others).get("min_leaf_rows", 1))
-    judged = side_by_side(fitting.sparkSession, judge_family, slowest_first)
-    by_place = {place: result for family in judged for place, result in family.items()}
-    return [by_place[place] for place in range(len(settings))]
+    def grow(trees: int, depth: int) -> RandomForestClassificationModel:
+        return fit(**settings[0] | {"num_trees": trees, "max_depth": depth})
+
+    sizes = [
+        (setting.get("num_trees", _DEFAULT_TREES), setting.get("max_depth", _DEFAULT_DEPTH))
+        for setting in settings
+    ]
+    largest = tuple(map(max, zip(*sizes)))
+    model = grow(*largest)
+    if model.totalNumNodes <= shared_nodes:
+        return judge_sizes(model, validation, sizes)
+    return [judge(model if size == largest else grow(*size), validation) for size in sizes]
 
 
 def tune_forest(
@@ -166,6 +152,9 @@ def tune_forest(
     shared_nodes: int = SHARED_NODES,
 ) -> Search:
     """Search a grid of ``fit_forest`` settings."""
-    fit = functools.partial(fit_forest, seed=seed)
-    judge_all = functools.partial(_judge_shared, shared_nodes=shared_nodes)
-    return tune(examples, key, fit, grid, seed, judge_all)
+    sharing = Sharing(
+        varying=("num_trees", "max_depth"),
+        judge_family=functools.partial(_judge_family, shared_nodes=shared_nodes),
+        effort=lambda setting: 1 / setting.get("min_leaf_rows", 1),
+    )
+    return tune(examples, key, functools.partial(fit_forest, seed=seed), grid, seed, sharing)

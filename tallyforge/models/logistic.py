@@ -1,9 +1,11 @@
 """Two-class elastic-net logistic regression, fitted by MLlib."""
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-from tallyforge.models.tuning import Grid, Search, tune
+from tallyforge.models.tuning import Grid, Outcomes, Search, Sharing, judge, tune
 
 # The 16 settings that a search tries by default.
 LOGISTIC_GRID = {
@@ -34,6 +36,20 @@ def fit_logistic(
     ).fit(rows)
 
 
+def _judge_tolerances(
+    fit: Callable[..., LogisticRegressionModel], validation: DataFrame, settings: list[dict]
+) -> list[Outcomes]:
+    """A fit that uses all its iterations at the loosest tolerance is the same at tighter ones."""
+    loosest = max(settings, key=lambda setting: setting.get("tol", 0))
+    model = fit(**loosest)
+    result = judge(model, validation)
+    ran_out = model.summary.totalIterations >= model.getMaxIter()
+    return [
+        result if ran_out or setting is loosest else judge(fit(**setting), validation)
+        for setting in settings
+    ]
+
+
 def tune_logistic(examples: DataFrame, key: str, seed: int, grid: Grid = LOGISTIC_GRID) -> Search:
     """Search a grid of ``fit_logistic`` settings."""
-    return tune(examples, key, fit_logistic, grid, seed)
+    return tune(examples, key, fit_logistic, grid, seed, Sharing(["tol"], _judge_tolerances))

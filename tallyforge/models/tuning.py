@@ -1,7 +1,9 @@
 """Choosing a two-class model's settings on one inner split, by weighted F1."""
 
+import functools
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -50,11 +52,22 @@ def judge(model: Model, validation: DataFrame) -> Outcomes:
 
 
 def judge_each(
-    fit: Callable[..., Model], fitting: DataFrame, validation: DataFrame, settings: list[dict]
+    fit: Callable[..., Model], validation: DataFrame, settings: list[dict]
 ) -> list[Outcomes]:
     """Fit and judge one model for each of the settings."""
-    spark = fitting.sparkSession
-    return side_by_side(spark, lambda one: judge(fit(fitting, **one), validation), settings)
+    return [judge(fit(**setting), validation) for setting in settings]
+
+
+class Sharing(NamedTuple):
+    """How a search saves fits. Settings that differ only in ``varying`` form a family.
+
+    ``judge_family`` does the work of ``judge_each`` for one family, with fewer fits. Families start
+    in falling order of ``effort``, so that no slow one is left to run alone at the end.
+    """
+
+    varying: Collection[str] = ()
+    judge_family: Callable[..., list[Outcomes]] = judge_each
+    effort: Callable[[dict], float] = lambda setting: 0
 
 
 class Search(NamedTuple):
@@ -64,13 +77,29 @@ class Search(NamedTuple):
     model: Model
 
 
+def _judge_all(
+    fit: Callable[..., Model], validation: DataFrame, settings: list[dict], sharing: Sharing
+) -> list[Outcomes]:
+    families = defaultdict(list)
+    for place in sorted(range(len(settings)), key=lambda i: -sharing.effort(settings[i])):
+        fixed = (value for name, value in settings[place].items() if name not in sharing.varying)
+        families[tuple(fixed)].append(place)
+
+    def judge_family(places: list[int]) -> list[Outcomes]:
+        return sharing.judge_family(fit, validation, [settings[place] for place in places])
+
+    judged = side_by_side(validation.sparkSession, judge_family, families.values())
+    by_place = dict(zip(itertools.chain(*families.values()), itertools.chain(*judged)))
+    return [by_place[place] for place in range(len(settings))]
+
+
 def tune(
     examples: DataFrame,
     key: str,
     fit: Callable[..., Model],
     grid: Grid,
     seed: int,
-    judge_all: Callable[..., list[Outcomes]] = judge_each,
+    sharing: Sharing = Sharing(),
 ) -> Search:
     """Try every combination in ``grid`` as keyword arguments of ``fit``.
 
@@ -80,7 +109,8 @@ def tune(
     settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
     validating = is_drawn(key, VALIDATION_SHARE, seed, _INNER_SPLIT)
     with cached_examples(examples, key, fits=len(settings)) as rows:
-        outcomes = judge_all(fit, rows.where(~validating), rows.where(validating), settings)
+        fit_setting = functools.partial(fit, rows.where(~validating))
+        outcomes = _judge_all(fit_setting, rows.where(validating), settings, sharing)
     best = max(range(len(settings)), key=lambda i: outcomes[i].weighted_f1)
     with cached_examples(examples, key) as rows:
         model = fit(rows, **settings[best])

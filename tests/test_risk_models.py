@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.models.examples import cached_examples, score_table
 from tallyforge.models.forest import FOREST_GRID, fit_forest, read_nodes, tune_forest
-from tallyforge.models.logistic import LOGISTIC_GRID
-from tallyforge.models.tuning import Outcomes
+from tallyforge.models.logistic import LOGISTIC_GRID, fit_logistic, tune_logistic
+from tallyforge.models.tuning import Outcomes, tune
 from tallyforge.plans.risk import classifiers, features
 from tests.support import pairwise_auc, rows_of, write_tables
 
@@ -104,6 +104,13 @@ def test_a_forest_too_large_to_share_is_judged_fit_by_fit(examples):
     assert shared[0]["weighted_f1"] == pytest.approx(separate[0]["weighted_f1"], abs=0.03)
 
 
+def test_sharing_fits_between_tolerances_changes_no_result(examples):
+    grid = {"max_iter": (2, 60), "tol": (1e-6, 0.05, 1e-3)}
+    shared = tune_logistic(examples, "patient_id", 1, grid)
+    separate = tune(examples, "patient_id", fit_logistic, grid, 1)
+    assert rows_of(shared.candidates) == rows_of(separate.candidates)
+
+
 def test_weighted_f1_of_a_worked_example():
     assert float(Outcomes(tp=2, fp=2, tn=3, fn=1).weighted_f1) == pytest.approx(0.630952, abs=1e-6)
     assert Outcomes(0, 0, 0, 0).weighted_f1 == 0
