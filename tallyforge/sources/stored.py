@@ -6,6 +6,7 @@ last, lists the live folders and the deliveries applied. Nothing is changed in p
 A table has one writer at a time.
 """
 
+import bisect
 import json
 import logging
 import uuid
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.sources.files import list_names, publish_bytes, read_bytes
+from tallyforge.sources.files import list_names, path_exists, publish_bytes, read_bytes
 
 _log = logging.getLogger(__name__)
 
@@ -27,8 +28,8 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
         self._manifest = {"schema": None, "deliveries": [], "parts": []}
-        if published := list_names(spark, f"{folder}/manifests"):
-            self._manifest = json.loads(read_bytes(spark, f"{folder}/manifests/{published[-1]}"))
+        if commits := self._count_commits():
+            self._manifest = json.loads(read_bytes(spark, self._manifest_path(commits)))
 
     @property
     def exists(self) -> bool:
@@ -83,6 +84,20 @@ class StoredTable:
             kept = [part for part in earlier if part["partition"] not in replaced]
             self._commit(delivery, rows.schema, kept + written)
 
+    def _manifest_path(self, commit: int) -> str:
+        return f"{self.folder}/manifests/{commit:012d}.json"
+
+    def _count_commits(self) -> int:
+        """Manifests are numbered without gaps, so a stream's many thousands need no listing."""
+
+        def is_missing(commit: int) -> bool:
+            return not path_exists(self.spark, self._manifest_path(commit))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 4
+        return bisect.bisect_left(range(1, beyond), True, key=is_missing)
+
     def _write(self, delivery: str, rows: DataFrame, partition_by: str | None) -> list[dict]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.folder}/{folder}"
@@ -98,7 +113,7 @@ class StoredTable:
     def _commit(self, delivery: str, schema: StructType, parts: list[dict]) -> None:
         deliveries = [*self._manifest["deliveries"], delivery]
         manifest = {"schema": schema.jsonValue(), "deliveries": deliveries, "parts": parts}
-        path = f"{self.folder}/manifests/{len(deliveries):012d}.json"
+        path = self._manifest_path(len(deliveries))
         publish_bytes(self.spark, path, json.dumps(manifest).encode())
         self._manifest = manifest
         _log.info("applied %s to %s", delivery, self.folder)

@@ -75,6 +75,33 @@ def test_images(small_dir, tmp_path, options, tensors):
     assert records - count(tmp_path / "quarantine") <= count(tmp_path / "scores") <= records
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "written"),
+    [
+        ("sales-report-from-records", "csv_lines", "output_*.csv"),
+        ("sales-months", "till_receipts", "period=2020-01"),
+        ("sales-check", "till_receipts", "quarantine"),
+        ("risk-features", "patients", "features"),
+        ("text-table", "tweets", "examples/split=validation"),
+        ("text-classify", "tweets", "scores/split=unlabelled"),
+        ("image-table", "digit_images", "examples/split=unlabelled"),
+        ("image-classify --epochs 1", "digit_images", "scores/split=unlabelled"),
+    ],
+)
+def test_commands_on_parquet_tables(small_dir, tmp_path, command, table, written):
+    options = [f"--vocabulary={small_dir}/subword_vocab.parquet"] if table == "tweets" else []
+    main([*command.split(), f"{small_dir}/{table}.parquet", str(tmp_path), *options])
+    assert any(tmp_path.glob(f"{written}/part-*"))
+
+
+def test_encoder(small_dir, tmp_path):
+    tweets = f"{small_dir}/tweets.parquet"
+    arguments = [tweets, str(tmp_path), f"--vocabulary={small_dir}/subword_vocab.parquet"]
+    main(["encoder-train", *arguments, "--epochs", "1"])
+    main(["encoder-score", *arguments, "--model", str(tmp_path)])
+    assert count(tmp_path / "scores") == count(tweets)
+
+
 def test_dirty_files(spark, tmp_path):
     # A deliberately broken file, made up for the test.
     (tmp_path / "in.csv").write_text('id,keyword,location,text\n1,,,"open\n2,,,fine\n')

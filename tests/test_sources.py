@@ -98,6 +98,12 @@ def test_a_stop_before_the_commit_neither_loses_nor_repeats_rows(spark, tmp_path
     assert sorted(values_of(table.read(), "id")) == [0, 1, 2, 3]
 
 
+def test_a_reopened_table_is_at_its_last_commit(spark, tmp_path):
+    for number in range(6):
+        StoredTable(spark, str(tmp_path)).replace(str(number), spark.range(number, number + 1))
+        assert values_of(StoredTable(spark, str(tmp_path)).read(), "id") == [number]
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     one, other = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     one.append("a", spark.range(1))
