@@ -31,7 +31,7 @@ _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 200
 _MAX_SAMPLES = 2_000_000
 
-_KEY, _RANGE, _COPY = "_sort_key", "_range", "_copy"
+SORT_KEY, RANGE, _COPY = "_sort_key", "_range", "_copy"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -60,17 +60,17 @@ def running_totals(
     wanted = partition_count(table.sparkSession, rows, _LEAST_ROWS, rows_per_range)
     ranges = min(wanted, _MAX_RANGES)
     key = _sort_key(group_by, order_by)
-    cuts = _sample_cuts(table, key, rows, ranges)
+    cuts = sample_cuts(table, key, rows, ranges)
     if any(cut == following for cut, following in zip(cuts, cuts[1:])):
         # Copies of one key fill a whole range. Stored serial numbers let cuts fall among them.
         table = materialise(table.withColumn(_COPY, F.monotonically_increasing_id()), "copies")
         order_by = [*order_by, _COPY]
         key = _sort_key(group_by, order_by)
-        cuts = _sample_cuts(table, key, rows, ranges)
+        cuts = sample_cuts(table, key, rows, ranges)
 
-    keyed = table.withColumn(_KEY, key)
-    cuts_type = ArrayType(keyed.schema[_KEY].dataType)
-    ranged = _assign_ranges(keyed, cuts, cuts_type)
+    keyed = table.withColumn(SORT_KEY, key)
+    cuts_type = ArrayType(keyed.schema[SORT_KEY].dataType)
+    ranged = assign_ranges(keyed, cuts, cuts_type)
     groups = [{name: cut[name] for name in group_by} for cut in cuts]
     groups_at_cuts = constant(groups, cuts_type)
 
@@ -81,12 +81,12 @@ def running_totals(
         return value
 
     counted = {position: F.lit(1), **terms} if position else terms
-    closing, opening = F.col(_RANGE), F.col(_RANGE) - 1
+    closing, opening = F.col(RANGE), F.col(RANGE) - 1
     # Masked, not filtered: a filter would be pushed through the search and double at every step.
     crossing = {name: in_group_at(closing, term) for name, term in counted.items()}
     carried = in_group_at(opening, F.get(_totals_at_cuts(ranged, crossing, groups), opening))
     so_far = (
-        Window.partitionBy(*group_by, _RANGE)
+        Window.partitionBy(*group_by, RANGE)
         .orderBy(*map(F.asc_nulls_last, order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -96,7 +96,7 @@ def running_totals(
         )
         for name, term in counted.items()
     }
-    return ranged.repartitionById(len(cuts) + 1, _RANGE).withColumns(results).drop(_RANGE, _COPY)
+    return ranged.repartitionById(len(cuts) + 1, RANGE).withColumns(results).drop(RANGE, _COPY)
 
 
 def number_rows(
@@ -114,7 +114,7 @@ def _sort_key(group_by: Sequence[str], order_by: Sequence[str]) -> Column:
     return F.struct(*group_by, *order)
 
 
-def _sample_cuts(table: DataFrame, key: Column, rows: int, ranges: int) -> list[dict]:
+def sample_cuts(table: DataFrame, key: Column, rows: int, ranges: int) -> list[dict]:
     """The keys at which the second and later ranges begin."""
     if ranges == 1:
         return []
@@ -127,21 +127,21 @@ def _sample_cuts(table: DataFrame, key: Column, rows: int, ranges: int) -> list[
     return json.loads(keys.select(F.to_json(evenly_spaced, _EXACT_JSON)).first()[0])
 
 
-def _assign_ranges(keyed: DataFrame, cuts: list[dict], cuts_type: ArrayType) -> DataFrame:
-    """Count the cuts at or before each row by binary search, one projection for each bit."""
-    found = F.col(_RANGE)
-    keyed = keyed.withColumn(_RANGE, F.lit(0))
+def assign_ranges(keyed: DataFrame, cuts: list[dict], cuts_type: ArrayType) -> DataFrame:
+    """Turn ``SORT_KEY`` into ``RANGE``, the number of cuts at or before it, by binary search."""
+    found = F.col(RANGE)
+    keyed = keyed.withColumn(RANGE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         stride = 1 << bit
         pivots = constant(cuts[stride - 1 :: 2 * stride], cuts_type)
-        passed = (F.col(_KEY) >= F.get(pivots, found)).eqNullSafe(True)
-        keyed = keyed.withColumn(_RANGE, found * 2 + passed.cast("int"))
-    return keyed.drop(_KEY)
+        passed = (F.col(SORT_KEY) >= F.get(pivots, found)).eqNullSafe(True)
+        keyed = keyed.withColumn(RANGE, found * 2 + passed.cast("int"))
+    return keyed.drop(SORT_KEY)
 
 
 def _totals_at_cuts(ranged: DataFrame, terms: Mapping[str, Column], groups: list[dict]) -> Column:
     """For each cut, the totals of the rows before it in the group that it falls into."""
-    per_range = ranged.groupBy(_RANGE).agg(
+    per_range = ranged.groupBy(RANGE).agg(
         F.struct(*(total(term).alias(name) for name, term in terms.items())).alias("totals")
     )
     range_totals = dict(per_range.collect()) if groups else {}
