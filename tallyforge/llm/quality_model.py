@@ -2,11 +2,13 @@
 
 A word's vector is the mean of the vectors of its hash and of its hashed character n-grams. A
 document's vector is the mean over its words and one end mark, whose share tells the model how
-short the text is. A softmax layer turns that into class probabilities. Case and punctuation are
-kept, since they are much of what gives junk away. A mean is blind to order, so a word that repeats
-the one before it is read as a ditto mark.
+short the text is. A softmax layer turns that into class probabilities.
+
+Case is kept, and a run of punctuation is a word of its own, since they are much of what gives junk
+away. A mean is blind to order, so what repeats the last word or two is read as a ditto mark.
 """
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,6 +23,7 @@ from tallyforge.llm.labelled import SampleBound, labelled_sample
 from tallyforge.llm.tasks import chunk_bounds, text_function, whole_text
 
 _CLASSES = 2
+_STEP_DAMPING = 1e-4
 _END_BUCKET = 0
 _DITTO = "\N{DITTO MARK}"
 _CHUNK_BYTES = 1 << 20
@@ -104,46 +107,57 @@ def fit(
     labels: np.ndarray,
     subwords: Subwords = Subwords(),
     width: int = 16,
-    epochs: int = 8,
-    rate: float = 0.2,
+    epochs: int = 5,
+    rate: float = 0.5,
     seed: int = 0,
 ) -> QualityModel:
-    """Stochastic gradient descent on the cross-entropy, a document at a time, at a falling rate."""
+    """Stochastic gradient descent on the cross-entropy, a document at a time, in AdaGrad steps."""
     random = np.random.default_rng(seed)
     embeddings = np.zeros((subwords.buckets, width), np.float32)
     output = random.normal(0, width**-0.5, (_CLASSES, width)).astype(np.float32)
     bags = [bag for rows in chunk_bounds(texts, _CHUNK_BYTES) for bag in _bags(texts[rows], subwords)]
-    if not bags:
-        return QualityModel(subwords, embeddings, output)
-    # A mean over many vectors hardly moves when each takes a plain step, so theirs are scaled up.
-    boost = float(1 / np.median([shares @ shares for _, shares in bags]))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    for step, example in enumerate(order):
+    # Each vector's step shrinks with the gradients that it has had, so rare features learn too.
+    seen_by_bucket = np.full(subwords.buckets, _STEP_DAMPING, np.float32)
+    seen_by_output = 1.0
+    for example in np.concatenate([random.permutation(len(bags)) for _ in range(epochs)]):
         buckets, shares = bags[example]
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = output @ hidden
         errors = np.exp(logits - np.logaddexp.reduce(logits))
         errors[labels[example]] -= 1
-        errors *= rate * (1 - step / len(order))
-        vectors -= np.outer(shares, min(boost, 1 / (shares @ shares)) * (errors @ output))
-        output -= np.outer(errors, hidden) / max(1, hidden @ hidden)
-        embeddings[buckets] = vectors
+        on_hidden = errors @ output
+        seen_by_bucket[buckets] = seen = seen_by_bucket[buckets] + shares**2 * (on_hidden @ on_hidden)
+        seen_by_output += (errors @ errors) * (hidden @ hidden)
+        embeddings[buckets] = vectors - np.outer(rate * shares / np.sqrt(seen), on_hidden)
+        output -= np.outer(rate * errors / np.sqrt(seen_by_output), hidden)
     return QualityModel(subwords, embeddings, output)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of some texts, and each text as the numbers of its words."""
-    lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
-    words = lists.flatten()
-    real = pc.not_equal(words, "")
-    coded = words.filter(real).dictionary_encode()
-    offsets = offsets_of(np.asarray(real))[lists.offsets.to_numpy()]
-    numbers = coded.indices.to_numpy()
-    repeats = np.diff(numbers, prepend=-1, append=-1) == 0
-    repeats[offsets] = False
-    numbers = np.where(repeats[:-1], len(coded.dictionary), numbers)
-    return pa.concat_arrays([coded.dictionary, pa.array([_DITTO])]), Ragged(numbers, offsets)
+    flat = Ragged.from_binary(texts)
+    kinds = np.full(256, 2, np.uint8)
+    kinds[list(string.whitespace.encode())], kinds[list(string.punctuation.encode())] = 0, 1
+    kind = kinds.take(flat.values)
+    changes = np.ones(len(kind) + 1, bool)
+    changes[1:-1] = kind[1:] != kind[:-1]
+    changes[flat.offsets] = True
+    runs = Ragged(flat.values, np.flatnonzero(changes))
+    is_word = kind[runs.offsets[:-1]] > 0
+    coded = runs.to_binary().filter(pa.array(is_word)).dictionary_encode()
+    offsets = np.searchsorted(runs.offsets[:-1][is_word], flat.offsets)
+    documents = Ragged(coded.indices.to_numpy(), offsets)
+    numbers = np.where(_echoes(documents), len(coded.dictionary), documents.values)
+    words = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([_DITTO])])
+    return words, Ragged(numbers, offsets)
+
+
+def _echoes(documents: Ragged) -> np.ndarray:
+    """Which words equal the one before, or end a pair that equals the pair before."""
+    words = np.append([-1, -2, -3], documents.owners << 32 | documents.values)
+    now, last, second_last, third_last = words[3:], words[2:-1], words[1:-2], words[:-3]
+    return (now == last) | ((now == second_last) & (last == third_last))
 
 
 def _bags(texts: pa.Array, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray]]:
