@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyforge.operators.sizing import partition_count
+from tallyforge.operators.sizing import part_count
 
 # Declaring the classes saves MLlib a pass, and keeps both even if a sample lacks one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_CONCURRENT_FITS = 8
-_LEAST_ROWS, _MOST_ROWS = 25_000, 1_000_000
+CONCURRENT_FITS = 8
+_PARTS, _LEAST_ROWS, _MOST_ROWS = 64, 25_000, 1_000_000
 
 
 def _with_vectors(table: DataFrame) -> DataFrame:
@@ -29,14 +29,15 @@ def _with_vectors(table: DataFrame) -> DataFrame:
 def cached_examples(examples: DataFrame, key: str, fits: int = 1) -> Iterator[DataFrame]:
     """Hold examples ready for the many passes of one fit, or of several side by side.
 
-    MLlib repeats a fit only if the rows lie the same way, so they are laid out by their key. Every
-    partition adds to the statistics that a pass must merge, so fits that share the cores get fewer.
+    MLlib repeats a fit only if the rows lie the same way, so they are laid out by their key and
+    their number alone. Every partition adds to the statistics that a pass must merge, so fits that
+    run side by side get fewer.
     """
     rows = examples.count()
     if not rows:
         raise ValueError("there are no labelled rows to learn from")
-    least_rows = _LEAST_ROWS * min(fits, _CONCURRENT_FITS)
-    parts = partition_count(examples.sparkSession, rows, least_rows, _MOST_ROWS)
+    least_rows = _LEAST_ROWS * min(fits, CONCURRENT_FITS)
+    parts = part_count(_PARTS, rows, least_rows, _MOST_ROWS)
     laid_out = examples.select(key, "label", "features").repartition(parts, key)
     ready = _with_vectors(laid_out.sortWithinPartitions(key)).withMetadata("label", _TWO_CLASSES)
     try:
@@ -55,8 +56,10 @@ def score_table(table: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def side_by_side(spark: SparkSession, fit: Callable, items: Iterable) -> list:
+def side_by_side(
+    spark: SparkSession, fit: Callable, items: Iterable, at_once: int = CONCURRENT_FITS
+) -> list:
     """``fit`` of each item, with several of them keeping the cluster busy at once."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
         return [future.result() for future in futures]

@@ -7,20 +7,21 @@ instead of 162 for the default grid.
 """
 
 import functools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.aggregates import totals
-from tallyforge.functions.matrices import in_blocks, to_matrix
-from tallyforge.models.tuning import Grid, Outcomes, Search, Sharing, judge, tune
-from tallyforge.sources.scratch import scratch_folder
+from tallyforge.functions.matrices import in_blocks, to_arrays, to_matrix
+from tallyforge.models.examples import CONCURRENT_FITS
+from tallyforge.models.tuning import Grid, Outcomes, Search, Sharing, outcome_counts, tune
+from tallyforge.sources.scratch import materialise, scratch_folder
 
 # The 162 settings that a search tries by default.
 FOREST_GRID = {
@@ -31,8 +32,13 @@ FOREST_GRID = {
     "min_leaf_rows": (1, 5, 10),
 }
 
-# A node takes 28 bytes. A larger forest is not broadcast; its settings are fitted one by one.
-SHARED_NODES = 8_000_000
+# Trees are broadcast in blocks of this many nodes, of 28 bytes each. A tree of depth 20 fits.
+BLOCK_NODES = 1 << 21
+
+# MLlib holds a growing forest in one process. Those that grow together stay within this many nodes.
+_GROWING_NODES = 1 << 25
+# Votes are whole numbers, so that their sum does not depend on how the trees are grouped.
+FULL_VOTE = 1 << 40
 
 _DEFAULT_TREES, _DEFAULT_DEPTH = 20, 5
 
@@ -60,88 +66,119 @@ def fit_forest(
 
 
 class Nodes(NamedTuple):
-    """A forest as flat arrays. A leaf is its own child, and ``share`` is that of class 1."""
+    """Some numbered ``trees`` as flat arrays. A leaf is its own child; ``vote`` is for class 1."""
 
+    trees: np.ndarray
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    share: np.ndarray
+    vote: np.ndarray
 
-    def probabilities(self, features: np.ndarray, sizes: Sequence[tuple[int, int]]) -> np.ndarray:
-        """Each row's probability of class 1 for each (number of trees, depth) in ``sizes``."""
+    def votes(self, features: np.ndarray, sizes: Sequence[tuple[int, int]]) -> np.ndarray:
+        """What these trees add to each row's votes, in a forest of each (size, depth)."""
         row = np.arange(len(features))[:, None]
         node = np.tile(self.roots, (len(features), 1))
-        shares = [self.share[node]]
+        by_depth = [self.vote[node]]
         for _ in range(max(depth for _, depth in sizes)):
             goes_left = features[row, self.feature[node]] <= self.threshold[node]
             node = np.where(goes_left, self.left[node], self.right[node])
-            shares.append(self.share[node])
-        return np.stack([shares[depth][:, :trees].mean(axis=1) for trees, depth in sizes], axis=1)
+            by_depth.append(self.vote[node])
+        return np.stack([by_depth[depth] @ (self.trees < size) for size, depth in sizes], axis=1)
 
 
-def read_nodes(spark: SparkSession, model: RandomForestClassificationModel) -> Nodes:
+def node_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
     """A fitted forest's nodes. Only a saved model shows the class counts of inner nodes."""
     folder = scratch_folder(spark, "forest")
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
+    share = "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D)"
+    return saved.selectExpr(
         "treeID AS tree",
         "id",
         "greatest(split.featureIndex, 0) AS feature",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
         "if(leftChild < 0, id, leftChild) AS left_id",
         "if(rightChild < 0, id, rightChild) AS right_id",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D)",
-    ).toArrow()
-    in_order = nodes.sort_by([("tree", "ascending"), ("id", "ascending")])
-    tree, node_id, feature, threshold, left, right, share = (c.to_numpy() for c in in_order.columns)
-    roots = np.flatnonzero(node_id == 0).astype(np.int32)
-    return Nodes(roots, feature, threshold, roots[tree] + left, roots[tree] + right, share)
+        f"bigint(rint({share} * {FULL_VOTE})) AS vote",
+    )
+
+
+def tree_blocks(nodes: DataFrame, block_nodes: int) -> Iterator[Nodes]:
+    """Fetch a ``node_table`` in runs of whole trees, each within ``block_nodes`` if it can be."""
+    blocks, room = [], 0
+    for tree, size in sorted(nodes.groupBy("tree").count().collect()):
+        if size > room:
+            blocks.append([])
+            room = block_nodes
+        blocks[-1].append(tree)
+        room -= size
+    for trees in blocks:
+        block = nodes.where(F.col("tree").between(trees[0], trees[-1])).toArrow()
+        in_order = block.sort_by([("tree", "ascending"), ("id", "ascending")])
+        tree, node_id, feature, threshold, left, right, vote = map(np.asarray, in_order.columns)
+        roots = np.flatnonzero(node_id == 0).astype(np.int32)
+        root = roots[tree - trees[0]]
+        yield Nodes(np.array(trees), roots, feature, threshold, root + left, root + right, vote)
 
 
 def judge_sizes(
-    model: RandomForestClassificationModel, validation: DataFrame, sizes: Sequence[tuple[int, int]]
+    nodes: DataFrame, validation: DataFrame, sizes: Sequence[tuple[int, int]], block_nodes: int
 ) -> list[Outcomes]:
-    """Judge the model cut down to each (number of trees, depth), in one pass over the rows."""
-    spark, width = validation.sparkSession, model.numFeatures
-    forest = spark.sparkContext.broadcast(tuple(read_nodes(spark, model)))
+    """Judge a forest cut down to each (number of trees, depth), in one pass per block of trees."""
+    no_votes = F.array_repeat(F.lit(0).cast("bigint"), len(sizes)).alias("votes")
+    features = vector_to_array("features").alias("features")
+    rows = validation.select(F.col("label").cast("int"), features, no_votes)
+    shared = None
+    for block in tree_blocks(nodes, block_nodes):
+        if shared is not None:
+            rows = materialise(rows, "votes")
+            shared.destroy()
+        shared = validation.sparkSession.sparkContext.broadcast(tuple(block))
+        rows = _add_votes(rows, shared, sizes)
+
+    half = F.lit([trees * FULL_VOTE // 2 for trees, _ in sizes])[F.col("size")]
+    by_size = rows.select("label", F.posexplode("votes").alias("size", "votes"))
+    predicted = by_size.withColumn("prediction", (F.col("votes") > half).cast("int"))
+    results = dict(predicted.groupBy("size").agg(F.struct(*outcome_counts())).collect())
+    shared.destroy()
+    return [Outcomes(*results.get(size, (0, 0, 0, 0))) for size in range(len(sizes))]
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = functools.partial(Nodes(*forest.value).probabilities, sizes=sizes)
+def _add_votes(rows: DataFrame, block: Broadcast, sizes: Sequence[tuple[int, int]]) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vote = functools.partial(Nodes(*block.value).votes, sizes=sizes)
         for batch in batches:
-            said = in_blocks(predict, 1024, to_matrix(batch["features"], width)) > 0.5
-            true = batch["label"].to_numpy()[:, None] == 1
-            cases = (said & true, said & ~true, ~said & ~true, ~said & true)
-            counts = [np.arange(len(sizes)), *(case.sum(axis=0) for case in cases)]
-            yield pa.record_batch(counts, ["size", *Outcomes._fields])
-
-    rows = validation.select("label", vector_to_array("features").alias("features"))
-    partial = rows.mapInArrow(count, "size long, tp long, fp long, tn long, fn long")
-    results = dict(partial.groupBy("size").agg(F.struct(*totals(*Outcomes._fields))).collect())
-    forest.destroy()
-    return [Outcomes(*results.get(size, (0, 0, 0, 0))) for size in range(len(sizes))]
+            features = to_matrix(batch["features"], len(batch["features"][0]))
+            votes = to_matrix(batch["votes"], len(sizes)) + in_blocks(vote, 1024, features)
+            yield batch.drop_columns("votes").append_column("votes", to_arrays(votes))
+
+    return rows.mapInArrow(add, "label int, features array<double>, votes array<bigint>")
+
+
+def _size_of(setting: Mapping) -> tuple[int, int]:
+    return setting.get("num_trees", _DEFAULT_TREES), setting.get("max_depth", _DEFAULT_DEPTH)
 
 
 def _judge_family(
     fit: Callable[..., RandomForestClassificationModel],
     validation: DataFrame,
     settings: list[dict],
-    shared_nodes: int,
+    block_nodes: int,
 ) -> list[Outcomes]:
-    def grow(trees: int, depth: int) -> RandomForestClassificationModel:
-        return fit(**settings[0] | {"num_trees": trees, "max_depth": depth})
+    sizes = list(map(_size_of, settings))
+    trees, depth = map(max, zip(*sizes))
+    largest = settings[0] | {"num_trees": trees, "max_depth": depth}
+    nodes = node_table(validation.sparkSession, fit(**largest))
+    return judge_sizes(nodes, validation, sizes, block_nodes)
+
 
-    sizes = [
-        (setting.get("num_trees", _DEFAULT_TREES), setting.get("max_depth", _DEFAULT_DEPTH))
-        for setting in settings
-    ]
-    largest = tuple(map(max, zip(*sizes)))
-    model = grow(*largest)
-    if model.totalNumNodes <= shared_nodes:
-        return judge_sizes(model, validation, sizes)
-    return [judge(model if size == largest else grow(*size), validation) for size in sizes]
+def concurrent_fits(grid: Grid, rows: int) -> int:
+    """How many forests may grow at once, from the most nodes that one can reach on so many rows."""
+    trees, depth = _size_of({name: max(values) for name, values in grid.items()})
+    leaves = min(2**depth, rows // min(grid.get("min_leaf_rows", [1])) + 1)
+    return max(1, min(CONCURRENT_FITS, _GROWING_NODES // (2 * trees * leaves)))
 
 
 def tune_forest(
@@ -149,12 +186,13 @@ def tune_forest(
     key: str,
     seed: int,
     grid: Grid = FOREST_GRID,
-    shared_nodes: int = SHARED_NODES,
+    block_nodes: int = BLOCK_NODES,
 ) -> Search:
-    """Search a grid of ``fit_forest`` settings."""
+    """Search a grid of ``fit_forest`` settings. ``block_nodes`` never changes the result."""
     sharing = Sharing(
         varying=("num_trees", "max_depth"),
-        judge_family=functools.partial(_judge_family, shared_nodes=shared_nodes),
+        judge_family=functools.partial(_judge_family, block_nodes=block_nodes),
         effort=lambda setting: 1 / setting.get("min_leaf_rows", 1),
+        at_once=concurrent_fits(grid, examples.count()),
     )
     return tune(examples, key, functools.partial(fit_forest, seed=seed), grid, seed, sharing)

@@ -12,7 +12,7 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.models.examples import cached_examples, side_by_side
+from tallyforge.models.examples import CONCURRENT_FITS, cached_examples, side_by_side
 from tallyforge.operators.sampling import is_drawn
 
 Grid = Mapping[str, Sequence]
@@ -62,12 +62,14 @@ class Sharing(NamedTuple):
     """How a search saves fits. Settings that differ only in ``varying`` form a family.
 
     ``judge_family`` does the work of ``judge_each`` for one family, with fewer fits. Families start
-    in falling order of ``effort``, so that no slow one is left to run alone at the end.
+    in falling order of ``effort``, so that no slow one is left to run alone at the end, and only
+    ``at_once`` of them run together.
     """
 
     varying: Collection[str] = ()
     judge_family: Callable[..., list[Outcomes]] = judge_each
     effort: Callable[[dict], float] = lambda setting: 0
+    at_once: int = CONCURRENT_FITS
 
 
 class Search(NamedTuple):
@@ -88,7 +90,7 @@ def _judge_all(
     def judge_family(places: list[int]) -> list[Outcomes]:
         return sharing.judge_family(fit, validation, [settings[place] for place in places])
 
-    judged = side_by_side(validation.sparkSession, judge_family, families.values())
+    judged = side_by_side(validation.sparkSession, judge_family, families.values(), sharing.at_once)
     by_place = dict(zip(itertools.chain(*families.values()), itertools.chain(*judged)))
     return [by_place[place] for place in range(len(settings))]
 

@@ -15,10 +15,14 @@ _SALTS_PER_TASK = 4
 _SPLITS_PER_LANE = 1000
 
 
+def part_count(wanted: int, rows: int, least_rows: int, most_rows: int) -> int:
+    """The wanted number of parts, unless that leaves them under or over the given sizes."""
+    return max(1, min(wanted, rows // least_rows), math.ceil(rows / most_rows))
+
+
 def partition_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
-    """One partition per core, unless that leaves them under or over the given sizes."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, rows // least_rows), math.ceil(rows / most_rows))
+    """One part per core within the given sizes, for work whose result does not depend on it."""
+    return part_count(spark.sparkContext.defaultParallelism, rows, least_rows, most_rows)
 
 
 def _row_bytes(table: DataFrame) -> Column:

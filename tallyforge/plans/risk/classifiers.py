@@ -1,7 +1,7 @@
 """Fit, tune, judge and apply the stroke models."""
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,10 @@ from tallyforge.sources.scratch import scratch_folder, small_table, write_table
 from tallyforge.sources.tensors import Weights, load_tensors, store_tensors
 
 RISK_TENSORS = {"risk/kernel": (len(FEATURES),), "risk/bias": (1,)}
+TUNED_MODELS = {
+    "logistic_regression": LogisticRegressionModel,
+    "random_forest": RandomForestClassificationModel,
+}
 
 
 def _is_labelled() -> Column:
@@ -144,6 +148,21 @@ def score_patients(patients: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
+def score_with_tuned(patients: DataFrame, report_dir: str, name: str) -> DataFrame:
+    """The same columns from one of the ``TUNED_MODELS`` that ``model_report`` stored."""
+    model = TUNED_MODELS[name].load(f"{report_dir}/{name}/model")
+    encoded = encode_patients(patients, load_encoder(patients.sparkSession, report_dir))
+    # MLlib takes no null vector, so patients without features get zeros and then lose their score.
+    features = F.coalesce("features", F.lit([0.0] * len(FEATURES))).alias("features")
+    usable = F.col("status") == "ok"
+    return score_table(encoded.select("patient_id", "status", features), model).select(
+        "patient_id",
+        (F.col("status") != "incomplete").alias("complete"),
+        F.when(usable, F.get("probability", 1)).alias("probability"),
+        F.when(usable, F.col("prediction")).alias("prediction"),
+    )
+
+
 def _load_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_examples(load_patients(spark, data_dir), scratch_folder(spark, "risk-features"))
 

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyforge.models import forest
 from tallyforge.models.examples import cached_examples, score_table
-from tallyforge.models.forest import FOREST_GRID, fit_forest, read_nodes, tune_forest
+from tallyforge.models.forest import FOREST_GRID, fit_forest, tune_forest
 from tallyforge.models.logistic import LOGISTIC_GRID, fit_logistic, tune_logistic
 from tallyforge.models.tuning import Outcomes, tune
 from tallyforge.plans.risk import classifiers, features
@@ -87,21 +88,26 @@ def test_flat_nodes_predict_like_the_fitted_forest(spark, examples):
     with cached_examples(examples, "patient_id") as rows:
         model = fit_forest(rows, seed=1, max_depth=8, num_trees=5)
     x = np.array([row["features"] for row in rows_of(examples, "patient_id")])
-    found = read_nodes(spark, model).probabilities(x, [(5, 8), (1, 8), (1, 2)])
+    blocks = forest.tree_blocks(forest.node_table(spark, model), model.totalNumNodes // 2)
+    votes = sum(block.votes(x, [(5, 8), (1, 8), (1, 2)]) for block in blocks)
+    found = votes / forest.FULL_VOTE / [5, 1, 1]
     for column, fitted in enumerate([model, model.trees[0]]):
         scored = rows_of(score_table(examples, fitted), "patient_id")
         assert np.allclose(found[:, column], [row["probability"][1] for row in scored])
     assert 1 < len(set(found[:, 2])) <= 4
 
 
-def test_a_forest_too_large_to_share_is_judged_fit_by_fit(examples):
-    grid = {"max_depth": (3, 7), "num_trees": (4,)}
-    shared, separate = (
-        rows_of(tune_forest(examples, "patient_id", 1, grid, limit).candidates.drop("chosen"))
-        for limit in (10**6, 0)
+def test_the_search_gives_the_same_rows_for_any_block_size(examples):
+    grid = {"max_depth": (3, 7), "num_trees": (2, 4)}
+    whole, tree_by_tree = (
+        rows_of(tune_forest(examples, "patient_id", 1, grid, block_nodes).candidates)
+        for block_nodes in (10**6, 1)
     )
-    assert shared[1] == separate[1]
-    assert shared[0]["weighted_f1"] == pytest.approx(separate[0]["weighted_f1"], abs=0.03)
+    assert whole == tree_by_tree
+
+
+def test_fewer_forests_grow_at_once_on_more_rows():
+    assert [forest.concurrent_fits(FOREST_GRID, n) for n in (10**4, 10**5, 10**9)] == [8, 2, 1]
 
 
 def test_sharing_fits_between_tolerances_changes_no_result(examples):
@@ -145,5 +151,9 @@ def test_the_report_follows_from_the_held_out_scores(spark, sample_dir, tmp_path
         assert sum(row[name] for name in Outcomes._fields) == len(held_out)
         assert row["accuracy"] == round((row["tp"] + row["tn"]) / len(held_out), 4)
         assert row["roc_auc"] == pytest.approx(area, abs=1e-4) and area >= 0.75
+        again = rows_of(classifiers.score_with_tuned(patients, str(tmp_path), row["model"]))
+        reloaded = {one["patient_id"]: one["probability"] for one in again}
+        assert all(reloaded[one["patient_id"]] == one["probability"][1] for one in held_out)
+        assert all(one["complete"] == (one["prediction"] is not None) for one in again)
     stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("features", "incomplete")]
     assert sum(table.count() for table in stored) == patients.count()
