@@ -118,13 +118,14 @@ def sample_cuts(table: DataFrame, key: Column, rows: int, ranges: int) -> list[d
     """The keys at which the second and later ranges begin."""
     if ranges == 1:
         return []
-    fraction = min(1.0, min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES) / rows)
-    keys = table.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(ranges - 1)),
-        lambda cut: F.get("keys", (cut.cast("bigint") * F.size("keys") / ranges).cast("int")),
-    )
-    return json.loads(keys.select(F.to_json(evenly_spaced, _EXACT_JSON)).first()[0])
+    wanted = min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES, rows)
+    sample = table.sample(wanted / rows, seed=0).select(key.alias(SORT_KEY))
+    # One task sorts the bounded sample, on disk if its keys are long, and returns only the cuts.
+    in_order = sample.repartition(1).sortWithinPartitions(SORT_KEY)
+    placed = in_order.withColumn("place", F.monotonically_increasing_id())
+    cuts = placed.where((F.col("place") > 0) & (F.col("place") * ranges % wanted < ranges))
+    found = cuts.select(F.to_json(SORT_KEY, _EXACT_JSON)).collect()
+    return [json.loads(cut) for (cut,) in found[: ranges - 1]]
 
 
 def assign_ranges(keyed: DataFrame, cuts: list[dict], cuts_type: ArrayType) -> DataFrame:
