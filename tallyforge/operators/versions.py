@@ -4,7 +4,7 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.dates import period
@@ -14,6 +14,8 @@ from tallyforge.sources.stored import StoredTable
 CHANGE = "change"
 MONTH = "stored_month"
 
+_KEYS_SOUGHT_SINGLY = 100
+
 
 def latest(table: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the whole row with the highest ``version`` columns.
@@ -31,7 +33,7 @@ def append_unseen(table: StoredTable, delivery: Delivery, key: str, time_column:
     Rows with one ``key`` must be exact copies, so they share their time. The table is kept by the
     month of that time, and only the keys of the months that occur in the delivery are read.
     """
-    if table.has(delivery.name):
+    if table.skips(delivery.name):
         return
     month = period(F.col(time_column).cast("date")).alias(MONTH)
     rows = delivery.rows.dropDuplicates([key])
@@ -49,6 +51,10 @@ class UpsertTable:
     table, and its writes grow with the delivery. Replaced rows also repeat their ``taken_back``
     columns, so that totals kept elsewhere can follow by adding up the signed rows. Rows without a
     key are set aside in the same write (``change`` 0). Version columns must not be null.
+
+    Every few merges, small folders are folded into one that is sorted by key and has lost the rows
+    replaced within it. A merge asks only for the keys that it may need, so Parquet's statistics
+    skip the other files, row groups and pages.
     """
 
     def __init__(
@@ -65,12 +71,12 @@ class UpsertTable:
 
     def merge(self, delivery: Delivery) -> None:
         """Insert new keys and update those with a higher version. Repeating it does nothing."""
-        if self.stored.has(delivery.name):
+        if self.stored.skips(delivery.name):
             return
         keyed = functools.reduce(operator.and_, map(F.isnotnull, self.key))
         changes = self._changes(delivery.rows.where(keyed))
         keyless = delivery.rows.where(~keyed).withColumn(CHANGE, F.lit(0))
-        self.stored.append(delivery.name, changes.union(keyless))
+        self.stored.append(delivery.name, changes.union(keyless), tidy=self._tidy)
 
     def changes_of(self, delivery: str) -> DataFrame:
         """The signed rows that one merge stored."""
@@ -91,13 +97,30 @@ class UpsertTable:
         current = self.read().withColumn(CHANGE, F.lit(1))
         self.stored.replace(name, current.union(self.set_aside().withColumn(CHANGE, F.lit(0))))
 
+    def rows_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows with one of a few arriving keys, or within the range of many."""
+        key = F.col(self.key[0])
+        count, low, high = arrived.agg(F.count(key), F.min(key), F.max(key)).first()
+        wanted = key.between(low, high)
+        if count <= _KEYS_SOUGHT_SINGLY:
+            equals = (key == value for (value,) in arrived.select(key).collect())
+            wanted = functools.reduce(operator.or_, equals, F.lit(False))
+        return self._signed(1).where(wanted)
+
+    def _tidy(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows that cancel each other, and sort the rest by key."""
+        signed = rows.where(F.col(CHANGE) != 0).repartitionByRange(*self.key, *self.version)
+        net = F.sum(CHANGE).over(Window.partitionBy(*self.key, *self.version))
+        standing = signed.withColumn("_net", net).where("_net <> 0").drop("_net")
+        return standing.union(rows.where(F.col(CHANGE) == 0))
+
     def _signed(self, change: int) -> DataFrame:
         return self.stored.read().where(F.col(CHANGE) == change).drop(CHANGE)
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
         rivals = arrived.withColumn("_stored", F.lit(False))
         if self.stored.exists:
-            held = self._signed(1).select(*self.key, *self.version, *self.taken_back)
+            held = self.rows_near(arrived).select(*self.key, *self.version, *self.taken_back)
             held = held.join(arrived.select(self.key).distinct(), self.key, "semi")
             held = held.withColumn("_stored", F.lit(True))
             rivals = rivals.unionByName(held, allowMissingColumns=True)

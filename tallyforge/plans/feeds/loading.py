@@ -1,5 +1,6 @@
 """Check delivered CSV files, and load them into typed tables with a quarantine."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from tallyforge.operators.csv_lines import OK, audit_files, infer_types, parse_feed
 from tallyforge.operators.sizing import join_lookup
 from tallyforge.sources.feeds import DIGITS, PATIENTS, RECEIPTS, TWEETS, Feed
-from tallyforge.sources.scratch import scratch_folder
+from tallyforge.sources.scratch import materialise, scratch_folder
 from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tables import load_table
 
+_log = logging.getLogger(__name__)
+
 
 class FeedTable:
     """The typed table of one feed, its quarantine, and the ledger of the files loaded.
@@ -25,18 +28,36 @@ class FeedTable:
         self._stored = StoredTable(spark, folder)
 
     def load(self, lines: DataFrame, delivery: str | None = None) -> "FeedTable":
-        """Take in the feed's files among ``lines``, except those that were loaded before."""
+        """Take in the feed's files among ``lines``, except those that were loaded before.
+
+        A file that was loaded with other content stops the job, and nothing is taken in.
+        """
         lines = lines.where(F.col("feed") == self.feed.name)
+        fingerprint = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint")
+        files = lines.groupBy("file_id").agg(fingerprint)
         if self._stored.exists:
-            loaded = self._stored.read(["ledger"]).select("file_id")
-            lines = join_lookup(lines, loaded, ["file_id"], spread_by=["line_no"], how="anti")
+            files = materialise(files, "files")
+            known = self._known(files)
+            lines = join_lookup(lines, known, ["file_id"], spread_by=["line_no"], how="anti")
+            files = files.join(known, "file_id", "anti")
         verdict = F.when(F.col("status") == OK, "accepted").otherwise("quarantine")
         parsed = parse_feed(lines, self.feed).withColumn("section", verdict)
-        ledger = lines.select("file_id", F.lit("ledger").alias("section")).distinct()
+        ledger = files.withColumn("section", F.lit("ledger"))
         sections = parsed.unionByName(ledger, allowMissingColumns=True)
         self._stored.append(delivery or uuid.uuid4().hex, sections, partition_by="section")
         return self
 
+    def _known(self, files: DataFrame) -> DataFrame:
+        ledger = self._stored.read(["ledger"]).selectExpr("file_id", "fingerprint AS loaded")
+        known = materialise(files.join(ledger, "file_id"), "known-files")
+        changed = F.min(F.when(F.col("fingerprint") != F.col("loaded"), F.col("file_id")))
+        count, changed_id = known.agg(F.count("*"), changed).first()
+        if changed_id is not None:
+            raise ValueError(f"file {changed_id} was delivered with other content")
+        if count:
+            _log.warning("skipped %d files, which %s already holds", count, self._stored.folder)
+        return known.select("file_id")
+
     def accepted(self, delivery: str | None = None) -> DataFrame:
         """The typed rows, of all loads or of a named one, keyed by ``file_id`` and ``line_no``."""
         rows = self._stored.read(["accepted"], delivery)

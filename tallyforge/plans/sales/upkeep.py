@@ -53,7 +53,7 @@ def refresh_totals(spark: SparkSession, deliveries: Iterable[Delivery], folder:
     """
     table = StoredTable(spark, folder)
     for delivery in deliveries:
-        if not table.has(delivery.name):
+        if not table.skips(delivery.name):
             table.replace(delivery.name, _restate(table, delivery.rows), partition_by="period")
     shown = (
         F.when(F.isnotnull(amount), F.col(name)).alias(name)

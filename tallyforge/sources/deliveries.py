@@ -2,12 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.sources.files import list_names
+from tallyforge.sources.files import list_names, qualified
 from tallyforge.sources.scratch import scratch_folder
 
+_CONTENT = " with content "
+
 
 class Delivery(NamedTuple):
     """Rows that arrive together. The name tells a repeated delivery from a new one."""
@@ -16,6 +18,20 @@ class Delivery(NamedTuple):
     rows: DataFrame
 
 
+def read_delivery(spark: SparkSession, path: str) -> Delivery:
+    """Parquet rows, named by their full path and a fingerprint that ignores their layout."""
+    rows = spark.read.parquet(path)
+    # Nulls leave a hash as it is, so their places are hashed too.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return Delivery(f"{qualified(spark, path)}{_CONTENT}{count}:{total}", rows)
+
+
+def source_of(name: str) -> str:
+    """Where a delivery came from: its name without any fingerprint."""
+    return name.rsplit(_CONTENT, 1)[0]
+
+
 def stage_folders(archive: DataFrame, name: Column) -> dict[str, str]:
     """Write one folder per value of ``name`` in a single pass; return them in name order.
 

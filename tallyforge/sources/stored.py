@@ -1,22 +1,39 @@
 """Parquet tables that take in named deliveries exactly once.
 
 Plain Parquet cannot add rows and note the delivery in one step, so a stop between the two would
-lose or repeat it. Here every write goes to a new folder, and a small JSON manifest, published
-last, lists the live folders and the deliveries applied. Nothing is changed in place or deleted.
-A table has one writer at a time.
+lose or repeat it. Here every write goes to a new folder, and a small numbered JSON manifest,
+published last, names the delivery and lists the live folders. A pointer under the delivery's name
+leads to that manifest, so none has to list the deliveries before it. Small folders are folded into
+larger ones as they pile up. Nothing is changed in place or deleted, and a table has one writer at
+a time.
 """
 
 import bisect
+import hashlib
 import json
 import logging
+import math
 import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.sources.files import list_names, path_exists, publish_bytes, read_bytes
+from tallyforge.sources.deliveries import source_of
+from tallyforge.sources.files import (
+    list_names,
+    make_folder,
+    path_exists,
+    publish_bytes,
+    read_bytes,
+    size_in_bytes,
+)
+
+# So many folders of a like size become one, unless they are larger than this already.
+FOLDED_AT_ONCE = 8
+_SMALL_BYTES, _LARGE_BYTES = 1 << 20, 1 << 35
 
 _log = logging.getLogger(__name__)
 
@@ -27,14 +44,13 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._manifest = {"schema": None, "deliveries": [], "parts": []}
-        if commits := self._count_commits():
-            self._manifest = json.loads(read_bytes(spark, self._manifest_path(commits)))
+        self._commits = self._count_commits()
+        self._manifest = self._read_manifest(self._commits) if self.exists else {"parts": []}
 
     @property
     def exists(self) -> bool:
         """Whether any delivery has been applied."""
-        return bool(self._manifest["deliveries"])
+        return self._commits > 0
 
     @property
     def partitions(self) -> list[str]:
@@ -42,19 +58,18 @@ class StoredTable:
         return sorted({part["partition"] for part in self._manifest["parts"]} - {None})
 
     def has(self, delivery: str) -> bool:
-        """Whether this delivery has been applied."""
-        return delivery in self._manifest["deliveries"]
+        """Whether this delivery has been applied. Other content from its source stops the job."""
+        return self._manifest_of(delivery) is not None
 
-    def live_folders(
-        self, partitions: Collection[str] | None = None, delivery: str | None = None
-    ) -> list[str]:
-        """The data folders in use. Whatever else lies under ``data`` may be expired."""
-        return [
-            f"{self.folder}/{part['folder']}"
-            for part in self._manifest["parts"]
-            if partitions is None or part["partition"] in partitions
-            if delivery is None or part["delivery"] == delivery
-        ]
+    def skips(self, delivery: str) -> bool:
+        """The same as ``has``, for a job that then leaves the delivery out; this is logged."""
+        if applied := self.has(delivery):
+            _log.warning("skipped %s, which %s already holds", delivery, self.folder)
+        return applied
+
+    def live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The data folders in use. Between runs, whatever else is under ``data`` may be expired."""
+        return self._folders(self._manifest["parts"], partitions)
 
     def read(
         self, partitions: Collection[str] | None = None, delivery: str | None = None
@@ -62,31 +77,64 @@ class StoredTable:
         """All rows, or only those of some partitions, or those that one delivery wrote."""
         if not self.exists:
             raise FileNotFoundError(f"no stored table in {self.folder}")
-        schema = StructType.fromJson(self._manifest["schema"])
-        folders = self.live_folders(partitions, delivery)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-    def append(self, delivery: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows, unless the delivery has been applied."""
-        if not self.has(delivery):
-            written = self._write(delivery, rows, partition_by)
-            self._commit(delivery, rows.schema, self._manifest["parts"] + written)
+        parts = self._manifest["parts"]
+        if delivery is not None:
+            parts = (self._manifest_of(delivery) or {}).get("written", [])
+        return self._read(self._folders(parts, partitions))
+
+    def append(
+        self,
+        delivery: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows, unless the delivery has been applied. Folded rows pass through ``tidy``."""
+        if not self.skips(delivery):
+            written = self._write(rows, partition_by)
+            self._commit(delivery, rows.schema, self._fold(partition_by, tidy), written)
 
     def replace(self, delivery: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace the table, or with ``partition_by`` only the partitions that ``rows`` fall in.
 
         Nothing happens if the delivery has been applied.
         """
-        if not self.has(delivery):
-            written = self._write(delivery, rows, partition_by)
+        if not self.skips(delivery):
+            written = self._write(rows, partition_by)
             replaced = {part["partition"] for part in written}
             earlier = self._manifest["parts"] if partition_by else []
             kept = [part for part in earlier if part["partition"] not in replaced]
-            self._commit(delivery, rows.schema, kept + written)
+            self._commit(delivery, rows.schema, kept, written)
+
+    def _folders(self, parts: list[dict], partitions: Collection[str] | None = None) -> list[str]:
+        chosen = (part for part in parts if partitions is None or part["partition"] in partitions)
+        return [f"{self.folder}/{part['folder']}" for part in chosen]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["schema"])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _manifest_path(self, commit: int) -> str:
         return f"{self.folder}/manifests/{commit:012d}.json"
 
+    def _read_manifest(self, commit: int) -> dict:
+        return json.loads(read_bytes(self.spark, self._manifest_path(commit)))
+
+    def _pointers(self, delivery: str) -> str:
+        digest = hashlib.sha256(source_of(delivery).encode()).hexdigest()
+        return f"{self.folder}/deliveries/{digest}"
+
+    def _manifest_of(self, delivery: str) -> dict | None:
+        """A pointer is made before its commit, so it counts only if that manifest agrees."""
+        for commit in map(int, list_names(self.spark, self._pointers(delivery))):
+            if commit <= self._commits:
+                manifest = self._read_manifest(commit)
+                if manifest["delivery"] == delivery:
+                    return manifest
+                if source_of(manifest["delivery"]) == source_of(delivery):
+                    raise ValueError(f"{source_of(delivery)} was delivered with other content")
+        return None
+
     def _count_commits(self) -> int:
         """Manifests are numbered without gaps, so a stream's many thousands need no listing."""
 
@@ -98,22 +146,42 @@ class StoredTable:
             beyond *= 4
         return bisect.bisect_left(range(1, beyond), True, key=is_missing)
 
-    def _write(self, delivery: str, rows: DataFrame, partition_by: str | None) -> list[dict]:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> list[dict]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.folder}/{folder}"
         if partition_by is None:
             rows.write.parquet(path)
-            return [{"folder": folder, "partition": None, "delivery": delivery}]
+            return [self._part(folder, None)]
         rows.withColumn("part", F.col(partition_by)).write.parquet(path, partitionBy="part")
-        return [
-            {"folder": f"{folder}/{name}", "partition": name.split("=")[1], "delivery": delivery}
-            for name in list_names(self.spark, path)
-        ]
-
-    def _commit(self, delivery: str, schema: StructType, parts: list[dict]) -> None:
-        deliveries = [*self._manifest["deliveries"], delivery]
-        manifest = {"schema": schema.jsonValue(), "deliveries": deliveries, "parts": parts}
-        path = self._manifest_path(len(deliveries))
-        publish_bytes(self.spark, path, json.dumps(manifest).encode())
-        self._manifest = manifest
+        names = list_names(self.spark, path)
+        return [self._part(f"{folder}/{name}", name.split("=")[1]) for name in names]
+
+    def _part(self, folder: str, partition: str | None) -> dict:
+        size = size_in_bytes(self.spark, f"{self.folder}/{folder}")
+        return {"folder": folder, "partition": partition, "bytes": size}
+
+    def _fold(self, partition_by: str | None, tidy: Callable[[DataFrame], DataFrame]) -> list[dict]:
+        """The live parts with each full tier of sizes rewritten as one, so a row moves rarely."""
+        tiers = defaultdict(list)
+        for part in self._manifest["parts"]:
+            if part["bytes"] < _LARGE_BYTES:
+                tier = math.ceil(math.log(max(part["bytes"] / _SMALL_BYTES, 1), FOLDED_AT_ONCE))
+                tiers[part["partition"], tier].append(part)
+        due = [part for parts in tiers.values() if len(parts) >= FOLDED_AT_ONCE for part in parts]
+        folded = self._write(tidy(self._read(self._folders(due))), partition_by) if due else []
+        return [part for part in self._manifest["parts"] if part not in due] + folded
+
+    def _commit(
+        self, delivery: str, schema: StructType, kept: list[dict], written: list[dict]
+    ) -> None:
+        manifest = {
+            "schema": schema.jsonValue(),
+            "delivery": delivery,
+            "written": written,
+            "parts": kept + written,
+        }
+        commit = self._commits + 1
+        make_folder(self.spark, f"{self._pointers(delivery)}/{commit}")
+        publish_bytes(self.spark, self._manifest_path(commit), json.dumps(manifest).encode())
+        self._commits, self._manifest = commit, manifest
         _log.info("applied %s to %s", delivery, self.folder)
