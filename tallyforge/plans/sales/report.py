@@ -31,6 +31,7 @@ from tallyforge.plans.sales.lines import (
 )
 from tallyforge.sources.csv_files import read_written_csv, write_csv, write_monthly_csv
 from tallyforge.sources.feeds import RECEIPTS
+from tallyforge.sources.files import list_names
 from tallyforge.sources.scratch import scratch_folder, write_table
 from tallyforge.sources.tables import load_table
 
@@ -76,7 +77,7 @@ class PublishedReport(NamedTuple):
 def build_report(
     receipts: DataFrame,
     key: Sequence[str] = ("entry_id",),
-    tax_pct: int = TAX_PCT,
+    tax_pct: float = TAX_PCT,
     sort_by: str = "sale_date",
 ) -> DataFrame:
     """``row_no``, ``key`` and the report columns of every receipt, by ``sort_by`` and then key.
@@ -108,9 +109,14 @@ def display_columns() -> list[Column]:
     ]
 
 
-def read_report(spark: SparkSession, path: str, by_month: bool = False) -> DataFrame:
-    """Read a published report, or with ``by_month`` the monthly folders, under column names."""
-    layout = list(REPORT_LAYOUT)
+def read_report(
+    spark: SparkSession, path: str, by_month: bool = False, tax_type: str = "int"
+) -> DataFrame:
+    """Read a published report, or with ``by_month`` the monthly folders, under column names.
+
+    A report with a fractional tax rate needs the ``tax_type`` ``double``.
+    """
+    layout = [(n, tax_type if n == "tax_pct" else kind, shown) for n, kind, shown in REPORT_LAYOUT]
     if by_month:
         layout = [("row_no", "bigint", "row_no"), *layout, ("period", "string", "period")]
     schema = ", ".join(f"`{display}` {kind}" for _, kind, display in layout)
@@ -122,36 +128,47 @@ def publish_report(
     output_dir: str,
     run_date: datetime.date | None = None,
     key: Sequence[str] = ("entry_id",),
+    tax_pct: float = TAX_PCT,
 ) -> PublishedReport:
     """Write the report as ``output_<Month>.csv``, named after the run date (default today).
 
     The output is a folder of CSV files whose names follow report order. A rerun replaces it.
     """
-    report = build_report(receipts, key)
+    report = build_report(receipts, key, tax_pct)
     name = write_monthly_csv(report.select(display_columns()), output_dir, run_date)
     return PublishedReport(name, report)
 
 
 def publish_report_from_lines(
-    lines: DataFrame, output_dir: str, run_date: datetime.date | None = None
+    lines: DataFrame,
+    output_dir: str,
+    run_date: datetime.date | None = None,
+    tax_pct: float = TAX_PCT,
 ) -> PublishedReport:
     """Publish the report of delivered CSV records; rejected lines go to ``quarantine``."""
     spark = lines.sparkSession
     receipts = FeedTable(spark, RECEIPTS, scratch_folder(spark, "receipts")).load(lines)
     write_table(receipts.quarantine(), f"{output_dir}/quarantine")
-    return publish_report(receipts.accepted(), output_dir, run_date, key=("file_id", "line_no"))
+    key = ("file_id", "line_no")
+    return publish_report(receipts.accepted(), output_dir, run_date, key, tax_pct)
 
 
 def publish_months(report: DataFrame, folder: str, periods: Sequence[str] | None = None) -> None:
-    """Write a report as one CSV folder per sale month, replacing only the months written.
+    """Write a report as one CSV folder per sale month; whatever else is in ``folder`` stays.
 
-    ``periods`` chooses months (``yyyy-MM`` or ``undated``); by default all are written.
+    ``periods`` chooses the months to replace (``yyyy-MM`` or ``undated``), by default all. One that
+    was published before and has no sales any more is left with just the header.
     """
     sale_month = period(parse_date(F.col("date_text"))).alias("period")
     rows = report.select("row_no", *display_columns(), sale_month)
+    names = list_names(report.sparkSession, folder)
+    earlier = {name.removeprefix("period=") for name in names if name.startswith("period=")}
     if periods is not None:
-        rows = rows.where(F.col("period").isin(list(periods)))
+        rows, earlier = rows.where(F.col("period").isin(list(periods))), earlier & set(periods)
     write_csv(rows.sortWithinPartitions("period", "row_no"), folder, partition_by="period")
+    if earlier:
+        for emptied in earlier - {month for (month,) in rows.select("period").distinct().collect()}:
+            write_csv(rows.drop("period").limit(0), f"{folder}/period={emptied}")
 
 
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,17 @@ def test_publishing_a_month_again_leaves_the_others(spark, tmp_path):
     assert [(row["period"], row["quantity"]) for row in rows] == [("2020-01", 1), ("2020-02", 9)]
 
 
+@pytest.mark.parametrize("periods", [None, ["2020-02", "undated"]])
+def test_a_month_that_lost_its_sales_is_emptied(spark, tmp_path, periods):
+    (tmp_path / "_notes.txt").write_text("not the job's")
+    for date_text, chosen in (("no date", None), ("2/5/2020", periods)):
+        receipts = table_of(spark, "till_receipts", [receipt(1), receipt(2, date_text)])
+        report.publish_months(report.build_report(receipts), str(tmp_path), chosen)
+    rows = rows_of(report.read_report(spark, str(tmp_path), by_month=True), "row_no")
+    assert [(row["row_no"], row["period"]) for row in rows] == [(1, "2020-01"), (2, "2020-02")]
+    assert (tmp_path / "_notes.txt").exists()
+
+
 def test_a_late_sale_restates_only_its_month_and_later_ones(spark, tmp_path):
     def delivery(name, *rows):
         return Delivery(name, table_of(spark, "till_receipts", list(rows)))
