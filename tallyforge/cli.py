@@ -90,7 +90,7 @@ def _is_csv(path: str) -> bool:
 
 def _rows(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
     if _is_csv(args.input):
-        return read_feed(spark, args.input, feed, multi_line=args.multi_line or feed is TWEETS)
+        return read_feed(spark, args.input, feed)
     return spark.read.parquet(args.input)
 
 

@@ -11,9 +11,23 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_LEAVES_OPEN = rf'(?:{_FIELD},)*+"{_IN_QUOTES}\z'
 _INTEGER = r"[+-]?+[0-9]++"
 _DOUBLE = rf"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?+"
 
+# What a physical line can be to a record of several lines. It may both open and close one.
+OPENS, CLOSES, PASSES = 1, 2, 4
+
+
+def quote_role(line: Column) -> Column:
+    """Whether a line, by the format, could be the first, the last or an inner one of a record."""
+    opens = line.rlike(rf"\A{_LEAVES_OPEN}")
+    closes = line.rlike(rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z')
+    passes = ~line.contains('"') | line.rlike(rf'\A{_IN_QUOTES}(?:\z|",{_LEAVES_OPEN})')
+    ends = opens.cast("int") * OPENS + closes.cast("int") * CLOSES
+    return F.when(passes, PASSES).otherwise(ends).cast("tinyint")
+
 
 def split_record(line: Column) -> Column:
     """The fields of a record without their outer quotes, or null if it breaks the format.

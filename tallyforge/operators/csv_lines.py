@@ -22,7 +22,7 @@ from tallyforge.sources.scratch import materialise
 OK = "ok"
 WELL_FORMED = "well_formed"
 LINE_KINDS = ("blank", "header", "malformed", WELL_FORMED)
-_TYPES_BY_WIDTH = ["bigint", "double", "string"]
+TYPES_BY_WIDTH = ["bigint", "double", "string"]
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -92,20 +92,24 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def type_width(field: Column) -> Column:
+    """The place in ``TYPES_BY_WIDTH`` of the first type that holds a field; null if it is empty."""
+    return (
+        F.when(field == "", None)
+        .when(field_value(field, "bigint").isNotNull(), 0)
+        .when(field_value(field, "double").isNotNull(), 1)
+        .otherwise(2)
+    )
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and column: the narrowest type that holds every value of its well-formed lines."""
     well_formed = F.when(F.col("kind") == WELL_FORMED, F.col("fields"))
     headers, fields = file_headers(lines), F.posexplode(well_formed).alias("place", "field")
     values = _classify(lines, headers).select("file_id", fields)
     field = F.col("field")
-    width = (
-        F.when(field == "", None)
-        .when(field_value(field, "bigint").isNotNull(), 0)
-        .when(field_value(field, "double").isNotNull(), 1)
-        .otherwise(2)
-    )
     seen = values.groupBy("file_id", "place").agg(
-        F.max(width).alias("width"),
+        F.max(type_width(field)).alias("width"),
         F.count_if(field != "").alias("filled"),
         F.count_if(field == "").alias("empty"),
     )
@@ -114,7 +118,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "file_id",
         (F.col("place") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(F.get(F.lit(_TYPES_BY_WIDTH), "width"), F.lit("string")).alias("inferred_type"),
+        F.coalesce(F.get(F.lit(TYPES_BY_WIDTH), "width"), F.lit("string")).alias("inferred_type"),
         F.coalesce("filled", F.lit(0)).alias("filled_values"),
         F.coalesce("empty", F.lit(0)).alias("empty_values"),
     )

@@ -1,12 +1,16 @@
 """CSV files, tensors, scratch space and stored tables, on made-up rows."""
 
+import csv
 import itertools
+import random
 import types
 
 import numpy as np
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from tallyforge.operators.csv_lines import parse_feed
+from tallyforge.operators.sampling import random_split
 from tallyforge.operators.versions import UpsertTable, append_unseen
 from tallyforge.sources import stored
 from tallyforge.sources.csv_files import (
@@ -17,7 +21,7 @@ from tallyforge.sources.csv_files import (
     write_csv,
 )
 from tallyforge.sources.deliveries import Delivery
-from tallyforge.sources.feeds import TWEETS
+from tallyforge.sources.feeds import PATIENTS, TWEETS
 from tallyforge.sources.scratch import shared_folder, small_table
 from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tensors import load_tensors, store_tensors
@@ -40,15 +44,16 @@ def test_inference_leaves_dates_and_times_as_text(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "in.csv"))) == expected
 
 
-def test_a_malformed_record_stops_a_strict_read(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("n,x\n1,2\nmany,3\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+@pytest.mark.parametrize(("record", "complaint"), [("many,3", "CAST_INVALID"), ("3", "record 3")])
+def test_a_malformed_record_stops_a_strict_read(spark, tmp_path, record, complaint):
+    (tmp_path / "in.csv").write_text(f"n,x\n1,2\n{record}\n")
+    with pytest.raises(PySparkException, match=complaint):
         read_csv(spark, str(tmp_path / "in.csv"), "n int, x int").collect()
 
 
 def test_a_feed_is_read_by_header_name(spark, tmp_path):
     (tmp_path / "in.csv").write_text('text,extra,id,location,keyword\n"a\nb",x,7,,k\n')
-    assert rows_of(read_feed(spark, str(tmp_path / "in.csv"), TWEETS, multi_line=True)) == [
+    assert rows_of(read_feed(spark, str(tmp_path / "in.csv"), TWEETS)) == [
         {"tweet_id": 7, "keyword": "k", "location": None, "text": "a\nb", "target": None}
     ]
     (tmp_path / "short.csv").write_text("id,text\n1,a\n")
@@ -65,6 +70,56 @@ def test_records_keep_their_line_numbers_when_a_file_is_split(spark, tmp_path):
     assert [(row["line_no"], row["line_text"]) for row in rows] == expected
 
 
+def with_splits_of(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.files.maxPartitionNum", 6)
+    return session
+
+
+@pytest.mark.parametrize("split_bytes", [23, 700, 10**6])
+def test_split_files_with_line_breaks_read_as_pythons_csv_does(spark, tmp_path, split_bytes):
+    draw, parts = random.Random(0), ["\n", "\n", "\r\n", '"', ",", "é", "9,a,b,c", " ", "\n" * 40]
+    records = [
+        ["".join(draw.choices(parts, k=draw.randint(0, 4))) for _ in range(3)] for _ in range(300)
+    ]
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["a", "b\nb", "c"], *records])
+    with open(file.name, newline="") as file:
+        expected = list(csv.DictReader(file))
+    found = rows_of(read_csv(with_splits_of(spark, split_bytes), file.name).fillna(""))
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("split_bytes", [9, 10**6])
+def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
+    # A deliberately broken file, made up for the test.
+    records = ['1,k,l,"first\n9,a,b,c\nlast"', '2,k,l,"open', "3,k,l,x", '4,k,l,"a\nb"', '5,,,"end']
+    (tmp_path / "in.csv").write_text("\n".join(["id,keyword,location,text", *records, "6,k,l,y"]))
+    lines = read_records(with_splits_of(spark, split_bytes), str(tmp_path), TWEETS)
+    assert sorted(parse_feed(lines, TWEETS).select("line_no", "status", "text").collect()) == [
+        (2, "ok", "first\n9,a,b,c\nlast"),
+        (3, "malformed", None),
+        (4, "ok", "x"),
+        (5, "ok", "a\nb"),
+        (6, "malformed", None),
+        (7, "ok", "y"),
+    ]
+
+
+def test_keys_and_sets_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    headers = ",".join(PATIENTS.needed_headers)
+    records = [f'f,{age},0,0,No,"two\nlines",Urban,90,20,never' for age in range(200)]
+    (tmp_path / "z known.csv").write_text("\n1,".join([f"stroke,{headers}", *records]))
+    (tmp_path / "a new.csv").write_text("\n".join([headers, "", *records[:5]]))
+    paths = [f"{tmp_path}/z known.csv", f"{tmp_path}/a new.csv"]
+    tables = (read_feed(with_splits_of(spark, size), paths, PATIENTS) for size in (300, 10**6))
+    small, large = (rows_of(random_split(t, "patient_id", 0.2, 1), "patient_id") for t in tables)
+    assert small == large
+    expected = [*((age, 1) for age in range(200)), *((age, None) for age in range(5))]
+    assert [(row["age"], row["stroke"]) for row in small] == expected
+
+
 def test_tensors_are_checked_when_loaded(spark, tmp_path):
     kernel = np.arange(6.0).reshape(2, 3)
     table = store_tensors(spark, {"k": kernel, "bad": np.array([np.inf])}, str(tmp_path / "t"))
@@ -131,6 +186,27 @@ def test_merges_commute_and_survive_compaction(spark, tmp_path, order):
     assert sorted(table.read().collect()) == expected
 
 
+def test_a_long_history_keeps_few_folders_and_a_small_merge_reads_little(spark, tmp_path):
+    def delivery(number):
+        fresh = spark.range(1000 * number, 1000 * number + 1001, numPartitions=1)
+        return fresh.selectExpr("id AS key", f"{number} AS version")
+
+    spark = spark.newSession()
+    spark.conf.set("parquet.page.row.count.limit", 500)
+    for number in range(50):
+        table = UpsertTable(StoredTable(spark, str(tmp_path)), ["key"], ["version"])
+        table.merge(Delivery(f"day-{number}", delivery(number)))
+        assert len(table.stored.live_folders()) <= stored.FOLDED_AT_ONCE
+    assert max(path.stat().st_size for path in tmp_path.glob("manifests/*.json")) < 1500
+    assert table.stored.has("day-0") and not table.stored.has("day-50")
+    assert sorted(table.read().collect()) == [(n, min(n // 1000, 49)) for n in range(50_001)]
+
+    near = table.rows_near(small_table(spark, [[7], [30_007]], "key bigint"))
+    assert len(near.collect()) == 2
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 def test_copies_are_appended_once_however_late(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for name, ids in {"a": [1, 1, 2], "b": [], "c": [3], "d": [1, 3, 4]}.items():
