@@ -2,11 +2,13 @@
 
 import datetime
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyforge.plans.digits.classifiers import load_head
 from tallyforge.plans.feeds.loading import FeedTable
+from tallyforge.plans.tweets import heads
 from tallyforge.sources.feeds import DIGITS
 from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tables import load_table
@@ -83,6 +85,26 @@ def test_a_correction_moves_an_invoice_despite_a_crash(
     ]
 
 
+@pytest.mark.parametrize("after_storing", [False, True])
+def test_tweets_meet_their_states_across_a_crash(spark, tmp_path, monkeypatch, after_storing):
+    def deliver(name, tweets, states):
+        messages = [{"tweet_id": n, "keyword": "a%20b"} for n in tweets]
+        write_tables(tmp_path / "tweets" / name, tweets=messages)
+        vectors = [{"tweet_id": n, "states": [[1.0 if n < 3 else -1.0]]} for n in states]
+        write_tables(tmp_path / "tweet_states" / name, tweet_states=vectors)
+
+    # With this layer, a state of 1 gives odds of 3 to 1 for a disaster, and -1 the reverse.
+    head = {heads.KERNEL: np.array([[0, np.log(3)]]), heads.BIAS: np.zeros(2)}
+    deliver("1", tweets=[1, 3, 8], states=[2, 3, 9])
+    streams = (read_inbox(spark, f"{tmp_path}/{name}", name) for name in ("tweets", "tweet_states"))
+    job = scoring.keep_keyword_alerts(*streams, head, f"{tmp_path}/out")
+    crash_once(monkeypatch, spark, job, after_storing)
+    deliver("2", tweets=[2], states=[1, 3])
+    catch_up(spark, job)
+    alerts = scoring.read_keyword_alerts(spark, f"{tmp_path}/out").collect()
+    assert alerts == [("a b", 3, 2, pytest.approx((0.75 + 0.75 + 0.25) / 3))]
+
+
 def test_an_absurd_price_is_taken_back_without_a_trace(spark, tmp_path):
     slip, correction = receipt(2, price=1e30), receipt(3, price=0.2, invoice_id="invoice-2")
     for name, rows, total in (("1", [receipt(1, price=0.1), slip], 1e30), ("2", [correction], 0.3)):
