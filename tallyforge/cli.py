@@ -4,14 +4,12 @@ import argparse
 import datetime
 import json
 import logging
-import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.functions.images import is_sound
-from tallyforge.models.convnet import Convnet
+from tallyforge.functions.images import is_sound, warp_spread
 from tallyforge.models.networks import Perceptron
 from tallyforge.operators.csv_lines import audit_files, infer_types
 from tallyforge.operators.history import training_report
@@ -25,15 +23,14 @@ from tallyforge.plans.risk import classifiers as risk_models
 from tallyforge.plans.risk import features as risk_features
 from tallyforge.plans.sales import audits, report, upkeep
 from tallyforge.plans.tweets import classifiers as tweet_models
-from tallyforge.plans.tweets import encoder, encoding
+from tallyforge.plans.tweets import encoding
 from tallyforge.plans.tweets import features as tweet_features
 from tallyforge.session import build_session
 from tallyforge.sources.csv_files import read_csv, read_feed, read_records
-from tallyforge.sources.deliveries import Delivery
+from tallyforge.sources.deliveries import read_delivery
 from tallyforge.sources.feeds import DIGITS, FEEDS, PATIENTS, RECEIPTS, TWEETS, Feed
 from tallyforge.sources.scratch import small_table, write_table
 from tallyforge.sources.tables import SCHEMAS
-from tallyforge.sources.tensors import store_tensors
 from tallyforge.sources.vocabulary import Vocabulary
 from tallyforge.streaming import sales as sales_streams
 from tallyforge.streaming import scoring as scoring_streams
@@ -41,6 +38,11 @@ from tallyforge.streaming.sinks import catch_up, read_inbox
 
 Arguments = argparse.Namespace
 
+
+def _number(text: str) -> int | float:
+    return int(text) if text.isdigit() else float(text)
+
+
 _MERGES = {
     "invoices": upkeep.merge_invoices,
     "running-totals": upkeep.refresh_totals,
@@ -65,14 +67,25 @@ _OPTIONS = {
     "--logistic-grid": {"type": json.loads, "help": 'JSON, such as {"reg_param": [0.01, 0.1]}'},
     "--forest-grid": {"type": json.loads, "help": 'JSON, such as {"max_depth": [5, 10]}'},
     "--model": {"required": True, "help": "output folder of the job that trained it"},
-    "--pretrained": {"help": "tensor table to start from; default random weights"},
-    "--convnet": {"action": "store_true", "help": "train the convolutional network"},
+    "--tuned": {"choices": list(risk_models.TUNED_MODELS), "help": "a model of risk-report"},
+    "--unlabelled": {"help": "more input without labels, in the same format"},
+    "--tax-pct": {"type": _number, "help": "tax rate in percent; default 5"},
+    "--max-length": {"type": int, "help": "tokens in an encoded text; default 25"},
+    "--rotation": {"type": float, "help": "greatest turn of a variant in degrees; default 10"},
+    "--zoom": {"type": float, "help": "greatest change of scale; default 0.1"},
+    "--shift": {"type": float, "help": "greatest shift as a share of the side; default 0.1"},
+    "--learning-rate": {"type": float},
+    "--shards": {"type": int, "help": "copies of the network that train at once; default 8"},
     "--stop-words": {"help": "table of word; default Spark's English list"},
     "--lexicon": {"help": "table of word and base; by default verbs stay as they are"},
     "--vocabulary": {"required": True, "help": "table of token and token_id, or a .txt list"},
 }
 _WORD_LISTS = ("--stop-words", "--lexicon")
 _TEXT_INPUTS = (*_WORD_LISTS, "--vocabulary")
+_IMAGE_TRAINING = (
+    *("--seed", "--epochs", "--target-accuracy", "--learning-rate", "--shards"),
+    *("--rotation", "--zoom", "--shift"),
+)
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
 
@@ -89,9 +102,11 @@ def _is_csv(path: str) -> bool:
 
 
 def _rows(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
-    if _is_csv(args.input):
-        return read_feed(spark, args.input, feed)
-    return spark.read.parquet(args.input)
+    """The rows of the input, and of the unlabelled one if the command was given any."""
+    paths = [args.input, *filter(None, [getattr(args, "unlabelled", None)])]
+    if all(map(_is_csv, paths)):
+        return read_feed(spark, paths, feed)
+    return spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
 
 
 def _records(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
@@ -122,23 +137,24 @@ def _text_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, TextC
     return _rows(spark, args, TWEETS), cleaner, Vocabulary.load(spark, args.vocabulary)
 
 
-@_command("sales-report", "--run-date")
+@_command("sales-report", "--run-date", "--tax-pct")
 def _sales_report(spark: SparkSession, args: Arguments) -> None:
     """Write the 25-column report of till receipts and print its name."""
-    print(report.publish_report(_rows(spark, args, RECEIPTS), args.output, args.run_date).name)
+    settings = _given(args, "run_date", "tax_pct")
+    print(report.publish_report(_rows(spark, args, RECEIPTS), args.output, **settings).name)
 
 
-@_command("sales-report-from-records", "--run-date")
+@_command("sales-report-from-records", "--run-date", "--tax-pct")
 def _sales_report_from_records(spark: SparkSession, args: Arguments) -> None:
     """Write the report of delivered CSV records, and quarantine the lines that cannot be read."""
-    lines = _records(spark, args, RECEIPTS)
-    print(report.publish_report_from_lines(lines, args.output, args.run_date).name)
+    lines, settings = _records(spark, args, RECEIPTS), _given(args, "run_date", "tax_pct")
+    print(report.publish_report_from_lines(lines, args.output, **settings).name)
 
 
-@_command("sales-months", "--periods")
+@_command("sales-months", "--periods", "--tax-pct")
 def _sales_months(spark: SparkSession, args: Arguments) -> None:
     """Write the report as one CSV folder per sale month."""
-    rows = report.build_report(_rows(spark, args, RECEIPTS))
+    rows = report.build_report(_rows(spark, args, RECEIPTS), **_given(args, "tax_pct"))
     report.publish_months(rows, args.output, args.periods)
 
 
@@ -168,9 +184,8 @@ def _load_records(spark: SparkSession, args: Arguments) -> None:
 
 @_command("merge", "--table")
 def _merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge one Parquet delivery into a stored table, unless one of its name has been."""
-    name = posixpath.basename(args.input.rstrip("/"))
-    _MERGES[args.table](spark, [Delivery(name, spark.read.parquet(args.input))], args.output)
+    """Merge one Parquet delivery into a stored table, once. A changed one stops the job."""
+    _MERGES[args.table](spark, [read_delivery(spark, args.input)], args.output)
 
 
 @_command("catch-up", "--job")
@@ -200,10 +215,14 @@ def _risk_train(spark: SparkSession, args: Arguments) -> None:
     risk_models.store_stroke_model(_rows(spark, args, PATIENTS), args.output)
 
 
-@_command("risk-score", "--model")
+@_command("risk-score", "--model", "--tuned")
 def _risk_score(spark: SparkSession, args: Arguments) -> None:
-    """Score patients with a stored stroke model."""
-    scores = risk_models.score_patients(_rows(spark, args, PATIENTS), args.model)
+    """Score patients with the model of risk-train, or a tuned one of risk-report."""
+    patients = _rows(spark, args, PATIENTS)
+    if args.tuned:
+        scores = risk_models.score_with_tuned(patients, args.model, args.tuned)
+    else:
+        scores = risk_models.score_patients(patients, args.model)
     write_table(scores, f"{args.output}/scores")
 
 
@@ -214,66 +233,60 @@ def _text_features(spark: SparkSession, args: Arguments) -> None:
     tweet_features.publish_features(tweets, *_word_lists(spark, args), args.output)
 
 
-@_command("text-table", *_TEXT_INPUTS, "--seed")
+@_command("text-table", *_TEXT_INPUTS, "--seed", "--max-length")
 def _text_table(spark: SparkSession, args: Arguments) -> None:
     """Write the labelled tweets as fixed-length token arrays, with the vocabulary."""
-    encoding.publish_training_table(*_text_inputs(spark, args), args.output, **_given(args, "seed"))
+    settings = _given(args, "seed", "max_length")
+    encoding.publish_training_table(*_text_inputs(spark, args), args.output, **settings)
 
 
-@_command("text-report", *_TEXT_INPUTS, "--seed", "--epochs")
+@_command("text-report", *_TEXT_INPUTS, "--seed", "--epochs", "--max-length")
 def _text_report(spark: SparkSession, args: Arguments) -> None:
     """Train the tweet classifier, resumably, and show its best accuracy and loss."""
-    settings = _given(args, "seed", "epochs")
+    settings = _given(args, "seed", "epochs", "max_length")
     trained = tweet_models.train_text_model(*_text_inputs(spark, args), args.output, **settings)
     training_report(trained.history).show()
 
 
-@_command("text-classify", *_TEXT_INPUTS, "--seed")
+@_command("text-classify", *_TEXT_INPUTS, "--unlabelled", "--seed")
 def _text_classify(spark: SparkSession, args: Arguments) -> None:
-    """Learn from the labelled tweets and write the scores of all of them."""
+    """Learn from the labelled tweets, store the model and write the scores of all tweets."""
     tweet_models.classify_tweets(*_text_inputs(spark, args), args.output, **_given(args, "seed"))
 
 
-@_command("encoder-train", *_TEXT_INPUTS, "--pretrained", "--seed", "--epochs", "--target-accuracy")
-def _encoder_train(spark: SparkSession, args: Arguments) -> None:
-    """Fine-tune a transformer encoder on the labelled tweets, resumably."""
-    start = spark.read.parquet(args.pretrained) if args.pretrained else None
-    settings = _given(args, "seed", "epochs", "target_accuracy")
-    trained = encoder.fine_tune(*_text_inputs(spark, args), args.output, start, **settings)
-    training_report(trained.history).show()
-
-
-@_command("encoder-score", *_TEXT_INPUTS, "--model")
-def _encoder_score(spark: SparkSession, args: Arguments) -> None:
-    """Score tweets with a stored encoder."""
-    tensors = spark.read.parquet(f"{args.model}/weights")
-    write_table(encoder.score_tweets(*_text_inputs(spark, args), tensors), f"{args.output}/scores")
+@_command("text-score", *_WORD_LISTS, "--model")
+def _text_score(spark: SparkSession, args: Arguments) -> None:
+    """Score tweets with the model of text-classify, given the same word lists."""
+    cleaner = TextCleaner(*_word_lists(spark, args))
+    scores = tweet_models.score_tweets(_rows(spark, args, TWEETS), cleaner, args.model)
+    write_table(scores, f"{args.output}/scores")
 
 
-@_command("image-table", "--seed")
+@_command("image-table", "--unlabelled", "--seed")
 def _image_table(spark: SparkSession, args: Arguments) -> None:
     """Write scaled images with one-hot labels, by split, and quarantine the unsound ones."""
     images = _rows(spark, args, DIGITS)
     digit_tables.publish_training_table(images, args.output, **_given(args, "seed"))
 
 
-@_command("image-report", "--convnet", "--pretrained", "--seed", "--epochs", "--target-accuracy")
+def _image_settings(args: Arguments) -> dict:
+    spread = warp_spread(**_given(args, "rotation", "zoom", "shift"))
+    network = Perceptron(spread=spread, **_given(args, "learning_rate", "shards"))
+    return {"network": network, **_given(args, "seed", "epochs", "target_accuracy")}
+
+
+@_command("image-report", *_IMAGE_TRAINING)
 def _image_report(spark: SparkSession, args: Arguments) -> None:
     """Train a digit network on augmented images, resumably, and show its best results."""
-    settings = _given(args, "seed", "epochs", "target_accuracy")
-    if args.pretrained:
-        settings["start"] = digit_models.load_convnet(spark.read.parquet(args.pretrained))
-    settings["network"] = Convnet() if args.convnet or args.pretrained else Perceptron()
-    trained = digit_models.train_image_model(_rows(spark, args, DIGITS), args.output, **settings)
-    store_tensors(spark, trained.weights, f"{args.output}/weights")
+    images = _rows(spark, args, DIGITS)
+    trained = digit_models.train_image_model(images, args.output, **_image_settings(args))
     training_report(trained.history).show()
 
 
-@_command("image-classify", "--seed", "--epochs", "--target-accuracy")
+@_command("image-classify", "--unlabelled", *_IMAGE_TRAINING)
 def _image_classify(spark: SparkSession, args: Arguments) -> None:
-    """Learn from the labelled images and write the scores of all sound ones."""
-    settings = _given(args, "seed", "epochs", "target_accuracy")
-    digit_models.classify_digits(_rows(spark, args, DIGITS), args.output, **settings)
+    """Learn from the labelled images, store the network and write the scores of all sound ones."""
+    digit_models.classify_digits(_rows(spark, args, DIGITS), args.output, **_image_settings(args))
 
 
 @_command("image-score", "--model")
@@ -300,7 +313,6 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("input", help="Parquet, or CSV if the path ends in .csv or .csv.gz")
         command.add_argument("output", help="folder for the results")
-        command.add_argument("--multi-line", action="store_true", help="CSV fields span lines")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(run=run)

@@ -28,8 +28,12 @@ class Warp(NamedTuple):
     col_shift: float = 0.0
 
 
-# How far training variants stray either way: ten degrees, and a tenth in zoom and of the side.
-TRAINING_SPREAD = Warp(angle=10.0, row_zoom=0.1, col_zoom=0.1, row_shift=2.8, col_shift=2.8)
+def warp_spread(rotation: float = 10.0, zoom: float = 0.1, shift: float = 0.1) -> Warp:
+    """How far training variants stray either way: in degrees, in zoom, and as a share of a side."""
+    return Warp(rotation, zoom, zoom, *(round(shift * side, 12) for side in SHAPE))
+
+
+TRAINING_SPREAD = warp_spread()
 
 
 def pixel_fault(pixels: Column, count: int = PIXELS) -> Column:
@@ -128,20 +132,22 @@ def _scramble(bits: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
-def draw_warps(keys: np.ndarray, epochs: np.ndarray | int, seed: int) -> np.ndarray:
-    """A uniformly drawn training warp for each key, fixed by key, epoch and seed alone."""
+def draw_warps(
+    keys: np.ndarray, epochs: np.ndarray | int, seed: int, spread: Warp = TRAINING_SPREAD
+) -> np.ndarray:
+    """A warp for each key, uniform within ``spread`` and fixed by key, epoch and seed alone."""
     bits = np.arange(len(Warp._fields), dtype=np.uint64)
     for part in (seed, epochs, keys):
         bits = _scramble(bits) ^ np.asarray(part, np.int64).reshape(-1, 1).view(np.uint64)
     from_minus_one_to_one = (_scramble(bits) >> 11) / 2.0**52 - 1
-    return np.array(Warp()) + from_minus_one_to_one * np.array(TRAINING_SPREAD)
+    return np.array(Warp()) + from_minus_one_to_one * np.array(spread)
 
 
-def random_warp(key: Column, epoch: Column, seed: int) -> Column:
+def random_warp(key: Column, epoch: Column, seed: int, spread: Warp = TRAINING_SPREAD) -> Column:
     """The warp that training draws for this integer key in this epoch, as an array."""
 
     @F.arrow_udf("array<double>")
     def drawn(keys: pa.Array, epochs: pa.Array) -> pa.Array:
-        return to_arrays(draw_warps(keys.to_numpy(), epochs.to_numpy(), seed))
+        return to_arrays(draw_warps(keys.to_numpy(), epochs.to_numpy(), seed, spread))
 
     return drawn(key, epoch)

@@ -1,7 +1,5 @@
 """Normalising, splitting and measuring short texts. Null text gives null."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,11 +40,6 @@ def plain_words(text: Column) -> Column:
     return split_words(lowercase(strip_punctuation(text)))
 
 
-def remove_words(words: Column, unwanted: Iterable[str]) -> Column:
-    """Drop the words of a short list, keeping the order and repeats of the others."""
-    return F.filter(words, lambda word: ~word.isin(list(unwanted)))
-
-
 def join_with_separator(first: Column, second: Column) -> Column:
     """Two texts with the separator token between them and no spaces added."""
     return F.concat(first, F.lit(SEPARATOR_TOKEN), second)

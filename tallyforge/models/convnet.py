@@ -1,15 +1,12 @@
-"""The seven-layer convolutional digit network, as matrix products on one batch of images."""
+"""Scoring batches of images with a supplied seven-layer convolutional digit network."""
 
-import dataclasses
-import itertools
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyforge.functions.images import SHAPE
-from tallyforge.models.epochs import score_errors
-from tallyforge.models.networks import DIGITS, ImageNetwork
+from tallyforge.models.networks import DIGITS
 from tallyforge.sources.tensors import Weights
 
 
@@ -21,71 +18,43 @@ class Layer(NamedTuple):
     channels: int
     stride: int = 1
     padding: tuple[int, int] = (0, 0)
-    dropout: float = 0.0
 
 
 # The side of the image shrinks from 28 to 26, 24, 12, 10, 8, 4 and 1.
 LAYERS = (
     Layer("convnet/1", 3, 32),
     Layer("convnet/2", 3, 32),
-    Layer("convnet/3", 5, 32, stride=2, padding=(1, 2), dropout=0.4),
+    Layer("convnet/3", 5, 32, stride=2, padding=(1, 2)),
     Layer("convnet/4", 3, 64),
     Layer("convnet/5", 3, 64),
-    Layer("convnet/6", 5, 64, stride=2, padding=(1, 2), dropout=0.4),
-    Layer("convnet/7", 4, 128, dropout=0.4),
+    Layer("convnet/6", 5, 64, stride=2, padding=(1, 2)),
+    Layer("convnet/7", 4, 128),
 )
 _LAYER_TENSORS = ("kernel", "bias", "gamma", "beta", "mean", "variance")
 _DENSE_KERNEL, _DENSE_BIAS = "convnet/dense/kernel", "convnet/dense/bias"
 _EPSILON = 0.001
 
 
-def _tensors(weights: Weights, layer: Layer) -> list[np.ndarray]:
-    return [weights[f"{layer.name}/{part}"] for part in _LAYER_TENSORS]
-
-
-def _convolve(
-    images: np.ndarray, layer: Layer, kernel: np.ndarray, bias: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, tuple[int, ...]]:
-    """The input patches and rectified outputs, one row per position, and the output's shape."""
+def _apply(layer: Layer, weights: Weights, images: np.ndarray) -> np.ndarray:
+    tensors = (weights[f"{layer.name}/{part}"] for part in _LAYER_TENSORS)
+    kernel, bias, gamma, beta, mean, variance = tensors
     if any(layer.padding):
         images = np.pad(images, [(0, 0), layer.padding, layer.padding, (0, 0)])
     windows = sliding_window_view(images, (layer.size, layer.size), axis=(1, 2))
     windows = windows[:, :: layer.stride, :: layer.stride].transpose(0, 1, 2, 4, 5, 3)
-    patches = windows.reshape(-1, kernel.size // layer.channels)
-    active = patches @ kernel.reshape(-1, layer.channels)
+    kernel = kernel.reshape(-1, layer.channels)
+    active = windows.reshape(-1, len(kernel)) @ kernel
     active += bias
-    return patches, np.maximum(active, 0, out=active), (*windows.shape[:3], layer.channels)
-
-
-def _normalise(active: np.ndarray, *statistics: np.ndarray) -> np.ndarray:
-    """Map each channel by its gamma, beta, mean and variance, in place."""
-    gamma, beta, mean, variance = statistics
+    np.maximum(active, 0, out=active)
     scale = gamma / np.sqrt(variance + _EPSILON)
     active *= scale
     active += beta - mean * scale
-    return active
+    return active.reshape(*windows.shape[:3], layer.channels)
 
 
-def _input_errors(errors: np.ndarray, layer: Layer, kernel: np.ndarray, side: int) -> np.ndarray:
-    """Hand the errors of a convolution's outputs back to the input pixels that they came from."""
-    count, reach = len(errors), errors.shape[1] * layer.stride
-    padded_side, before = side + sum(layer.padding), layer.padding[0]
-    padded = np.zeros((count, padded_side, padded_side, kernel.shape[2]), errors.dtype)
-    flat = errors.reshape(-1, layer.channels)
-    for row, col in itertools.product(range(layer.size), repeat=2):
-        read = padded[:, row : row + reach : layer.stride, col : col + reach : layer.stride]
-        read += (flat @ kernel[row, col].T).reshape(read.shape)
-    return padded[:, before : before + side, before : before + side]
-
-
-@dataclasses.dataclass(frozen=True, kw_only=True)
-class Convnet(ImageNetwork):
+class Convnet:
     """The ``LAYERS`` and a dense layer from their last 128 values to the ten digits."""
 
-    learning_rate: float = 0.01
-    least_shard_rows: int = 96
-    settling_rows: int = 128
-
     @staticmethod
     def tensor_shapes() -> dict[str, tuple[int, ...]]:
         """Kernels are [row, column, input channel, output channel]."""
@@ -96,70 +65,10 @@ class Convnet(ImageNetwork):
             inputs = layer.channels
         return shapes | {_DENSE_KERNEL: (inputs, DIGITS), _DENSE_BIAS: (DIGITS,)}
 
-    def initial_weights(self, seed):
-        """Random kernels scaled to their number of inputs; all else leaves values as they are."""
-        random, weights = np.random.default_rng(seed % 2**64), {}
-        for name, shape in self.tensor_shapes().items():
-            if name.endswith("kernel"):
-                weights[name] = random.normal(0, np.prod(shape[:-1]) ** -0.5, shape)
-            else:
-                weights[name] = np.full(shape, float(name.endswith(("gamma", "variance"))))
-        return weights
-
-    def scores(self, weights, seen):
+    @staticmethod
+    def scores(weights: Weights, seen: np.ndarray) -> np.ndarray:
+        """One row of class scores for each scaled image."""
         images = seen.reshape(-1, *SHAPE, 1)
         for layer in LAYERS:
-            kernel, bias, *statistics = _tensors(weights, layer)
-            _, active, shape = _convolve(images, layer, kernel, bias)
-            images = _normalise(active, *statistics).reshape(shape)
+            images = _apply(layer, weights, images)
         return images[:, 0, 0] @ weights[_DENSE_KERNEL] + weights[_DENSE_BIAS]
-
-    def settled(self, weights, seen):
-        images, weights = seen.reshape(-1, *SHAPE, 1), dict(weights)
-        for layer in LAYERS:
-            kernel, bias, gamma, beta, *_ = _tensors(weights, layer)
-            _, active, shape = _convolve(images, layer, kernel, bias)
-            mean, variance = active.mean(axis=0), active.var(axis=0)
-            weights |= {f"{layer.name}/mean": mean, f"{layer.name}/variance": variance}
-            images = _normalise(active, gamma, beta, mean, variance).reshape(shape)
-        return weights
-
-    def gradients(self, weights, seen, labels, random):
-        """Gradients under dropout, with each channel normalised by the batch's own statistics."""
-        images, trail = seen.reshape(-1, *SHAPE, 1), []
-        for layer in LAYERS:
-            kernel, bias, gamma, beta, *_ = _tensors(weights, layer)
-            patches, active, shape = _convolve(images, layer, kernel, bias)
-            normal = active - active.mean(axis=0)
-            spread = np.sqrt(np.einsum("pc,pc->c", normal, normal) / len(normal) + _EPSILON)
-            normal /= spread
-            output, kept = normal * gamma + beta, None
-            if layer.dropout:
-                kept = (random.random(output.shape) >= layer.dropout).astype(output.dtype)
-                output *= kept / (1 - layer.dropout)
-            trail.append((images.shape[1], patches, active > 0, normal, spread, kept))
-            images = output.reshape(shape)
-
-        last = images[:, 0, 0]
-        errors = score_errors(last @ weights[_DENSE_KERNEL] + weights[_DENSE_BIAS], labels)
-        gradients = {_DENSE_KERNEL: last.T @ errors, _DENSE_BIAS: errors.sum(axis=0)}
-        errors = (errors @ weights[_DENSE_KERNEL].T).reshape(images.shape)
-        for layer in reversed(LAYERS):
-            side, patches, fired, normal, spread, kept = trail.pop()
-            kernel, _, gamma, *_ = _tensors(weights, layer)
-            flat = errors.reshape(normal.shape)
-            if layer.dropout:
-                flat = flat * kept / (1 - layer.dropout)
-            for_beta, for_gamma = flat.sum(axis=0), np.einsum("pc,pc->c", flat, normal)
-            flat = flat - for_beta / len(flat) - normal * (for_gamma / len(flat))
-            flat *= gamma / spread
-            flat *= fired
-            gradients |= {
-                f"{layer.name}/kernel": (patches.T @ flat).reshape(kernel.shape),
-                f"{layer.name}/bias": flat.sum(axis=0),
-                f"{layer.name}/gamma": for_gamma,
-                f"{layer.name}/beta": for_beta,
-            }
-            if trail:
-                errors = _input_errors(flat.reshape(errors.shape), layer, kernel, side)
-        return gradients

@@ -5,11 +5,13 @@ data shuffle: every task trains a copy of the weights on its shard in mini-batch
 are averaged by shard size (iterative parameter mixing: McDonald, Hall and Mann, 2010). Where
 possible, the same pass measures the weights that the epoch before left.
 
-Shards and random draws follow from keys and seed, and tasks keep nothing between epochs. So a lost
-executor's work is redone exactly, and a resumed run ends as an unbroken one would.
+Shards and random draws follow from the examples, the settings and the seed, and tasks keep nothing
+between epochs. So a cluster of any size gives the same result, a lost executor's work is redone
+exactly, and a resumed run ends as an unbroken one would.
 """
 
 import dataclasses
+import hashlib
 import json
 import logging
 import math
@@ -28,7 +30,7 @@ from tallyforge.functions.matrices import softmax_rows, to_matrix
 from tallyforge.functions.scoring import CLIP
 from tallyforge.models.vectors import SLICE_SCHEMA, slice_vector, sum_vectors
 from tallyforge.operators.sampling import TRAIN
-from tallyforge.operators.sizing import partition_count
+from tallyforge.operators.sizing import part_count
 from tallyforge.sources.files import list_names, publish_bytes, read_bytes
 from tallyforge.sources.scratch import small_table, write_table
 from tallyforge.sources.tensors import Weights, tensors_from_arrow, tensors_to_arrow
@@ -37,35 +39,38 @@ HISTORY_SCHEMA = """
     epoch int, train_rows bigint, val_rows bigint,
     loss double, accuracy double, val_loss double, val_accuracy double"""
 
-_MOST_SHARD_ROWS = 100_000
 _MEASURES = 4
 _log = logging.getLogger(__name__)
 
 
+class Gradient(NamedTuple):
+    """A tensor's gradient in some of its ``rows``. A step leaves the other rows alone."""
+
+    values: np.ndarray
+    rows: np.ndarray | slice = slice(None)
+
+
+Gradients = dict[str, Gradient]
+
+
 @dataclasses.dataclass(frozen=True, kw_only=True)
 class Network(ABC):
-    """The arithmetic of one model on one mini-batch, and the sizes at which it trains well.
+    """The arithmetic of one model on one mini-batch, and the settings with which it trains.
 
-    Copies of a deep network average well only while they stay close, so ``max_drift`` limits the
-    learning rate times the root of a shard's steps. Stored statistics do not fit averaged weights;
-    a network that has any names the ``settling_rows`` per shard from which they are taken anew.
+    The examples are dealt into ``shards``, or into as many as keep each between the two sizes.
     """
 
     width: int
     batch_size: int
     learning_rate: float
+    shards: int = 8
     least_shard_rows: int
-    max_drift: float = math.inf
-    settling_rows: int = 0
+    most_shard_rows: int = 100_000
 
-    def rate_for(self, shard_rows: int) -> float:
-        """The learning rate on a shard with this many training rows."""
-        steps = max(shard_rows / self.batch_size, 1)
-        return min(self.learning_rate, self.max_drift / math.sqrt(steps))
-
-    def settled(self, weights: Weights, seen: np.ndarray) -> Weights:
-        """The weights with the statistics of this batch in place of the stored ones."""
-        return weights
+    def description(self) -> dict:
+        """The kind of network and all of its settings, as plain values."""
+        settings = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        return {"kind": type(self).__name__, **settings}
 
     @abstractmethod
     def initial_weights(self, seed: int) -> Weights:
@@ -80,10 +85,8 @@ class Network(ABC):
         """One row of class scores for each example."""
 
     @abstractmethod
-    def gradients(
-        self, weights: Weights, seen: np.ndarray, labels: np.ndarray, random: np.random.Generator
-    ) -> Weights:
-        """The gradient of the batch's mean cross-entropy for each tensor that is learned."""
+    def gradients(self, weights: Weights, seen: np.ndarray, labels: np.ndarray) -> Gradients:
+        """The gradient of the batch's mean cross-entropy for each tensor."""
 
 
 class Epoch(NamedTuple):
@@ -118,7 +121,6 @@ def train(
     epochs: int,
     seed: int,
     output_dir: str,
-    start: Weights | None = None,
     target_accuracy: float | None = None,
 ) -> Trained:
     """Train on the ``train`` rows of ``examples`` and validate on the others.
@@ -127,19 +129,21 @@ def train(
     Training ends after ``epochs``, or once the accuracy on the training rows reaches
     ``target_accuracy``. Each epoch's weights are stored under ``epochs`` in ``output_dir`` as one
     tensor file, with the history so far in its metadata, and at the end the table ``history`` is
-    written. If there are epochs of this run already, training goes on after the last.
+    written. If there are epochs of this run already, training goes on after the last; epochs of
+    other examples or settings stop the job.
     """
     spark, folder = examples.sparkSession, f"{output_dir}/epochs"
     training = (F.col("split") == TRAIN).alias("training")
     examples = examples.select("key", "label", training, "inputs")
-    checksum = F.bit_xor(F.xxhash64("key", "label", "training"))
-    train_rows, rows, members = examples.agg(F.count_if("training"), F.count("*"), checksum).first()
+    checksum = F.bit_xor(F.xxhash64(*examples.columns))
+    train_rows, rows, content = examples.agg(F.count_if("training"), F.count("*"), checksum).first()
     if not train_rows:
         raise ValueError("there are no labelled rows to learn from")
-    run = {"network": repr(network), "seed": seed, "rows": rows, "members": members}
-    parts = partition_count(spark, rows, network.least_shard_rows, _MOST_SHARD_ROWS)
+    facts = json.dumps([network.description(), seed, rows, content], sort_keys=True)
+    run = hashlib.sha256(facts.encode()).hexdigest()
+    parts = part_count(network.shards, rows, network.least_shard_rows, network.most_shard_rows)
     resumed = _last_epoch(spark, folder, run, epochs)
-    weights, history, parts = resumed or (start or network.initial_weights(seed), [], parts)
+    weights, history = resumed or (network.initial_weights(seed), [])
     weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     def good_enough() -> bool:
@@ -150,13 +154,13 @@ def train(
     try:
         while len(history) < epochs and not good_enough():
             epoch = len(history) + 1
-            weights = passes.settle(ahead or passes.descend(weights, epoch), epoch)
+            weights = ahead or passes.descend(weights, epoch)
             if epoch < epochs and not target_accuracy:
                 sums, ahead = passes.measure_and_descend(weights, epoch)
             else:
                 sums, ahead = passes.measure(weights, epoch), None
             history.append(_history_row(epoch, train_rows, rows - train_rows, sums))
-            _store_epoch(spark, folder, run, _Progress(weights, history, parts))
+            _store_epoch(spark, folder, run, _Progress(weights, history))
             _log.info("finished %s", history[-1])
     finally:
         shards.unpersist()
@@ -191,25 +195,15 @@ class _Shard:
         weights = {name: values.copy() for name, values in start.items()}
         means = {name: np.zeros_like(values) for name, values in start.items()}
         squares = {name: np.zeros_like(values) for name, values in start.items()}
-        base_rate = self.network.rate_for(len(self.training))
         batches = self._batches(random.permutation(self.training), epoch)
         for step, (seen, labels) in enumerate(batches, 1):
-            rate = base_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for name, gradient in self.network.gradients(weights, seen, labels, random).items():
-                means[name] += 0.1 * (gradient - means[name])
-                squares[name] += 0.001 * (gradient * gradient - squares[name])
-                weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-7)
+            rate = self.network.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            for name, (gradient, rows) in self.network.gradients(weights, seen, labels).items():
+                means[name][rows] = mean = 0.9 * means[name][rows] + 0.1 * gradient
+                squares[name][rows] = square = 0.999 * squares[name][rows] + 0.001 * gradient**2
+                weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-7)
         return _flatten(weights) * len(self.training)
 
-    def settle(self, weights: Weights, epoch: int) -> np.ndarray:
-        """The weights with their statistics estimated anew from a few training batches."""
-        random = np.random.default_rng([self.seed % 2**64, epoch, self.number])
-        rows = random.permutation(self.training)[: self.network.settling_rows]
-        settled = np.zeros(_length(weights))
-        for seen, _ in self._batches(rows, epoch):
-            settled += _flatten(self.network.settled(weights, seen)) * (len(seen) / len(rows))
-        return settled * len(self.training)
-
     def _batches(self, rows: np.ndarray, epoch: int | None) -> Iterator[tuple]:
         count = math.ceil(len(rows) / self.network.batch_size)
         for batch in np.array_split(rows, count) if count else ():
@@ -239,11 +233,6 @@ class _Passes:
         both = self._sum(weights, _MEASURES + _length(weights), steps)
         return both[:_MEASURES], self._mean(both[_MEASURES:], weights)
 
-    def settle(self, weights: Weights, epoch: int) -> Weights:
-        if not self.network.settling_rows:
-            return weights
-        return self._mean(self._sum(weights, _length(weights), [(_Shard.settle, epoch)]), weights)
-
     def _sum(self, weights: Weights, length: int, steps: list[tuple[Callable, int]]) -> np.ndarray:
         network, seed = self.network, self.seed
         shared = self.shards.sparkSession.sparkContext.broadcast(weights)
@@ -285,15 +274,14 @@ def epoch_file(epoch: int) -> str:
 
 
 class _Progress(NamedTuple):
-    """What a run needs to go on. It keeps its number of shards, even on another cluster."""
+    """What a run needs to go on."""
 
     weights: Weights
     history: list[Epoch]
-    parts: int
 
 
-def _store_epoch(spark: SparkSession, folder: str, run: dict, progress: _Progress) -> None:
-    notes = {"run": run, "history": progress.history, "parts": progress.parts}
+def _store_epoch(spark: SparkSession, folder: str, run: str, progress: _Progress) -> None:
+    notes = {"run": run, "history": progress.history}
     metadata = {name: json.dumps(note) for name, note in notes.items()}
     table = tensors_to_arrow(progress.weights).replace_schema_metadata(metadata)
     content = pa.BufferOutputStream()
@@ -302,7 +290,7 @@ def _store_epoch(spark: SparkSession, folder: str, run: dict, progress: _Progres
     publish_bytes(spark, path, content.getvalue().to_pybytes())
 
 
-def _last_epoch(spark: SparkSession, folder: str, run: dict, epochs: int) -> _Progress | None:
+def _last_epoch(spark: SparkSession, folder: str, run: str, epochs: int) -> _Progress | None:
     stored = set(list_names(spark, folder)) & set(map(epoch_file, range(1, epochs + 1)))
     if not stored:
         return None
@@ -311,4 +299,4 @@ def _last_epoch(spark: SparkSession, folder: str, run: dict, epochs: int) -> _Pr
     if notes["run"] != run:
         raise ValueError(f"{folder} holds a run with another network, seed or set of examples")
     history = [Epoch(*row) for row in notes["history"]]
-    return _Progress(tensors_from_arrow(table), history, notes["parts"])
+    return _Progress(tensors_from_arrow(table), history)

@@ -5,9 +5,16 @@ from typing import Self
 
 import numpy as np
 
-from tallyforge.functions.images import FULL_INK, PIXELS, draw_warps, resample
+from tallyforge.functions.images import (
+    FULL_INK,
+    PIXELS,
+    TRAINING_SPREAD,
+    Warp,
+    draw_warps,
+    resample,
+)
 from tallyforge.functions.subwords import MAX_LENGTH
-from tallyforge.models.epochs import Network, score_errors
+from tallyforge.models.epochs import Gradient, Network, score_errors
 from tallyforge.sources.tensors import Weights
 from tallyforge.sources.vocabulary import PAD, Vocabulary
 
@@ -15,14 +22,15 @@ DIGITS = 10
 
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
-class TextNetwork(Network):
-    """A network that reads fixed-length piece ids, with weights for each of the ``token_ids``."""
+class PieceBag(Network):
+    """Softmax over the summed class scores of a text's pieces. Padding has no say."""
 
     token_ids: np.ndarray = dataclasses.field(repr=False)
     pad_id: int
     classes: int = 2
     width: int = MAX_LENGTH
     batch_size: int = 16
+    learning_rate: float = 0.01
     least_shard_rows: int = 512
 
     @classmethod
@@ -38,13 +46,6 @@ class TextNetwork(Network):
     def view(self, inputs, keys, epoch, seed):
         return self.piece_rows(inputs)
 
-
-@dataclasses.dataclass(frozen=True, kw_only=True)
-class PieceBag(TextNetwork):
-    """Softmax over the summed class scores of a text's pieces. Padding has no say."""
-
-    learning_rate: float = 0.01
-
     def initial_weights(self, seed):
         """Zeros, with one kernel row for each token."""
         kernel = np.zeros((len(self.token_ids), self.classes))
@@ -54,36 +55,38 @@ class PieceBag(TextNetwork):
         votes = weights["piece_bag/kernel"][seen] * (seen >= 0)[..., None]
         return votes.sum(axis=1) + weights["piece_bag/bias"]
 
-    def gradients(self, weights, seen, labels, random):
+    def gradients(self, weights, seen, labels):
+        """Only for the pieces in the batch, so a step costs the same for any vocabulary."""
         errors = score_errors(self.scores(weights, seen), labels)
         texts, places = np.nonzero(seen >= 0)
-        kernel = np.zeros_like(weights["piece_bag/kernel"])
-        np.add.at(kernel, seen[texts, places], errors[texts])
-        return {"piece_bag/kernel": kernel, "piece_bag/bias": errors.sum(axis=0)}
+        rows, row_of_piece = np.unique(seen[texts, places], return_inverse=True)
+        kernel = np.zeros((len(rows), self.classes), errors.dtype)
+        np.add.at(kernel, row_of_piece, errors[texts])
+        return {
+            "piece_bag/kernel": Gradient(kernel, rows),
+            "piece_bag/bias": Gradient(errors.sum(axis=0)),
+        }
 
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
-class ImageNetwork(Network):
-    """A network that sees scaled images, and in training a fresh variant of each per epoch."""
+class Perceptron(Network):
+    """One hidden layer of rectified units between the scaled pixels and the ten digits.
+
+    In each epoch of training it sees a fresh variant of every image, warped within ``spread``.
+    """
 
+    hidden: int = 64
+    spread: Warp = TRAINING_SPREAD
     width: int = PIXELS
     batch_size: int = 32
     learning_rate: float = 0.003
-    max_drift: float = 0.015
     least_shard_rows: int = 256
 
     def view(self, inputs, keys, epoch, seed):
         if epoch is not None:
-            inputs = resample(inputs, draw_warps(keys, epoch, seed).astype(np.float32))
+            inputs = resample(inputs, draw_warps(keys, epoch, seed, self.spread).astype(np.float32))
         return inputs.astype(np.float32, copy=False) / FULL_INK
 
-
-@dataclasses.dataclass(frozen=True, kw_only=True)
-class Perceptron(ImageNetwork):
-    """One hidden layer of rectified units between the pixels and the ten digits."""
-
-    hidden: int = 64
-
     def tensor_shapes(self) -> dict[str, tuple[int, ...]]:
         """Kernels are [input, output]."""
         return {
@@ -109,13 +112,13 @@ class Perceptron(ImageNetwork):
     def scores(self, weights, seen):
         return self._forward(weights, seen)[1]
 
-    def gradients(self, weights, seen, labels, random):
+    def gradients(self, weights, seen, labels):
         hidden, scores = self._forward(weights, seen)
         errors = score_errors(scores, labels)
         hidden_errors = (errors @ weights["output/kernel"].T) * (hidden > 0)
         return {
-            "hidden/kernel": seen.T @ hidden_errors,
-            "hidden/bias": hidden_errors.sum(axis=0),
-            "output/kernel": hidden.T @ errors,
-            "output/bias": errors.sum(axis=0),
+            "hidden/kernel": Gradient(seen.T @ hidden_errors),
+            "hidden/bias": Gradient(hidden_errors.sum(axis=0)),
+            "output/kernel": Gradient(hidden.T @ errors),
+            "output/bias": Gradient(errors.sum(axis=0)),
         }

@@ -11,7 +11,7 @@ from tallyforge.functions.matrices import classify, in_blocks
 from tallyforge.functions.scoring import log_loss
 from tallyforge.models.convnet import Convnet
 from tallyforge.models.epochs import Trained, train
-from tallyforge.models.networks import DIGITS, ImageNetwork, Perceptron
+from tallyforge.models.networks import DIGITS, Perceptron
 from tallyforge.operators.history import training_report
 from tallyforge.plans.digits.tables import (
     EPOCHS,
@@ -24,11 +24,7 @@ from tallyforge.plans.digits.tables import (
 from tallyforge.plans.digits.warps import EXTREME_WARPS
 from tallyforge.sources.scratch import scratch_folder, write_table
 from tallyforge.sources.tables import load_table
-from tallyforge.sources.tensors import Weights, list_shapes, load_tensors, tensors_to_arrow
-
-# Jobs that want a model rather than the full training curve stop at this accuracy on the warped
-# training images, which are harder than plain ones. More images take fewer epochs to reach it.
-GOOD_ACCURACY = 0.85
+from tallyforge.sources.tensors import Weights, list_shapes, load_tensors, store_tensors
 
 _HEAD_TENSORS = {"digit_head/kernel": (PIXELS, DIGITS), "digit_head/bias": (DIGITS,)}
 
@@ -50,7 +46,7 @@ def load_convnet(tensors: DataFrame) -> Weights:
     return weights
 
 
-def load_network(tensors: DataFrame) -> tuple[ImageNetwork, Weights]:
+def load_network(tensors: DataFrame) -> tuple[Perceptron | Convnet, Weights]:
     """The perceptron in a tensor table or, if there is none, the convolutional network."""
     if hidden := list_shapes(tensors, "hidden/").get("hidden/bias"):
         network = Perceptron(hidden=hidden[0])
@@ -69,7 +65,7 @@ def head_answer(pixels: Column, head: Weights, full_ink: float = FULL_INK) -> Co
 
 
 def network_answer(
-    pixels: Column, network: ImageNetwork, weights: Weights, block_rows: int = 8
+    pixels: Column, network: Perceptron | Convnet, weights: Weights, block_rows: int = 8
 ) -> Column:
     """A network's ``probability`` and ``prediction`` for a sound image, in double precision.
 
@@ -89,10 +85,20 @@ def score_images(images: DataFrame, answer: Column, *kept: str) -> DataFrame:
     return images.select(*kept, answer.alias("answer")).select(*kept, "answer.*")
 
 
-def _examples(images: DataFrame) -> DataFrame:
-    return images.where(is_labelled()).selectExpr(
+def _learn(
+    images: DataFrame,
+    network: Perceptron,
+    epochs: int,
+    seed: int,
+    output_dir: str,
+    target_accuracy: float | None,
+) -> Trained:
+    examples = images.where(is_labelled()).selectExpr(
         "image_id AS key", "label", "split", "CAST(pixels AS array<smallint>) AS inputs"
     )
+    trained = train(examples, network, epochs, seed, output_dir, target_accuracy)
+    store_tensors(images.sparkSession, trained.weights, f"{output_dir}/weights")
+    return trained
 
 
 def train_image_model(
@@ -100,18 +106,16 @@ def train_image_model(
     output_dir: str,
     seed: int = SEED,
     epochs: int = EPOCHS,
-    network: ImageNetwork | None = None,
-    start: Weights | None = None,
+    network: Perceptron = Perceptron(),
     target_accuracy: float | None = None,
 ) -> Trained:
-    """Train a network, by default a perceptron, on a fresh variant of each image per epoch.
+    """Train a network on a fresh variant of each training image per epoch.
 
-    ``output_dir`` receives the ``quarantine`` and each epoch's weights. Run again with the same
-    folder, the job goes on from the last finished epoch.
+    ``output_dir`` receives the ``quarantine``, each epoch's weights and the final ``weights``. Run
+    again with the same folder, the job goes on from the last finished epoch.
     """
-    examples = _examples(with_split(images, seed, f"{output_dir}/quarantine"))
-    network = network or Perceptron()
-    return train(examples, network, epochs, seed, output_dir, start, target_accuracy)
+    usable = with_split(images, seed, f"{output_dir}/quarantine")
+    return _learn(usable, network, epochs, seed, output_dir, target_accuracy)
 
 
 def classify_digits(
@@ -119,14 +123,15 @@ def classify_digits(
     output_dir: str,
     seed: int = SEED,
     epochs: int = EPOCHS,
-    target_accuracy: float | None = GOOD_ACCURACY,
+    network: Perceptron = Perceptron(),
+    target_accuracy: float | None = None,
 ) -> DataFrame:
-    """Train a perceptron on variants of the training images, and score all images unwarped.
+    """Train as ``train_image_model`` does, and score all images unwarped.
 
     The scores are written by split, so those of new images are in ``scores/split=unlabelled``.
     """
-    usable, network = with_split(images, seed, f"{output_dir}/quarantine"), Perceptron()
-    trained = train(_examples(usable), network, epochs, seed, output_dir, None, target_accuracy)
+    usable = with_split(images, seed, f"{output_dir}/quarantine")
+    trained = _learn(usable, network, epochs, seed, output_dir, target_accuracy)
     answer = network_answer(F.col("pixels"), network, trained.weights, block_rows=1)
     scores = score_images(usable, answer, "image_id", "label", "split")
     return write_table(scores, f"{output_dir}/scores", partition_by="split")
@@ -172,18 +177,6 @@ def digit_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_digits(images, scratch_folder(spark, "digit-scores"))
 
 
-def digit_convnet_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplied convolutional network's tensors after training on the augmented images."""
-    trained = train_image_model(
-        load_images(spark, data_dir, spread=False),
-        scratch_folder(spark, "convnet"),
-        network=Convnet(),
-        start=load_convnet(load_table(spark, data_dir, "layer_weights")),
-        target_accuracy=GOOD_ACCURACY,
-    )
-    return spark.createDataFrame(tensors_to_arrow(trained.weights))
-
-
 def digit_convnet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound image, classified by the convolutional network with the supplied tensors."""
     weights = load_convnet(load_table(spark, data_dir, "layer_weights"))

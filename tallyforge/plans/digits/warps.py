@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.images import Warp, random_warp, warp_pixels
+from tallyforge.functions.images import TRAINING_SPREAD, Warp, random_warp, warp_pixels
 from tallyforge.functions.lookup import constant
 from tallyforge.operators.sampling import TRAIN
 from tallyforge.plans.digits.tables import (
@@ -36,12 +36,14 @@ def warp_images(images: DataFrame, warps: Sequence[Warp]) -> DataFrame:
     return _apply(images, F.explode(constant(list(warps), "array<array<double>>")))
 
 
-def augment_images(images: DataFrame, epochs: Sequence[int], seed: int = SEED) -> DataFrame:
+def augment_images(
+    images: DataFrame, epochs: Sequence[int], seed: int = SEED, spread: Warp = TRAINING_SPREAD
+) -> DataFrame:
     """What training sees of each sound image, with its ``split``, in each of the epochs.
 
-    Training images get a fresh random variant per epoch. Others are only scaled.
+    Training images get a fresh variant per epoch, drawn within ``spread``. Others are only scaled.
     """
-    drawn = random_warp(F.col("image_id"), F.col("epoch"), seed)
+    drawn = random_warp(F.col("image_id"), F.col("epoch"), seed, spread)
     warp = F.when(F.col("split") == TRAIN, drawn).otherwise(F.lit(list(Warp())))
     return _apply(images.withColumn("epoch", F.explode(F.lit(list(epochs)))), warp)
 

@@ -1,13 +1,15 @@
 """Classifiers that tell disaster tweets from others by their text."""
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.subwords import MAX_LENGTH
 from tallyforge.models.epochs import Trained, train
 from tallyforge.models.examples import cached_examples, score_table
 from tallyforge.models.logistic import fit_logistic
-from tallyforge.models.networks import PieceBag, TextNetwork
+from tallyforge.models.networks import PieceBag
 from tallyforge.operators.columns import assemble_features
 from tallyforge.operators.history import training_report
 from tallyforge.operators.lemmas import TextCleaner
@@ -23,7 +25,6 @@ from tallyforge.plans.tweets.inputs import (
     with_split,
 )
 from tallyforge.sources.scratch import materialise, scratch_folder, write_table
-from tallyforge.sources.tensors import Weights
 from tallyforge.sources.vocabulary import Vocabulary
 
 
@@ -34,20 +35,18 @@ def train_text_model(
     output_dir: str,
     seed: int = SEED,
     epochs: int = EPOCHS,
-    network: TextNetwork | None = None,
-    start: Weights | None = None,
-    target_accuracy: float | None = None,
+    max_length: int = MAX_LENGTH,
 ) -> Trained:
-    """Clean, split and encode the labelled tweets, then train a network, by default a piece bag.
+    """Clean and split the labelled tweets, encode them at ``max_length``, and train a piece bag.
 
     ``output_dir`` receives the examples, the vocabulary and each epoch's weights. Run again with
     the same folder, the job goes on from the last finished epoch.
     """
-    examples = publish_training_table(tweets, cleaner, vocabulary, output_dir, seed).selectExpr(
+    table = publish_training_table(tweets, cleaner, vocabulary, output_dir, seed, max_length)
+    examples = table.selectExpr(
         "tweet_id AS key", "target AS label", "split", "input_ids AS inputs"
     )
-    network = network or PieceBag.of(vocabulary)
-    return train(examples, network, epochs, seed, output_dir, start, target_accuracy)
+    return train(examples, PieceBag.of(vocabulary, width=max_length), epochs, seed, output_dir)
 
 
 def classify_tweets(
@@ -59,18 +58,35 @@ def classify_tweets(
 ) -> DataFrame:
     """Learn from which pieces the training tweets contain, and score every tweet.
 
-    This model reads whole texts, however long. The scores are written by split, so the
-    predictions for new tweets are in ``scores/split=unlabelled``.
+    This model reads whole texts, however long. It is stored with its vocabulary. The scores are
+    written by split, so the predictions for new tweets are in ``scores/split=unlabelled``.
     """
     encoded = encode(cleaner.clean(with_split(tweets, seed), "tweet_id"), "clean_text", vocabulary)
     pieces = materialise(encoded.select("tweet_id", "target", "split", "piece_ids"), "pieces")
+    vectors = _with_presence(pieces, vocabulary)
+    model = fit_training_tweets(vectors, reg_param=0.05, elastic_net=0.2)
+    model.write().overwrite().save(f"{output_dir}/model")
+    vocabulary.save(f"{output_dir}/vocabulary")
+    scores = score_table(vectors, model).drop("raw_prediction")
+    return write_table(scores, f"{output_dir}/scores", partition_by="split")
+
+
+def score_tweets(tweets: DataFrame, cleaner: TextCleaner, model_dir: str) -> DataFrame:
+    """Score tweets with what ``classify_tweets`` stored, given the cleaner that it had."""
+    vocabulary = Vocabulary.load(tweets.sparkSession, f"{model_dir}/vocabulary")
+    encoded = encode(cleaner.clean(tweets, "tweet_id"), "clean_text", vocabulary)
+    vectors = _with_presence(encoded.select("tweet_id", "piece_ids"), vocabulary)
+    model = LogisticRegressionModel.load(f"{model_dir}/model")
+    return score_table(vectors, model).drop("raw_prediction")
+
+
+def _with_presence(pieces: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``piece_ids`` by ``features``, which say for each token whether it occurs."""
     presence = CountVectorizerModel.from_vocabulary(
-        [str(i) for i in sorted(vocabulary.ids.values())], "pieces", "features", binary=True
+        [str(i) for i in sorted(vocabulary.ids.values())], "piece_ids", "features", binary=True
     )
-    as_text = pieces.withColumn("pieces", F.col("piece_ids").cast("array<string>"))
-    vectors = presence.transform(as_text).select("tweet_id", "target", "split", "features")
-    scores = score_table(vectors, fit_training_tweets(vectors, reg_param=0.05, elastic_net=0.2))
-    return write_table(scores.drop("raw_prediction"), f"{output_dir}/scores", partition_by="split")
+    as_text = pieces.withColumn("piece_ids", F.col("piece_ids").cast("array<string>"))
+    return presence.transform(as_text).drop("piece_ids")
 
 
 def fit_training_tweets(tweets: DataFrame, reg_param: float, elastic_net: float = 0.0):

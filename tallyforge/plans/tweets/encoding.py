@@ -32,10 +32,12 @@ EPOCHS, STEPS_PER_EPOCH, BATCH_SIZE = 10, 200, 16
 ENCODED_COLUMNS = ("input_ids", "token_type_ids", "attention_mask")
 
 
-def encode(table: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
+def encode(
+    table: DataFrame, text: str, vocabulary: Vocabulary, max_length: int = MAX_LENGTH
+) -> DataFrame:
     """Add all ``piece_ids`` of a text column and the three fixed-length ``ENCODED_COLUMNS``."""
     pieces = table.withColumn("piece_ids", piece_ids(F.col(text), vocabulary))
-    return pieces.withColumns(fixed_length(F.col("piece_ids"), vocabulary))
+    return pieces.withColumns(fixed_length(F.col("piece_ids"), vocabulary, max_length))
 
 
 def publish_training_table(
@@ -44,10 +46,11 @@ def publish_training_table(
     vocabulary: Vocabulary,
     output_dir: str,
     seed: int = SEED,
+    max_length: int = MAX_LENGTH,
 ) -> DataFrame:
     """Write the encoded labelled tweets, by split, and the vocabulary; return the tweets."""
     labelled = with_split(tweets.where(is_labelled()), seed)
-    encoded = encode(cleaner.clean(labelled, "tweet_id"), "clean_text", vocabulary)
+    encoded = encode(cleaner.clean(labelled, "tweet_id"), "clean_text", vocabulary, max_length)
     vocabulary.save(f"{output_dir}/vocabulary")
     examples = encoded.select("tweet_id", "target", "split", *ENCODED_COLUMNS)
     return write_table(examples, f"{output_dir}/examples", partition_by="split")

@@ -76,6 +76,16 @@ def digit_images(draw):
     return [row | {"image_id": FIRST_ID + n} for n, row in enumerate(rows)]
 
 
+def convnet_weights(draw):
+    """Random kernels scaled to their number of inputs, and positive values elsewhere."""
+    return {
+        name: draw.normal(0, np.prod(shape[:-1]) ** -0.5, shape)
+        if name.endswith("kernel")
+        else draw.uniform(0.2, 1, shape)
+        for name, shape in Convnet.tensor_shapes().items()
+    }
+
+
 def all_tables():
     """Every table that the learning jobs read, as lists of row dicts."""
     draw = np.random.default_rng(0)
@@ -89,5 +99,5 @@ def all_tables():
         "stop_words": [{"word": "the"}],
         "verb_lexicon": [{"word": "burn"}, {"word": "rescue"}],
         "subword_vocab": [{"token": t, "token_id": FIRST_ID - 7 * n} for n, t in enumerate(tokens)],
-        "layer_weights": tensors_to_arrow(Convnet().initial_weights(0)).to_pylist(),
+        "layer_weights": tensors_to_arrow(convnet_weights(draw)).to_pylist(),
     }

@@ -8,6 +8,7 @@ import pytest
 
 from tallyforge.cli import main
 from tallyforge.plans.feeds.loading import FeedTable
+from tallyforge.plans.sales.report import read_report
 from tallyforge.plans.sales.upkeep import invoice_table
 from tallyforge.sources.feeds import DIGITS, PATIENTS, RECEIPTS, TWEETS
 from tallyforge.streaming.sales import read_measures
@@ -34,7 +35,7 @@ def count(path):
 
 def test_sales(small_dir, tmp_path, capsys):
     path, records = as_csv(f"{small_dir}/till_receipts.parquet", RECEIPTS, tmp_path)
-    main(["sales-report", path, str(tmp_path), "--run-date", "2021-03-01", "--multi-line"])
+    main(["sales-report", path, str(tmp_path), "--run-date", "2021-03-01"])
     assert capsys.readouterr().out == "output_March.csv\n"
     parts, written = sorted(tmp_path.glob("output_March.csv/part-*.csv")), []
     for part in parts:
@@ -62,15 +63,29 @@ def test_text(small_dir, tmp_path):
     assert count(tmp_path / "features") == records
     (tmp_path / "verbs.csv").write_text("word,base\nrun,\nran,run\n")
     tables = [f"--lexicon={tmp_path}/verbs.csv", f"--vocabulary={small_dir}/subword_vocab.parquet"]
-    main(["text-report", path, str(tmp_path), "--epochs", "2", *tables])
+    main(["text-report", path, str(tmp_path), "--epochs", "2", "--max-length", "9", *tables])
     assert count(tmp_path / "history") == 2
+    assert set(map(len, pq.read_table(tmp_path / "examples")["input_ids"])) == {9}
 
 
-@pytest.mark.parametrize(("options", "tensors"), [([], 4), (["--convnet"], 44)])
-def test_images(small_dir, tmp_path, options, tensors):
+def test_labelled_and_unlabelled_images_come_in_two_files(sample_dir, tmp_path):
+    labelled, _ = as_csv(f"{sample_dir}/digit_images.parquet", DIGITS, tmp_path)
+    new = tmp_path / "new.csv"
+    new.write_text(",".join(DIGITS.needed_headers) + ("\n0" + ",0" * 783) * 3)
+    losses = []
+    for name, options in (("usual", []), ("still", ["--rotation=0", "--zoom=0", "--shift=0"])):
+        folder = tmp_path / name
+        options += [f"--unlabelled={new}", "--epochs=2"]
+        main(["image-classify", labelled, str(folder), *options])
+        assert count(folder / "scores/split=unlabelled") == 1 + 3
+        losses.append(pq.read_table(folder / "history")["loss"][-1].as_py())
+    assert losses[1] < losses[0]
+
+
+def test_images(small_dir, tmp_path):
     path, records = as_csv(f"{small_dir}/digit_images.parquet", DIGITS, tmp_path)
-    main(["image-report", path, str(tmp_path), "--epochs", "2", *options])
-    assert (count(tmp_path / "history"), count(tmp_path / "weights")) == (2, tensors)
+    main(["image-report", path, str(tmp_path), "--epochs", "2"])
+    assert (count(tmp_path / "history"), count(tmp_path / "weights")) == (2, 4)
     main(["image-score", path, str(tmp_path), "--model", str(tmp_path)])
     assert records - count(tmp_path / "quarantine") <= count(tmp_path / "scores") <= records
 
@@ -94,12 +109,37 @@ def test_commands_on_parquet_tables(small_dir, tmp_path, command, table, written
     assert any(tmp_path.glob(f"{written}/part-*"))
 
 
-def test_encoder(small_dir, tmp_path):
-    tweets = f"{small_dir}/tweets.parquet"
-    arguments = [tweets, str(tmp_path), f"--vocabulary={small_dir}/subword_vocab.parquet"]
-    main(["encoder-train", *arguments, "--epochs", "1"])
-    main(["encoder-score", *arguments, "--model", str(tmp_path)])
-    assert count(tmp_path / "scores") == count(tweets)
+def test_labelled_and_unlabelled_tweets_come_in_two_files(sample_dir, tmp_path):
+    labelled, records = as_csv(f"{sample_dir}/tweets.parquet", TWEETS, tmp_path)
+    new = tmp_path / "new.csv"
+    new.write_text("text,id,keyword,location\nfire flood,1,,\ncat song,2,,\n")
+    vocabulary = f"--vocabulary={sample_dir}/subword_vocab.parquet"
+    main(["text-classify", labelled, str(tmp_path), f"--unlabelled={new}", vocabulary])
+    assert count(tmp_path / "scores") == records + 2
+    main(["text-score", str(new), f"{tmp_path}/later", "--model", str(tmp_path)])
+    scores = pq.read_table(tmp_path / "later/scores").sort_by("tweet_id")
+    assert scores["prediction"].to_pylist() == [1, 0]
+
+
+def test_another_tax_rate(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", till_receipts=[receipt(1, price=10.0, quantity=2)])
+    main(["sales-report", folder, str(tmp_path), "--run-date", "2021-03-01", "--tax-pct", "7.5"])
+    written = read_report(spark, f"{tmp_path}/output_March.csv", tax_type="double")
+    line = written.first()
+    assert (line.tax_pct, line.price_incl_tax, line.customer_total) == (7.5, 10.75, 21.5)
+
+
+def test_deliveries_are_told_apart_by_path_and_content(spark, tmp_path, caplog):
+    def merge(month, entry_id):
+        folder = write_tables(tmp_path / month, till_receipts=[receipt(entry_id)])
+        main(["merge", f"{folder}/till_receipts.parquet", f"{tmp_path}/out", "--table", "invoices"])
+
+    for month, entry_id in (("2020-01", 1), ("2020-02", 2), ("2020-02", 2)):
+        merge(month, entry_id)
+    assert caplog.text.count("skipped") == 1
+    with pytest.raises(ValueError, match="2020-02/till_receipts.parquet was delivered with other"):
+        merge("2020-02", 3)
+    assert invoice_table(spark, f"{tmp_path}/out").read().count() == 2
 
 
 def test_dirty_files(spark, tmp_path):
@@ -110,6 +150,9 @@ def test_dirty_files(spark, tmp_path):
     assert count(tmp_path / "audit-records/columns") == 4
     outcomes = FeedTable(spark, TWEETS, f"{tmp_path}/load-records").outcomes()
     assert sorted(outcomes.select("line_no", "status").collect()) == [(2, "malformed"), (3, "ok")]
+    (tmp_path / "in.csv").write_text("id,keyword,location,text\n3,,,new\n")
+    with pytest.raises(ValueError, match="other content"):
+        main(["load-records", f"{tmp_path}/in.csv", f"{tmp_path}/load-records", "--feed", "tweets"])
 
 
 def test_evaluation(small_dir, tmp_path):

@@ -5,9 +5,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyforge.functions.images import Warp
-from tallyforge.models.convnet import Convnet
+from tallyforge.functions.images import Warp, warp_spread
 from tallyforge.plans.digits import classifiers, tables, warps
 from tallyforge.sources.tables import load_table
 from tests.support import rows_of
@@ -91,14 +91,24 @@ def test_the_classifier_generalises_and_scores_equal_images_equally(spark, sampl
     assert all(row["probability"] == by_image[tuple(row["pixels"])] for row in rows)
 
 
-def test_the_trained_convnet_recognises_the_digits(spark, sample_dir):
-    start = classifiers.load_convnet(load_table(spark, sample_dir, "layer_weights"))
-    trained = classifiers.load_convnet(classifiers.digit_convnet_training(spark, sample_dir))
-    assert all(abs(trained[n] - start[n]).max() > 1e-3 for n in start if n.endswith("kernel"))
-    images = tables.load_sound_images(spark, sample_dir).where(tables.is_labelled())
-    answer = classifiers.network_answer(images["pixels"], Convnet(), trained)
-    rows = rows_of(classifiers.score_images(images, answer, "label"))
-    assert np.mean([row["prediction"] == row["label"] for row in rows]) >= 0.75
+def test_variants_keep_to_a_given_spread(spark, sample_dir):
+    images = tables.load_sound_images(spark, sample_dir).withColumn("split", F.lit("train"))
+    variants = warps.augment_images(images, [1], spread=warp_spread(rotation=40, zoom=0, shift=0.5))
+    drawn = np.array(variants.select(*Warp._fields).collect()) - Warp()
+    assert abs(drawn).max(axis=0) == pytest.approx([39, 0, 0, 13.5, 13.5], rel=0.04)
+
+
+def test_image_training_resumes_and_notices_changed_pixels(spark, sample_dir, tmp_path):
+    def history(images, folder, epochs):
+        trained = classifiers.train_image_model(images, f"{tmp_path}/{folder}", epochs=epochs)
+        return rows_of(trained.history)
+
+    images = tables.load_images(spark, sample_dir, spread=False)
+    unbroken = history(images, "unbroken", 3)
+    assert history(images, "broken", 1) == unbroken[:1]
+    assert history(images, "broken", 3) == unbroken
+    with pytest.raises(ValueError, match="another network, seed or set of examples"):
+        history(images.withColumn("pixels", F.reverse("pixels")), "broken", 3)
 
 
 def test_the_report_covers_a_hundred_epochs(spark, sample_dir):

@@ -82,11 +82,6 @@ def test_text_rules(spark, function, cases):
     assert evaluate(spark, "string", cases, function) == list(cases.values())
 
 
-def test_removing_words_keeps_order_and_repeats(spark):
-    kept = evaluate(spark, "array<string>", [list("babcb")], lambda c: text.remove_words(c, ["a"]))
-    assert kept == [list("bbcb")]
-
-
 def test_every_short_record_splits_as_the_format_says(spark):
     field = r'("([^"]|"")*"|[^",\r\n]*)'
     records = ["".join(r) for n in range(1, 8) for r in itertools.product('a",\n', repeat=n)]

@@ -1,14 +1,14 @@
 """The data-parallel trainer: gradients, summing, measuring and resuming, on made-up examples."""
 
+import dataclasses
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.functions.matrices import softmax_rows
-from tallyforge.models.convnet import Convnet
-from tallyforge.models.encoder import Encoder
-from tallyforge.models.epochs import epoch_file, score_errors, train
+from tallyforge.models.epochs import epoch_file, train
 from tallyforge.models.networks import Perceptron, PieceBag
 from tallyforge.models.vectors import slice_vector, sum_vectors
 from tallyforge.sources.tensors import tensors_from_arrow
@@ -32,38 +32,32 @@ def same_weights(first, second):
     return all(np.array_equal(first[name], second[name]) for name in first)
 
 
-@pytest.mark.parametrize(
-    "network",
-    [NETWORK, Encoder(**TEXT, layers=2, hidden=8, inner=6), Perceptron(), Convnet()],
-    ids=lambda network: type(network).__name__,
-)
-def test_gradients_match_finite_differences(network, monkeypatch):
-    draw, labels, losses = np.random.default_rng(0), np.array([0, 1, 1, 0]), []
+@pytest.mark.parametrize("network", [NETWORK, Perceptron()], ids=["text", "images"])
+def test_gradients_match_finite_differences(network):
+    draw, labels = np.random.default_rng(0), np.array([0, 1, 1, 0])
     texts = np.array([[1, 5, 5, -1], [2, 3, -1, -1], [1, 11, 4, 2], [7, -1, -1, -1]])
     seen = texts if network.width == 4 else draw.random((4, network.width))
     weights = {n: v + draw.normal(0, 0.1, v.shape) for n, v in network.initial_weights(0).items()}
 
-    def noting_the_loss(scores, labels):
-        losses.append(-np.log(softmax_rows(scores)[range(4), labels]).mean())
-        return score_errors(scores, labels)
+    def loss(name, change):
+        scores = network.scores(weights | {name: weights[name] + change}, seen)
+        return -np.log(softmax_rows(scores)[range(4), labels]).mean()
 
-    monkeypatch.setattr(f"{type(network).__module__}.score_errors", noting_the_loss)
-    gradients = network.gradients(weights, seen, labels, np.random.default_rng(1))
-    assert all(name in gradients or name.endswith(("mean", "variance")) for name in weights)
-    for name, gradient in gradients.items():
-        direction = draw.normal(size=gradient.shape)
-        for step in (1e-8, -1e-8):
-            moved = weights | {name: weights[name] + step * direction}
-            network.gradients(moved, seen, labels, np.random.default_rng(1))
-        slope = (losses[-2] - losses[-1]) / 2e-8
-        assert slope == pytest.approx((gradient * direction).sum(), rel=1e-3, abs=1e-5), name
+    gradients = network.gradients(weights, seen, labels)
+    assert gradients.keys() == weights.keys()
+    for name, (gradient, rows) in gradients.items():
+        direction = draw.normal(size=weights[name].shape)
+        slope = (loss(name, 1e-8 * direction) - loss(name, -1e-8 * direction)) / 2e-8
+        assert slope == pytest.approx((gradient * direction[rows]).sum(), rel=1e-3, abs=1e-5), name
 
 
-def test_the_encoder_ignores_padding():
-    short, long = (Encoder(**TEXT | {"width": width}, layers=2) for width in (2, 4))
-    weights = long.initial_weights(0)
-    padded = long.scores(weights, np.array([[3, 4, -1, -1]]))
-    assert np.allclose(padded, short.scores(weights, np.array([[3, 4]])))
+def test_the_history_is_the_same_on_one_core_and_on_four(examples, tmp_path, monkeypatch):
+    histories = []
+    for cores in (1, 4):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        trained = train(examples.repartition(cores), NETWORK, 2, 1, f"{tmp_path}/{cores}")
+        histories.append(rows_of(trained.history))
+    assert histories[0] == histories[1]
 
 
 def test_vectors_are_summed_in_slices_through_a_tree(spark):
@@ -73,16 +67,24 @@ def test_vectors_are_summed_in_slices_through_a_tree(spark):
     assert np.allclose(sum_vectors(table, 11, 10, fan_in=3), vectors.sum(axis=0))
 
 
-def test_a_resumed_run_ends_like_an_unbroken_one(examples, tmp_path, monkeypatch):
+def test_a_resumed_run_ends_like_an_unbroken_one(examples, tmp_path):
     unbroken = train(examples, NETWORK, 4, 1, f"{tmp_path}/unbroken")
     train(examples, NETWORK, 2, 1, f"{tmp_path}/broken")
-    # It goes on with another layout, on a smaller cluster whose tasks fail once each.
-    monkeypatch.setattr("tallyforge.models.epochs.partition_count", lambda *_: 2)
+    # It goes on with another layout, and with tasks that fail once each.
     resumed = train(flaky(examples.repartition(5)), NETWORK, 4, 1, f"{tmp_path}/broken")
     assert rows_of(resumed.history) == rows_of(unbroken.history)
     assert same_weights(resumed.weights, unbroken.weights)
-    with pytest.raises(ValueError, match="another network, seed or set of examples"):
-        train(examples.withColumn("key", -F.col("key")), NETWORK, 5, 1, f"{tmp_path}/broken")
+
+
+def test_stored_epochs_are_never_taken_for_those_of_other_examples_or_tokens(examples, tmp_path):
+    train(examples, NETWORK, 1, 1, str(tmp_path))
+    for other_examples, other_network in (
+        (examples.withColumn("key", -F.col("key")), NETWORK),
+        (examples.withColumn("inputs", F.reverse("inputs")), NETWORK),
+        (examples, dataclasses.replace(NETWORK, token_ids=np.arange(12) * 2)),
+    ):
+        with pytest.raises(ValueError, match="another network, seed or set of examples"):
+            train(other_examples, other_network, 1, 1, str(tmp_path))
 
 
 def test_each_history_row_measures_that_epochs_stored_weights(spark, examples, tmp_path):

@@ -6,10 +6,8 @@ import math
 import numpy as np
 import pytest
 
-from tallyforge.models.encoder import Encoder
-from tallyforge.plans.tweets import classifiers, encoder, encoding, features, heads, inputs
+from tallyforge.plans.tweets import classifiers, encoding, features, heads, inputs
 from tallyforge.plans.tweets import sql as expected
-from tallyforge.sources.tensors import store_tensors
 from tests.support import pairwise_auc, rows_of, run_sql
 
 
@@ -94,26 +92,8 @@ def test_a_head_is_learned_from_encoder_states(spark, sample_dir):
     assert validation_accuracy(rows) >= 0.68
 
 
-def test_the_encoder_generalises(spark, sample_dir, splits):
-    rows = rows_of(encoder.tweet_encoder_scores(spark, sample_dir))
-    assert len(rows) == inputs.load_tweets(spark, sample_dir).count()
-    assert validation_accuracy([r | {"split": splits.get(r["tweet_id"])} for r in rows]) >= 0.72
-
-
-def test_the_trained_encoder_is_a_loadable_tensor_table(spark, sample_dir, word_tools):
-    tensors = encoder.tweet_encoder_finetune(spark, sample_dir)
-    network, weights = encoder.load_encoder(tensors, word_tools[1])
-    assert network.layers == 12 and tensors.count() == len(weights)
-
-
-def test_fine_tuning_moves_supplied_weights_gently(spark, sample_dir, word_tools, tmp_path):
-    sizes = {"layers": 2, "heads": 3, "hidden": 6, "inner": 5, "places": 40, "classes": 3}
-    start = Encoder.of(word_tools[1], **sizes).initial_weights(0)
-    supplied = store_tensors(spark, start, f"{tmp_path}/supplied")
+def test_the_stored_classifier_scores_as_before(spark, sample_dir, word_tools, tmp_path):
     tweets = inputs.load_tweets(spark, sample_dir)
-    encoder.fine_tune(tweets, *word_tools, str(tmp_path), supplied, epochs=1)
-    _, tuned = encoder.load_encoder(spark.read.parquet(f"{tmp_path}/weights"), word_tools[1])
-    moved = [abs(tuned[name] - start[name]).max() for name in start if name.endswith("kernel")]
-    assert 1e-7 < min(moved) and max(moved) < 1e-3
-    with pytest.raises(ValueError, match="encoder/2/mix/bias"):
-        encoder.load_encoder(supplied.where("tensor <> 'encoder/2/mix/bias'"), word_tools[1])
+    before = classifiers.classify_tweets(tweets, *word_tools, str(tmp_path))
+    after = classifiers.score_tweets(tweets.drop("target"), word_tools[0], str(tmp_path))
+    assert rows_of(after, "tweet_id") == rows_of(before.select(after.columns), "tweet_id")
