@@ -3,8 +3,8 @@
 Each paragraph digest is added to one cell in each of three tables. A cell keeps a count, the XOR of
 its digests and the XOR of their checksums. Subtracting two sketches cancels what the texts share.
 A cell that is left with a single digest gives it away, and taking that digest out of its other
-cells frees more, until nothing is left. If peeling gets stuck, both texts are sketched again at four
-times the width.
+cells frees more, until nothing is left. If peeling gets stuck, both texts are sketched again at
+four times the width.
 
 A sketch is held as the ascending array of its cells that are not empty. Everything here is a
 function of columns in one row, so nothing is shuffled, and ties, repeated rows, other columns and
@@ -89,7 +89,8 @@ def reconcile(left: Column, right: Column, width: int = WIDTH) -> Column:
     def compare(sides: Column) -> Column:
         def attempt(earlier: Column, wide: Column) -> Column:
             def sketched(side: Column) -> Column:
-                return F.when(wide == width, side["sketch"]).otherwise(sketch(side["digests"], wide))
+                wider = sketch(side["digests"], wide)
+                return F.when(wide == width, side["sketch"]).otherwise(wider)
 
             difference = once(F.transform(sides, sketched), lambda both: subtract(both[0], both[1]))
             return F.when(earlier["complete"], earlier).otherwise(peel(difference, wide))
@@ -113,7 +114,7 @@ def likeness(left: Column, right: Column, width: int = WIDTH) -> Column:
 
 def to_fingerprint(cells: Column, width: int = WIDTH) -> Column:
     """A sketch as text: its width, then ``cell:count:digests:checks`` in hexadecimal for each."""
-    spelt = F.transform(cells, lambda cell: F.concat_ws(":", *(F.hex(cell[name]) for name in _CELL)))
+    spelt = F.transform(cells, lambda cell: F.concat_ws(":", *(F.hex(cell[n]) for n in _CELL)))
     return F.concat_ws(" ", F.lit(str(width)), spelt)
 
 

@@ -24,7 +24,8 @@ from tallyforge.llm.tasks import chunks, settle, whole_text
 
 # A node weighs its shingles and this much, so that a tile is bounded in both rows and bytes.
 _ROW_WEIGHT = 1024
-_SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature array<bigint>"
+_SIGNED = """doc_id bigint, text_hash bigint, n_shingles bigint, digest binary,
+    signature array<bigint>"""
 
 
 def near_duplicates(
@@ -178,8 +179,8 @@ def _random_cells(members: DataFrame) -> DataFrame:
     """A small neighbourhood is one cell. In a large one, each node joins two, which ties them."""
     two_tiles = F.array_distinct(F.array(*(_tile(2 * F.col("tiles"), draw) for draw in (0, 1))))
     tiles = F.when(F.col("tiles") > 1, two_tiles).otherwise(F.array(F.lit(0)))
-    placed = members.select("hub", "node", F.col("node").alias("label"), F.explode(tiles).alias("a"))
-    return placed.withColumns({"b": F.col("a"), "probe": F.lit(True)})
+    placed = members.select("hub", "node", F.explode(tiles).alias("a"))
+    return placed.withColumns({"b": F.col("a"), "label": F.col("node"), "probe": F.lit(True)})
 
 
 def _remaining_cells(labelled: DataFrame, tile_weight: int) -> DataFrame:

@@ -32,7 +32,7 @@ def plan_sequences(
     counts: Mapping[int, int], capacity: int, large_share: float, groups: int
 ) -> list[Batch]:
     """Pack ``counts[length]`` pieces of each length; large ones exceed that share of a sequence."""
-    large = {length: n for length, n in counts.items() if large_share * capacity < length < capacity}
+    large = {size: n for size, n in counts.items() if large_share * capacity < size < capacity}
     queues = round_up(large, groups)
     batches = []
     for sizes, uses in configurations({size: _total(q) for size, q in queues.items()}, capacity):

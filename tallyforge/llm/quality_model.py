@@ -115,7 +115,8 @@ def fit(
     random = np.random.default_rng(seed)
     embeddings = np.zeros((subwords.buckets, width), np.float32)
     output = random.normal(0, width**-0.5, (_CLASSES, width)).astype(np.float32)
-    bags = [bag for rows in chunk_bounds(texts, _CHUNK_BYTES) for bag in _bags(texts[rows], subwords)]
+    lots = (texts[rows] for rows in chunk_bounds(texts, _CHUNK_BYTES))
+    bags = [bag for lot in lots for bag in _bags(lot, subwords)]
     # Each vector's step shrinks with the gradients that it has had, so rare features learn too.
     seen_by_bucket = np.full(subwords.buckets, _STEP_DAMPING, np.float32)
     seen_by_output = 1.0
@@ -127,7 +128,8 @@ def fit(
         errors = np.exp(logits - np.logaddexp.reduce(logits))
         errors[labels[example]] -= 1
         on_hidden = errors @ output
-        seen_by_bucket[buckets] = seen = seen_by_bucket[buckets] + shares**2 * (on_hidden @ on_hidden)
+        seen = seen_by_bucket[buckets] + shares**2 * (on_hidden @ on_hidden)
+        seen_by_bucket[buckets] = seen
         seen_by_output += (errors @ errors) * (hidden @ hidden)
         embeddings[buckets] = vectors - np.outer(rate * shares / np.sqrt(seen), on_hidden)
         output -= np.outer(rate * errors / np.sqrt(seen_by_output), hidden)

@@ -186,7 +186,9 @@ class SentencePieces:
     def encode(self, text: Column | str, begin: bool = True, end: bool = True) -> Column:
         """The ids of a text. A null or empty one has only the begin and end ids."""
         model = self._model
-        encode = text_function(lambda texts: model().encode(texts, begin, end).to_binary(), "binary")
+        encode = text_function(
+            lambda texts: model().encode(texts, begin, end).to_binary(), "binary"
+        )
         return encode(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:

@@ -134,7 +134,7 @@ class TextEncoder:
 
     def _reaches_across_cuts(self, token: dict) -> bool:
         content = token["content"]
-        looks_around = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
+        looks_around = any(map(token.get, ("lstrip", "rstrip", "single_word", "normalized")))
         return looks_around or content.split() != [content] or "." in content or "," in content
 
 

@@ -115,7 +115,8 @@ def fit(
     present = _presence(texts, features)
     pairs = list(counterfactuals(texts, identity_terms))
     said, swapped = (
-        _presence(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1)
+        _presence(pa.array([pair[side] for pair in pairs], pa.string()), features)
+        for side in (0, 1)
     )
     # Stems and pairs cost more, so that they are used only where whole words do not suffice.
     costs = sparsity * np.where(features & _DERIVED, 2, 1)
@@ -211,7 +212,7 @@ def _presence(texts: pa.Array, features: np.ndarray) -> _Matrix:
 
 
 def _telling_features(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The features that most clearly occur in a larger share of the toxic texts than of the rest."""
+    """The features that are most clearly commoner in toxic texts than in the others."""
     toxic = texts.filter(pa.array(labels == 1))
     hashes = (_hashed_features(toxic[rows])[1] for rows in chunk_bounds(toxic))
     seen = np.concatenate([np.empty(0, np.uint64), *hashes])

@@ -89,8 +89,8 @@ def linked_groups(rows, size, percent):
     group = {doc_id: doc_id for doc_id in sets}
     for a, left in sets.items():
         for b, right in sets.items():
-            sized = a < b and group[a] != group[b] and 0 < len(left) < 2 * len(right) < 4 * len(left)
-            if sized and 100 * (both := len(left & right)) >= percent * (len(left) + len(right) - both):
+            both = len(left & right) if a < b else 0
+            if both and 100 * both >= percent * (len(left) + len(right) - both):
                 low, high = sorted((group[a], group[b]))
                 group = {key: low if value == high else value for key, value in group.items()}
     return group

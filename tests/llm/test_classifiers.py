@@ -13,7 +13,7 @@ from tests.support import flaky, rows_of
 LABELS = "doc_id bigint, toxic int, quality int"
 # Made-up insults, and made-up ways to corrupt a text.
 INSULTS = ["snarfwit", "Grumbleskull", "dröhnkopf", "blorp"]
-CORRUPTIONS = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "#$ ")]
+CORRUPTIONS = [str.upper, lambda s: s.replace(" ", " | "), lambda s: s.replace(" ", "#$ ")]
 
 
 def abusive(seed):
@@ -30,10 +30,12 @@ def fitted(module, negatives, positives, **settings):
 
 
 def test_one_insult_is_found_anywhere_in_a_text_of_any_length():
-    model = fitted(toxicity, [prose(n, 50) for n in range(200)], list(map(abusive, range(200, 260))))
+    model = fitted(toxicity, [prose(n, 50) for n in range(200)], [*map(abusive, range(200, 260))])
     long = prose(999, 100_000)
-    assert model.probabilities(pa.array([f"{long} “BLORP”", *map(abusive, range(500, 550))])).min() > 0.7
-    assert model.probabilities(pa.array([long, *(prose(n, 50) for n in range(600, 650))])).max() < 0.3
+    insulting = pa.array([f"{long} “BLORP”", *map(abusive, range(500, 550))])
+    harmless = pa.array([long, *(prose(n, 50) for n in range(600, 650))])
+    assert model.probabilities(insulting).min() > 0.7
+    assert model.probabilities(harmless).max() < 0.3
 
 
 def test_the_counterfactual_penalty_clears_neutral_mentions_of_a_group():
@@ -56,7 +58,7 @@ def test_counterfactuals_swap_whole_terms_within_their_kind():
 
 
 def test_subwords_judge_words_that_training_never_saw():
-    model = fitted(quality_model, list(map(junk, range(60))), [prose(n, 50) for n in range(60, 200)])
+    model = fitted(quality_model, [*map(junk, range(60))], [prose(n, 50) for n in range(60, 200)])
     unseen = " ".join(f"{a}chedi{b}fogu" for a in ("ka", "le", "mi") for b in ("ra", "ti", "vu"))
     good, shouted, spoilt = model.probabilities(
         pa.array([unseen, unseen.upper(), unseen.replace(" ", "#$ ")])

@@ -41,7 +41,8 @@ def test_hashed_sets_overlap_as_the_shingles_do(size):
     texts = [text or "" for text in ODD_TEXTS] + ["A b", "a\x0bB", "a b c", "É b c", "é b c d"]
     hashed = [set(found.tolist()) for found in shingle_sets(pa.array(texts), size)]
     plain = [shingles(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_signatures_within_the_radius_always_share_a_key(spark):
@@ -83,7 +84,8 @@ def test_threshold_odd_texts_and_lost_tasks(spark):
         return " ".join(f"{mark}{number}" for number in range(count + 2))
 
     long = prose(1, 60_000)
-    at_threshold, below = (numbered("a", 100), numbered("A", 85)), (numbered("b", 100), numbered("b", 84))
+    at_threshold = numbered("a", 100), numbered("A", 85)
+    below = numbered("b", 100), numbered("b", 84)
     rows = list(enumerate([*ODD_TEXTS * 2, *at_threshold, *below, long, long[9000:], long[:9000]]))
     docs = with_clashing_columns(documents(spark, rows), "node", "digest", "kept", "text_hash")
     assert_exact(flaky(docs), rows)

@@ -10,8 +10,8 @@ LABELS = "doc_id bigint, quality int, toxic int"
 
 
 def write_inputs(spark, folder, rows, labels):
-    docs = small_table(spark, rows, DOCUMENTS).withColumn("n_chars", F.length("text").cast("bigint"))
-    docs = with_clashing_columns(docs, "row", "key", "kept", "n_words", "repeats", "score", "length")
+    docs = small_table(spark, rows, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long"))
+    docs = with_clashing_columns(docs, *"row key kept n_words repeats score length".split())
     docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -59,7 +59,7 @@ def test_each_stratum_gets_the_best_cutoff_that_its_labels_certify(spark):
     ]
     members = [group[:3] for group in groups for _ in range(group[3])]
     rows = [(doc_id, *member) for doc_id, member in enumerate(members)]
-    table = small_table(spark, rows * 2, "doc_id bigint, lang string, quality int, n_symbols bigint")
+    table = small_table(spark, rows * 2, "doc_id long, lang string, quality int, n_symbols long")
     others = {name: F.lit(0) for name in STATISTICS if name != "n_symbols"}
     described = with_clashing_columns(table, "kept", "broken_rules", "stratum", "label")
     described = described.withColumns({**others, "base_failed": F.col("doc_id") == len(rows) - 1})

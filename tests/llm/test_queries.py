@@ -63,7 +63,8 @@ def test_repeated_passages(spark, small_dir, rows):
 
 def test_near_duplicate_groups(spark, small_dir, rows):
     found = rows_of(queries.near_duplicate_groups(spark, small_dir))
-    assert {row["doc_id"]: row["component_id"] for row in found} == corpus.linked_groups(rows, 3, 85)
+    expected = corpus.linked_groups(rows, 3, 85)
+    assert {row["doc_id"]: row["component_id"] for row in found} == expected
 
 
 def test_page_texts_are_the_articles(spark, small_dir):
@@ -85,7 +86,7 @@ def test_stored_token_ids(spark, small_dir, rows):
 
 
 def test_sentence_piece_round_trip(spark, small_dir, rows):
-    library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    library = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     found = rows_of(queries.sentence_piece_round_trip(spark, small_dir), "doc_id")
     for (doc_id, text), row in zip(rows, found, strict=True):
         ids = library.encode(text, add_bos=True, add_eos=True)
