@@ -8,9 +8,10 @@ leading bytes, and only about one suffix in fourteen has to be sorted for window
 
 A record is a row of bytes, made so that comparing rows compares suffixes and then documents:
 
-    suffix | bytes before it | reach before, reach after | document | variant, place of the anchor
+    suffix | bytes before it | reach before, reach after | document | variant | places
 
-Bytes that none of its windows holds are zero.
+Bytes that none of its windows holds are zero. In a text like ``ababab``, equal records follow each
+other closely; they become one, whose places are the first and the last of their anchors.
 """
 
 from collections.abc import Iterator
@@ -105,8 +106,8 @@ class Suffixes:
             tail = self._tail(records)
             tail[:, 0] = documents[owners].view(np.uint64) ^ _SIGN
             tail[:, 1] = variants[owners].view(np.uint64)
-            tail[:, 2] = begin + anchors - texts.offsets[owners]
-            yield self._trim(records, before[wanted], after[wanted])
+            records = self._trim(records, before[wanted], after[wanted])
+            yield self._place(records, begin + anchors - texts.offsets[owners])
 
     def single_windows(self, records: np.ndarray) -> np.ndarray:
         """One record for each window that the given ones stand for."""
@@ -138,11 +139,12 @@ class Suffixes:
         """The row that each record comes from, and the bytes of it that its windows cover."""
         before, after = self._reach(records)
         documents, variants, places = self._tail(records).T.astype(np.uint64, order="C")
+        first, last = np.divmod(places.view(np.int64), 1 << 32)
         return {
             "document": (documents ^ _SIGN).view(np.int64),
             "variant": variants.view(np.int64),
-            "start": (places.view(np.int64) - before).astype(np.int32),
-            "stop": (places.view(np.int64) + self.lead_size + after).astype(np.int32),
+            "start": (first - before).astype(np.int32),
+            "stop": (last + self.lead_size + after).astype(np.int32),
         }
 
     def _anchor_offsets(self, data: np.ndarray) -> np.ndarray:
@@ -177,6 +179,15 @@ class Suffixes:
         firsts, lasts = np.flatnonzero(whole & ~joined[:-1]), np.flatnonzero(whole & ~joined[1:])
         return firsts + offsets[firsts], offsets[firsts], self.choices - 1 - offsets[lasts]
 
+    def _place(self, records: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Set the places of records, and join equal ones whose windows overlap."""
+        rows = leading(records, self.record_size)
+        echoes = np.zeros(len(rows) + 1, bool)
+        echoes[1:-1] = (rows[1:] == rows[:-1]) & (np.diff(places).view(np.uint64) <= self.length)
+        records = records[~echoes[:-1]]
+        self._tail(records)[:, 2] = places[~echoes[:-1]] << 32 | places[~echoes[1:]]
+        return records
+
     def _trim(self, records: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Set the reach of records, and zero the bytes beyond it."""
         column, reach = np.arange(self.record_size), np.arange(self.choices)[:, None]

@@ -64,6 +64,11 @@ def test_long_texts_are_read_in_stretches_without_losing_a_window(monkeypatch, l
     assert one_bucket_marks(texts, length) == repeated_bytes(list(enumerate(texts)), length)
 
 
+def test_a_periodic_text_needs_only_a_few_records():
+    texts, ids = Ragged.from_binary(pa.array(["-" * 500_000, "ha " * 100_000])), np.arange(2)
+    assert sum(map(len, Suffixes(50).of_texts(texts, ids, 0 * ids))) < 10
+
+
 def test_common_passages_are_compared_across_bucket_boundaries(spark):
     draw, line, passage = random.Random(0), prose(1, 7)[:40], prose(2, 30)
     texts = [
