@@ -74,13 +74,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns.
 
-    Of rows with both the same id and the same text, the first in the order of their values stays.
+    Of rows with both the same id and the same text, the first by its values as text stays.
     """
     verdicts = near_duplicates(docs, similarity, id_col, text_col)
     kept = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
     key = F.struct(*_identity(id_col, text_col)).alias("key")
     rows = docs.select(key, F.struct("*").alias("row")).join(kept, "key", "semi")
-    return rows.groupBy("key").agg(F.min("row").alias("row")).select("row.*")
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return rows.groupBy("key").agg(first).select("row.*")
 
 
 def _identity(id_col: str, text_col: str) -> list[Column]:

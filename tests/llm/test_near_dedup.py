@@ -95,6 +95,7 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     one, two, three = (prose(seed, 80) for seed in range(3))
     rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, rows), "key", "row", "kept")
+    docs = docs.selectExpr("*", "map('unorderable', 1) AS notes")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(None, three), (1, one), (2, two), (3, None), (4, "")]
