@@ -108,12 +108,12 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
     pieces = SentencePieces(spark, tokenizer_path("piece_bpe_32k.model"))
-    encoded = _documents(spark, data_dir).select("doc_id", pieces.encode("text").alias("ids"))
-    return encoded.select(
+    trips = _documents(spark, data_dir).select("doc_id", pieces.round_trip("text").alias("trip"))
+    return trips.select(
         "doc_id",
-        F.expr("length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("length(trip.ids) div 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -198,3 +198,14 @@ class SentencePieces:
             lambda packed: model().decode(Ragged.from_binary(packed, ID_TYPE)), "string"
         )
         return decode(F.coalesce(ids, F.lit(b"")))
+
+    def round_trip(self, text: Column | str, begin: bool = True, end: bool = True) -> Column:
+        """A text's ``ids`` and what they give when ``decoded``, in a single Python pass."""
+        model = self._model
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = model().encode(texts, begin, end)
+            fields = [ids.to_binary(), model().decode(ids)]
+            return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+        return text_function(both, "ids binary, decoded string")(whole_text(text))
