@@ -65,11 +65,12 @@ def mark_repeats(
     spans = _find_spans(rows, Suffixes(min_bytes), total_bytes or 0, bucket_bytes, sweeps)
     ends = F.struct(*(F.sort_array(F.collect_list(end)).alias(end) for end in ("start", "stop")))
     keys = {"document": document, "variant": variant} if shared_ids else {"document": document}
-    by_row = spans.groupBy(*keys).agg(once(ends, _merge_spans).alias("runs"))
-    found = by_row.select(F.struct("*").alias("repeats"))
-    same_row = [key == found["repeats"][name] for name, key in keys.items()]
-    marked = docs.drop("repeats").join(found, same_row, "left")
-    return marked.withColumn("repeats", F.coalesce(found["repeats"]["runs"], F.array()))
+    found = spans.groupBy(*keys).agg(once(ends, _merge_spans).alias("runs"))
+    # The result's column carries a row's keys first, so that no other name is taken.
+    keyed = docs.withColumn("repeats", F.struct(*(key.alias(name) for name, key in keys.items())))
+    marked = keyed.join(found, [keyed["repeats"][name] == found[name] for name in keys], "left")
+    marked = marked.withColumn("repeats", F.coalesce(found["runs"], F.array()))
+    return marked.drop(*(found[name] for name in found.columns))
 
 
 def kept_bytes(text: Column, repeats: Column) -> Column:
