@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.lookup import once
 from tallyforge.llm.arrays import Ragged
-from tallyforge.llm.suffixes import Suffixes, leading
+from tallyforge.llm.suffixes import EVERYWHERE, Suffixes, leading
 from tallyforge.llm.tasks import settle
 from tallyforge.operators.ordered import number_rows
 
 _SAMPLES_PER_BUCKET = 32
 _MOST_BUCKETS_PER_SWEEP = 1 << 19
 _SMALLEST_BUCKET_BYTES = 1 << 16
+_RECORDS_PER_LOT = 1 << 17
 _LAST_ID = (1 << 63) - 1
 _BLOCKS = "bucket bigint, n_records bigint, records binary"
 _SPANS = "document bigint, variant bigint, start int, stop int"
@@ -106,10 +107,20 @@ def _find_spans(
     return spans
 
 
-def _records(suffixes: Suffixes, batches: Iterable[pa.RecordBatch], *within) -> Iterator[np.ndarray]:
+def _records(
+    suffixes: Suffixes, batches: Iterable[pa.RecordBatch], within: tuple[bytes, bytes] = EVERYWHERE
+) -> Iterator[np.ndarray]:
+    """The records of some texts, in lots that are small in memory and yet compress well."""
+    held = []
     for batch in batches:
         rows = batch["document"].to_numpy(), batch["variant"].to_numpy()
-        yield from suffixes.of_texts(Ragged.from_binary(batch["text"]), *rows, *within)
+        for records in suffixes.of_texts(Ragged.from_binary(batch["text"]), *rows, within):
+            held.append(records)
+            if sum(map(len, held)) >= _RECORDS_PER_LOT:
+                lot, held = np.concatenate(held), []
+                yield lot
+    if held:
+        yield np.concatenate(held)
 
 
 def _splitters(rows: DataFrame, suffixes: Suffixes, stride: int) -> DataFrame:
@@ -140,8 +151,8 @@ def _sweep(
     table = np.frombuffer(bounds, np.uint8).reshape(-1, suffixes.record_size)
     shared = rows.sparkSession.sparkContext.broadcast(table)
     own = range(buckets) if is_first else range(1, buckets + 1)
-    low = b"" if is_first else table[0].tobytes()
-    high = b"\xff" * 8 if len(table) in own else table[-1].tobytes()
+    low = EVERYWHERE[0] if is_first else table[0].tobytes()
+    high = EVERYWHERE[1] if len(table) in own else table[-1].tobytes()
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitters = leading(shared.value, suffixes.sort_size).copy()
@@ -154,7 +165,7 @@ def _sweep(
             windows, more_copies = suffixes.split_repeats(suffixes.single_windows(firsts))
             records = np.concatenate([records[~cut], windows])
             bucket = np.searchsorted(splitters, leading(records, suffixes.sort_size))
-            blocks = {number: block for number, block in _by_bucket(records, bucket) if number in own}
+            blocks = {n: block for n, block in _by_bucket(records, bucket) if n in own}
             if len(settled := np.concatenate([copies, more_copies])):
                 blocks[-1 - zlib.crc32(settled)] = settled
             yield _compress(blocks)
@@ -217,7 +228,7 @@ def _without(text: Column, repeats: Column, whole_characters: bool) -> Column:
                 return F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
             steps = F.array_repeat(F.lit(step), 3)
-            return F.aggregate(steps, place, lambda at, by: F.when(inside(at), at + by).otherwise(at))
+            return F.aggregate(steps, place, lambda at, by: at + by * inside(at).cast("int"))
 
         def gap(start: Column, stop: Column) -> Column:
             if whole_characters:

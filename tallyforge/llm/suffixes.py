@@ -22,9 +22,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tallyforge.llm.arrays import Ragged, offsets_of, ranges
 from tallyforge.llm.hashing import GOLDEN, eight_bytes
 
+EVERYWHERE = (b"", b"\xff" * 8)
+
 _MOST_CHOICES = 64
 _SCAN_BYTES = 1 << 15
-_STRETCH_BYTES = 8 << 20
+_STRETCH_BYTES = 1 << 20
+_EXPANDED_AT_ONCE = 1 << 13
 _SIGN = np.uint64(1 << 63)
 
 
@@ -44,7 +47,7 @@ def multikey_quicksort(words: np.ndarray) -> np.ndarray:
         values = by_column.take(rows + np.repeat(depth * count, size))
         a, b, c = values[first + (random.random((3, len(size))) * size).astype(np.int64)]
         pivots = np.repeat(np.clip(c, np.minimum(a, b), np.maximum(a, b)), size)
-        sides = [np.flatnonzero(side) for side in (values < pivots, values == pivots, values > pivots)]
+        sides = list(map(np.flatnonzero, (values < pivots, values == pivots, values > pivots)))
         group = np.repeat(np.arange(len(size)), size)
         less, equal, more = (np.bincount(group[side], minlength=len(size)) for side in sides)
 
@@ -83,7 +86,7 @@ class Suffixes:
         texts: Ragged,
         documents: np.ndarray,
         variants: np.ndarray,
-        within: tuple[bytes, bytes] = (b"", b"\xff" * 8),
+        within: tuple[bytes, bytes] = EVERYWHERE,
     ) -> Iterator[np.ndarray]:
         """The records of all windows, a bounded stretch of bytes at a time.
 
@@ -132,8 +135,11 @@ class Suffixes:
         # Unequal records with the same leading bytes may still have some windows in common.
         leads = leading(firsts, self.lead_size)
         alike = np.flatnonzero(leads[1:] == leads[:-1])
-        _, partial = self.split_repeats(self.single_windows(firsts[np.union1d(alike, alike + 1)]))
-        return np.concatenate([whole, partial])
+        alike = np.union1d(alike, alike + 1)
+        leads = leads[alike]
+        cuts = np.unique(np.searchsorted(leads, leads[_EXPANDED_AT_ONCE::_EXPANDED_AT_ONCE]))
+        windows = (self.single_windows(firsts[some]) for some in np.split(alike, cuts))
+        return np.concatenate([whole, *(self.split_repeats(some)[1] for some in windows)])
 
     def spans(self, records: np.ndarray) -> dict[str, np.ndarray]:
         """The row that each record comes from, and the bytes of it that its windows cover."""

@@ -14,7 +14,10 @@ from tallyforge.sources.scratch import materialise
 Built = TypeVar("Built")
 
 CHUNK_BYTES = 2 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+}
 
 
 def whole_text(text: Column | str) -> Column:
@@ -62,11 +65,16 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Store ``rows`` in the shared folder, and have Spark release the shuffles that made them."""
+    """Store ``rows`` in the shared folder, and have Spark release the shuffles that made them.
+
+    Meanwhile Python tasks get small batches, since the default ones suit short rows, not texts.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
+        for name, value in _WHILE_SETTLING.items():
+            settings.set(name, value)
         return materialise(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)

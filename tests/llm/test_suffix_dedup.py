@@ -59,6 +59,7 @@ def test_sampled_suffixes_find_every_repeat(texts, length):
 @pytest.mark.parametrize("length", [12, 50, 200])
 def test_long_texts_are_read_in_stretches_without_losing_a_window(monkeypatch, length):
     monkeypatch.setattr(suffixes, "_STRETCH_BYTES", 1000)
+    monkeypatch.setattr(suffixes, "_EXPANDED_AT_ONCE", 3)
     passage = prose(1, 900)
     texts = [passage, prose(2, 33) + passage[7:3000] + "é" + passage[3001:], "x" * 2500, "x" * 700]
     assert one_bucket_marks(texts, length) == repeated_bytes(list(enumerate(texts)), length)
