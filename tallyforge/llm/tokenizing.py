@@ -5,7 +5,7 @@ cut there, and the ids of the fragments are remembered and put together again. T
 that of encoding each whole text, at a fraction of the cost.
 """
 
-import itertools
+import array
 import json
 import os
 import string
@@ -13,18 +13,20 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyforge.llm.arrays import Ragged, offsets_of
+from tallyforge.llm.arrays import Ragged
+from tallyforge.llm.hashing import span_hashes
 from tallyforge.llm.tasks import per_worker
 from tallyforge.sources.files import read_bytes
 
 ID_TYPE = "<u4"
 
-_REMEMBERED = 500_000
-_LONGEST_REMEMBERED = 48
-_FRAGMENTS_PER_CALL = 4096
+_REMEMBERED_BYTES = 64 << 20
+_SLOT_BITS = 23
+_PER_CALL = 256
 
 # Steps of a tokenizer file that are known to work on each word alone.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -47,11 +49,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class FragmentCache:
-    """The ids of a bounded number of fragments, in front of the function that encodes them."""
+    """The ids of fragments, within a bounded size, in front of the function that encodes them.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    Entries lie in two Arrow arrays, which take a quarter of the memory of a dictionary. A
+    fragment's hash leads to one entry, which counts only if its bytes are the same.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._entry_by_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._fragments = self._ids = pa.array([b""])
 
     def encode(self, texts: Ragged, begins: np.ndarray) -> Ragged:
         """The ids of texts that may be cut before each byte that ``begins`` marks."""
@@ -59,29 +66,34 @@ class FragmentCache:
         cuts[texts.offsets] = True
         fragments = Ragged(texts.values, np.flatnonzero(cuts))
         coded = fragments.to_binary().dictionary_encode()
-        found = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_binary(pa.array(found, pa.large_binary()).take(coded.indices), ID_TYPE)
+        ids = Ragged.from_binary(self._look_up(coded.dictionary).take(coded.indices), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(fragments.offsets, texts.offsets)])
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED:
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        while self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # The fragments that were met first are mostly the common ones.
-            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED * 3 // 4))
-        found = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[start : start + _FRAGMENTS_PER_CALL]
-            for place, ids in zip(places, self._packed([fragments[at].decode() for at in places])):
-                found[place] = ids
-                if len(fragments[place]) <= _LONGEST_REMEMBERED:
-                    self._known[fragments[place]] = ids
-        return found
-
-    def _packed(self, fragments: list[str]) -> list[bytes]:
-        rows = list(self._encode(fragments))
-        values = np.fromiter(itertools.chain.from_iterable(rows), ID_TYPE)
-        packed = Ragged(values, offsets_of(list(map(len, rows)))).to_binary()
-        return packed.to_numpy(zero_copy_only=False).tolist()
+            kept = len(self._fragments) // 2
+            self._fragments, self._ids = self._fragments[:kept], self._ids[:kept]
+            self._entry_by_slot[self._entry_by_slot >= kept] = 0
+        flat = Ragged.from_binary(fragments)
+        slots = span_hashes(flat.values, flat.offsets[:-1], flat.lengths) >> 64 - _SLOT_BITS
+        entries = self._entry_by_slot[slots]
+        missing = np.flatnonzero(pc.not_equal(self._fragments.take(entries), fragments))
+        entries[missing] = len(self._fragments) + np.arange(len(missing))
+
+        new = fragments.take(missing)
+        calls = (new[start:][:_PER_CALL] for start in range(0, len(new), _PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._packed, calls)])
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._entry_by_slot[slots[missing]] = entries[missing]
+        return self._ids.take(entries)
+
+    def _packed(self, fragments: pa.Array) -> pa.Array:
+        values, offsets = array.array("I"), [0]
+        for ids in self._encode(np.asarray(fragments.cast(pa.string())).tolist()):
+            values.fromlist(ids)
+            offsets.append(len(values))
+        return Ragged(np.array(values, ID_TYPE), np.array(offsets)).to_binary()
 
 
 class TextEncoder:

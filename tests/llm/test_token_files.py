@@ -42,7 +42,7 @@ def test_fragments_give_the_ids_of_whole_texts(encoders, texts):
 
 
 def test_a_full_cache_changes_nothing(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED", 40)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 900)
     for seed in range(3):
         assert_same_ids(*encoders, [prose(seed, 500)])
 
