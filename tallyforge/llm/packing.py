@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import Ragged, offsets_of, ranges
 from tallyforge.llm.packing_plan import Batch, plan_sequences
-from tallyforge.llm.tasks import chunks, whole_text
+from tallyforge.llm.tasks import chunks, settle, whole_text
 from tallyforge.llm.tokenizing import load_encoder
 from tallyforge.operators.ordered import number_rows
-from tallyforge.sources.scratch import materialise, small_table
+from tallyforge.sources.scratch import small_table
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _SLOTS = """length bigint, first_rank bigint, last_rank bigint, copies bigint,
@@ -50,7 +50,7 @@ def pack_documents(
     rows. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), whole_text(text_col).alias("text"))
-    pieces = materialise(_cut(rows, tokenizer_file, end_id, capacity, keep_ids), "pieces")
+    pieces = settle(_cut(rows, tokenizer_file, end_id, capacity, keep_ids), "pieces")
     counts = dict(pieces.groupBy("length").count().collect())
     plan = plan_sequences(counts, capacity, large_share, groups)
     # There are a few batches for each length, and a slot for each length in a batch.
