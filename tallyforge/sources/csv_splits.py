@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.csv_records import CLOSES, OPENS, PASSES, quote_role
+from tallyforge.session import default_settings
 from tallyforge.sources.files import qualified
 from tallyforge.sources.scratch import materialise
 
@@ -52,6 +53,13 @@ def split_into_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Records are numbered from 1, and files from 0 in the order of ``paths`` and then of their names.
     Neither depends on how the files are split.
     """
+    # Both passes need the same splits, even if executors come or go between them.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+        return _read_twice(spark, paths)
+
+
+def _read_twice(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = spark.read.text(list(paths), lineSep="\n").select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyforge.functions.aggregates import totals
+from tallyforge.session import default_settings
 from tallyforge.sources.deliveries import Delivery
 from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tables import SCHEMAS
@@ -103,15 +104,9 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     context, defaults = spark.sparkContext, dict(_STATE_SETTINGS)
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     # A query copies the session's settings as it starts, so they can be taken back at once.
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with default_settings(spark, defaults):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
