@@ -95,7 +95,9 @@ class PieceModel:
 
     def check_kind(self) -> None:
         """Refuse a model whose own encoding does not follow merges, such as a unigram one."""
-        probe = "".join(list(self._ids)[:: len(self._ids) // _PROBE_PIECES + 1])
+        # Symbols that a user defined bypass merging, and have no score.
+        unscored = [piece for piece, score in self._scores.items() if not score]
+        probe = "".join(unscored + list(self._ids)[:: len(self._ids) // _PROBE_PIECES + 1])
         if self.encode(pa.array([probe]), False, False).values.tolist() != self._file.encode(probe):
             raise ValueError("the model is not of the merge type")
 

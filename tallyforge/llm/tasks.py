@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import Ragged
+from tallyforge.session import default_settings
 from tallyforge.sources.scratch import materialise
 
 Built = TypeVar("Built")
@@ -69,12 +70,5 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
 
     Meanwhile Python tasks get small batches, since the default ones suit short rows, not texts.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_SETTLING}
-    try:
-        for name, value in _WHILE_SETTLING.items():
-            settings.set(name, value)
+    with default_settings(rows.sparkSession, _WHILE_SETTLING):
         return materialise(rows, label)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)

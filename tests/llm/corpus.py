@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "a",
     "  two  spaces \n\n then\tmore \r\nlines ",
     "it's They'LL, 1234.5 e.g., x,y .5",
-    "naïve café ΟΔΟΣ İstanbul straße é ́x",
-    "no break   wide　 　x  y\u0085 z",
-    "日本語のテキスト 🙂🙂 \U0001f9d1‍\U0001f680",
+    "naïve café ΟΔΟΣ İstanbul straße e\u0301 \u0301x",
+    "no\u00a0break \u00a0 wide\u3000 \u3000x \u2003y\u0085 z",
+    "日本語のテキスト 🙂🙂 \U0001f9d1\u200d\U0001f680",
     "a  <|endoftext|> b.<|endoftext|>\n<s> </s> <0x41>",
     "▁under▁▁score" + " " * 37 + "end\x00\x1c \x1f!",
     "z" * 3001,

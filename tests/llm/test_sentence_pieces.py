@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import flaky
 
 MODEL_FILE = "piece_bpe_32k.model"
-PARTS = [*"  \n\t\r▁.=-aelnrst01é日🙂\x00�", " " * 7, "the", "ing", "===="]
+PARTS = [*"  \n\t\r▁.=-aelnrst01é日🙂\x00\ufffd", " " * 7, "the", "ing", "===="]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,7 @@ def assert_same_ids(model, library, texts):
     assert found == [library.encode(text, add_bos=True, add_eos=True) for text in texts]
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text()))
 def test_ids_equal_the_librarys(model, library, texts):
     assert_same_ids(model, library, texts)
@@ -51,7 +51,7 @@ def test_tied_merges_and_every_piece_of_the_vocabulary(model, library):
     assert_same_ids(model, library, [*runs, *pieces, *map(str.__add__, pieces, pieces[::-1])])
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705))))
 def test_any_ids_decode_as_in_the_library(model, library, rows):
     ids = Ragged(np.array(sum(rows, []), "<u4"), offsets_of(list(map(len, rows))))

@@ -21,7 +21,7 @@ from tests.llm.corpus import (
 from tests.support import flaky, rows_of
 
 WORD_FILE = "word_bpe_49k.json"
-PARTS = [*"  \n\n\t\r.,'asAΣ1<é́  　\u0085\x1c日", "'ll", "<|endoftext|>"]
+PARTS = [*"  \n\n\t\r.,'asAΣ1<é\u0301\u00a0\u2003\u3000\u0085\x1c日", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[WORD_FILE, "byte_bpe_50k.json"])
@@ -35,7 +35,7 @@ def assert_same_ids(library, encoder, texts):
     assert found == [library_ids(library, text) for text in texts]
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text()))
 def test_fragments_give_the_ids_of_whole_texts(encoders, texts):
     assert_same_ids(*encoders, texts)
@@ -55,7 +55,6 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert_same_ids(library.from_str(definition), TextEncoder(definition), ["One, two.\nThree"])
 
 
-@settings(deadline=None)
 @given(st.integers(0, 1500), st.integers(0, 32), st.sampled_from([1, 50, 90, 100]), st.data())
 def test_any_slice_of_packed_values_reads_back(count, bits, percentile, data):
     draw = np.random.default_rng(count)
