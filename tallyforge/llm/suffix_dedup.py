@@ -28,10 +28,12 @@ from tallyforge.operators.ordered import number_rows
 
 _SAMPLES_PER_BUCKET = 32
 _MOST_BUCKETS_PER_SWEEP = 1 << 19
+_MOST_TASKS = 1 << 16
+_TINY_BLOCK_RECORDS = 16
 _SMALLEST_BUCKET_BYTES = 1 << 16
 _RECORDS_PER_LOT = 1 << 17
 _LAST_ID = (1 << 63) - 1
-_BLOCKS = "bucket bigint, n_records bigint, records binary"
+_BLOCKS = "bucket int, unpacked bigint, data binary"
 _SPANS = "document bigint, variant bigint, start int, stop int"
 
 
@@ -165,20 +167,21 @@ def _sweep(
             windows, more_copies = suffixes.split_repeats(suffixes.single_windows(firsts))
             records = np.concatenate([records[~cut], windows])
             bucket = np.searchsorted(splitters, leading(records, suffixes.sort_size))
-            blocks = {n: block for n, block in _by_bucket(records, bucket) if n in own}
+            yield _blocks(records, bucket, own)
             if len(settled := np.concatenate([copies, more_copies])):
-                blocks[-1 - zlib.crc32(settled)] = settled
-            yield _compress(blocks)
+                # A negative bucket needs no comparing; its number only spreads the load.
+                mark = -1 - zlib.crc32(settled) // 2
+                yield _blocks(settled, np.full(len(settled), mark), range(mark, 0))
 
     def compare(blocks: pa.Table) -> pa.Table:
         bucket = blocks["bucket"][0].as_py()
-        records = _decompress(blocks, suffixes.record_size)
-        if bucket < 0:
-            return pa.table(suffixes.spans(np.concatenate(records)))
-        preceding = shared.value[:bucket][-1:]
-        return pa.table(suffixes.spans(suffixes.repeats(np.concatenate([preceding, *records]))))
+        preceding = shared.value[: max(bucket, 0)][-1:]
+        records = np.concatenate([preceding.ravel(), *_contents(blocks)])
+        records = records.reshape(-1, suffixes.record_size)
+        return pa.table(suffixes.spans(records if bucket < 0 else suffixes.repeats(records)))
 
-    return rows.mapInArrow(deal, _BLOCKS).groupBy("bucket").applyInArrow(compare, _SPANS)
+    dealt = rows.mapInArrow(deal, _BLOCKS).repartitionById(min(buckets, _MOST_TASKS), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(compare, _SPANS)
 
 
 def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
@@ -187,30 +190,28 @@ def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
 
 
-def _by_bucket(records: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _blocks(records: np.ndarray, bucket: np.ndarray, wanted: range) -> pa.RecordBatch:
+    """A row with the records of each wanted bucket, compressed unless the rows are tiny."""
     order = np.argsort(bucket)
+    order = order[slice(*np.searchsorted(bucket[order], [wanted.start, wanted.stop]))]
     numbers, starts = np.unique(bucket[order], return_index=True)
-    return zip(numbers.tolist(), np.split(records.take(order, axis=0), starts[1:]))
-
-
-def _compress(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    codec = pa.Codec("zstd", 1)
-    packed = [codec.compress(block.ravel(), asbytes=True) for block in blocks.values()]
-    return pa.record_batch(
-        {
-            "bucket": pa.array(list(blocks), pa.int64()),
-            "n_records": pa.array(list(map(len, blocks.values())), pa.int64()),
-            "records": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def _decompress(blocks: pa.Table, record_size: int) -> list[np.ndarray]:
+    offsets = np.append(starts, len(order)) * records.shape[1]
+    blocks = Ragged(records.take(order, axis=0).ravel(), offsets)
+    if len(order) <= _TINY_BLOCK_RECORDS * blocks.count:
+        sizes, contents = pa.nulls(blocks.count, pa.int64()), blocks.to_binary()
+    else:
+        codec, sizes = pa.Codec("zstd", 1), blocks.lengths
+        contents = [codec.compress(block, asbytes=True) for block in blocks.rows()]
+    columns = {"bucket": numbers.astype(np.int32), "unpacked": sizes, "data": contents}
+    return pa.record_batch(columns)
+
+
+def _contents(blocks: pa.Table) -> Iterator[np.ndarray]:
+    plain, packed = blocks.filter(blocks["unpacked"].is_null()), blocks.drop_null()
+    yield Ragged.from_binary(plain["data"].combine_chunks()).values
     codec = pa.Codec("zstd")
-    return [
-        np.frombuffer(codec.decompress(packed, count * record_size), np.uint8).reshape(count, -1)
-        for count, packed in zip(blocks["n_records"].to_pylist(), blocks["records"].to_pylist())
-    ]
+    for size, data in zip(packed["unpacked"].to_pylist(), packed["data"]):
+        yield np.frombuffer(codec.decompress(data.as_buffer(), size), np.uint8)
 
 
 def _merge_spans(ends: Column) -> Column:
