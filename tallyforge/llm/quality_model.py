@@ -26,7 +26,6 @@ _CLASSES = 2
 _STEP_DAMPING = 1e-4
 _END_BUCKET = 0
 _DITTO = "\N{DITTO MARK}"
-_CHUNK_BYTES = 1 << 20
 
 
 class Subwords(NamedTuple):
@@ -115,7 +114,7 @@ def fit(
     random = np.random.default_rng(seed)
     embeddings = np.zeros((subwords.buckets, width), np.float32)
     output = random.normal(0, width**-0.5, (_CLASSES, width)).astype(np.float32)
-    lots = (texts[rows] for rows in chunk_bounds(texts, _CHUNK_BYTES))
+    lots = (texts[rows] for rows in chunk_bounds(texts))
     bags = [bag for lot in lots for bag in _bags(lot, subwords)]
     # Each vector's step shrinks with the gradients that it has had, so rare features learn too.
     seen_by_bucket = np.full(subwords.buckets, _STEP_DAMPING, np.float32)

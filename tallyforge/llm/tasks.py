@@ -14,7 +14,7 @@ from tallyforge.sources.scratch import materialise
 
 Built = TypeVar("Built")
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _WHILE_SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),

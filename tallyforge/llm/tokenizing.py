@@ -25,8 +25,8 @@ from tallyforge.sources.files import read_bytes
 ID_TYPE = "<u4"
 
 _REMEMBERED_BYTES = 64 << 20
-_SLOT_BITS = 23
-_PER_CALL = 256
+_SLOT_BITS = 22
+_PER_CALL = 512
 
 # Steps of a tokenizer file that are known to work on each word alone.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -48,17 +48,44 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
+class _Entries:
+    """Numbered binary values in a buffer that grows in place. Entry 0 is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array.array("q", [0, 0])
+
+    @property
+    def count(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + self._offsets.itemsize * self.count
+
+    def extend(self, rows: Ragged) -> None:
+        ends = len(self._data) + rows.offsets[1:] * rows.values.itemsize
+        self._offsets.frombytes(ends.tobytes())
+        self._data += rows.values.tobytes()
+
+    def keep(self, count: int) -> None:
+        del self._data[self._offsets[count] :], self._offsets[count + 1 :]
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), self.count, buffers).take(entries)
+
+
 class FragmentCache:
     """The ids of fragments, within a bounded size, in front of the function that encodes them.
 
-    Entries lie in two Arrow arrays, which take a quarter of the memory of a dictionary. A
+    Entries lie in flat buffers, which take a quarter of the memory of a dictionary. A
     fragment's hash leads to one entry, which counts only if its bytes are the same.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
         self._entry_by_slot = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._fragments = self._ids = pa.array([b""])
+        self._fragments, self._ids = _Entries(), _Entries()
 
     def encode(self, texts: Ragged, begins: np.ndarray) -> Ragged:
         """The ids of texts that may be cut before each byte that ``begins`` marks."""
@@ -70,30 +97,30 @@ class FragmentCache:
         return Ragged(ids.values, ids.offsets[np.searchsorted(fragments.offsets, texts.offsets)])
 
     def _look_up(self, fragments: pa.Array) -> pa.Array:
-        while self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        while self._fragments.size + self._ids.size > _REMEMBERED_BYTES:
             # The fragments that were met first are mostly the common ones.
-            kept = len(self._fragments) // 2
-            self._fragments, self._ids = self._fragments[:kept], self._ids[:kept]
+            kept = self._fragments.count // 2
+            self._fragments.keep(kept)
+            self._ids.keep(kept)
             self._entry_by_slot[self._entry_by_slot >= kept] = 0
         flat = Ragged.from_binary(fragments)
         slots = span_hashes(flat.values, flat.offsets[:-1], flat.lengths) >> 64 - _SLOT_BITS
         entries = self._entry_by_slot[slots]
         missing = np.flatnonzero(pc.not_equal(self._fragments.take(entries), fragments))
-        entries[missing] = len(self._fragments) + np.arange(len(missing))
-
-        new = fragments.take(missing)
-        calls = (new[start:][:_PER_CALL] for start in range(0, len(new), _PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._packed, calls)])
-        self._fragments = pa.concat_arrays([self._fragments, new])
+        for start in range(0, len(missing), _PER_CALL):
+            places = missing[start : start + _PER_CALL]
+            entries[places] = self._add(fragments.take(places))
         self._entry_by_slot[slots[missing]] = entries[missing]
         return self._ids.take(entries)
 
-    def _packed(self, fragments: pa.Array) -> pa.Array:
+    def _add(self, fragments: pa.Array) -> np.ndarray:
         values, offsets = array.array("I"), [0]
-        for ids in self._encode(np.asarray(fragments.cast(pa.string())).tolist()):
+        for ids in self._encode([text.decode() for text in np.asarray(fragments)]):
             values.fromlist(ids)
             offsets.append(len(values))
-        return Ragged(np.array(values, ID_TYPE), np.array(offsets)).to_binary()
+        self._ids.extend(Ragged(np.asarray(values, ID_TYPE), np.array(offsets)))
+        self._fragments.extend(Ragged.from_binary(fragments))
+        return np.arange(self._ids.count - len(fragments), self._ids.count)
 
 
 class TextEncoder:
