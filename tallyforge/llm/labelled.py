@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.tasks import whole_text
+from tallyforge.sources.scratch import small_table
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:
@@ -41,7 +42,7 @@ def labelled_sample(
 ) -> tuple[pa.Array, np.ndarray]:
     """Distinct whole texts and their labels, drawn by a hash of the id, so alike for any layout.
 
-    Only the drawn ids are broadcast, and only their texts are shuffled.
+    Only the drawn ids are broadcast. Their texts are measured first, and fetched if they fit.
     """
     agreed = agreed_labels(labels, id_col, label_col).withColumn("draw", F.xxhash64("id"))
     negatives, positives = (
@@ -50,10 +51,21 @@ def labelled_sample(
     )
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     drawn = texts.join(F.broadcast(negatives.union(positives)), "id")
-    size = F.octet_length("text")
-    fitting = drawn.where(size <= bound.text_bytes)
-    distinct = fitting.groupBy("label", "text").agg(F.min("draw").alias("draw"))
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw", "text"))
-    sample = distinct.withColumn("fits", so_far <= bound.text_bytes).where("fits").toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    facts = F.struct(F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    measured = drawn.groupBy("draw", "id", "label").agg(F.min(facts).alias("facts"))
+
+    chosen, room = {}, [bound.text_bytes] * 2
+    for draw, _, label, (text_hash, size) in sorted(measured.collect()):
+        if size <= room[label] and (text_hash, label) not in chosen:
+            chosen[text_hash, label] = (draw, text_hash, label)
+            room[label] -= size
+    if not chosen:
+        return pa.array([], pa.string()), np.zeros(0, int)
+
+    wanted = small_table(docs.sparkSession, chosen.values(), "draw long, hash long, label int")
+    keyed = texts.withColumns({"draw": F.xxhash64("id"), "hash": F.xxhash64("text")})
+    sample = keyed.join(F.broadcast(wanted), ["draw", "hash"]).select("draw", "label", "text")
+    sample = pa.concat_batches(sample.distinct().toArrow().to_batches()).sort_by("draw")
+    # Arrow would otherwise hold on to the memory of the two earlier copies.
+    pa.default_memory_pool().release_unused()
+    return sample["text"], sample["label"].to_numpy()

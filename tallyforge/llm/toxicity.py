@@ -40,13 +40,12 @@ _ANYONE = "people"
 _SWAPS_PER_SENTENCE = 2
 
 _MOST_FEATURES = 20_000
-_LEAST_TOXIC_TEXTS = 2
 # The likelihood-ratio statistic that chance alone passes about once in a hundred times.
 _LEAST_EVIDENCE = 6.6
 _STEM_BYTES = 6
 # Set in the hashes of stems and pairs, and clear in those of whole words.
 _DERIVED = np.uint64(1)
-_FILTER_BITS = 22
+_FILTER_BITS, _MET_BITS = 22, 24
 _STEPS = 600
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -211,23 +210,31 @@ def _presence(texts: pa.Array, features: np.ndarray) -> _Matrix:
     return _Matrix(*cells, (len(texts), len(features)))
 
 
+def _recurring_features(texts: pa.Array) -> np.ndarray:
+    """All features that occur twice, and a few that only share their first bits with another."""
+    met, recurring = np.zeros(1 << _MET_BITS, bool), np.empty(0, np.uint64)
+    for rows in chunk_bounds(texts):
+        hashes, counts = np.unique(_hashed_features(texts[rows])[1], return_counts=True)
+        slots = hashes >> 64 - _MET_BITS
+        recurring = np.sort(np.append(recurring, hashes[met[slots] | (counts > 1)]))
+        recurring = np.delete(recurring, np.flatnonzero(recurring[1:] == recurring[:-1]))
+        met[slots] = True
+    return recurring
+
+
 def _telling_features(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The features that are most clearly commoner in toxic texts than in the others."""
-    toxic = texts.filter(pa.array(labels == 1))
-    hashes = (_hashed_features(toxic[rows])[1] for rows in chunk_bounds(toxic))
-    seen = np.concatenate([np.empty(0, np.uint64), *hashes])
-    seen.sort()
-    gap = _LEAST_TOXIC_TEXTS - 1
-    features = np.unique(seen[gap:][seen[gap:] == seen[:-gap]])
-
-    with_feature = np.zeros((2, len(features)))
+    """The features that are most clearly commoner in toxic texts, and in at least two of them."""
+    features = _recurring_features(texts.filter(pa.array(labels == 1)))
+    having = np.zeros((2, len(features)), np.int32)
     for rows, columns in _presence_by_chunk(texts, features):
-        np.add.at(with_feature, (labels[rows], columns), 1)
-    totals = np.bincount(labels, minlength=2)[:, None]
-    observed = np.stack([with_feature, totals - with_feature])
-    expected = observed.sum(axis=1, keepdims=True) * totals / max(len(labels), 1)
-    evidence = 2 * (observed * np.log(observed.clip(1) / expected.clip(1e-9))).sum(axis=(0, 1))
-    common = (with_feature[1] >= _LEAST_TOXIC_TEXTS) & (with_feature[1] > expected[0, 1])
+        np.add.at(having, (labels[rows], columns), 1)
+
+    totals, share = np.bincount(labels, minlength=2), having.sum(axis=0) / max(len(labels), 1)
+    evidence = np.zeros(len(features))
+    for total, count in zip(totals, having):
+        for observed, expected in ((count, total * share), (total - count, total * (1 - share))):
+            evidence += 2 * observed * np.log(observed.clip(1) / expected.clip(1e-9))
+    common = (having[1] > 1) & (having[1] > totals[1] * share)
     telling = np.flatnonzero(common & (evidence >= _LEAST_EVIDENCE))
     best = telling[np.argsort(-evidence[telling], kind="stable")[:_MOST_FEATURES]]
     return features[np.sort(best)]
