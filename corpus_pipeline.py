@@ -18,6 +18,7 @@ from tallyforge.llm.queries import TOXIC_FROM, pack_for_training
 from tallyforge.llm.shingles import Similarity
 from tallyforge.llm.suffix_dedup import kept_text, mark_repeats
 from tallyforge.llm.toxicity import train_toxicity
+from tallyforge.operators.sizing import join_lookup
 from tallyforge.session import build_session
 from tallyforge.sources.scratch import materialise
 from tallyforge.sources.tables import load_table
@@ -33,9 +34,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Repeated rows share one verdict, and a null language is a stratum of its own.
     """
-    described = quality_rules.with_statistics(_set_aside(docs, "doc_id", "lang", "text"))
-    cutoffs = quality_rules.calibrate(described, load_table(spark, sf_dir, "labels"))
-    return quality_rules.with_verdict(described, cutoffs).where("kept").select("row.*")
+    rows, labels = _set_aside(docs, "doc_id", "lang", "text"), load_table(spark, sf_dir, "labels")
+    labelled = join_lookup(rows, labels.select("doc_id").distinct(), ["doc_id"], ["text"], "inner")
+    cutoffs = quality_rules.calibrate(quality_rules.with_statistics(labelled), labels)
+    judged = quality_rules.with_verdict(quality_rules.with_statistics(rows), cutoffs)
+    return judged.where("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
