@@ -22,6 +22,18 @@ def to_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_binaries(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each matrix row."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def from_binaries(rows: pa.Array, width: int, number_type: type) -> np.ndarray:
+    """The matrix that ``to_binaries`` took apart, without copying."""
+    numbers = np.dtype((number_type, (width,)))
+    fixed = rows.cast(pa.binary(numbers.itemsize))
+    return np.frombuffer(fixed.buffers()[1], numbers, len(fixed), fixed.offset * numbers.itemsize)
+
+
 def in_blocks(compute: Callable[..., np.ndarray], rows: int, *matrices: np.ndarray) -> np.ndarray:
     """Apply ``compute`` to so many rows at a time, which keeps its temporaries in cache."""
     starts = range(0, max(len(matrices[0]), 1), rows)

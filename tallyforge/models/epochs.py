@@ -1,9 +1,9 @@
 """Training a small network across the cluster, epoch by epoch and resumably.
 
-Spark deals the examples into shards of bounded size, once. An epoch is then one pass without a
-data shuffle: every task trains a copy of the weights on its shard in mini-batches, and the copies
-are averaged by shard size (iterative parameter mixing: McDonald, Hall and Mann, 2010). Where
-possible, the same pass measures the weights that the epoch before left.
+Spark stores the examples and deals them into shards of bounded size, once. An epoch is then one
+pass without a data shuffle: every task trains a copy of the weights on its shard in mini-batches,
+and the copies are averaged by shard size (iterative parameter mixing: McDonald, Hall and Mann,
+2010). Where possible, the same pass measures the weights that the epoch before left.
 
 Shards and random draws follow from the examples, the settings and the seed, and tasks keep nothing
 between epochs. So a cluster of any size gives the same result, a lost executor's work is redone
@@ -25,14 +25,15 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyforge.functions.matrices import softmax_rows, to_matrix
+from tallyforge.functions.matrices import from_binaries, softmax_rows, to_binaries, to_matrix
 from tallyforge.functions.scoring import CLIP
 from tallyforge.models.vectors import SLICE_SCHEMA, slice_vector, sum_vectors
 from tallyforge.operators.sampling import TRAIN
 from tallyforge.operators.sizing import part_count
 from tallyforge.sources.files import list_names, publish_bytes, read_bytes
-from tallyforge.sources.scratch import small_table, write_table
+from tallyforge.sources.scratch import materialise, small_table, write_table
 from tallyforge.sources.tensors import Weights, tensors_from_arrow, tensors_to_arrow
 
 HISTORY_SCHEMA = """
@@ -133,10 +134,10 @@ def train(
     other examples or settings stop the job.
     """
     spark, folder = examples.sparkSession, f"{output_dir}/epochs"
-    training = (F.col("split") == TRAIN).alias("training")
-    examples = examples.select("key", "label", training, "inputs")
-    checksum = F.bit_xor(F.xxhash64(*examples.columns))
-    train_rows, rows, content = examples.agg(F.count_if("training"), F.count("*"), checksum).first()
+    input_type = to_arrow_type(examples.schema["inputs"].dataType.elementType).to_pandas_dtype()
+    stored = _store_examples(examples, network.width)
+    summary = stored.agg(F.count_if("training"), F.count("*"), F.bit_xor("checksum"))
+    train_rows, rows, content = summary.first()
     if not train_rows:
         raise ValueError("there are no labelled rows to learn from")
     facts = json.dumps([network.description(), seed, rows, content], sort_keys=True)
@@ -149,8 +150,8 @@ def train(
     def good_enough() -> bool:
         return bool(history and target_accuracy) and history[-1].accuracy >= target_accuracy
 
-    shards = examples.repartition(parts, "key").persist()
-    passes, ahead = _Passes(shards, parts, train_rows, network, seed), None
+    shards = stored.drop("checksum").repartition(parts, "key").persist()
+    passes, ahead = _Passes(shards, input_type, parts, train_rows, network, seed), None
     try:
         while len(history) < epochs and not good_enough():
             epoch = len(history) + 1
@@ -168,13 +169,32 @@ def train(
     return Trained(weights, write_table(table, f"{output_dir}/history"))
 
 
+def _store_examples(examples: DataFrame, width: int) -> DataFrame:
+    """Each example with a ``checksum``, and its inputs as bytes, which a pass hands on in one copy.
+
+    Once they are stored, neither planning an epoch nor losing a shard goes back to their making.
+    """
+
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = to_binaries(to_matrix(batch["inputs"], width))
+            yield batch.drop_columns("inputs").append_column("inputs", inputs)
+
+    rows = examples.select("key", "label", (F.col("split") == TRAIN).alias("training"), "inputs")
+    rows = rows.withColumn("checksum", F.xxhash64(*rows.columns))
+    schema = f"{rows.drop('inputs').schema.toDDL()}, inputs binary"
+    return materialise(rows.mapInArrow(as_bytes, schema), "examples")
+
+
 class _Shard:
     """One task's examples. Each method gives a vector that is to be summed over all shards."""
 
-    def __init__(self, rows: pa.RecordBatch, number: int, network: Network, seed: int):
+    def __init__(
+        self, rows: pa.RecordBatch, input_type: type, number: int, network: Network, seed: int
+    ):
         self.number, self.network, self.seed = number, network, seed
         self.keys, self.labels = rows["key"].to_numpy(), rows["label"].to_numpy()
-        self.inputs = to_matrix(rows["inputs"], network.width)
+        self.inputs = from_binaries(rows["inputs"], network.width, input_type)
         by_key = np.argsort(self.keys)
         learning = rows["training"].to_numpy(zero_copy_only=False)[by_key]
         self.training, self.validation = by_key[learning], by_key[~learning]
@@ -216,6 +236,7 @@ class _Passes:
     """The ``_Shard`` methods as Spark jobs over all shards, with new weights averaged."""
 
     shards: DataFrame
+    input_type: type
     parts: int
     train_rows: int
     network: Network
@@ -234,13 +255,13 @@ class _Passes:
         return both[:_MEASURES], self._mean(both[_MEASURES:], weights)
 
     def _sum(self, weights: Weights, length: int, steps: list[tuple[Callable, int]]) -> np.ndarray:
-        network, seed = self.network, self.seed
+        input_type, network, seed = self.input_type, self.network, self.seed
         shared = self.shards.sparkSession.sparkContext.broadcast(weights)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held := list(batches):
                 number = TaskContext.get().partitionId()
-                shard = _Shard(pa.concat_batches(held), number, network, seed)
+                shard = _Shard(pa.concat_batches(held), input_type, number, network, seed)
                 results = [method(shard, shared.value, epoch) for method, epoch in steps]
                 yield from slice_vector(number, np.concatenate(results))
 

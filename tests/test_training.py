@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.functions.matrices import softmax_rows
+from tallyforge.functions.matrices import from_binaries, softmax_rows, to_binaries
 from tallyforge.models.epochs import epoch_file, train
 from tallyforge.models.networks import Perceptron, PieceBag
 from tallyforge.models.vectors import slice_vector, sum_vectors
@@ -60,6 +60,12 @@ def test_the_history_is_the_same_on_one_core_and_on_four(examples, tmp_path, mon
     assert histories[0] == histories[1]
 
 
+@pytest.mark.parametrize("number_type", [np.int16, np.int64, np.float32])
+def test_inputs_come_back_from_their_bytes(number_type):
+    matrix = np.arange(-6, 6, dtype=number_type).reshape(4, 3)
+    assert np.array_equal(from_binaries(to_binaries(matrix)[1:3], 3, number_type), matrix[1:3])
+
+
 def test_vectors_are_summed_in_slices_through_a_tree(spark):
     vectors = np.random.default_rng(0).normal(size=(11, 10))
     slices = [part for n, vector in enumerate(vectors) for part in slice_vector(n, vector, 4)]
