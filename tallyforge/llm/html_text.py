@@ -3,6 +3,9 @@
 Stripping the markup leaves one line per block. Layout tags, links and page furniture leave lines
 without weight. The weights are summed over a sliding window of lines: a surge is where that sum
 gets high, a dive is where it falls to nothing, and the text between the two is kept.
+
+Some sites put a whole page in one form, or name its frame after the sidebar in it. A page that
+shows neither marked content nor a surge is therefore read once more, with such frames opened.
 """
 
 import html
@@ -23,8 +26,8 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _PARAGRAPHS = set("address blockquote br caption dd dt figcaption hr li p pre summary".split())
 _PARAGRAPHS |= {"h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr"}
 _LAYOUT = set("article body center details div dl figure header main ol section table ul".split())
-_FURNITURE_BLOCKS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE = _FURNITURE_BLOCKS | set("audio button canvas select svg template video".split())
+_FURNITURE_BLOCKS = {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav"}
+_FURNITURE = _FURNITURE_BLOCKS | set("audio button canvas label select svg template video".split())
 _BLOCKS = _PARAGRAPHS | _LAYOUT | _FURNITURE_BLOCKS
 # Words with which a class, id or role begins or ends if it names page furniture.
 _FURNITURE_NAMES = set(
@@ -33,8 +36,8 @@ _FURNITURE_NAMES = set(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe""".split()
 )
-# First words of class names that describe a layout around furniture, as in "has-sidebar".
-_LAYOUT_NAMES = {"has", "no", "with", "without"}
+# First words of class names that describe a layout or a topic, as in "has-sidebar" or "tag-social".
+_DESCRIBING_NAMES = {"category", "has", "no", "tag", "with", "without"}
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
@@ -57,7 +60,7 @@ class Line(NamedTuple):
 
 class _Element(NamedTuple):
     name: str
-    furniture: bool
+    furniture: frozenset[str]
     in_article: bool
     in_link: bool
 
@@ -68,9 +71,11 @@ _GAP = Line("", 0, False)
 class _Stripper:
     """Collects lines from tags and text, and tolerates tags that are never opened or closed."""
 
-    def __init__(self):
+    def __init__(self, open_frames: bool):
         self.lines: list[Line] = []
-        self._stack = [_Element("", False, False, False)]
+        self.has_marks = self.has_marked_prose = False
+        self._open_frames = open_frames
+        self._stack = [_Element("", frozenset(), False, False)]
         self._open = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -97,8 +102,14 @@ class _Stripper:
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         is_main = name == "main" or values.get("role") == "main"
         in_article = outer.in_article or is_main or name == "article"
-        furniture = outer.furniture or _is_furniture(name, values, outer.in_article)
-        furniture &= not is_main and name not in ("html", "body")
+        furniture = outer.furniture | _furniture_signs(name, values, outer.in_article)
+        if is_main or name in ("html", "body"):
+            furniture = frozenset()
+        elif self._open_frames and name == "article":
+            furniture -= {"sidebar"}
+        elif self._open_frames and not in_article:
+            furniture -= {"form"}
+        self.has_marks |= in_article and not furniture
         if name in _LAYOUT and not furniture:
             self._layout_gap()
         self._stack.append(_Element(name, furniture, in_article, outer.in_link or name == "a"))
@@ -115,8 +126,9 @@ class _Stripper:
     def end_line(self) -> None:
         in_article = self._stack[-1].in_article
         if text := " ".join("".join(self._parts).split()):
-            mostly_links = not in_article and 2 * self._linked > len(text)
-            self.lines.append(Line(text, 0 if mostly_links else len(text), in_article))
+            is_prose = 2 * self._linked <= len(text)
+            self.has_marked_prose |= in_article and is_prose
+            self.lines.append(Line(text, len(text) if in_article or is_prose else 0, in_article))
         elif self._gap and not in_article:
             self.lines.append(_GAP)
         self._parts, self._linked, self._gap = [], 0, False
@@ -133,22 +145,25 @@ class _Stripper:
                 return
 
 
-def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if name in _FURNITURE or "hidden" in attributes:
-        return True
+def _furniture_signs(name: str, attributes: dict[str, str], in_article: bool) -> set[str]:
+    """The names and words that show an element to be page furniture; none if it is not."""
     words = {name} & {"header"}
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         parts = label.replace("_", "-").split("-")
-        if parts[0] not in _LAYOUT_NAMES:
+        if parts[0] not in _DESCRIBING_NAMES:
             words |= {parts[0], parts[-1]}
-    if words & _FURNITURE_NAMES or ("header" in words and not in_article):
-        return True
-    return bool(_INVISIBLE.search(attributes.get("style", "")))
-
-
-def strip_markup(page: str) -> list[Line]:
-    """A page's lines in order. If it marks its content, the lines outside have no weight."""
-    stripper, place = _Stripper(), 0
+    signs = words & _FURNITURE_NAMES
+    if name in _FURNITURE:
+        signs.add(name)
+    if "header" in words and not in_article:
+        signs.add("header")
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        signs.add("hidden")
+    return signs
+
+
+def _read(page: str, open_frames: bool) -> _Stripper:
+    stripper, place = _Stripper(open_frames), 0
     while tag := _MARKUP.search(page, place):
         if tag.start() > place:
             stripper.text(page[place : tag.start()])
@@ -162,9 +177,31 @@ def strip_markup(page: str) -> list[Line]:
             stripper.start(name, tag["attributes"])
     stripper.text(page[place:])
     stripper.end_line()
-    if any(line.in_article for line in stripper.lines):
-        return [line if line.in_article else _GAP for line in stripper.lines]
-    return stripper.lines
+    return stripper
+
+
+def strip_markup(page: str, window: int, surge_chars: int) -> list[Line]:
+    """A page's lines in order. If it marks its content, the lines outside have no weight.
+
+    Marks around nothing but links, as on teasers, give way to text outside them.
+    """
+
+    def surges(lines: list[Line]) -> bool:
+        return max(window_sums([line.weight for line in lines], window), default=0) >= surge_chars
+
+    found = _read(page, open_frames=False)
+    if not found.has_marks and not surges(found.lines):
+        framed = _read(page, open_frames=True)
+        found = framed if surges(framed.lines) else found
+    text_outside = any(line.weight and not line.in_article for line in found.lines)
+    use_marked = found.has_marked_prose or not text_outside
+    return [line if line.in_article == use_marked else _GAP for line in found.lines]
+
+
+def window_sums(weights: Sequence[int], window: int) -> list[int]:
+    """The weight of the block of ``window`` lines that begins at each line."""
+    totals = [0, *itertools.accumulate([*weights, *[0] * window])]
+    return [totals[line + window] - totals[line] for line in range(len(weights))]
 
 
 def dense_ranges(
@@ -175,8 +212,7 @@ def dense_ranges(
     A surge needs ``surge_chars`` in one window and ``surge_share`` of the page's highest sum. That
     highest sum always is one, so a page with very little text keeps its best part.
     """
-    totals = [0, *itertools.accumulate([*weights, *[0] * window])]
-    sums = [totals[line + window] - totals[line] for line in range(len(weights))]
+    sums = window_sums(weights, window)
     peak = max(sums, default=0)
     threshold = min(peak, max(surge_chars, surge_share * peak))
     foot, surged = None, False
@@ -193,7 +229,7 @@ def dense_ranges(
 
 def extract(page: str, window: int = 3, surge_chars: int = 80, surge_share: float = 0.3) -> str:
     """The main text of one page, a line for each block."""
-    lines = strip_markup(page)
+    lines = strip_markup(page, window, surge_chars)
     kept = dense_ranges([line.weight for line in lines], window, surge_chars, surge_share)
     return "\n".join(filter(None, (lines[line].text for span in kept for line in span)))
 

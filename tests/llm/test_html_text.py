@@ -35,6 +35,36 @@ def test_furniture_goes_however_long_it_is():
     assert extract(page) == "Title\nOne short line.\nTwo"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><nav>{LINKS}</nav><label>{SECOND}</label><div><p>{FIRST}</div></form>",
+        f"<p>Skip</p><form><article><p>{FIRST}<form><p>{SECOND}</form></article></form>",
+        f'<div class="content-sidebar"><article>{FIRST}</article><div>{SECOND}</div></div>',
+        f'<article class="post tag-social category-ads">{FIRST}</article>',
+        f'<div><p>{FIRST}</div><div><article><a href="/next">Another story</a></article></div>',
+    ],
+    ids=["page in a form", "article in a form", "named frame", "topic classes", "teaser"],
+)
+def test_the_article_survives_misleading_markup(page):
+    assert extract(page) == FIRST
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<p>{FIRST}</p><form><p>{SECOND}</p></form>", FIRST),
+        (f'<p>{FIRST}</p><div class="sidebar"><article>{SECOND}</article></div>', FIRST),
+        (f"<article></article><form><p>{SECOND}</p></form>", ""),
+        (f'<div class="sidebar">{FIRST}</div><div id="comments"><article>{SECOND}</article>', ""),
+        ("<form><p>Please sign in.</p></form>", ""),
+    ],
+    ids=["beside a form", "beside a sidebar", "empty article", "only furniture", "short form"],
+)
+def test_real_forms_and_sidebars_are_not_taken_for_frames(page, text):
+    assert extract(page) == text
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
