@@ -7,12 +7,11 @@ its first record has. The second pass joins the lines, and only a record that cr
 split is put together afterwards.
 
 A line that leaves a quote open starts a longer record only if the format holds up to that record's
-end, within ``MAX_RECORD_LINES``. Otherwise it is a malformed record by itself, and reading goes on
-with the next line, so an unclosed quote spoils no other record. Lines end in LF or CR LF.
+end, however far away. Otherwise it is a malformed record by itself, and reading goes on with the
+next line, so an unclosed quote spoils no other record. Lines end in LF or CR LF.
 """
 
 import itertools
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -28,13 +27,12 @@ from tallyforge.session import default_settings
 from tallyforge.sources.files import qualified
 from tallyforge.sources.scratch import materialise
 
-MAX_RECORD_LINES = 100_000
-
 # A compressed file is a single split. It is still handled in pieces of 2 ** 20 lines.
 _PIECE_BITS = 20
-_NOTES = """file_path string, block bigint, piece bigint, lines bigint, to_mark bigint,
-    closes boolean, records array<bigint>, open_lines array<bigint>"""
-_PARTS = "file_path string, file_no bigint, line_no bigint, part bigint, line_text binary"
+_NOTES = """file_path string, block bigint, piece bigint, lines bigint, closes boolean,
+    records array<bigint>, open_lines array<bigint>"""
+_PARTS = """file_path string, file_no bigint, line_no bigint, first_line bigint, part bigint,
+    line_text binary"""
 
 
 class _Reading(NamedTuple):
@@ -45,13 +43,15 @@ class _Reading(NamedTuple):
     file_no: int
     piece_no: int
     records_before: int
+    lines_before: int
 
 
 def split_into_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every record's ``file_path``, ``file_no``, ``line_no`` and ``line_text``, as a stored table.
 
     Records are numbered from 1, and files from 0 in the order of ``paths`` and then of their names.
-    Neither depends on how the files are split.
+    ``first_line`` is the physical line on which a record starts. None of these numbers depends on
+    how the files are split.
     """
     # Both passes need the same splits, even if executors come or go between them.
     cores = str(spark.sparkContext.defaultParallelism)
@@ -79,7 +79,8 @@ def _read_twice(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parts = parts.withColumn("line_text", F.col("line_text").cast("string"))
     in_order = F.sort_array(F.collect_list(F.struct("part", "line_text")))["line_text"]
     crossing = parts.where("part IS NOT NULL").groupBy("file_path", "file_no", "line_no")
-    joined = crossing.agg(F.array_join(in_order, "\n").alias("line_text"))
+    first_line = F.min("first_line").alias("first_line")
+    joined = crossing.agg(first_line, F.array_join(in_order, "\n").alias("line_text"))
     records = parts.where("part IS NULL").drop("part")
     if any(how.runs_out for _, how in readings):
         records = records.union(materialise(joined, "crossing-records"))
@@ -110,7 +111,7 @@ def _pair_quotes(roles: np.ndarray, runs_in: bool) -> tuple[np.ndarray, int | No
     roles = np.append(OPENS if runs_in else CLOSES, roles)
     marks = np.flatnonzero(roles != PASSES)
     opens, closes = (roles[marks] & role > 0 for role in (OPENS, CLOSES))
-    paired = opens[:-1] & closes[1:] & (np.diff(marks) < MAX_RECORD_LINES)
+    paired = opens[:-1] & closes[1:]
     # A line that could both close and open does only the first, so every other pair of a row holds.
     place = np.arange(len(paired))
     paired &= (place - np.maximum.accumulate(np.where(paired, -1, place))) % 2 == 1
@@ -123,7 +124,8 @@ def _pair_quotes(roles: np.ndarray, runs_in: bool) -> tuple[np.ndarray, int | No
 def _take_notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file_path, block, number), piece in _pieces(batches):
         roles = piece["role"].to_numpy()
-        marks = np.flatnonzero(roles != PASSES)[:1]
+        # Whether the piece would close a quote left open before it; null if that just runs through.
+        closes = (roles[roles != PASSES][:1] & CLOSES > 0).tolist() or [None]
         cases = [_pair_quotes(roles, runs_in) for runs_in in (False, True)]
         yield pa.record_batch(
             {
@@ -131,8 +133,7 @@ def _take_notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "block": [block],
                 "piece": [number],
                 "lines": [len(roles)],
-                "to_mark": pa.array((marks + 1).tolist() or [None], pa.int64()),
-                "closes": [bool((roles[marks] & CLOSES).any())],
+                "closes": pa.array(closes, pa.bool_()),
                 "records": [[int((~continues).sum()) for continues, _ in cases]],
                 "open_lines": pa.array([[lines for _, lines in cases]], pa.list_(pa.int64())),
             }
@@ -148,18 +149,17 @@ def _plan_readings(notes: list[Row], roots: Sequence[str]) -> list[tuple[tuple,
     files = itertools.groupby(sorted(notes, key=file_order), key=lambda note: note.file_path)
     for file_no, (_, group) in enumerate(files):
         pieces = list(group)
-        # For each piece, the lines from its end to one that would close a quote left open.
-        to_closing = [math.inf]
+        # For each piece, whether a later one would close a quote that it leaves open.
+        closed_later = [False]
         for note in pieces[:0:-1]:
-            if note.to_mark is None:
-                to_closing.append(note.lines + to_closing[-1])
-            else:
-                to_closing.append(note.to_mark if note.closes else math.inf)
-        runs_in, records = False, 0
-        for piece_no, (note, ahead) in enumerate(zip(pieces, reversed(to_closing))):
+            closed_later.append(closed_later[-1] if note.closes is None else note.closes)
+        runs_in, records, lines = False, 0, 0
+        for piece_no, (note, closed) in enumerate(zip(pieces, reversed(closed_later))):
             open_lines = note.open_lines[runs_in]
-            runs_out = open_lines is not None and open_lines + ahead < MAX_RECORD_LINES
-            readings.append((note[:3], _Reading(runs_in, runs_out, file_no, piece_no, records)))
+            runs_out = open_lines is not None and closed
+            how = _Reading(runs_in, runs_out, file_no, piece_no, records, lines)
+            readings.append((note[:3], how))
+            lines += note.lines
             records += note.records[runs_in] - (open_lines if runs_out else 0)
             runs_in = runs_out
     return readings
@@ -182,6 +182,7 @@ def _join_piece(piece: pa.Table, file_path: str, how: _Reading) -> pa.RecordBatc
             "file_path": pa.repeat(file_path, count),
             "file_no": np.full(count, how.file_no),
             "line_no": np.arange(count) + how.records_before + (not how.runs_in),
+            "first_line": offsets[:-1] + how.lines_before + 1,
             "part": pa.array(np.full(count, how.piece_no), mask=whole),
             "line_text": pc.binary_join(lines, b"\n"),
         }

@@ -51,6 +51,14 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def with_splits_of(spark, size):
+    """A session that cuts files into splits of so many bytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.files.maxPartitionNum", 6)
+    return session
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

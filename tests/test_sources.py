@@ -25,7 +25,7 @@ from tallyforge.sources.feeds import PATIENTS, TWEETS
 from tallyforge.sources.scratch import shared_folder, small_table
 from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tensors import load_tensors, store_tensors
-from tests.support import receipt, rows_of, table_of, values_of
+from tests.support import receipt, rows_of, table_of, values_of, with_splits_of
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
@@ -70,13 +70,6 @@ def test_records_keep_their_line_numbers_when_a_file_is_split(spark, tmp_path):
     assert [(row["line_no"], row["line_text"]) for row in rows] == expected
 
 
-def with_splits_of(spark, size):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", size)
-    session.conf.set("spark.sql.files.maxPartitionNum", 6)
-    return session
-
-
 @pytest.mark.parametrize("split_bytes", [23, 700, 10**6])
 def test_split_files_with_line_breaks_read_as_pythons_csv_does(spark, tmp_path, split_bytes):
     draw, parts = random.Random(0), ["\n", "\n", "\r\n", '"', ",", "é", "9,a,b,c", " ", "\n" * 40]
