@@ -3,13 +3,13 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.csv_lines import OK, audit_files, infer_types, parse_feed
 from tallyforge.operators.sizing import join_lookup
 from tallyforge.sources.feeds import DIGITS, PATIENTS, RECEIPTS, TWEETS, Feed
-from tallyforge.sources.scratch import materialise, scratch_folder
+from tallyforge.sources.scratch import materialise, scratch_folder, write_table
 from tallyforge.sources.stored import StoredTable
 from tallyforge.sources.tables import load_table
 
@@ -73,6 +73,19 @@ class FeedTable:
         return rows.select("file_id", "line_no", "status", *self.feed.columns)
 
 
+def accept_lines(lines: DataFrame, feed: Feed, quarantine_path: str) -> DataFrame:
+    """A feed's typed rows for a single run; its rejected lines replace the table at the path."""
+    spark = lines.sparkSession
+    loaded = FeedTable(spark, feed, scratch_folder(spark, feed.name)).load(lines)
+    write_table(loaded.quarantine(), quarantine_path)
+    return loaded.accepted()
+
+
+def record_key() -> Column:
+    """A loaded row's file and line as one unique value. Ids within the files may repeat."""
+    return F.concat_ws(":", "file_id", "line_no")
+
+
 def load_feed(spark: SparkSession, data_dir: str, feed: Feed) -> FeedTable:
     """Load a feed from the ``csv_lines`` table into a scratch folder."""
     lines = load_table(spark, data_dir, "csv_lines")

@@ -1,7 +1,7 @@
 """The 25-column sales report: money measures, running totals and calendar columns."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tallyforge.operators.columns import (
     select_columns,
 )
 from tallyforge.operators.ordered import running_totals
-from tallyforge.plans.feeds.loading import FeedTable
+from tallyforge.plans.feeds.loading import accept_lines
 from tallyforge.plans.sales.lines import (
     AMOUNTS,
     RUNNING_TOTALS,
@@ -79,11 +79,13 @@ def build_report(
     key: Sequence[str] = ("entry_id",),
     tax_pct: float = TAX_PCT,
     sort_by: str = "sale_date",
+    opening: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """``row_no``, ``key`` and the report columns of every receipt, by ``sort_by`` and then key.
 
     Receipts without a readable date come last. The receipts are shuffled once, before the
     measures widen them, and rounding comes last, so running totals add unrounded amounts.
+    ``opening`` holds the ``row_no`` and running totals of earlier lines that these continue.
     """
     require_columns(receipts, [*key, *NEEDED_COLUMNS])
     line_measures = measures(tax_pct)
@@ -93,6 +95,7 @@ def build_report(
         receipts.transform(drop_columns, STORED_TOTALS)
         .transform(with_sale_date)
         .transform(running_totals, [sort_by, *key], terms, position="row_no")
+        .withColumns({name: F.col(name) + start for name, start in (opening or {}).items()})
         .transform(constant_column, "tax_pct", tax_pct)
         .withColumns(line_measures | calendar_columns(F.col("sale_date")))
         .transform(correct_cities)
@@ -110,15 +113,20 @@ def display_columns() -> list[Column]:
 
 
 def read_report(
-    spark: SparkSession, path: str, by_month: bool = False, tax_type: str = "int"
+    spark: SparkSession,
+    path: str,
+    by_month: bool = False,
+    tax_type: str = "int",
+    ids: Sequence[str] = ("row_no",),
 ) -> DataFrame:
     """Read a published report, or with ``by_month`` the monthly folders, under column names.
 
-    A report with a fractional tax rate needs the ``tax_type`` ``double``.
+    A report with a fractional tax rate needs the ``tax_type`` ``double``. Monthly folders need the
+    ``ids`` with which they were published.
     """
     layout = [(n, tax_type if n == "tax_pct" else kind, shown) for n, kind, shown in REPORT_LAYOUT]
     if by_month:
-        layout = [("row_no", "bigint", "row_no"), *layout, ("period", "string", "period")]
+        layout = [*((name, "bigint", name) for name in ids), *layout, ("period", "string", "period")]
     schema = ", ".join(f"`{display}` {kind}" for _, kind, display in layout)
     return read_written_csv(spark, path, schema).toDF(*(name for name, _, _ in layout))
 
@@ -146,21 +154,24 @@ def publish_report_from_lines(
     tax_pct: float = TAX_PCT,
 ) -> PublishedReport:
     """Publish the report of delivered CSV records; rejected lines go to ``quarantine``."""
-    spark = lines.sparkSession
-    receipts = FeedTable(spark, RECEIPTS, scratch_folder(spark, "receipts")).load(lines)
-    write_table(receipts.quarantine(), f"{output_dir}/quarantine")
-    key = ("file_id", "line_no")
-    return publish_report(receipts.accepted(), output_dir, run_date, key, tax_pct)
+    receipts = accept_lines(lines, RECEIPTS, f"{output_dir}/quarantine")
+    return publish_report(receipts, output_dir, run_date, ("file_id", "line_no"), tax_pct)
 
 
-def publish_months(report: DataFrame, folder: str, periods: Sequence[str] | None = None) -> None:
+def publish_months(
+    report: DataFrame,
+    folder: str,
+    periods: Sequence[str] | None = None,
+    ids: Sequence[str] = ("row_no",),
+) -> None:
     """Write a report as one CSV folder per sale month; whatever else is in ``folder`` stays.
 
     ``periods`` chooses the months to replace (``yyyy-MM`` or ``undated``), by default all. One that
-    was published before and has no sales any more is left with just the header.
+    was published before and has no sales any more is left with just the header. Each line begins
+    with the integer columns ``ids``.
     """
     sale_month = period(parse_date(F.col("date_text"))).alias("period")
-    rows = report.select("row_no", *display_columns(), sale_month)
+    rows = report.select(*ids, *display_columns(), sale_month)
     names = list_names(report.sparkSession, folder)
     earlier = {name.removeprefix("period=") for name in names if name.startswith("period=")}
     if periods is not None:

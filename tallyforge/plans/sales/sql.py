@@ -183,3 +183,14 @@ RUNNING_QUANTITY = f"""
     SELECT sale_date, entry_id, quantity AS amount, row_no, cum_quantity FROM {_NUMBERED}"""
 RUNNING_PROFIT = f"""
     SELECT sale_date, entry_id, profit AS amount, row_no, cum_profit FROM {_NUMBERED}"""
+
+_CURRENT_ENTRIES = """(
+    SELECT * FROM till_receipts WHERE invoice_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY invoice_id ORDER BY received_at DESC, entry_id DESC) = 1)"""
+_FREE_TEXTS = "city customer_type gender product_line date_text sale_time payment".split()
+CORRECTED_REPORT = f"""
+    SELECT * REPLACE ({", ".join(f"nullif({name}, '') AS {name}" for name in _FREE_TEXTS)})
+    FROM (
+        SELECT coalesce(sale_month, 'undated') AS period, row_no, entry_id, {_REPORT_COLUMNS}
+        FROM {_with_running_totals(sales_from(_CURRENT_ENTRIES))})"""

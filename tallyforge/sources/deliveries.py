@@ -19,12 +19,19 @@ class Delivery(NamedTuple):
 
 
 def read_delivery(spark: SparkSession, path: str) -> Delivery:
-    """Parquet rows, named by their full path and a fingerprint that ignores their layout."""
-    rows = spark.read.parquet(path)
+    """Parquet rows, named by their full path and a fingerprint."""
+    return fingerprinted(Delivery(qualified(spark, path), spark.read.parquet(path)))
+
+
+def fingerprinted(delivery: Delivery) -> Delivery:
+    """The delivery with a fingerprint of its rows, whatever their layout, in its name."""
+    name, rows = delivery
+    if name != source_of(name):
+        return delivery
     # Nulls leave a hash as it is, so their places are hashed too.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
     count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
-    return Delivery(f"{qualified(spark, path)}{_CONTENT}{count}:{total}", rows)
+    return Delivery(f"{name}{_CONTENT}{count}:{total}", rows)
 
 
 def source_of(name: str) -> str:

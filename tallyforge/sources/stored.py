@@ -52,6 +52,11 @@ class StoredTable:
         """Whether any delivery has been applied."""
         return self._commits > 0
 
+    @property
+    def last_delivery(self) -> str | None:
+        """The name of the delivery that was applied last, if any was."""
+        return self._manifest.get("delivery")
+
     @property
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, in order."""
