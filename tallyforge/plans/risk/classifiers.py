@@ -1,5 +1,7 @@
 """Fit, tune, judge and apply the stroke models."""
 
+import json
+
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,18 +70,10 @@ def model_report(
     """
     examples = prepare_examples(patients, output_dir, seed)
     write_table(patients.where(~_is_labelled().eqNullSafe(True)), f"{output_dir}/unusable_labels")
-    tuners = {
-        "logistic_regression": (tune_logistic, logistic_grid),
-        "random_forest": (tune_forest, forest_grid),
-    }
-
-    def tune_and_score(name: str) -> DataFrame:
-        tuner, grid = tuners[name]
-        search = tuner(_training(examples), "patient_id", seed, grid)
-        _store_search(search, f"{output_dir}/{name}")
-        return _score_held_out(examples, search.model).withColumn("model", F.lit(name))
-
-    linear, forest = side_by_side(patients.sparkSession, tune_and_score, tuners)
+    linear, forest = (
+        _score_held_out(examples, model).withColumn("model", F.lit(name))
+        for name, model in _tune_both(examples, output_dir, seed, logistic_grid, forest_grid)
+    )
     scores = write_table(linear.union(forest), f"{output_dir}/held_out_scores")
 
     rows, train_rows = examples.agg(F.count("*"), F.count_if(F.col("split") == TRAIN)).first()
@@ -102,6 +96,55 @@ def model_report(
     )
 
 
+def store_tuned_models(
+    patients: DataFrame,
+    model_dir: str,
+    seed: int = SEED,
+    logistic_grid: Grid = LOGISTIC_GRID,
+    forest_grid: Grid = FOREST_GRID,
+) -> None:
+    """Tune and store both models with their category indexes, as ``model_report`` does.
+
+    The table ``winners`` lists them with their chosen settings. It is empty, and nothing is tuned,
+    if the training patients lack a class.
+    """
+    examples = prepare_examples(patients, model_dir, seed)
+    if _training(examples).select("label").distinct().count() == 2:
+        _tune_both(examples, model_dir, seed, logistic_grid, forest_grid)
+    else:
+        _list_winners(patients.sparkSession, {}, model_dir)
+
+
+def _tune_both(
+    examples: DataFrame, folder: str, seed: int, logistic_grid: Grid, forest_grid: Grid
+) -> list[tuple[str, Model]]:
+    tuners = {
+        "logistic_regression": (tune_logistic, logistic_grid),
+        "random_forest": (tune_forest, forest_grid),
+    }
+
+    def tune_and_store(name: str) -> tuple[Model, str]:
+        tuner, grid = tuners[name]
+        search = tuner(_training(examples), "patient_id", seed, grid)
+        chosen = _store_search(search, f"{folder}/{name}").where("chosen").select(*grid).first()
+        return search.model, json.dumps(chosen.asDict())
+
+    models, settings = zip(*side_by_side(examples.sparkSession, tune_and_store, tuners))
+    _list_winners(examples.sparkSession, dict(zip(tuners, settings)), folder)
+    return list(zip(tuners, models))
+
+
+def _list_winners(spark: SparkSession, settings: dict[str, str], folder: str) -> None:
+    winners = small_table(spark, settings.items(), "model string, settings string")
+    write_table(winners, f"{folder}/winners")
+
+
+def load_winners(spark: SparkSession, folder: str) -> dict[str, Model]:
+    """The models of the last tuning in a folder, by name."""
+    names = (row.model for row in spark.read.parquet(f"{folder}/winners").collect())
+    return {name: TUNED_MODELS[name].load(f"{folder}/{name}/model") for name in names}
+
+
 def _store_search(search: Search, folder: str) -> DataFrame:
     search.model.write().overwrite().save(f"{folder}/model")
     return write_table(search.candidates, f"{folder}/candidates")
@@ -152,15 +195,22 @@ def score_with_tuned(patients: DataFrame, report_dir: str, name: str) -> DataFra
     """The same columns from one of the ``TUNED_MODELS`` that ``model_report`` stored."""
     model = TUNED_MODELS[name].load(f"{report_dir}/{name}/model")
     encoded = encode_patients(patients, load_encoder(patients.sparkSession, report_dir))
-    # MLlib takes no null vector, so patients without features get zeros and then lose their score.
-    features = F.coalesce("features", F.lit([0.0] * len(FEATURES))).alias("features")
-    usable = F.col("status") == "ok"
-    return score_table(encoded.select("patient_id", "status", features), model).select(
-        "patient_id",
-        (F.col("status") != "incomplete").alias("complete"),
-        F.when(usable, F.get("probability", 1)).alias("probability"),
-        F.when(usable, F.col("prediction")).alias("prediction"),
-    )
+    complete = (F.col("status") != "incomplete").alias("complete")
+    scores = with_model_scores(encoded.select("patient_id", "status", "features"), model)
+    return scores.select("patient_id", complete, "probability", "prediction")
+
+
+def with_model_scores(encoded: DataFrame, model: Model | None) -> DataFrame:
+    """Replace ``features`` by ``probability`` and ``prediction``; null without them or a model."""
+    if model is None:
+        scored = encoded.drop("features").withColumn("probability", F.lit(None).cast("double"))
+    else:
+        # MLlib takes no null vector, so patients without features get zeros and lose their score.
+        features = F.coalesce("features", F.lit([0.0] * len(FEATURES)))
+        stroke = F.when(F.col("status") == "ok", F.get("probability", 1))
+        scored = score_table(encoded.withColumn("features", features), model)
+        scored = scored.drop("raw_prediction").withColumn("probability", stroke)
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def _load_examples(spark: SparkSession, data_dir: str) -> DataFrame:
