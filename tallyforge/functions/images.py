@@ -28,9 +28,20 @@ class Warp(NamedTuple):
     col_shift: float = 0.0
 
 
-def warp_spread(rotation: float = 10.0, zoom: float = 0.1, shift: float = 0.1) -> Warp:
-    """How far training variants stray either way: in degrees, in zoom, and as a share of a side."""
-    return Warp(rotation, zoom, zoom, *(round(shift * side, 12) for side in SHAPE))
+def warp_spread(
+    rotation: float = 10.0,
+    zoom: float = 0.1,
+    shift: float = 0.1,
+    width_shift: float | None = None,
+    height_shift: float | None = None,
+) -> Warp:
+    """How far training variants stray either way: in degrees, in zoom, and as a share of a side.
+
+    ``shift`` holds for each side that has no share of its own.
+    """
+    shares = (shift if share is None else share for share in (height_shift, width_shift))
+    shifts = (round(share * side, 12) for share, side in zip(shares, SHAPE))
+    return Warp(rotation, zoom, zoom, *shifts)
 
 
 TRAINING_SPREAD = warp_spread()

@@ -42,6 +42,11 @@ def best_class(scores: Column) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
+def no_answer() -> Column:
+    """The null ``probability`` and ``prediction`` of a model that had nothing to learn from."""
+    return F.lit(None).cast("struct<probability:array<double>,prediction:int>")
+
+
 def log_loss(probabilities: Column, label: Column) -> Column:
     """``-ln`` of the true class's clipped probability; null if that is absent or NaN."""
     given = F.get(probabilities, label)

@@ -123,6 +123,7 @@ def train(
     seed: int,
     output_dir: str,
     target_accuracy: float | None = None,
+    separate_runs: bool = False,
 ) -> Trained:
     """Train on the ``train`` rows of ``examples`` and validate on the others.
 
@@ -131,7 +132,8 @@ def train(
     ``target_accuracy``. Each epoch's weights are stored under ``epochs`` in ``output_dir`` as one
     tensor file, with the history so far in its metadata, and at the end the table ``history`` is
     written. If there are epochs of this run already, training goes on after the last; epochs of
-    other examples or settings stop the job.
+    other examples or settings stop the job. With ``separate_runs`` each run has its own subfolder
+    instead, so other examples or settings start afresh.
     """
     spark, folder = examples.sparkSession, f"{output_dir}/epochs"
     input_type = to_arrow_type(examples.schema["inputs"].dataType.elementType).to_pandas_dtype()
@@ -142,6 +144,8 @@ def train(
         raise ValueError("there are no labelled rows to learn from")
     facts = json.dumps([network.description(), seed, rows, content], sort_keys=True)
     run = hashlib.sha256(facts.encode()).hexdigest()
+    if separate_runs:
+        folder = f"{folder}/{run}"
     parts = part_count(network.shards, rows, network.least_shard_rows, network.most_shard_rows)
     resumed = _last_epoch(spark, folder, run, epochs)
     weights, history = resumed or (network.initial_weights(seed), [])

@@ -45,6 +45,11 @@ def is_labelled() -> Column:
     return F.col("label").between(0, DIGITS - 1)
 
 
+def is_usable() -> Column:
+    """Whether an image is sound, and labelled with a digit or not at all."""
+    return (is_labelled() | F.isnull("label")) & is_sound(F.col("pixels"))
+
+
 def validate_images(images: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Each image's ``status``, ``pixel_count`` and ``bad_pixels``; quarantine the rejected ones.
 
@@ -75,7 +80,7 @@ def with_split(
     """
     labelled = validate_images(images, quarantine_path).where(F.col("status") == "ok")
     split = exact_split(labelled, "image_id", VALIDATION_SHARE, seed).split
-    usable = images.where((is_labelled() | F.isnull("label")) & is_sound(F.col("pixels")))
+    usable = images.where(is_usable())
     return usable.withColumn("split", F.when(is_labelled(), split).otherwise(UNLABELLED))
 
 

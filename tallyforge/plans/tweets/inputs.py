@@ -33,12 +33,12 @@ def is_labelled() -> Column:
     return F.col("target").isin(0, 1)
 
 
-def split_labelled(tweets: DataFrame, seed: int = SEED) -> ExactSplit:
+def split_labelled(tweets: DataFrame, seed: int = SEED, key: str = "tweet_id") -> ExactSplit:
     """Choose exactly a fifth of the labelled tweets, rounded up, for validation."""
-    return exact_split(tweets.where(is_labelled()), "tweet_id", VALIDATION_SHARE, seed)
+    return exact_split(tweets.where(is_labelled()), key, VALIDATION_SHARE, seed)
 
 
-def with_split(tweets: DataFrame, seed: int = SEED) -> DataFrame:
+def with_split(tweets: DataFrame, seed: int = SEED, key: str = "tweet_id") -> DataFrame:
     """Add ``split``: ``train``, ``validation`` or ``unlabelled``."""
-    split = F.when(is_labelled(), split_labelled(tweets, seed).split).otherwise(UNLABELLED)
+    split = F.when(is_labelled(), split_labelled(tweets, seed, key).split).otherwise(UNLABELLED)
     return tweets.withColumn("split", split)
