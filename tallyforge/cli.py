@@ -15,14 +15,18 @@ from tallyforge.operators.csv_lines import audit_files, infer_types
 from tallyforge.operators.history import training_report
 from tallyforge.operators.lemmas import TextCleaner
 from tallyforge.plans.digits import classifiers as digit_models
+from tallyforge.plans.digits import delivered as digit_files
 from tallyforge.plans.digits import tables as digit_tables
 from tallyforge.plans.evaluation.predictions import publish_evaluation
 from tallyforge.plans.evaluation.runs import merge_epochs
 from tallyforge.plans.feeds.loading import FeedTable
+from tallyforge.plans.feeds.records import cut_records
 from tallyforge.plans.risk import classifiers as risk_models
+from tallyforge.plans.risk import delivered as risk_files
 from tallyforge.plans.risk import features as risk_features
-from tallyforge.plans.sales import audits, report, upkeep
+from tallyforge.plans.sales import audits, corrections, report, upkeep
 from tallyforge.plans.tweets import classifiers as tweet_models
+from tallyforge.plans.tweets import delivered as tweet_files
 from tallyforge.plans.tweets import encoding
 from tallyforge.plans.tweets import features as tweet_features
 from tallyforge.session import build_session
@@ -74,6 +78,8 @@ _OPTIONS = {
     "--rotation": {"type": float, "help": "greatest turn of a variant in degrees; default 10"},
     "--zoom": {"type": float, "help": "greatest change of scale; default 0.1"},
     "--shift": {"type": float, "help": "greatest shift as a share of the side; default 0.1"},
+    "--width-shift": {"type": float, "help": "the same across only; default --shift"},
+    "--height-shift": {"type": float, "help": "the same up and down only; default --shift"},
     "--learning-rate": {"type": float},
     "--shards": {"type": int, "help": "copies of the network that train at once; default 8"},
     "--stop-words": {"help": "table of word; default Spark's English list"},
@@ -84,7 +90,7 @@ _WORD_LISTS = ("--stop-words", "--lexicon")
 _TEXT_INPUTS = (*_WORD_LISTS, "--vocabulary")
 _IMAGE_TRAINING = (
     *("--seed", "--epochs", "--target-accuracy", "--learning-rate", "--shards"),
-    *("--rotation", "--zoom", "--shift"),
+    *("--rotation", "--zoom", "--shift", "--width-shift", "--height-shift"),
 )
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
@@ -101,18 +107,23 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith((".csv", ".csv.gz"))
 
 
+def _paths(args: Arguments) -> list[str]:
+    """The input, and the unlabelled one if the command was given any."""
+    return [args.input, *filter(None, [getattr(args, "unlabelled", None)])]
+
+
 def _rows(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
-    """The rows of the input, and of the unlabelled one if the command was given any."""
-    paths = [args.input, *filter(None, [getattr(args, "unlabelled", None)])]
+    paths = _paths(args)
     if all(map(_is_csv, paths)):
         return read_feed(spark, paths, feed)
     return spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
 
 
 def _records(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
-    if _is_csv(args.input):
-        return read_records(spark, args.input, feed)
-    lines = spark.read.parquet(args.input)
+    paths = _paths(args)
+    if all(map(_is_csv, paths)):
+        return read_records(spark, paths, feed)
+    lines = spark.read.parquet(*paths)
     return lines.where(lines["feed"] == feed.name)
 
 
@@ -158,6 +169,13 @@ def _sales_months(spark: SparkSession, args: Arguments) -> None:
     report.publish_months(rows, args.output, args.periods)
 
 
+@_command("sales-republish", "--tax-pct")
+def _sales_republish(spark: SparkSession, args: Arguments) -> None:
+    """Apply one Parquet upload of new and corrected invoices to the published monthly report."""
+    deliveries = [read_delivery(spark, args.input)]
+    corrections.republish(spark, deliveries, args.output, **_given(args, "tax_pct"))
+
+
 @_command("sales-check")
 def _sales_check(spark: SparkSession, args: Arguments) -> None:
     """Quarantine the till entries that would give a wrong report line, and count the reasons."""
@@ -165,12 +183,24 @@ def _sales_check(spark: SparkSession, args: Arguments) -> None:
     problems.groupBy("problem").count().orderBy("problem").show()
 
 
+@_command("cut-records")
+def _cut_records(spark: SparkSession, args: Arguments) -> None:
+    """Cut raw CSV files of any layout into numbered records, and quarantine the malformed ones."""
+    cut_records(spark, [args.input], args.output)
+
+
+def _listed_records(spark: SparkSession, args: Arguments, feed: Feed) -> DataFrame:
+    """The input's records. For real files, ``paths`` is written to say which has which id."""
+    lines = _records(spark, args, feed)
+    if "file_path" in lines.columns:
+        write_table(lines.select("file_id", "file_path").distinct(), f"{args.output}/paths")
+    return lines
+
+
 @_command("audit-records", "--feed")
 def _audit_records(spark: SparkSession, args: Arguments) -> None:
     """Check delivered CSV records file by file, and infer each file's column types."""
-    lines = _records(spark, args, FEEDS[args.feed])
-    if "file_path" in lines.columns:
-        write_table(lines.select("file_id", "file_path").distinct(), f"{args.output}/paths")
+    lines = _listed_records(spark, args, FEEDS[args.feed])
     write_table(audit_files(lines), f"{args.output}/files")
     write_table(infer_types(lines), f"{args.output}/columns")
 
@@ -226,6 +256,19 @@ def _risk_score(spark: SparkSession, args: Arguments) -> None:
     write_table(scores, f"{args.output}/scores")
 
 
+@_command("risk-tune", "--seed", "--logistic-grid", "--forest-grid")
+def _risk_tune(spark: SparkSession, args: Arguments) -> None:
+    """Tune both stroke models and store the winners with their settings and category indexes."""
+    settings = _given(args, "seed", "logistic_grid", "forest_grid")
+    risk_models.store_tuned_models(_rows(spark, args, PATIENTS), args.output, **settings)
+
+
+@_command("risk-score-records", "--model")
+def _risk_score_records(spark: SparkSession, args: Arguments) -> None:
+    """Score delivered CSV records with both models of risk-tune or risk-report."""
+    risk_files.score_lines(_listed_records(spark, args, PATIENTS), args.model, args.output)
+
+
 @_command("text-features", *_WORD_LISTS)
 def _text_features(spark: SparkSession, args: Arguments) -> None:
     """Write the tweets' cleaned texts and eight statistics."""
@@ -262,6 +305,21 @@ def _text_score(spark: SparkSession, args: Arguments) -> None:
     write_table(scores, f"{args.output}/scores")
 
 
+@_command("text-train-records", *_TEXT_INPUTS, "--unlabelled", "--seed", "--epochs", "--max-length")
+def _text_train_records(spark: SparkSession, args: Arguments) -> None:
+    """Learn from delivered CSV records, store the model with its word lists, and score them all."""
+    vocabulary, length = Vocabulary.load(spark, args.vocabulary), _given(args, "max_length")
+    model = tweet_files.TextModel(*_word_lists(spark, args), vocabulary, **length)
+    lines = _listed_records(spark, args, TWEETS)
+    tweet_files.train_and_predict(lines, model, args.output, **_given(args, "seed", "epochs"))
+
+
+@_command("text-score-records", "--model")
+def _text_score_records(spark: SparkSession, args: Arguments) -> None:
+    """Score delivered CSV records with the model of text-train-records."""
+    tweet_files.score_lines(_listed_records(spark, args, TWEETS), args.model, args.output)
+
+
 @_command("image-table", "--unlabelled", "--seed")
 def _image_table(spark: SparkSession, args: Arguments) -> None:
     """Write scaled images with one-hot labels, by split, and quarantine the unsound ones."""
@@ -270,7 +328,7 @@ def _image_table(spark: SparkSession, args: Arguments) -> None:
 
 
 def _image_settings(args: Arguments) -> dict:
-    spread = warp_spread(**_given(args, "rotation", "zoom", "shift"))
+    spread = warp_spread(**_given(args, "rotation", "zoom", "shift", "width_shift", "height_shift"))
     network = Perceptron(spread=spread, **_given(args, "learning_rate", "shards"))
     return {"network": network, **_given(args, "seed", "epochs", "target_accuracy")}
 
@@ -299,6 +357,19 @@ def _image_score(spark: SparkSession, args: Arguments) -> None:
     write_table(scores, f"{args.output}/scores")
 
 
+@_command("image-train-records", "--unlabelled", *_IMAGE_TRAINING)
+def _image_train_records(spark: SparkSession, args: Arguments) -> None:
+    """Learn from delivered CSV records, store the network, and score all usable images."""
+    lines = _listed_records(spark, args, DIGITS)
+    digit_files.train_and_predict(lines, args.output, **_image_settings(args))
+
+
+@_command("image-score-records", "--model")
+def _image_score_records(spark: SparkSession, args: Arguments) -> None:
+    """Score delivered CSV records with a stored digit network, and quarantine the unusable ones."""
+    digit_files.score_lines(_listed_records(spark, args, DIGITS), args.model, args.output)
+
+
 @_command("evaluate")
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Write each model's confusion matrix, metrics and ROC from a prediction log."""
