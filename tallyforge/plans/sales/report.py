@@ -126,7 +126,8 @@ def read_report(
     """
     layout = [(n, tax_type if n == "tax_pct" else kind, shown) for n, kind, shown in REPORT_LAYOUT]
     if by_month:
-        layout = [*((name, "bigint", name) for name in ids), *layout, ("period", "string", "period")]
+        leading = ((name, "bigint", name) for name in ids)
+        layout = [*leading, *layout, ("period", "string", "period")]
     schema = ", ".join(f"`{display}` {kind}" for _, kind, display in layout)
     return read_written_csv(spark, path, schema).toDF(*(name for name, _, _ in layout))
 
