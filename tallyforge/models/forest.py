@@ -1,27 +1,34 @@
-"""Two-class random forests, fitted by MLlib, and a search that shares fits between settings.
+"""Two-class random forests, and a search that shares fits between settings.
 
 A forest's trees are independent, and each is grown greedily from its root. So the first 20 trees
 of a 60-tree forest, cut off at depth 5, are a 20-tree forest of depth 5. The search grows one
 forest for each combination of the other settings and reads every size and depth off it: 18 fits
 instead of 162 for the default grid.
+
+MLlib holds a growing forest on the driver and needs a pass for every few thousand nodes, which
+suits shallow trees. The search and its winner are grown by ``trees.grow_trees`` instead.
 """
 
+import dataclasses
 import functools
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.matrices import in_blocks, to_arrays, to_matrix
 from tallyforge.models.examples import CONCURRENT_FITS
+from tallyforge.models.trees import BRANCH_ROWS, FULL_VOTE, MAX_DEPTH, grow_trees
 from tallyforge.models.tuning import Grid, Outcomes, Search, Sharing, outcome_counts, tune
-from tallyforge.sources.scratch import materialise, scratch_folder
+from tallyforge.sources.files import path_exists
+from tallyforge.sources.scratch import materialise, scratch_folder, write_table
 
 # The 162 settings that a search tries by default.
 FOREST_GRID = {
@@ -35,12 +42,13 @@ FOREST_GRID = {
 # Trees are broadcast in blocks of this many nodes, of 28 bytes each. A tree of depth 20 fits.
 BLOCK_NODES = 1 << 21
 
-# MLlib holds a growing forest in one process. Those that grow together stay within this many nodes.
+# Forests that grow together stay within this many nodes.
 _GROWING_NODES = 1 << 25
-# Votes are whole numbers, so that their sum does not depend on how the trees are grouped.
-FULL_VOTE = 1 << 40
+# So many finished forests are judged while the next ones grow.
+_JUDGED_MEANWHILE = 2
 
 _DEFAULT_TREES, _DEFAULT_DEPTH = 20, 5
+_ALL_TREES = 1 << 31
 
 
 def fit_forest(
@@ -52,7 +60,7 @@ def fit_forest(
     impurity: str = "gini",
     min_leaf_rows: int = 1,
 ) -> RandomForestClassificationModel:
-    """Fit ``cached_examples``."""
+    """Fit ``cached_examples`` with MLlib."""
     return RandomForestClassifier(
         seed=seed,
         maxDepth=max_depth,
@@ -78,14 +86,18 @@ class Nodes(NamedTuple):
 
     def votes(self, features: np.ndarray, sizes: Sequence[tuple[int, int]]) -> np.ndarray:
         """What these trees add to each row's votes, in a forest of each (size, depth)."""
-        row = np.arange(len(features))[:, None]
-        node = np.tile(self.roots, (len(features), 1))
-        by_depth = [self.vote[node]]
-        for _ in range(max(depth for _, depth in sizes)):
-            goes_left = features[row, self.feature[node]] <= self.threshold[node]
-            node = np.where(goes_left, self.left[node], self.right[node])
-            by_depth.append(self.vote[node])
-        return np.stack([by_depth[depth] @ (self.trees < size) for size, depth in sizes], axis=1)
+        first_value = np.arange(0, features.size, features.shape[1])
+        # Tree by tree, so that the nodes being looked up stay in cache.
+        node = np.repeat(self.roots.astype(np.intp)[:, None], len(features), axis=1)
+        depths, by_depth = {depth for _, depth in sizes}, {0: self.vote.take(node)}
+        for depth in range(1, max(depths) + 1):
+            values = features.take(first_value + self.feature.take(node))
+            goes_left = values <= self.threshold.take(node)
+            node = np.where(goes_left, self.left.take(node), self.right.take(node)).astype(np.intp)
+            if depth in depths:
+                by_depth[depth] = self.vote.take(node)
+        sums = [by_depth[depth][self.trees < size].sum(axis=0) for size, depth in sizes]
+        return np.stack(sums, axis=1)
 
 
 def node_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
@@ -119,33 +131,100 @@ def tree_blocks(nodes: DataFrame, block_nodes: int) -> Iterator[Nodes]:
         in_order = block.sort_by([("tree", "ascending"), ("id", "ascending")])
         tree, node_id, feature, threshold, left, right, vote = map(np.asarray, in_order.columns)
         roots = np.flatnonzero(node_id == 0).astype(np.int32)
-        root = roots[tree - trees[0]]
-        yield Nodes(np.array(trees), roots, feature, threshold, root + left, root + right, vote)
+        base = tree.astype(np.int64) << 32
+        children = np.searchsorted(base + node_id, [base + left, base + right]).astype(np.int32)
+        yield Nodes(np.array(trees), roots, feature, threshold, *children, vote)
+
+
+@dataclasses.dataclass(frozen=True)
+class Forest:
+    """A forest kept as a table of nodes. It scores in blocks of trees of bounded size."""
+
+    nodes: DataFrame
+    block_nodes: int = BLOCK_NODES
+
+    def save(self, path: str) -> None:
+        """Store the forest in place of any earlier one."""
+        write_table(self.nodes, path)
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """The forest that ``save``, or MLlib, stored."""
+        spark = SparkSession.active()
+        if path_exists(spark, f"{path}/metadata"):
+            return cls(node_table(spark, RandomForestClassificationModel.load(path)))
+        return cls(spark.read.parquet(path))
+
+    def transform(self, table: DataFrame) -> DataFrame:
+        """Add ``rawPrediction``, ``probability`` and ``prediction``, as MLlib's models do."""
+        trees, last = self.nodes.agg(F.count_if(F.col("id") == 0), F.max("id")).first()
+        rows = table.withColumn("features", vector_to_array("features"))
+        # No path is longer than the highest id, however the nodes are numbered.
+        sizes = [(_ALL_TREES, min(last or 0, MAX_DEPTH))]
+        voted, _ = _with_votes(self.nodes, rows, sizes, self.block_nodes)
+        ayes = F.col("votes")[0] / FULL_VOTE
+        share = ayes / trees if trees else F.lit(0.5)
+        return voted.withColumns(
+            {
+                "features": array_to_vector("features"),
+                "rawPrediction": array_to_vector(F.array(trees - ayes, ayes)),
+                "probability": array_to_vector(F.array(1 - share, share)),
+                "prediction": (share > 0.5).cast("double"),
+            }
+        ).drop("votes")
+
+
+def grow_forest(
+    rows: DataFrame,
+    key: str,
+    seed: int,
+    max_depth: int = _DEFAULT_DEPTH,
+    max_bins: int = 32,
+    num_trees: int = _DEFAULT_TREES,
+    impurity: str = "gini",
+    min_leaf_rows: int = 1,
+    branch_rows: int = BRANCH_ROWS,
+    block_nodes: int = BLOCK_NODES,
+) -> Forest:
+    """Fit ``cached_examples`` on the executors. The last two settings never change the result."""
+    features = vector_to_array("features").alias("features")
+    examples = rows.select(F.col(key).alias("key"), "label", features)
+    settings = max_depth, max_bins, num_trees, impurity, min_leaf_rows
+    return Forest(grow_trees(examples, seed, *settings, branch_rows), block_nodes)
 
 
 def judge_sizes(
     nodes: DataFrame, validation: DataFrame, sizes: Sequence[tuple[int, int]], block_nodes: int
 ) -> list[Outcomes]:
     """Judge a forest cut down to each (number of trees, depth), in one pass per block of trees."""
-    no_votes = F.array_repeat(F.lit(0).cast("bigint"), len(sizes)).alias("votes")
     features = vector_to_array("features").alias("features")
-    rows = validation.select(F.col("label").cast("int"), features, no_votes)
-    shared = None
-    for block in tree_blocks(nodes, block_nodes):
-        if shared is not None:
-            rows = materialise(rows, "votes")
-            shared.destroy()
-        shared = validation.sparkSession.sparkContext.broadcast(tuple(block))
-        rows = _add_votes(rows, shared, sizes)
+    rows = validation.select(F.col("label").cast("int"), features)
+    rows, shared = _with_votes(nodes, rows, sizes, block_nodes)
 
     half = F.lit([trees * FULL_VOTE // 2 for trees, _ in sizes])[F.col("size")]
     by_size = rows.select("label", F.posexplode("votes").alias("size", "votes"))
     predicted = by_size.withColumn("prediction", (F.col("votes") > half).cast("int"))
     results = dict(predicted.groupBy("size").agg(F.struct(*outcome_counts())).collect())
-    shared.destroy()
+    if shared is not None:
+        shared.destroy()
     return [Outcomes(*results.get(size, (0, 0, 0, 0))) for size in range(len(sizes))]
 
 
+def _with_votes(
+    nodes: DataFrame, rows: DataFrame, sizes: Sequence[tuple[int, int]], block_nodes: int
+) -> tuple[DataFrame, Broadcast | None]:
+    """The rows with their ``votes`` for each size, and the last block, which they still need."""
+    rows = rows.withColumn("votes", F.array_repeat(F.lit(0).cast("bigint"), len(sizes)))
+    shared = None
+    for block in tree_blocks(nodes, block_nodes):
+        if shared is not None:
+            rows = materialise(rows, "votes")
+            shared.destroy()
+        shared = rows.sparkSession.sparkContext.broadcast(tuple(block))
+        rows = _add_votes(rows, shared, sizes)
+    return rows, shared
+
+
 def _add_votes(rows: DataFrame, block: Broadcast, sizes: Sequence[tuple[int, int]]) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vote = functools.partial(Nodes(*block.value).votes, sizes=sizes)
@@ -154,7 +233,7 @@ def _add_votes(rows: DataFrame, block: Broadcast, sizes: Sequence[tuple[int, int
             votes = to_matrix(batch["votes"], len(sizes)) + in_blocks(vote, 1024, features)
             yield batch.drop_columns("votes").append_column("votes", to_arrays(votes))
 
-    return rows.mapInArrow(add, "label int, features array<double>, votes array<bigint>")
+    return rows.mapInArrow(add, f"{rows.drop('votes').schema.toDDL()}, votes array<bigint>")
 
 
 def _size_of(setting: Mapping) -> tuple[int, int]:
@@ -162,7 +241,7 @@ def _size_of(setting: Mapping) -> tuple[int, int]:
 
 
 def _judge_family(
-    fit: Callable[..., RandomForestClassificationModel],
+    fit: Callable[..., Forest],
     validation: DataFrame,
     settings: list[dict],
     block_nodes: int,
@@ -170,8 +249,7 @@ def _judge_family(
     sizes = list(map(_size_of, settings))
     trees, depth = map(max, zip(*sizes))
     largest = settings[0] | {"num_trees": trees, "max_depth": depth}
-    nodes = node_table(validation.sparkSession, fit(**largest))
-    return judge_sizes(nodes, validation, sizes, block_nodes)
+    return judge_sizes(fit(**largest).nodes, validation, sizes, block_nodes)
 
 
 def concurrent_fits(grid: Grid, rows: int) -> int:
@@ -188,11 +266,18 @@ def tune_forest(
     grid: Grid = FOREST_GRID,
     block_nodes: int = BLOCK_NODES,
 ) -> Search:
-    """Search a grid of ``fit_forest`` settings. ``block_nodes`` never changes the result."""
+    """Search a grid of ``grow_forest`` settings. ``block_nodes`` never changes the result."""
+    growing = concurrent_fits(grid, examples.count())
+    turns = threading.Semaphore(growing)
+
+    def fit(rows: DataFrame, **setting) -> Forest:
+        with turns:
+            return grow_forest(rows, key, seed, block_nodes=block_nodes, **setting)
+
     sharing = Sharing(
         varying=("num_trees", "max_depth"),
         judge_family=functools.partial(_judge_family, block_nodes=block_nodes),
         effort=lambda setting: 1 / setting.get("min_leaf_rows", 1),
-        at_once=concurrent_fits(grid, examples.count()),
+        at_once=min(growing + _JUDGED_MEANWHILE, CONCURRENT_FITS),
     )
-    return tune(examples, key, functools.partial(fit_forest, seed=seed), grid, seed, sharing)
+    return tune(examples, key, fit, grid, seed, sharing)

@@ -110,7 +110,7 @@ def tune(
     """
     settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
     validating = is_drawn(key, VALIDATION_SHARE, seed, _INNER_SPLIT)
-    with cached_examples(examples, key, fits=len(settings)) as rows:
+    with cached_examples(examples, key, fits=min(len(settings), sharing.at_once)) as rows:
         fit_setting = functools.partial(fit, rows.where(~validating))
         outcomes = _judge_all(fit_setting, rows.where(validating), settings, sharing)
     best = max(range(len(settings)), key=lambda i: outcomes[i].weighted_f1)

@@ -3,13 +3,13 @@
 import json
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.scoring import linear_score, sigmoid
 from tallyforge.models.examples import cached_examples, score_table, side_by_side
-from tallyforge.models.forest import FOREST_GRID, fit_forest, tune_forest
+from tallyforge.models.forest import FOREST_GRID, Forest, fit_forest, tune_forest
 from tallyforge.models.logistic import LOGISTIC_GRID, fit_logistic, tune_logistic
 from tallyforge.models.tuning import Grid, Outcomes, Search, outcome_counts
 from tallyforge.operators import metrics
@@ -30,7 +30,7 @@ from tallyforge.sources.tensors import Weights, load_tensors, store_tensors
 RISK_TENSORS = {"risk/kernel": (len(FEATURES),), "risk/bias": (1,)}
 TUNED_MODELS = {
     "logistic_regression": LogisticRegressionModel,
-    "random_forest": RandomForestClassificationModel,
+    "random_forest": Forest,
 }
 
 
@@ -146,7 +146,10 @@ def load_winners(spark: SparkSession, folder: str) -> dict[str, Model]:
 
 
 def _store_search(search: Search, folder: str) -> DataFrame:
-    search.model.write().overwrite().save(f"{folder}/model")
+    if isinstance(search.model, Forest):
+        search.model.save(f"{folder}/model")
+    else:
+        search.model.write().overwrite().save(f"{folder}/model")
     return write_table(search.candidates, f"{folder}/candidates")
 
 
