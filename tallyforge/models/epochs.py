@@ -12,11 +12,12 @@ exactly, and a resumed run ends as an unbroken one would.
 
 import dataclasses
 import hashlib
+import itertools
 import json
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -124,6 +125,7 @@ def train(
     output_dir: str,
     target_accuracy: float | None = None,
     separate_runs: bool = False,
+    input_type: type | None = None,
 ) -> Trained:
     """Train on the ``train`` rows of ``examples`` and validate on the others.
 
@@ -133,11 +135,13 @@ def train(
     tensor file, with the history so far in its metadata, and at the end the table ``history`` is
     written. If there are epochs of this run already, training goes on after the last; epochs of
     other examples or settings stop the job. With ``separate_runs`` each run has its own subfolder
-    instead, so other examples or settings start afresh.
+    instead, so other examples or settings start afresh. ``input_type`` is a narrower NumPy type in
+    which to hold the inputs; one that it would alter stops the job.
     """
     spark, folder = examples.sparkSession, f"{output_dir}/epochs"
-    input_type = to_arrow_type(examples.schema["inputs"].dataType.elementType).to_pandas_dtype()
-    stored = _store_examples(examples, network.width)
+    given_type = to_arrow_type(examples.schema["inputs"].dataType.elementType).to_pandas_dtype()
+    input_type = input_type or given_type
+    stored = _store_examples(examples, network.width, input_type)
     summary = stored.agg(F.count_if("training"), F.count("*"), F.bit_xor("checksum"))
     train_rows, rows, content = summary.first()
     if not train_rows:
@@ -173,7 +177,7 @@ def train(
     return Trained(weights, write_table(table, f"{output_dir}/history"))
 
 
-def _store_examples(examples: DataFrame, width: int) -> DataFrame:
+def _store_examples(examples: DataFrame, width: int, input_type: type) -> DataFrame:
     """Each example with a ``checksum``, and its inputs as bytes, which a pass hands on in one copy.
 
     Once they are stored, neither planning an epoch nor losing a shard goes back to their making.
@@ -181,8 +185,11 @@ def _store_examples(examples: DataFrame, width: int) -> DataFrame:
 
     def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = to_binaries(to_matrix(batch["inputs"], width))
-            yield batch.drop_columns("inputs").append_column("inputs", inputs)
+            given = to_matrix(batch["inputs"], width)
+            held = given.astype(input_type, copy=False)
+            if not np.array_equal(held, given, equal_nan=True):
+                raise ValueError(f"the inputs do not fit into {held.dtype}")
+            yield batch.drop_columns("inputs").append_column("inputs", to_binaries(held))
 
     rows = examples.select("key", "label", (F.col("split") == TRAIN).alias("training"), "inputs")
     rows = rows.withColumn("checksum", F.xxhash64(*rows.columns))
@@ -194,13 +201,23 @@ class _Shard:
     """One task's examples. Each method gives a vector that is to be summed over all shards."""
 
     def __init__(
-        self, rows: pa.RecordBatch, input_type: type, number: int, network: Network, seed: int
+        self,
+        batches: Iterable[pa.RecordBatch],
+        input_type: type,
+        number: int,
+        network: Network,
+        seed: int,
     ):
         self.number, self.network, self.seed = number, network, seed
-        self.keys, self.labels = rows["key"].to_numpy(), rows["label"].to_numpy()
-        self.inputs = from_binaries(rows["inputs"], network.width, input_type)
+        # Each batch is copied and let go before the next, so the inputs are held only once.
+        inputs, columns = bytearray(), []
+        for batch in batches:
+            inputs += from_binaries(batch["inputs"], network.width, input_type).data
+            columns.append([np.array(batch[name]) for name in ("key", "label", "training")])
+        self.inputs = np.frombuffer(inputs, input_type).reshape(-1, network.width)
+        self.keys, self.labels, learning = map(np.concatenate, zip(*columns))
         by_key = np.argsort(self.keys)
-        learning = rows["training"].to_numpy(zero_copy_only=False)[by_key]
+        learning = learning[by_key]
         self.training, self.validation = by_key[learning], by_key[~learning]
 
     def measure(self, weights: Weights, epoch: int) -> np.ndarray:
@@ -263,9 +280,9 @@ class _Passes:
         shared = self.shards.sparkSession.sparkContext.broadcast(weights)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(batches):
+            if (first := next(batches, None)) is not None:
                 number = TaskContext.get().partitionId()
-                shard = _Shard(pa.concat_batches(held), input_type, number, network, seed)
+                shard = _Shard(itertools.chain([first], batches), input_type, number, network, seed)
                 results = [method(shard, shared.value, epoch) for method, epoch in steps]
                 yield from slice_vector(number, np.concatenate(results))
 

@@ -96,7 +96,9 @@ def _learn(
     examples = images.where(is_labelled()).selectExpr(
         "image_id AS key", "label", "split", "CAST(pixels AS array<smallint>) AS inputs"
     )
-    trained = train(examples, network, epochs, seed, output_dir, target_accuracy)
+    trained = train(
+        examples, network, epochs, seed, output_dir, target_accuracy, input_type=np.uint8
+    )
     store_tensors(images.sparkSession, trained.weights, f"{output_dir}/weights")
     return trained
 
