@@ -48,6 +48,11 @@ def collect_if_small(table: DataFrame, max_rows: int, max_row_bytes: int = 512)
     return rows.drop_columns("_fits")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, which is measured for this, is small enough to send to every executor."""
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def merge_lane() -> Column:
     """An extra grouping key that lets many tasks share the merging of one group's sketches.
 
@@ -69,7 +74,7 @@ def join_lookup(
     salts as it fills tasks: its lookup row is repeated under each, and its rows in the large table
     pick one by hashing ``spread_by``. ``how`` is ``inner``, ``left`` or ``anti``.
     """
-    if (lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     key = F.xxhash64(*on)
     common = F.broadcast(_common_keys(rows.select(key.alias("_key"))))

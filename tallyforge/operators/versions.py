@@ -4,17 +4,21 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.dates import period
+from tallyforge.operators.sizing import fits_broadcast
 from tallyforge.sources.deliveries import Delivery
+from tallyforge.sources.scratch import materialise
 from tallyforge.sources.stored import StoredTable
 
 CHANGE = "change"
 MONTH = "stored_month"
 
 _KEYS_SOUGHT_SINGLY = 100
+# A smaller delivery is shuffled whole sooner than its contested keys are found.
+_SIFTED_FROM_ROWS = 100_000
 
 
 def latest(table: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -88,6 +92,17 @@ class UpsertTable:
         entered = self._signed(1)
         return entered.join(replaced, replaced.columns, "anti").select(entered.columns)
 
+    def read_repeatedly(self, wanted: Column) -> DataFrame:
+        """The wanted current rows, for a caller that reads them several times.
+
+        They are copied only if the replaced ones are too many to leave out without a shuffle.
+        """
+        replaced = self._signed(-1).select(*self.key, *self.version)
+        if not fits_broadcast(replaced):
+            return materialise(self.read().where(wanted), "current-rows")
+        entered = self._signed(1).where(wanted)
+        return entered.join(F.broadcast(replaced), replaced.columns, "anti").select(entered.columns)
+
     def set_aside(self) -> DataFrame:
         """The delivered rows that had no key."""
         return self._signed(0)
@@ -118,9 +133,27 @@ class UpsertTable:
         return self.stored.read().where(F.col(CHANGE) == change).drop(CHANGE)
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
-        rivals = arrived.withColumn("_stored", F.lit(False))
+        """The signed rows. Where few keys occur twice, only the rows of those are shuffled."""
+        keys, held = arrived.select(self.key), None
         if self.stored.exists:
             held = self.rows_near(arrived).select(*self.key, *self.version, *self.taken_back)
+            keys = keys.union(held.select(self.key))
+        if arrived.count() < _SIFTED_FROM_ROWS:
+            return self._contest(arrived, held)
+        repeated = keys.groupBy(self.key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        contested = materialise(repeated.select(self.key), "contested-keys")
+        if not fits_broadcast(contested):
+            return self._contest(arrived, held)
+
+        def sift(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(F.broadcast(contested), self.key, how).select(rows.columns)
+
+        won = self._contest(sift(arrived, "semi"), None if held is None else sift(held, "semi"))
+        return won.union(sift(arrived, "anti").withColumn(CHANGE, F.lit(1)))
+
+    def _contest(self, arrived: DataFrame, held: DataFrame | None) -> DataFrame:
+        rivals = arrived.withColumn("_stored", F.lit(False))
+        if held is not None:
             held = held.join(arrived.select(self.key).distinct(), self.key, "semi")
             held = held.withColumn("_stored", F.lit(True))
             rivals = rivals.unionByName(held, allowMissingColumns=True)

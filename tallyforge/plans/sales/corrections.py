@@ -31,7 +31,7 @@ from tallyforge.plans.sales.report import (
 from tallyforge.plans.sales.upkeep import invoice_table
 from tallyforge.sources.deliveries import Delivery, cut_deliveries, fingerprinted, time_span
 from tallyforge.sources.files import make_folder
-from tallyforge.sources.scratch import materialise, scratch_folder, small_table
+from tallyforge.sources.scratch import scratch_folder, small_table
 from tallyforge.sources.stored import StoredTable
 
 _IDS = ("row_no", "entry_id")
@@ -87,7 +87,7 @@ class CorrectedReport:
         settled = self._periods().where(~reopened)
         balances = {"row_no": "lines", **RUNNING_TOTALS}
         opening = settled.agg(*(total(F.col(of)).alias(name) for name, of in balances.items()))
-        entries = materialise(self.invoices.read().where(reopened), "reopened-invoices")
+        entries = self.invoices.read_repeatedly(reopened)
         sums = with_amounts(entries).groupBy("period").agg(F.count("*"), *totals(*AMOUNTS))
         # Those that have lost their last line are named too, so that their folders are cleared.
         named = self._periods().where(reopened).select("period").union(entries.select("period"))
@@ -109,5 +109,5 @@ def republish(
 def sales_corrections_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published line of every invoice, after taking in the uploads as three deliveries."""
     receipts = load_receipts(spark, data_dir)
-    deliveries = cut_deliveries(receipts, time_span(receipts, "received_at", spans=3))
+    deliveries = cut_deliveries(receipts, time_span(receipts, "received_at", spans=3), staged=False)
     return republish(spark, deliveries, scratch_folder(spark, "corrected-report"))

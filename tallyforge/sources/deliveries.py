@@ -52,8 +52,15 @@ def stage_folders(archive: DataFrame, name: Column) -> dict[str, str]:
     return {folder.split("=")[1]: f"{staging}/{folder}" for folder in list_names(spark, staging)}
 
 
-def cut_deliveries(archive: DataFrame, name: Column) -> list[Delivery]:
-    """One delivery per value of ``name``, in name order."""
+def cut_deliveries(archive: DataFrame, name: Column, staged: bool = True) -> list[Delivery]:
+    """One delivery per value of ``name``, in name order.
+
+    Unless ``staged``, nothing is copied and each delivery scans the archive, which suits a few.
+    """
+    if not staged:
+        named = F.coalesce(name.cast("string"), F.lit("none"))
+        labels = sorted(label for (label,) in archive.select(named).distinct().collect())
+        return [Delivery(label, archive.where(named == label)) for label in labels or ["none"]]
     reader = archive.sparkSession.read.schema(archive.schema)
     folders = stage_folders(archive, name)
     return [Delivery(label, reader.parquet(folder)) for label, folder in folders.items()]
