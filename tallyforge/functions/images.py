@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyforge.functions.draws import scramble
 from tallyforge.functions.lookup import once
 from tallyforge.functions.matrices import in_blocks, to_arrays, to_matrix
 
@@ -98,25 +99,40 @@ def resample(images: np.ndarray, warps: np.ndarray, shape: tuple[int, int] = SHA
     """Warp each flat image by its row of ``warps``: bilinear, filling from the nearest edge."""
     height, width = shape
     mid_row, mid_col = (height - 1) / 2, (width - 1) / 2
-    rows = np.arange(height, dtype=warps.dtype)[:, None] - mid_row
+    rows = np.arange(height, dtype=warps.dtype) - mid_row
     cols = np.arange(width, dtype=warps.dtype) - mid_col
-
-    def block(flat: np.ndarray, settings: np.ndarray) -> np.ndarray:
-        warp = Warp(*settings.T[:, :, None, None])
-        cos, sin = np.cos(np.radians(warp.angle)), np.sin(np.radians(warp.angle))
-        u, v = warp.row_zoom * rows + warp.row_shift, warp.col_zoom * cols + warp.col_shift
-        row = np.clip(mid_row + u * cos - v * sin, 0, height - 1)
-        col = np.clip(mid_col + u * sin + v * cos, 0, width - 1)
-        top, left = np.minimum(np.floor(row), height - 2), np.minimum(np.floor(col), width - 2)
-        first_pixel = np.arange(len(flat))[:, None, None] * height * width
-        corner = (top * width + left).astype(np.intp) + first_pixel
-        ink = flat.astype(settings.dtype).ravel()
+    warp = Warp(*warps.T[:, :, None])
+    cos, sin = np.cos(np.radians(warp.angle)), np.sin(np.radians(warp.angle))
+    u, v = warp.row_zoom * rows + warp.row_shift, warp.col_zoom * cols + warp.col_shift
+
+    def locate(by_row: np.ndarray, by_col: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+        """Along one axis, the pixel before each point that is read, and the distance from it."""
+        point = by_row.repeat(width, axis=1)
+        point += by_col.repeat(height, axis=0).reshape(point.shape)
+        point.clip(0, side - 1, out=point)
+        before = np.floor(point)
+        point -= before.clip(0, side - 2, out=before)
+        return before, point
+
+    def block(flat: np.ndarray, *terms: np.ndarray) -> np.ndarray:
+        (top, down), (left, across) = locate(*terms[:2], height), locate(*terms[2:], width)
+        top *= width
+        top += left
+        corner = top.astype(np.int32)
+        corner += np.arange(0, flat.size, height * width, dtype=np.int32)[:, None]
+        corner, ink = corner.astype(np.intp), flat.astype(warps.dtype).ravel()
         a, b, c, d = (ink[step:].take(corner) for step in (0, 1, width, width + 1))
-        across = col - left
-        upper, lower = a + (b - a) * across, c + (d - c) * across
-        return (upper + (lower - upper) * (row - top)).reshape(flat.shape)
+        return _blend(_blend(a, b, across), _blend(c, d, across), down)
+
+    return in_blocks(block, 32, images, mid_row + u * cos, -v * sin, mid_col + u * sin, v * cos)
+
 
-    return in_blocks(block, 16, images, warps)
+def _blend(start: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """``start + (end - start) * share``, written over ``end``."""
+    end -= start
+    end *= share
+    end += start
+    return end
 
 
 def warp_pixels(pixels: Column, warp: Column, shape: tuple[int, int] = SHAPE) -> Column:
@@ -135,22 +151,14 @@ def warp_pixels(pixels: Column, warp: Column, shape: tuple[int, int] = SHAPE) ->
     return warped(pixels, warp.cast("array<double>"))
 
 
-def _scramble(bits: np.ndarray) -> np.ndarray:
-    """One step of the SplitMix64 generator (Steele, Lea and Flood, 2014)."""
-    bits = bits + np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
-
-
 def draw_warps(
     keys: np.ndarray, epochs: np.ndarray | int, seed: int, spread: Warp = TRAINING_SPREAD
 ) -> np.ndarray:
     """A warp for each key, uniform within ``spread`` and fixed by key, epoch and seed alone."""
     bits = np.arange(len(Warp._fields), dtype=np.uint64)
     for part in (seed, epochs, keys):
-        bits = _scramble(bits) ^ np.asarray(part, np.int64).reshape(-1, 1).view(np.uint64)
-    from_minus_one_to_one = (_scramble(bits) >> 11) / 2.0**52 - 1
+        bits = scramble(bits) ^ np.asarray(part, np.int64).reshape(-1, 1).view(np.uint64)
+    from_minus_one_to_one = (scramble(bits) >> 11) / 2.0**52 - 1
     return np.array(Warp()) + from_minus_one_to_one * np.array(spread)
 
 

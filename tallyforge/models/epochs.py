@@ -42,6 +42,7 @@ HISTORY_SCHEMA = """
     loss double, accuracy double, val_loss double, val_accuracy double"""
 
 _MEASURES = 4
+_BATCHES_VIEWED_AT_ONCE = 8
 _log = logging.getLogger(__name__)
 
 
@@ -240,16 +241,39 @@ class _Shard:
         for step, (seen, labels) in enumerate(batches, 1):
             rate = self.network.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for name, (gradient, rows) in self.network.gradients(weights, seen, labels).items():
-                means[name][rows] = mean = 0.9 * means[name][rows] + 0.1 * gradient
-                squares[name][rows] = square = 0.999 * squares[name][rows] + 0.001 * gradient**2
-                weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-7)
+                mean, square = means[name][rows], squares[name][rows]
+                weights[name][rows] -= _adam_step(mean, square, gradient, rate)
+                means[name][rows], squares[name][rows] = mean, square
         return _flatten(weights) * len(self.training)
 
     def _batches(self, rows: np.ndarray, epoch: int | None) -> Iterator[tuple]:
         count = math.ceil(len(rows) / self.network.batch_size)
-        for batch in np.array_split(rows, count) if count else ():
-            seen = self.network.view(self.inputs[batch], self.keys[batch], epoch, self.seed)
-            yield seen, self.labels[batch]
+        batches = np.array_split(rows, count) if count else []
+        for first in range(0, count, _BATCHES_VIEWED_AT_ONCE):
+            several = batches[first : first + _BATCHES_VIEWED_AT_ONCE]
+            chosen = np.concatenate(several)
+            seen = self.network.view(self.inputs[chosen], self.keys[chosen], epoch, self.seed)
+            for batch in several:
+                yield seen[: len(batch)], self.labels[batch]
+                seen = seen[len(batch) :]
+
+
+def _adam_step(
+    mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float
+) -> np.ndarray:
+    """Move the two running means in place, and return what to subtract from the weights."""
+    step = 0.1 * gradient
+    mean *= 0.9
+    mean += step
+    scale = gradient * gradient
+    scale *= 0.001
+    square *= 0.999
+    square += scale
+    np.sqrt(square, out=scale)
+    scale += 1e-7
+    np.multiply(mean, rate, out=step)
+    step /= scale
+    return step
 
 
 @dataclasses.dataclass(frozen=True)
