@@ -1,5 +1,6 @@
 """Train a digit network from delivered CSV files, store it, and score files with it."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,14 @@ def train_and_predict(
     weights = {}
     if not examples.where(F.col("split") == TRAIN).isEmpty():
         weights, _ = train(
-            examples, network, epochs, seed, output_dir, target_accuracy, separate_runs=True
+            examples,
+            network,
+            epochs,
+            seed,
+            output_dir,
+            target_accuracy,
+            separate_runs=True,
+            input_type=np.uint8,
         )
     store_tensors(lines.sparkSession, weights, f"{output_dir}/weights")
     scores = _score(images, output_dir, "split")
