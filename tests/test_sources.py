@@ -207,3 +207,10 @@ def test_copies_are_appended_once_however_late(spark, tmp_path):
         append_unseen(table, Delivery(name, rows), "entry_id", "received_at")
     assert sorted(values_of(table.read(), "entry_id")) == [1, 2, 3, 4]
     assert values_of(table.read(delivery="d"), "entry_id") == [4]
+
+
+def test_a_long_partition_is_written_as_ordered_files_that_tasks_can_share(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "out"))
+    files = [path.read_text().split()[1:] for path in sorted(tmp_path.glob("out/*.csv"))]
+    assert max(map(len, files)) <= 500_000
+    assert [int(line) for lines in files for line in lines] == list(range(600_000))
