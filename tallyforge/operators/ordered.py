@@ -23,7 +23,8 @@ from tallyforge.functions.lookup import constant
 from tallyforge.operators.sizing import partition_count
 from tallyforge.sources.scratch import materialise
 
-ROWS_PER_RANGE = 2_000_000
+# A task holds its range twice, to sort it and for the window, beside the executor's other tasks.
+ROWS_PER_RANGE = 1_000_000
 _LEAST_ROWS = 50
 
 # Beyond this many ranges they grow instead, and their tasks sort on disk.

@@ -83,3 +83,10 @@ def test_tiny_tables(spark, rows):
     table = small_table(spark, [(None, None, None, None)] * rows, SCHEMA)
     numbered = running_totals(table, ["id"], {"total": F.col("amount")}, ["shop"], "n")
     assert values_of(numbered, F.struct("n", "total")) == [(n + 1, None) for n in range(rows)]
+
+
+def test_no_task_sorts_much_over_a_million_rows_however_few_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    numbered = number_rows(spark.range(1_600_000), ["id"], "n")
+    sizes = [size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_600_000 and max(sizes) <= 1_200_000
