@@ -3,7 +3,8 @@
 A forest's trees are independent, and each is grown greedily from its root. So the first 20 trees
 of a 60-tree forest, cut off at depth 5, are a 20-tree forest of depth 5. The search grows one
 forest for each combination of the other settings and reads every size and depth off it: 18 fits
-instead of 162 for the default grid.
+instead of 162 for the default grid. Those that differ only in their leaf size grow together, so the
+rows are sampled and shuffled 6 times.
 
 MLlib holds a growing forest on the driver and needs a pass for every few thousand nodes, which
 suits shallow trees. The search and its winner are grown by ``trees.grow_trees`` instead.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.matrices import in_blocks, to_arrays, to_matrix
 from tallyforge.models.examples import CONCURRENT_FITS
-from tallyforge.models.trees import BRANCH_ROWS, FULL_VOTE, MAX_DEPTH, grow_trees
+from tallyforge.models.trees import BRANCH_ROWS, FULL_VOTE, MAX_DEPTH, grow_leaf_sizes, grow_trees
 from tallyforge.models.tuning import Grid, Outcomes, Search, Sharing, outcome_counts, tune
 from tallyforge.sources.files import path_exists
 from tallyforge.sources.scratch import materialise, scratch_folder, write_table
@@ -42,13 +43,14 @@ FOREST_GRID = {
 # Trees are broadcast in blocks of this many nodes, of 28 bytes each. A tree of depth 20 fits.
 BLOCK_NODES = 1 << 21
 
-# Forests that grow together stay within this many nodes.
+# The largest forests of the families that grow at once stay within this many nodes.
 _GROWING_NODES = 1 << 25
-# So many finished forests are judged while the next ones grow.
+# So many finished families are judged while the next ones grow.
 _JUDGED_MEANWHILE = 2
 
 _DEFAULT_TREES, _DEFAULT_DEPTH = 20, 5
 _ALL_TREES = 1 << 31
+_VARYING = ("num_trees", "max_depth", "min_leaf_rows")
 
 
 def fit_forest(
@@ -187,10 +189,28 @@ def grow_forest(
     block_nodes: int = BLOCK_NODES,
 ) -> Forest:
     """Fit ``cached_examples`` on the executors. The last two settings never change the result."""
-    features = vector_to_array("features").alias("features")
-    examples = rows.select(F.col(key).alias("key"), "label", features)
     settings = max_depth, max_bins, num_trees, impurity, min_leaf_rows
-    return Forest(grow_trees(examples, seed, *settings, branch_rows), block_nodes)
+    return Forest(grow_trees(_keyed(rows, key), seed, *settings, branch_rows), block_nodes)
+
+
+def _grow_family(
+    rows: DataFrame,
+    key: str,
+    seed: int,
+    leaf_sizes: Sequence[int],
+    max_depth: int,
+    num_trees: int,
+    max_bins: int = 32,
+    impurity: str = "gini",
+    branch_rows: int = BRANCH_ROWS,
+) -> list[DataFrame]:
+    settings = max_depth, max_bins, num_trees, impurity, leaf_sizes
+    return grow_leaf_sizes(_keyed(rows, key), seed, *settings, branch_rows)
+
+
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    features = vector_to_array("features").alias("features")
+    return rows.select(F.col(key).alias("key"), "label", features)
 
 
 def judge_sizes(
@@ -240,20 +260,29 @@ def _size_of(setting: Mapping) -> tuple[int, int]:
     return setting.get("num_trees", _DEFAULT_TREES), setting.get("max_depth", _DEFAULT_DEPTH)
 
 
+def _leaf_size_of(setting: Mapping) -> int:
+    return setting.get("min_leaf_rows", 1)
+
+
 def _judge_family(
-    fit: Callable[..., Forest],
+    grow: Callable[..., list[DataFrame]],
     validation: DataFrame,
     settings: list[dict],
     block_nodes: int,
 ) -> list[Outcomes]:
-    sizes = list(map(_size_of, settings))
+    sizes, leaf_sizes = (sorted(set(map(of, settings))) for of in (_size_of, _leaf_size_of))
     trees, depth = map(max, zip(*sizes))
-    largest = settings[0] | {"num_trees": trees, "max_depth": depth}
-    return judge_sizes(fit(**largest).nodes, validation, sizes, block_nodes)
+    fixed = {name: value for name, value in settings[0].items() if name not in _VARYING}
+    forests = grow(leaf_sizes=leaf_sizes, num_trees=trees, max_depth=depth, **fixed)
+    judged = {
+        leaf_size: dict(zip(sizes, judge_sizes(nodes, validation, sizes, block_nodes)))
+        for leaf_size, nodes in zip(leaf_sizes, forests)
+    }
+    return [judged[_leaf_size_of(setting)][_size_of(setting)] for setting in settings]
 
 
 def concurrent_fits(grid: Grid, rows: int) -> int:
-    """How many forests may grow at once, from the most nodes that one can reach on so many rows."""
+    """How many families may grow at once, from the most nodes a forest can have on these rows."""
     trees, depth = _size_of({name: max(values) for name, values in grid.items()})
     leaves = min(2**depth, rows // min(grid.get("min_leaf_rows", [1])) + 1)
     return max(1, min(CONCURRENT_FITS, _GROWING_NODES // (2 * trees * leaves)))
@@ -270,14 +299,16 @@ def tune_forest(
     growing = concurrent_fits(grid, examples.count())
     turns = threading.Semaphore(growing)
 
-    def fit(rows: DataFrame, **setting) -> Forest:
+    def grow(rows: DataFrame, **settings) -> list[DataFrame]:
         with turns:
-            return grow_forest(rows, key, seed, block_nodes=block_nodes, **setting)
+            return _grow_family(rows, key, seed, **settings)
 
     sharing = Sharing(
-        varying=("num_trees", "max_depth"),
+        varying=_VARYING,
         judge_family=functools.partial(_judge_family, block_nodes=block_nodes),
-        effort=lambda setting: 1 / setting.get("min_leaf_rows", 1),
+        effort=lambda setting: setting.get("max_bins", 0),
         at_once=min(growing + _JUDGED_MEANWHILE, CONCURRENT_FITS),
+        fit_family=grow,
     )
+    fit = functools.partial(grow_forest, key=key, seed=seed, block_nodes=block_nodes)
     return tune(examples, key, fit, grid, seed, sharing)

@@ -6,12 +6,17 @@ Herbach, Basu and Bayardo, 2009). The driver holds only the splits of the large
 
 Every draw hashes the seed, the tree, and a row's key or a node's id. So the forest is the same for
 any layout of the rows, and wherever large nodes end and branches begin.
+
+Forests that differ only in their least leaf size draw alike, and mostly cut alike until nodes get
+small. They grow together: a node is counted once for all the forests that have it, one bit of
+``forests`` standing for each, and its rows go separate ways only where these choose different cuts.
 """
 
 import dataclasses
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +32,14 @@ from tallyforge.sources.scratch import materialise
 FULL_VOTE = 1 << 40
 # No task grows a branch from more rows than this.
 BRANCH_ROWS = 1_000_000
+# No more forests grow together than this, since a task may come to hold its rows once for each.
+_FORESTS_TOGETHER = 4
 
-_NODES = "tree int, id int, feature int, threshold double, left_id int, right_id int, vote bigint"
-_SPLITS = f"{_NODES}, cut bigint, left_rows double, right_rows double"
-_ONLY_IN_SPLITS = ["cut", "left_rows", "right_rows"]
+_NODES = """
+    tree int, id int, feature int, threshold double, left_id int, right_id int, vote bigint,
+    forests int"""
+_SPLITS = f"{_NODES}, reached_by bigint, cut bigint, left_rows double, right_rows double"
+_ONLY_IN_SPLITS = ["reached_by", "cut", "left_rows", "right_rows"]
 
 # The children of node n are 2n + 1 and 2n + 2, and ids have 32 bits.
 MAX_DEPTH = 30
@@ -38,8 +47,11 @@ MAX_DEPTH = 30
 _EDGE_ROWS = 10_000
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
-Place = tuple[int, int]
-Crown = dict[Place, tuple[int, int]]
+# A tree, a node's id in it, and the forests that reach this node by the same cuts.
+Place = tuple[int, int, int]
+_PLACE = ("tree", "id", "forests")
+# The ways in which each large node divides: a feature, a cut, and the forests that choose them.
+Crown = dict[Place, list[tuple[int, int, int]]]
 
 
 def _gini(counts: np.ndarray) -> np.ndarray:
@@ -55,6 +67,67 @@ def _entropy(counts: np.ndarray) -> np.ndarray:
 _IMPURITIES = {"gini": _gini, "entropy": _entropy}
 
 
+def _first_best(gains: np.ndarray, node_of_cut: np.ndarray, least_gain: np.ndarray) -> np.ndarray:
+    """Each node's first cut with its highest gain, or -1 if none gains more than the least."""
+    starts = np.searchsorted(node_of_cut, np.arange(len(least_gain)))
+    highest = np.maximum.reduceat(gains, starts)
+    best = np.flatnonzero(gains == highest.take(node_of_cut))
+    return np.where(highest > least_gain, best[np.searchsorted(best, starts)], -1)
+
+
+def _distinct_choices(choices: np.ndarray, forests: np.ndarray) -> tuple[np.ndarray, ...]:
+    """From [forest, node], each choice once: its node, itself, and the forests that make it."""
+    bits = 1 << np.arange(len(choices))[:, None]
+    agreeing = ((choices[:, None] == choices) * bits).sum(axis=1) & forests
+    lowest_bit = agreeing & -agreeing
+    node, first = np.nonzero((lowest_bit == bits).T)
+    return node, choices[first, node], agreeing[first, node]
+
+
+class _Rows(NamedTuple):
+    """The rows in one level of a branch. They point into ``cells``, which is never copied.
+
+    A row's slot is its node's index in the level, plus the number of nodes if its label is 1.
+    """
+
+    cells: np.ndarray
+    starts: np.ndarray
+    weights: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of_one_node(cls, cells: np.ndarray) -> Self:
+        starts = np.arange(0, cells.size, cells.shape[1])
+        return cls(cells.ravel(), starts, cells[:, -1].astype(float), cells[:, -2].astype(np.intp))
+
+    def bins_in(self, features: np.ndarray) -> np.ndarray:
+        """Each row's bin in the feature that is given for its node."""
+        at = np.tile(features.astype(np.intp), 2).take(self.slots)
+        at += self.starts
+        return self.cells.take(at)
+
+    def within(self, nodes: np.ndarray, level_size: int) -> Self:
+        """The rows of a level made of these ascending nodes, some of which may come repeatedly."""
+        if np.array_equal(nodes, np.arange(level_size)):
+            return self
+        old_slots = np.concatenate([nodes, nodes + level_size])
+        repeats = np.arange(len(old_slots)) - np.searchsorted(old_slots, old_slots)
+        kept, slots = [], []
+        for repeat in range(repeats.max() + 1):
+            new_slot = np.full(2 * level_size, -1)
+            new_slot[old_slots[repeats == repeat]] = np.flatnonzero(repeats == repeat)
+            kept.append(np.flatnonzero((new_slot >= 0).take(self.slots)))
+            slots.append(new_slot.take(self.slots.take(kept[-1])))
+        kept, slots = np.concatenate(kept), np.concatenate(slots)
+        return _Rows(self.cells, self.starts.take(kept), self.weights.take(kept), slots)
+
+    def divided(self, features: np.ndarray, cuts: np.ndarray) -> Self:
+        """The rows of the next level, in which the children of every node lie side by side."""
+        slots = self.slots + self.slots
+        slots += self.bins_in(features) > np.tile(cuts.astype(self.cells.dtype), 2).take(self.slots)
+        return self._replace(slots=slots)
+
+
 @dataclasses.dataclass(frozen=True)
 class _Rules:
     """How tasks count and split. A row of ``cells`` has its bins, its label and its weight."""
@@ -64,7 +137,11 @@ class _Rules:
     max_depth: int
     num_trees: int
     impurity: str
-    min_leaf_rows: int
+    min_leaf_rows: int | Sequence[int]
+
+    @property
+    def all_forests(self) -> int:
+        return (1 << np.size(self.min_leaf_rows)) - 1
 
     @property
     def cell_type(self) -> np.dtype:
@@ -73,8 +150,8 @@ class _Rules:
     def route(
         self, batches: Iterable[pa.RecordBatch], crown: Crown, wanted: Collection[Place]
     ) -> Iterator[tuple[Place, np.ndarray]]:
-        """The cells of each tree's bootstrap sample that reach the wanted (tree, node) places."""
-        trees = sorted({tree for tree, _ in wanted})
+        """The cells of each tree's bootstrap sample that reach the wanted places."""
+        trees = sorted({tree for tree, _, _ in wanted})
         for batch in batches:
             values = to_matrix(batch["features"], len(self.edges)).T
             labels, keys = batch["label"].to_numpy(), batch["key"].to_numpy().view(np.uint64)
@@ -82,16 +159,15 @@ class _Rules:
             cells = np.stack(columns, axis=1).astype(self.cell_type)
             for tree in trees:
                 cells[:, -1] = np.searchsorted(_POISSON_STEPS, self._draw(tree, keys) / 2.0**64)
-                waiting = [(0, cells.compress(cells[:, -1] > 0, axis=0))]
+                waiting = [((tree, 0, self.all_forests), cells.compress(cells[:, -1] > 0, axis=0))]
                 while waiting:
-                    node, held = waiting.pop()
-                    if (tree, node) in crown:
-                        feature, cut = crown[tree, node]
+                    place, held = waiting.pop()
+                    for feature, cut, forests in crown.get(place, ()):
                         right = held[:, feature] > cut
-                        waiting.append((2 * node + 1, held.compress(~right, axis=0)))
-                        waiting.append((2 * node + 2, held.compress(right, axis=0)))
-                    elif (tree, node) in wanted and len(held):
-                        yield (tree, node), held
+                        for child, side in enumerate((~right, right), 2 * place[1] + 1):
+                            waiting.append(((tree, child, forests), held.compress(side, axis=0)))
+                    if place in wanted and len(held):
+                        yield place, held
 
     def candidates(self, tree: int, ids: np.ndarray) -> np.ndarray:
         """The features among which each node may choose, as [candidate, node]."""
@@ -100,65 +176,79 @@ class _Rules:
         chosen = math.ceil(math.sqrt(width)) if self.num_trees > 1 else width
         return np.ascontiguousarray(drawn.argsort(axis=1)[:, :chosen].T)
 
-    def count(self, cells: np.ndarray, node_of_row: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Summed weights, as [candidate, class, node, bin]."""
+    def count(self, rows: _Rows, features: np.ndarray) -> np.ndarray:
+        """Summed weights, as [class, node, candidate, bin]."""
         nodes, bins = features.shape[1], self.edges.shape[1]
-        first_cell, weights = np.arange(0, cells.size, cells.shape[1]), cells[:, -1].astype(float)
-        first_bin = (cells[:, -2].astype(np.intp) * nodes + node_of_row) * bins
-        counts = np.empty((len(features), 2 * nodes * bins))
-        for into, feature in zip(counts, features):
-            at = feature.take(node_of_row)
-            at += first_cell
-            into[:] = np.bincount(np.add(first_bin, cells.take(at), out=at), weights, len(into))
-        return counts.reshape(-1, 2, nodes, bins)
-
-    def split(self, tree: int, ids: np.ndarray, features: np.ndarray, counts: np.ndarray) -> dict:
-        """The columns of ``_SPLITS``. A node that no allowed cut makes purer is its own child."""
-        _, _, nodes, bins = counts.shape
-        node, totals = np.arange(nodes), counts[0].sum(axis=2)
+        counts, first_bin = np.empty((2 * nodes, len(features), bins)), rows.slots * bins
+        for into, feature in zip(counts.swapaxes(0, 1), features):
+            found = np.bincount(first_bin + rows.bins_in(feature), rows.weights, into.size)
+            into[:] = found.reshape(into.shape)
+        return counts.reshape(2, nodes, -1, bins)
+
+    def split(
+        self,
+        tree: int,
+        ids: np.ndarray,
+        forests: np.ndarray,
+        features: np.ndarray,
+        counts: np.ndarray,
+    ) -> tuple[np.ndarray, dict]:
+        """For each choice that some of a node's forests make, that node's index and ``_SPLITS``.
+
+        A node that no allowed cut makes purer is its own child.
+        """
+        totals, bins = counts[:, :, 0].sum(axis=2), counts.shape[3]
         rows, impurity = totals.sum(axis=0), _IMPURITIES[self.impurity]
         # Most bins of a deep node are empty, and only a filled one can end its left side.
-        by_class = counts.swapaxes(0, 1).reshape(2, -1)
+        by_class = counts.reshape(2, -1)
         filled = np.flatnonzero(by_class[0] + by_class[1] > 0)
-        run, run_totals = filled // bins, np.tile(totals, len(features))
-        right = run_totals.cumsum(axis=1).take(run, 1) - by_class.take(filled, 1).cumsum(axis=1)
-        left = run_totals.take(run, 1) - right
-        allowed = np.minimum(left[0] + left[1], right[0] + right[1]) >= self.min_leaf_rows
-        gains = np.zeros((len(features), nodes, bins))
-        gains.put(filled, (impurity(run_totals)[run] - impurity(left) - impurity(right)) * allowed)
-        best = gains.max(axis=2).argmax(axis=0)
-        cut = gains[best, node].argmax(axis=1)
-        divides = (gains[best, node, cut] > 1e-12 * rows) & (ids < 2**self.max_depth - 1)
-        left_rows = left.sum(axis=0)[np.searchsorted(filled, (best * nodes + node) * bins + cut)]
-        feature = np.where(divides, features[best, node], 0)
-        return {
-            "tree": np.full(nodes, tree, np.int32),
+        run, run_ends = filled // bins, totals.repeat(len(features), axis=1).cumsum(axis=1)
+        node_of_cut = run // len(features)
+        right = run_ends.take(run, 1) - by_class.take(filled, 1).cumsum(axis=1)
+        left = totals.take(node_of_cut, 1) - right
+        gains = impurity(totals).take(node_of_cut) - impurity(left) - impurity(right)
+        left_rows = left[0] + left[1]
+        smaller_side = np.minimum(left_rows, right[0] + right[1])
+        least_gain = np.where(ids < 2**self.max_depth - 1, 1e-12 * rows, np.inf)
+        choices = [
+            _first_best(gains * (smaller_side >= size), node_of_cut, least_gain)
+            for size in np.atleast_1d(self.min_leaf_rows)
+        ]
+        node, choice, agreeing = _distinct_choices(np.array(choices), forests)
+        divides, ids, cut = choice >= 0, ids[node], filled[choice] % bins
+        feature = np.where(divides, features[run[choice] % len(features), node], 0)
+        return node, {
+            "tree": np.full(len(node), tree, np.int32),
             "id": ids.astype(np.int32),
             "feature": feature.astype(np.int32),
             "threshold": np.where(divides, self.edges[feature, cut], 0),
             "left_id": np.where(divides, 2 * ids + 1, ids).astype(np.int32),
             "right_id": np.where(divides, 2 * ids + 2, ids).astype(np.int32),
-            "vote": np.rint(totals[1] / rows * FULL_VOTE).astype(np.int64),
+            "vote": np.rint(totals[1] / rows * FULL_VOTE).astype(np.int64)[node],
+            "forests": agreeing.astype(np.int32),
+            "reached_by": forests[node].astype(np.int64),
             "cut": cut,
-            "left_rows": left_rows,
-            "right_rows": rows - left_rows,
+            "left_rows": left_rows[choice],
+            "right_rows": rows[node] - left_rows[choice],
         }
 
-    def branch(self, tree: int, node: int, cells: np.ndarray) -> Iterator[dict]:
-        """The splits of a node and of all below it, level by level."""
-        ids, node_of_row = np.array([node]), np.zeros(len(cells), np.intp)
-        while len(ids):
+    def branch(
+        self, tree: int, node: int, cells: np.ndarray, forests: int | None = None
+    ) -> Iterator[dict]:
+        """The splits of a node and of all below it, level by level, by default in all forests."""
+        ids, sharing = np.array([node]), np.array([forests or self.all_forests])
+        rows = _Rows.of_one_node(cells)
+        while True:
             features = self.candidates(tree, ids)
-            level = self.split(tree, ids, features, self.count(cells, node_of_row, features))
+            nodes, level = self.split(tree, ids, sharing, features, self.count(rows, features))
             yield level
-            divides = level["left_id"] != ids
-            if not divides.all():
-                going_on = np.flatnonzero(divides.take(node_of_row))
-                cells, node_of_row = cells.take(going_on, axis=0), node_of_row.take(going_on)
-            at = np.arange(0, cells.size, cells.shape[1]) + level["feature"].take(node_of_row)
-            right = cells.take(at) > level["cut"].astype(cells.dtype).take(node_of_row)
-            node_of_row = (2 * divides.cumsum() - 2).take(node_of_row) + right
-            ids = (2 * ids[divides, None] + [1, 2]).ravel()
+            divides = level["left_id"] != level["id"]
+            if not divides.any():
+                return
+            rows = rows.within(nodes[divides], len(ids))
+            rows = rows.divided(level["feature"][divides], level["cut"][divides])
+            ids = (2 * ids[nodes[divides], None] + [1, 2]).ravel()
+            sharing = level["forests"][divides].repeat(2)
 
     def _draw(self, tree: int, keys: np.ndarray) -> np.ndarray:
         stream = scramble(scramble(np.array([self.seed % 2**64], np.uint64)) ^ np.uint64(tree))
@@ -179,28 +269,55 @@ def grow_trees(
 
     ``examples`` is read several times. ``branch_rows`` never changes the result.
     """
+    settings = max_depth, max_bins, num_trees, impurity, [min_leaf_rows]
+    return grow_leaf_sizes(examples, seed, *settings, branch_rows)[0]
+
+
+def grow_leaf_sizes(
+    examples: DataFrame,
+    seed: int,
+    max_depth: int,
+    max_bins: int,
+    num_trees: int,
+    impurity: str,
+    leaf_sizes: Sequence[int],
+    branch_rows: int = BRANCH_ROWS,
+) -> list[DataFrame]:
+    """What ``grow_trees`` gives for each ``min_leaf_rows``, with their common work done once."""
     impurity = impurity.lower()
     if impurity not in _IMPURITIES or not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"impurity must be gini or entropy, and depth from 0 to {MAX_DEPTH}")
-    if max_bins < 2 or num_trees < 1 or min_leaf_rows < 1:
+    if max_bins < 2 or num_trees < 1 or min(leaf_sizes) < 1:
         raise ValueError("a forest needs at least two bins, one tree and one row per leaf")
     key = F.xxhash64("key", F.lit(seed)).alias("key")
     rows = examples.select(key, F.col("label").cast("int"), "features")
     count, labelled = examples.agg(F.count("*"), F.count_if(F.col("label").isin(0, 1))).first()
     if not count or labelled < count:
         raise ValueError("there must be rows to learn from, each labelled 0 or 1")
-    rules = _Rules(_bin_edges(rows, max_bins), seed, max_depth, num_trees, impurity, min_leaf_rows)
-
+    edges, forests = _bin_edges(rows, max_bins), []
+    for first in range(0, len(leaf_sizes), _FORESTS_TOGETHER):
+        together = tuple(leaf_sizes[first : first + _FORESTS_TOGETHER])
+        rules = _Rules(edges, seed, max_depth, num_trees, impurity, together)
+        nodes = _grow_together(rows, count, rules, branch_rows)
+        for bit in range(len(together)):
+            forests.append(nodes.where(F.getbit("forests", F.lit(bit)) == 1).drop("forests"))
+    return forests
+
+
+def _grow_together(rows: DataFrame, count: int, rules: _Rules, branch_rows: int) -> DataFrame:
+    """The stored ``_NODES`` of all the forests that the rules describe."""
     crown, levels = {}, []
-    sizes = {(tree, 0): count for tree in range(num_trees)}
+    sizes = {(tree, 0, rules.all_forests): count for tree in range(rules.num_trees)}
     while large := {place for place, size in sizes.items() if size > branch_rows}:
         levels.append(_split_large(rows, rules, crown, large).toArrow())
         sizes = {place: size for place, size in sizes.items() if place not in large}
         for node in levels[-1].to_pylist():
             if node["left_id"] != node["id"]:
-                crown[node["tree"], node["id"]] = node["feature"], node["cut"]
-                sizes[node["tree"], node["left_id"]] = int(node["left_rows"])
-                sizes[node["tree"], node["right_id"]] = int(node["right_rows"])
+                tree, forests = node["tree"], node["forests"]
+                ways = crown.setdefault((tree, node["id"], node["reached_by"]), [])
+                ways.append((node["feature"], node["cut"], forests))
+                sizes[tree, node["left_id"], forests] = int(node["left_rows"])
+                sizes[tree, node["right_id"], forests] = int(node["right_rows"])
     nodes = _grow_branches(rows, rules, crown, sizes)
     if levels:
         top = pa.concat_tables(levels).drop_columns(_ONLY_IN_SPLITS)
@@ -225,24 +342,25 @@ def _bin_edges(rows: DataFrame, bins: int) -> np.ndarray:
 
 
 def _split_large(rows: DataFrame, rules: _Rules, crown: Crown, large: set[Place]) -> DataFrame:
-    """One row of ``_SPLITS`` for each large node. Only counts are shuffled."""
+    """The ``_SPLITS`` of the large nodes. Only counts are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(int)
-        for (tree, node), cells in rules.route(batches, crown, large):
-            features = rules.candidates(tree, np.array([node]))
-            sums[tree, node] += rules.count(cells, np.zeros(len(cells), np.intp), features)
-        for (tree, node), counts in sums.items():
-            yield pa.record_batch({"tree": [tree], "id": [node], "counts": [counts.tobytes()]})
+        for place, cells in rules.route(batches, crown, large):
+            features = rules.candidates(place[0], np.array([place[1]]))
+            sums[place] += rules.count(_Rows.of_one_node(cells), features)
+        for place, counts in sums.items():
+            yield pa.RecordBatch.from_pylist([dict(zip(_PLACE, place), counts=counts.tobytes())])
 
     def split(place: tuple, parts: pa.Table) -> pa.Table:
-        tree, ids = place[0].as_py(), np.array([place[1].as_py()])
+        tree, node, forests = (part.as_py() for part in place)
         counts = sum(np.frombuffer(part.as_buffer()) for part in parts["counts"])
-        counts = counts.reshape(-1, 2, 1, rules.edges.shape[1])
-        return pa.table(rules.split(tree, ids, rules.candidates(tree, ids), counts))
+        counts, ids = counts.reshape(2, 1, -1, rules.edges.shape[1]), np.array([node])
+        _, splits = rules.split(tree, ids, np.array([forests]), rules.candidates(tree, ids), counts)
+        return pa.table(splits)
 
-    counted = rows.mapInArrow(count, "tree long, id long, counts binary")
-    return counted.groupBy("tree", "id").applyInArrow(split, _SPLITS)
+    counted = rows.mapInArrow(count, "tree long, id long, forests long, counts binary")
+    return counted.groupBy(*_PLACE).applyInArrow(split, _SPLITS)
 
 
 def _grow_branches(
@@ -256,19 +374,19 @@ def _grow_branches(
         for batch in batches:
             # Column by column, the cells compress better.
             parcels = [
-                {"task": task_of[tree, node], "tree": tree, "id": node, "cells": cells.T.tobytes()}
-                for (tree, node), cells in rules.route([batch], crown, task_of)
+                dict(zip(_PLACE, place), task=task_of[place], cells=cells.T.tobytes())
+                for place, cells in rules.route([batch], crown, task_of)
             ]
             if parcels:
                 yield pa.RecordBatch.from_pylist(parcels)
 
     def grow(place: tuple, parcels: pa.Table) -> pa.Table:
-        _, tree, node = (part.as_py() for part in place)
+        _, tree, node, forests = (part.as_py() for part in place)
         parts = (np.frombuffer(part.as_buffer(), rules.cell_type) for part in parcels["cells"])
         cells = np.hstack([part.reshape(len(rules.edges) + 2, -1) for part in parts]).T.copy()
-        levels = pa.concat_tables(map(pa.table, rules.branch(tree, node, cells)))
+        levels = pa.concat_tables(map(pa.table, rules.branch(tree, node, cells, forests)))
         return levels.drop_columns(_ONLY_IN_SPLITS).combine_chunks()
 
-    dealt = rows.mapInArrow(deal, "task long, tree long, id long, cells binary")
+    dealt = rows.mapInArrow(deal, "tree long, id long, forests long, task long, cells binary")
     by_task = dealt.withColumn("task", F.col("task").cast("int")).repartitionById(tasks, "task")
-    return by_task.groupBy("task", "tree", "id").applyInArrow(grow, _NODES)
+    return by_task.groupBy("task", *_PLACE).applyInArrow(grow, _NODES)

@@ -1,5 +1,7 @@
 """Forests grown on the executors, on made-up examples."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -76,3 +78,24 @@ def test_a_forest_stored_by_mllib_still_loads(examples, tmp_path):
         for one in (model, Forest.load(f"{tmp_path}/model"))
     )
     assert np.allclose(before, after)
+
+
+def test_the_search_shuffles_the_rows_once_for_all_leaf_sizes(examples):
+    def candidates(*leaf_sizes):
+        grid = {"max_depth": (2, 8), "num_trees": (3,), "min_leaf_rows": leaf_sizes}
+        found = tune_forest(examples, "key", 1, grid).candidates
+        return rows_of(found.drop("chosen"), "min_leaf_rows", "max_depth")
+
+    with mock.patch.object(trees, "_grow_branches", wraps=trees._grow_branches) as shuffles:
+        together = candidates(40, 1)
+    assert shuffles.call_count == 2, "one for the search and one for its winner"
+    assert together == candidates(1) + candidates(40)
+
+
+@pytest.mark.parametrize("branch_rows", [10**6, 100])
+def test_forests_that_grow_together_are_those_that_grow_alone(examples, branch_rows):
+    settings, leaf_sizes = (examples, 1, 6, 16, 3, "gini"), (60, 1, 200, 9, 25)
+    together = trees.grow_leaf_sizes(*settings, leaf_sizes, branch_rows)
+    alone = [rows_of(trees.grow_trees(*settings, size), "tree", "id") for size in leaf_sizes]
+    assert [rows_of(nodes, "tree", "id") for nodes in together] == alone
+    assert len(set(map(len, alone))) == len(leaf_sizes)
