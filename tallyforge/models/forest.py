@@ -12,7 +12,6 @@ suits shallow trees. The search and its winner are grown by ``trees.grow_trees``
 
 import dataclasses
 import functools
-import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple, Self
 
@@ -43,10 +42,10 @@ FOREST_GRID = {
 # Trees are broadcast in blocks of this many nodes, of 28 bytes each. A tree of depth 20 fits.
 BLOCK_NODES = 1 << 21
 
-# The largest forests of the families that grow at once stay within this many nodes.
+# A search takes up as many families as keep their largest forests within this many nodes.
 _GROWING_NODES = 1 << 25
-# So many finished families are judged while the next ones grow.
-_JUDGED_MEANWHILE = 2
+# So many more are under way, to use the cores while the others place their bins or are judged.
+_SPARE_FAMILIES = 2
 
 _DEFAULT_TREES, _DEFAULT_DEPTH = 20, 5
 _ALL_TREES = 1 << 31
@@ -91,13 +90,15 @@ class Nodes(NamedTuple):
         first_value = np.arange(0, features.size, features.shape[1])
         # Tree by tree, so that the nodes being looked up stay in cache.
         node = np.repeat(self.roots.astype(np.intp)[:, None], len(features), axis=1)
-        depths, by_depth = {depth for _, depth in sizes}, {0: self.vote.take(node)}
-        for depth in range(1, max(depths) + 1):
-            values = features.take(first_value + self.feature.take(node))
-            goes_left = values <= self.threshold.take(node)
-            node = np.where(goes_left, self.left.take(node), self.right.take(node)).astype(np.intp)
-            if depth in depths:
-                by_depth[depth] = self.vote.take(node)
+        by_depth, level, ended = {}, 0, False
+        for depth in sorted({depth for _, depth in sizes}):
+            while level < depth and not ended:
+                values = features.take(first_value + self.feature.take(node))
+                goes_left = values <= self.threshold.take(node)
+                child = np.where(goes_left, self.left.take(node), self.right.take(node))
+                ended = np.array_equal(child, node)
+                node, level = child.astype(np.intp), level + 1
+            by_depth[depth] = self.vote.take(node)
         sums = [by_depth[depth][self.trees < size].sum(axis=0) for size, depth in sizes]
         return np.stack(sums, axis=1)
 
@@ -282,7 +283,7 @@ def _judge_family(
 
 
 def concurrent_fits(grid: Grid, rows: int) -> int:
-    """How many families may grow at once, from the most nodes a forest can have on these rows."""
+    """How many families grow at once, spares aside, from the most nodes a forest can reach."""
     trees, depth = _size_of({name: max(values) for name, values in grid.items()})
     leaves = min(2**depth, rows // min(grid.get("min_leaf_rows", [1])) + 1)
     return max(1, min(CONCURRENT_FITS, _GROWING_NODES // (2 * trees * leaves)))
@@ -297,18 +298,12 @@ def tune_forest(
 ) -> Search:
     """Search a grid of ``grow_forest`` settings. ``block_nodes`` never changes the result."""
     growing = concurrent_fits(grid, examples.count())
-    turns = threading.Semaphore(growing)
-
-    def grow(rows: DataFrame, **settings) -> list[DataFrame]:
-        with turns:
-            return _grow_family(rows, key, seed, **settings)
-
     sharing = Sharing(
         varying=_VARYING,
         judge_family=functools.partial(_judge_family, block_nodes=block_nodes),
         effort=lambda setting: setting.get("max_bins", 0),
-        at_once=min(growing + _JUDGED_MEANWHILE, CONCURRENT_FITS),
-        fit_family=grow,
+        at_once=min(growing + _SPARE_FAMILIES, CONCURRENT_FITS),
+        fit_family=functools.partial(_grow_family, key=key, seed=seed),
     )
     fit = functools.partial(grow_forest, key=key, seed=seed, block_nodes=block_nodes)
     return tune(examples, key, fit, grid, seed, sharing)

@@ -1,5 +1,6 @@
 """Forests grown on the executors, on made-up examples."""
 
+import threading
 from unittest import mock
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from tallyforge.models import trees
+from tallyforge.models import forest, trees
 from tallyforge.models.examples import cached_examples, score_table
 from tallyforge.models.forest import Forest, fit_forest, tune_forest
 from tests.support import rows_of
@@ -99,3 +100,25 @@ def test_forests_that_grow_together_are_those_that_grow_alone(examples, branch_r
     alone = [rows_of(trees.grow_trees(*settings, size), "tree", "id") for size in leaf_sizes]
     assert [rows_of(nodes, "tree", "id") for nodes in together] == alone
     assert len(set(map(len, alone))) == len(leaf_sizes)
+
+
+def test_a_large_search_prepares_one_family_while_another_grows(examples, monkeypatch):
+    both_begun = threading.Barrier(2, timeout=60)
+
+    def grow(*settings):
+        both_begun.wait()
+        return trees.grow_leaf_sizes(*settings)
+
+    monkeypatch.setattr(forest, "_GROWING_NODES", 1)
+    monkeypatch.setattr(forest, "grow_leaf_sizes", grow)
+    search = tune_forest(examples, "key", 1, {"max_bins": (4, 8), "num_trees": (2,)})
+    assert search.candidates.count() == 2
+
+
+def test_scoring_ends_once_every_row_is_in_a_leaf():
+    feature = mock.Mock(wraps=np.zeros(3, np.int32))
+    stump = map(np.array, ([0.5, 0, 0], [1, 1, 2], [2, 1, 2], [5, 1, 9]))
+    nodes = forest.Nodes(np.array([0]), np.array([0]), feature, *stump)
+    votes = nodes.votes(np.array([[0.5], [0.6], [np.nan]]), [(1, 30), (1, 0), (1, 1), (1, 9)])
+    assert votes.tolist() == [[1, 5, 1, 1], [9, 5, 9, 9], [9, 5, 9, 9]]
+    assert feature.take.call_count == 2
