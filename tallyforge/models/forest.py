@@ -95,7 +95,9 @@ class Nodes(NamedTuple):
             while level < depth and not ended:
                 values = features.take(first_value + self.feature.take(node))
                 goes_left = values <= self.threshold.take(node)
-                child = np.where(goes_left, self.left.take(node), self.right.take(node))
+                # Arithmetic is faster than a choice that the processor cannot predict.
+                child = self.right.take(node)
+                child += (self.left.take(node) - child) * goes_left
                 ended = np.array_equal(child, node)
                 node, level = child.astype(np.intp), level + 1
             by_depth[depth] = self.vote.take(node)
@@ -304,6 +306,7 @@ def tune_forest(
         effort=lambda setting: setting.get("max_bins", 0),
         at_once=min(growing + _SPARE_FAMILIES, CONCURRENT_FITS),
         fit_family=functools.partial(_grow_family, key=key, seed=seed),
+        spread=True,
     )
     fit = functools.partial(grow_forest, key=key, seed=seed, block_nodes=block_nodes)
     return tune(examples, key, fit, grid, seed, sharing)

@@ -122,3 +122,13 @@ def test_scoring_ends_once_every_row_is_in_a_leaf():
     votes = nodes.votes(np.array([[0.5], [0.6], [np.nan]]), [(1, 30), (1, 0), (1, 1), (1, 9)])
     assert votes.tolist() == [[1, 5, 1, 1], [9, 5, 9, 9], [9, 5, 9, 9]]
     assert feature.take.call_count == 2
+
+
+def test_the_search_deals_and_judges_in_as_many_tasks_as_a_lone_fit(examples, monkeypatch):
+    grid = {"max_depth": (2, 4, 6, 8), "num_trees": (2, 3)}
+    in_one_task = rows_of(tune_forest(examples, "key", 1, grid).candidates)
+    monkeypatch.setattr("tallyforge.models.examples._LEAST_ROWS", 100)
+    with mock.patch.object(forest, "judge_sizes", wraps=forest.judge_sizes) as judge:
+        assert rows_of(tune_forest(examples, "key", 1, grid).candidates) == in_one_task
+    _, validation, *_ = judge.call_args.args
+    assert validation.rdd.getNumPartitions() == 6
