@@ -23,15 +23,21 @@ def to_arrays(matrix: np.ndarray) -> pa.Array:
 
 
 def to_binaries(matrix: np.ndarray) -> pa.Array:
-    """The bytes of each matrix row."""
-    return pa.array([row.tobytes() for row in matrix], pa.binary())
+    """The bytes of each matrix row, without copying if the rows lie one after another."""
+    starts = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize, pa.int32())
+    buffers = [None, starts.buffers()[1], pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
 def from_binaries(rows: pa.Array, width: int, number_type: type) -> np.ndarray:
     """The matrix that ``to_binaries`` took apart, without copying."""
     numbers = np.dtype((number_type, (width,)))
-    fixed = rows.cast(pa.binary(numbers.itemsize))
-    return np.frombuffer(fixed.buffers()[1], numbers, len(fixed), fixed.offset * numbers.itemsize)
+    rows = rows.cast(pa.binary())
+    _, offsets, content = rows.buffers()
+    starts = np.frombuffer(offsets, np.int32, rows.offset + len(rows) + 1)[rows.offset :]
+    if rows.null_count or np.any(np.diff(starts) != numbers.itemsize):
+        raise ValueError(f"every row must hold exactly {numbers.itemsize} bytes")
+    return np.frombuffer(content, numbers, len(rows), starts[0])
 
 
 def in_blocks(compute: Callable[..., np.ndarray], rows: int, *matrices: np.ndarray) -> np.ndarray:

@@ -43,6 +43,8 @@ HISTORY_SCHEMA = """
 
 _MEASURES = 4
 _BATCHES_VIEWED_AT_ONCE = 8
+# Hashing seldom gives a large shard more than this times the mean number of rows.
+_UNEVEN_SHARDS = 1.05
 _log = logging.getLogger(__name__)
 
 
@@ -160,7 +162,8 @@ def train(
         return bool(history and target_accuracy) and history[-1].accuracy >= target_accuracy
 
     shards = stored.drop("checksum").repartition(parts, "key").persist()
-    passes, ahead = _Passes(shards, input_type, parts, train_rows, network, seed), None
+    shard_rows = math.ceil(_UNEVEN_SHARDS * rows / parts)
+    passes, ahead = _Passes(shards, input_type, parts, shard_rows, train_rows, network, seed), None
     try:
         while len(history) < epochs and not good_enough():
             epoch = len(history) + 1
@@ -208,14 +211,19 @@ class _Shard:
         number: int,
         network: Network,
         seed: int,
+        expected_rows: int = 0,
     ):
         self.number, self.network, self.seed = number, network, seed
-        # Each batch is copied and let go before the next, so the inputs are held only once.
-        inputs, columns = bytearray(), []
+        # Each batch is copied and let go before the next, so the inputs are held only once. Room is
+        # made beforehand, since a worker keeps much of the memory that a growing array leaves.
+        inputs, rows, columns = np.empty((expected_rows, network.width), input_type), 0, []
         for batch in batches:
-            inputs += from_binaries(batch["inputs"], network.width, input_type).data
+            start, rows = rows, rows + len(batch)
+            if rows > len(inputs):
+                inputs.resize((rows, network.width), refcheck=False)
+            inputs[start:rows] = from_binaries(batch["inputs"], network.width, input_type)
             columns.append([np.array(batch[name]) for name in ("key", "label", "training")])
-        self.inputs = np.frombuffer(inputs, input_type).reshape(-1, network.width)
+        self.inputs = inputs[:rows]
         self.keys, self.labels, learning = map(np.concatenate, zip(*columns))
         by_key = np.argsort(self.keys)
         learning = learning[by_key]
@@ -283,6 +291,7 @@ class _Passes:
     shards: DataFrame
     input_type: type
     parts: int
+    shard_rows: int
     train_rows: int
     network: Network
     seed: int
@@ -300,13 +309,13 @@ class _Passes:
         return both[:_MEASURES], self._mean(both[_MEASURES:], weights)
 
     def _sum(self, weights: Weights, length: int, steps: list[tuple[Callable, int]]) -> np.ndarray:
-        input_type, network, seed = self.input_type, self.network, self.seed
+        input_type, rows, network, seed = self.input_type, self.shard_rows, self.network, self.seed
         shared = self.shards.sparkSession.sparkContext.broadcast(weights)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
-                number = TaskContext.get().partitionId()
-                shard = _Shard(itertools.chain([first], batches), input_type, number, network, seed)
+                number, batches = TaskContext.get().partitionId(), itertools.chain([first], batches)
+                shard = _Shard(batches, input_type, number, network, seed, rows)
                 results = [method(shard, shared.value, epoch) for method, epoch in steps]
                 yield from slice_vector(number, np.concatenate(results))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyforge.functions.matrices import to_binaries
+from tallyforge.functions.matrices import from_binaries, to_binaries
 from tallyforge.models import epochs
 from tallyforge.models.networks import Perceptron
 from tests.support import rows_of
@@ -49,3 +49,23 @@ def test_narrower_inputs_train_alike_or_stop_the_job(spark, tmp_path):
     assert history(np.uint8) == history(np.int64)
     with pytest.raises(Exception, match="do not fit into int8"):
         history(np.int8)
+
+
+def test_pixels_become_bytes_without_a_copy():
+    pixels = np.random.default_rng(0).integers(0, 256, (50, 784), np.uint8)
+    assert to_binaries(pixels).buffers()[2].address == pixels.ctypes.data
+    again = from_binaries(to_binaries(pixels)[2:], 784, np.uint8)
+    assert again.shape == (48, 784) and again.ctypes.data == pixels[2].ctypes.data
+    with pytest.raises(ValueError):
+        from_binaries(to_binaries(pixels), 392, np.uint8)
+    for matrix in (pixels, pixels[:0], pixels[::3, 5:], pixels.astype(np.int64).T):
+        assert to_binaries(matrix).to_pylist() == [row.tobytes() for row in matrix]
+
+
+@pytest.mark.parametrize("expected_rows", [0, 45, 60, 70])
+def test_a_shard_fills_the_room_made_for_it_and_loses_no_row_beyond(expected_rows):
+    keys, pixels = np.arange(60), np.random.default_rng(0).integers(0, 256, (60, 784), np.uint8)
+    rows = {"key": keys, "label": keys % 10, "training": keys > 9, "inputs": to_binaries(pixels)}
+    shard = epochs._Shard(pa.table(rows).to_batches(7), np.uint8, 0, Perceptron(), 1, expected_rows)
+    assert np.array_equal(shard.inputs, pixels)
+    assert len(shard.inputs.base) == max(expected_rows, 60)
