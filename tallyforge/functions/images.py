@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.draws import scramble
 from tallyforge.functions.lookup import once
-from tallyforge.functions.matrices import in_blocks, to_arrays, to_matrix
+from tallyforge.functions.matrices import to_arrays, to_matrix
 
 SHAPE = (28, 28)
 PIXELS = SHAPE[0] * SHAPE[1]
 FULL_INK = 255
 
+_PIXELS_WARPED_AT_ONCE = 32 * PIXELS
+
 
 class Warp(NamedTuple):
     """Where an output pixel reads the input: zoomed, shifted, then rotated about the centre.
@@ -104,27 +106,51 @@ def resample(images: np.ndarray, warps: np.ndarray, shape: tuple[int, int] = SHA
     warp = Warp(*warps.T[:, :, None])
     cos, sin = np.cos(np.radians(warp.angle)), np.sin(np.radians(warp.angle))
     u, v = warp.row_zoom * rows + warp.row_shift, warp.col_zoom * cols + warp.col_shift
+    # Each coordinate that is read is a term of the output row plus a term of the output column.
+    # Paired with ones, a matrix product adds them, as exactly as broadcasting and much faster.
+    by_row = np.ones((2, len(images), 2, height), warps.dtype)
+    by_col = np.ones((2, len(images), 2, width), warps.dtype)
+    by_row[0, :, 0], by_col[0, :, 1] = mid_row + u * cos, -v * sin
+    by_row[1, :, 0], by_col[1, :, 1] = mid_col + u * sin, v * cos
+    if not (np.isfinite(by_row).all() and np.isfinite(by_col).all()):
+        raise ValueError("every warp must be finite")
+    return _interpolate(images, by_row.mT, by_col)
+
+
+def _interpolate(images: np.ndarray, by_row: np.ndarray, by_col: np.ndarray) -> np.ndarray:
+    """The images read at ``by_row @ by_col``, which is [axis, image, output row, output column].
 
-    def locate(by_row: np.ndarray, by_col: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
-        """Along one axis, the pixel before each point that is read, and the distance from it."""
-        point = by_row.repeat(width, axis=1)
-        point += by_col.repeat(height, axis=0).reshape(point.shape)
-        point.clip(0, side - 1, out=point)
-        before = np.floor(point)
-        point -= before.clip(0, side - 2, out=before)
-        return before, point
-
-    def block(flat: np.ndarray, *terms: np.ndarray) -> np.ndarray:
-        (top, down), (left, across) = locate(*terms[:2], height), locate(*terms[2:], width)
+    A few images are worked at a time, always in the same arrays, which therefore stay in cache.
+    """
+    height, width, number = by_row.shape[2], by_col.shape[3], by_row.dtype.type
+    count = max(1, min(len(images), _PIXELS_WARPED_AT_ONCE // (height * width)))
+    block = (count, height * width)
+    warped, corner = np.empty(images.shape, number), np.empty(block, np.intp)
+    room = np.empty((8, *block), number)
+    down, across, top, left, spare, ink, last_top, starts = room
+    points, before = room[:4].reshape(2, 2, count, height, width)
+    last_top[:], starts[:] = height - 2, np.arange(count, dtype=number)[:, None] * block[1]
+    neighbours = [ink.ravel()[step:] for step in (0, 1, width, width + 1)]
+    zero, last_row, last_col = map(number, (0, height - 1, width - 1))
+    for first in range(0, len(images), count):
+        # The last block overlaps the one before, so that it is as large as the others.
+        chosen = slice(min(first, len(images) - count), first + count)
+        np.matmul(by_row[:, chosen], by_col[:, chosen], out=points)
+        down.clip(zero, last_row, out=down)
+        across.clip(zero, last_col, out=across)
+        np.floor(points, out=before)
+        np.minimum(top, last_top, out=top)
+        points -= before
         top *= width
         top += left
-        corner = top.astype(np.int32)
-        corner += np.arange(0, flat.size, height * width, dtype=np.int32)[:, None]
-        corner, ink = corner.astype(np.intp), flat.astype(warps.dtype).ravel()
-        a, b, c, d = (ink[step:].take(corner) for step in (0, 1, width, width + 1))
-        return _blend(_blend(a, b, across), _blend(c, d, across), down)
-
-    return in_blocks(block, 32, images, mid_row + u * cos, -v * sin, mid_col + u * sin, v * cos)
+        top += starts
+        corner[:], ink[:] = top, images[chosen]
+        a, b, c, d = top, left, spare, warped[chosen]
+        # Only a neighbour beyond the last column wraps round, and its share is zero.
+        for pixels, into in zip(neighbours, (a, b, c, d)):
+            pixels.take(corner, out=into, mode="wrap")
+        _blend(_blend(a, b, across), _blend(c, d, across), down)
+    return warped
 
 
 def _blend(start: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:

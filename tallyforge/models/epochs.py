@@ -41,8 +41,9 @@ HISTORY_SCHEMA = """
     epoch int, train_rows bigint, val_rows bigint,
     loss double, accuracy double, val_loss double, val_accuracy double"""
 
+_ALL = slice(None)
 _MEASURES = 4
-_BATCHES_VIEWED_AT_ONCE = 8
+_BATCHES_VIEWED_AT_ONCE = 32
 # Hashing seldom gives a large shard more than this times the mean number of rows.
 _UNEVEN_SHARDS = 1.05
 _log = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ class Gradient(NamedTuple):
     """A tensor's gradient in some of its ``rows``. A step leaves the other rows alone."""
 
     values: np.ndarray
-    rows: np.ndarray | slice = slice(None)
+    rows: np.ndarray | slice = _ALL
 
 
 Gradients = dict[str, Gradient]
@@ -233,52 +234,87 @@ class _Shard:
         """Summed losses and hits on the epoch's training variants, then on the validation rows."""
         sums = np.zeros((2, 2))
         for into, rows, variant in zip(sums, (self.training, self.validation), (epoch, None)):
-            for seen, labels in self._batches(rows, variant):
+            for seen, labels, batches in self._views(rows, variant):
                 chances = softmax_rows(self.network.scores(weights, seen).astype(np.float64))
-                given = chances[np.arange(len(labels)), labels].clip(CLIP, 1 - CLIP)
-                into += -np.log(given).sum(), np.count_nonzero(chances.argmax(axis=1) == labels)
+                losses = -np.log(chances[np.arange(len(labels)), labels].clip(CLIP, 1 - CLIP))
+                # Added batch by batch, the sum rounds alike however many are viewed at once.
+                for batch in batches:
+                    into[0] += losses[batch].sum()
+                into[1] += np.count_nonzero(chances.argmax(axis=1) == labels)
         return sums.ravel()
 
     def descend(self, start: Weights, epoch: int) -> np.ndarray:
         """The weights after one epoch of Adam (Kingma and Ba, 2015), begun afresh each time."""
         random = np.random.default_rng([self.seed % 2**64, epoch, self.number])
-        weights = {name: values.copy() for name, values in start.items()}
-        means = {name: np.zeros_like(values) for name, values in start.items()}
-        squares = {name: np.zeros_like(values) for name, values in start.items()}
+        adam = _Adam(start)
         batches = self._batches(random.permutation(self.training), epoch)
         for step, (seen, labels) in enumerate(batches, 1):
             rate = self.network.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for name, (gradient, rows) in self.network.gradients(weights, seen, labels).items():
-                mean, square = means[name][rows], squares[name][rows]
-                weights[name][rows] -= _adam_step(mean, square, gradient, rate)
-                means[name][rows], squares[name][rows] = mean, square
-        return _flatten(weights) * len(self.training)
+            adam.step(self.network.gradients(adam.weights, seen, labels), rate)
+        return _flatten(adam.weights) * len(self.training)
 
-    def _batches(self, rows: np.ndarray, epoch: int | None) -> Iterator[tuple]:
+    def _views(self, rows: np.ndarray, epoch: int | None) -> Iterator[tuple]:
+        """Several mini-batches at a time: what the network sees, the labels, and a slice each."""
         count = math.ceil(len(rows) / self.network.batch_size)
         batches = np.array_split(rows, count) if count else []
         for first in range(0, count, _BATCHES_VIEWED_AT_ONCE):
             several = batches[first : first + _BATCHES_VIEWED_AT_ONCE]
             chosen = np.concatenate(several)
             seen = self.network.view(self.inputs[chosen], self.keys[chosen], epoch, self.seed)
-            for batch in several:
-                yield seen[: len(batch)], self.labels[batch]
-                seen = seen[len(batch) :]
+            bounds = itertools.pairwise(itertools.accumulate(map(len, several), initial=0))
+            yield seen, self.labels[chosen], [slice(start, end) for start, end in bounds]
+
+    def _batches(self, rows: np.ndarray, epoch: int) -> Iterator[tuple]:
+        for seen, labels, batches in self._views(rows, epoch):
+            for batch in batches:
+                yield seen[batch], labels[batch]
+
+
+class _Adam:
+    """A copy of the weights, with the running means of their gradients and of the squares.
+
+    Each is one long vector, so that a step on whole tensors moves them all together.
+    """
+
+    def __init__(self, start: Weights):
+        self.vectors = np.zeros((5, _length(start)), np.result_type(*start.values()))
+        self.vectors[0] = _flatten(start)
+        self.weights, self.means, self.squares = (_unflatten(v, start) for v in self.vectors[:3])
+
+    def step(self, gradients: Gradients, rate: float) -> None:
+        """Move the weights against one batch's gradients."""
+        if all(name in gradients and gradients[name].rows is _ALL for name in self.weights):
+            weights, mean, square, gradient, spare = self.vectors
+            np.concatenate([gradients[name].values.ravel() for name in self.weights], out=gradient)
+            weights -= _adam_step(mean, square, gradient, rate, out=gradient, spare=spare)
+            return
+        for name, (gradient, rows) in gradients.items():
+            mean, square = self.means[name][rows], self.squares[name][rows]
+            self.weights[name][rows] -= _adam_step(mean, square, gradient, rate)
+            self.means[name][rows], self.squares[name][rows] = mean, square
 
 
 def _adam_step(
-    mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float
+    mean: np.ndarray,
+    square: np.ndarray,
+    gradient: np.ndarray,
+    rate: float,
+    out: np.ndarray | None = None,
+    spare: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Move the two running means in place, and return what to subtract from the weights."""
-    step = 0.1 * gradient
-    mean *= 0.9
-    mean += step
-    scale = gradient * gradient
+    """Move the two running means in place, and return what to subtract from the weights.
+
+    With ``out``, which may be the gradient, and ``spare`` to work in, no new array is made.
+    """
+    scale = np.multiply(gradient, gradient, out=spare)
     scale *= 0.001
     square *= 0.999
     square += scale
     np.sqrt(square, out=scale)
     scale += 1e-7
+    step = np.multiply(gradient, 0.1, out=out)
+    mean *= 0.9
+    mean += step
     np.multiply(mean, rate, out=step)
     step /= scale
     return step
@@ -325,15 +361,18 @@ class _Passes:
             shared.destroy()
 
     def _mean(self, summed: np.ndarray, like: Weights) -> Weights:
-        ends = np.cumsum([values.size for values in like.values()])
-        pieces = np.split((summed / self.train_rows).astype(np.float32), ends[:-1])
-        return {name: piece.reshape(like[name].shape) for name, piece in zip(like, pieces)}
+        return _unflatten((summed / self.train_rows).astype(np.float32), like)
 
 
 def _flatten(weights: Weights) -> np.ndarray:
     return np.concatenate([values.ravel() for values in weights.values()], dtype=np.float64)
 
 
+def _unflatten(vector: np.ndarray, like: Weights) -> Weights:
+    pieces = np.split(vector, np.cumsum([values.size for values in like.values()])[:-1])
+    return {name: piece.reshape(like[name].shape) for name, piece in zip(like, pieces)}
+
+
 def _length(weights: Weights) -> int:
     return sum(values.size for values in weights.values())
 

@@ -1,6 +1,8 @@
 """The two plain networks that ``epochs.train`` learns: one for encoded text, one for images."""
 
 import dataclasses
+import functools
+import math
 from typing import Self
 
 import numpy as np
@@ -20,6 +22,10 @@ from tallyforge.sources.vocabulary import PAD, Vocabulary
 
 DIGITS = 10
 
+# Beyond so many multiplications OpenBLAS first copies both matrices, which for one mini-batch takes
+# longer than multiplying them.
+_SMALL_PRODUCT = 1_000_000
+
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
 class PieceBag(Network):
@@ -83,9 +89,11 @@ class Perceptron(Network):
     least_shard_rows: int = 256
 
     def view(self, inputs, keys, epoch, seed):
-        if epoch is not None:
-            inputs = resample(inputs, draw_warps(keys, epoch, seed, self.spread).astype(np.float32))
-        return inputs.astype(np.float32, copy=False) / FULL_INK
+        if epoch is None:
+            return inputs.astype(np.float32, copy=False) / FULL_INK
+        warped = resample(inputs, draw_warps(keys, epoch, seed, self.spread).astype(np.float32))
+        warped /= FULL_INK
+        return warped
 
     def tensor_shapes(self) -> dict[str, tuple[int, ...]]:
         """Kernels are [input, output]."""
@@ -105,19 +113,31 @@ class Perceptron(Network):
         }
 
     @staticmethod
-    def _forward(weights: Weights, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(seen @ weights["hidden/kernel"] + weights["hidden/bias"], 0)
+    def _forward(weights: Weights, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hidden = np.maximum(weighted + weights["hidden/bias"], 0)
         return hidden, hidden @ weights["output/kernel"] + weights["output/bias"]
 
+    def _pixel_ranges(self, seen: np.ndarray) -> list[slice]:
+        """All pixels, or two halves in whole vectors of 16 where the product would not be small."""
+        if seen.size * self.hidden <= _SMALL_PRODUCT:
+            return [slice(None)]
+        half = 16 * math.ceil(self.width / 32)
+        return [slice(half), slice(half, None)]
+
     def scores(self, weights, seen):
-        return self._forward(weights, seen)[1]
+        return self._forward(weights, seen @ weights["hidden/kernel"])[1]
 
     def gradients(self, weights, seen, labels):
-        hidden, scores = self._forward(weights, seen)
+        kernel, ranges = weights["hidden/kernel"], self._pixel_ranges(seen)
+        weighted = functools.reduce(np.add, [seen[:, part] @ kernel[part] for part in ranges])
+        hidden, scores = self._forward(weights, weighted)
         errors = score_errors(scores, labels)
         hidden_errors = (errors @ weights["output/kernel"].T) * (hidden > 0)
+        slopes = np.empty(kernel.shape, hidden_errors.dtype)
+        for part in ranges:
+            np.matmul(seen[:, part].T, hidden_errors, out=slopes[part])
         return {
-            "hidden/kernel": Gradient(seen.T @ hidden_errors),
+            "hidden/kernel": Gradient(slopes),
             "hidden/bias": Gradient(hidden_errors.sum(axis=0)),
             "output/kernel": Gradient(hidden.T @ errors),
             "output/bias": Gradient(errors.sum(axis=0)),

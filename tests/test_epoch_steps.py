@@ -5,6 +5,7 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallyforge.functions.matrices import to_binaries
 from tallyforge.models import epochs, networks
@@ -29,3 +30,36 @@ def test_batches_are_warped_together_and_train_as_they_do_one_by_one():
             squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
             weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-7)
     assert np.array_equal(found / 256, np.concatenate([v.ravel() for v in weights.values()]))
+
+
+def random_shard(count):
+    keys, network = np.arange(count), networks.Perceptron()
+    pixels = np.random.default_rng(0).integers(0, 256, (count, 784), np.uint8)
+    rows = {"key": keys, "label": keys % 10, "training": keys >= 100, "inputs": to_binaries(pixels)}
+    weights = {name: v.astype(np.float32) for name, v in network.initial_weights(1).items()}
+    return epochs._Shard([pa.record_batch(rows)], np.uint8, 0, network, 1), weights
+
+
+def test_many_batches_are_measured_in_one_product_and_every_image_counts():
+    shard, weights = random_shard(1600)
+    network = shard.network
+    with mock.patch.object(networks.Perceptron, "scores", wraps=network.scores) as scores:
+        found = shard.measure(weights, 3)
+    assert scores.call_count == 3
+
+    expected = []
+    for keys, epoch in ((np.arange(100, 1600), 3), (np.arange(100), None)):
+        seen = network.view(shard.inputs[keys], keys, epoch, 1)
+        powers = np.exp(network.scores(weights, seen).astype(np.float64))
+        given = powers[range(len(keys)), keys % 10] / powers.sum(axis=1)
+        expected += [-np.log(given).sum(), np.sum(powers.argmax(axis=1) == keys % 10)]
+    assert found == pytest.approx(expected)
+
+
+def test_one_step_moves_all_tensors_and_leaves_the_given_weights_alone():
+    shard, weights = random_shard(100 + 5 * 32)
+    start = epochs._flatten(weights)
+    with mock.patch.object(epochs, "_adam_step", wraps=epochs._adam_step) as step:
+        shard.descend(weights, 1)
+    assert [call.args[0].size for call in step.call_args_list] == [len(start)] * 5
+    assert np.array_equal(epochs._flatten(weights), start)
